@@ -9,14 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshift.functions.clock import (
-    HOURS_PER_DAY,
-    LOCAL_TIME_ZONE,
-    WEEKDAYS,
-    hour_number,
-    hours,
-    local_time,
-)
+from loadshift.functions.clock import HOURS_PER_DAY, LOCAL_TIME_ZONE, WEEKDAYS, LocalClock, hour_number, hours
 from loadshift.functions.numeric import TOLERANCE, snap_to_zero
 from loadshift.schemas import CARBON, PRICE, RADIATION, RENEWABLE, SHARE, TIME, TOTAL, WIND, ZONE
 
@@ -77,8 +70,8 @@ def with_history(hourly: DataFrame) -> DataFrame:
 
 def cyclical_calendar(target_time: Column, time_zone: str = LOCAL_TIME_ZONE) -> dict[str, Column]:
     """The local hour and weekday as points on a circle, so that 23:00 lies next to 00:00."""
-    local = local_time(target_time, time_zone)
-    hour, weekday = F.hour(local), F.weekday(local)
+    clock = LocalClock(time_zone, target_time)
+    hour, weekday = clock.hour, clock.weekday
 
     def on_circle(wave, step: Column, steps: int) -> Column:
         values = (wave(2 * math.pi * index / steps) for index in range(steps))

@@ -8,11 +8,12 @@ from loadshift.forecasting.splits import Split
 from loadshift.functions.labels import ALL
 from loadshift.functions.numeric import pearson, varies
 from loadshift.operators.relational import top_per_group
-from loadshift.operators.statistics import QUARTILES, describe
+from loadshift.operators.statistics import QUARTILES, describe, histograms
 from loadshift.schemas import HOUR_KEY, PER_ZONE, PRICE, ZONE
 
 PREDICTED = "predicted"
 WEEK_HOURS = 168
+RESIDUAL_BINS = 30
 
 MEAN_BASELINE = "Mean baseline"
 PERSISTENCE_BASELINE = "Persistence baseline (last price)"
@@ -64,6 +65,11 @@ def residuals(predictions: DataFrame) -> DataFrame:
     )
 
 
+def residual_histogram(forecasts: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
+    """The distribution of all zones' :func:`residuals` together."""
+    return histograms(forecasts, {"residual": bins}, keys=()).drop("column_name")
+
+
 def first_week(forecasts: DataFrame) -> DataFrame:
     """Each zone's earliest week of :func:`residuals`, counted in rows even across gaps."""
     return top_per_group(forecasts, PER_ZONE, [TARGET_TIME], WEEK_HOURS, "hour_rank")

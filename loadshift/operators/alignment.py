@@ -7,11 +7,10 @@ and can be added to later, which is how the streaming job keeps them current.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadshift.functions.clock import hour_start
-from loadshift.functions.numeric import snap_to_zero, sum_present
 from loadshift.operators.feeds import Feeds, measurement_columns, with_instants
 from loadshift.operators.generation import is_renewable_column, with_share
 from loadshift.operators.quality import UNIQUE_HOUR, broken_rules
@@ -20,8 +19,10 @@ from loadshift.schemas import (
     CARBON,
     HOUR_KEY,
     HOURLY,
+    MEASURES,
     PRICE,
     RADIATION,
+    RAW_FEED_TABLES,
     RENEWABLE,
     SHARE,
     TIME,
@@ -29,6 +30,9 @@ from loadshift.schemas import (
     TOTAL,
     WIND,
     ZONE,
+    ZONE_HOUR,
+    Layout,
+    doubles,
     quoted,
 )
 
@@ -57,7 +61,8 @@ def carbon_hours(readings: DataFrame) -> DataFrame:
 def tally_rows(feeds: Feeds) -> DataFrame:
     """What each raw row adds to its hour. Rows that belong to no hour have a null time.
 
-    Works on streams as well. :func:`add_tallies` turns the result into one row per zone and hour.
+    A row with an unreadable time is also spelt out in ``unreadable_row``, so that no second scan is
+    needed to quarantine it. Works on streams as well.
     """
     return union_by_name(
         [
@@ -68,10 +73,25 @@ def tally_rows(feeds: Feeds) -> DataFrame:
     )
 
 
+def tally_layout(generation_columns: Sequence[str]) -> Layout:
+    """The columns of :func:`tally_rows` for a generation feed with these measurement columns."""
+    resampled = [("carbon", 0), *(("generation", index) for index in range(len(generation_columns)))]
+    counts = [
+        *(f"{feed}_rows" for feed in RAW_FEED_TABLES),
+        *(f"{feed}_filled" for feed in HOURLY_FEEDS),
+        *(f"{feed}_count_{index}" for feed, index in resampled),
+    ]
+    sums = [
+        *(f"{name}_sum" for names in HOURLY_FEEDS.values() for name in names),
+        *(f"{feed}_sum_{index}" for feed, index in resampled),
+    ]
+    return ZONE_HOUR | {"unreadable_row": "string"} | dict.fromkeys(counts, "bigint") | doubles(*sums)
+
+
 def add_tallies(tallies: DataFrame) -> DataFrame:
     """Add up the tallies of each zone and hour."""
-    sums = (F.expr(f"sum({name}) AS {name}") for name in tallies.columns if name not in HOUR_KEY)
-    return tallies.groupBy(*HOUR_KEY).agg(*sums)
+    keys = (*HOUR_KEY, "unreadable_row")
+    return tallies.groupBy(*keys).agg(*(F.expr(f"sum({n}) AS {n}") for n in tallies.columns if n not in keys))
 
 
 def judge_hours(tallies: DataFrame, generation_columns: Sequence[str]) -> DataFrame:
@@ -81,32 +101,25 @@ def judge_hours(tallies: DataFrame, generation_columns: Sequence[str]) -> DataFr
     feeds cover, and ``complete_rows`` those without a null measure. For an hour with complete rows,
     ``reason`` names the rules that it breaks.
     """
-
-    def mean(feed: str, index: int):
-        return F.try_divide(f"{feed}_sum_{index}", f"{feed}_count_{index}")
-
-    means = {name: mean("generation", index) for index, name in enumerate(generation_columns)}
-    has_carbon = F.col("carbon_count_0") == CARBON_READINGS_PER_HOUR
-    measured = tallies.withColumns(
-        {
-            TOTAL: sum_present(means.values()),
-            RENEWABLE: sum_present(value for name, value in means.items() if is_renewable_column(name)),
-            CARBON: F.when(has_carbon, snap_to_zero(mean("carbon", 0))),
-            **{
-                name: F.when(F.col(f"{feed}_filled") == 1, F.col(f"{name}_sum"))
-                for feed, names in HOURLY_FEEDS.items()
-                for name in names
-            },
-        }
-    )
-    is_covered = F.col(TIME).isNotNull() & has_carbon & (F.col("generation_rows") > 0)
-    joined = F.when(is_covered, F.col("prices_rows") * F.col("weather_rows"))
-    complete = F.when(is_covered & F.col(SHARE).isNotNull(), F.col("prices_filled") * F.col("weather_filled"))
-    counted = with_share(measured).withColumns(
-        {"joined_rows": F.coalesce(joined, F.lit(0)), "complete_rows": F.coalesce(complete, F.lit(0))}
+    means = {
+        name: f"coalesce(try_divide(generation_sum_{index}, generation_count_{index}), 0)"
+        for index, name in enumerate(generation_columns)
+    }
+    total = " + ".join(["0D", *means.values()])
+    renewable = " + ".join(["0D", *(mean for name, mean in means.items() if is_renewable_column(name))])
+    mixed = tallies.selectExpr("*", f"inline(array(struct({total}, {renewable}))) AS ({TOTAL}, {RENEWABLE})")
+
+    has_carbon = f"carbon_count_0 = {CARBON_READINGS_PER_HOUR}"
+    is_covered = f"{TIME} IS NOT NULL AND {has_carbon} AND generation_rows > 0 AND prices_rows > 0 AND weather_rows > 0"
+    measured = with_share(mixed).selectExpr(
+        "*",
+        *(f"if({feed}_filled = 1, {n}_sum, NULL) AS {n}" for feed, names in HOURLY_FEEDS.items() for n in names),
+        f"if({has_carbon}, carbon_sum_0 / {CARBON_READINGS_PER_HOUR}, NULL) AS {CARBON}",
+        f"if({is_covered}, prices_rows * weather_rows, 0) AS joined_rows",
+        f"if({is_covered} AND {SHARE} IS NOT NULL, prices_filled * weather_filled, 0) AS complete_rows",
     )
     rows = F.col("complete_rows")
-    return counted.withColumn("reason", F.when(rows > 1, UNIQUE_HOUR).when(rows == 1, broken_rules()))
+    return measured.withColumn("reason", F.when(rows > 1, UNIQUE_HOUR).when(rows == 1, broken_rules()))
 
 
 def complete_hours(judged: DataFrame) -> DataFrame:
@@ -114,6 +127,19 @@ def complete_hours(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("complete_rows") > 0).select(*HOURLY, "complete_rows", "reason")
 
 
+def hours_and_unreadable_rows(judged: DataFrame) -> DataFrame:
+    """:func:`complete_hours` and the raw rows with an unreadable time; ``copies`` counts the rows in each."""
+    is_unreadable = F.isnotnull("unreadable_row")
+    raw_rows = F.coalesce(*(f"{feed}_rows" for feed in RAW_FEED_TABLES))
+    return judged.where(is_unreadable | (F.col("complete_rows") > 0)).select(
+        *HOUR_KEY,
+        *(F.when(~is_unreadable, F.col(name)).alias(name) for name in MEASURES),
+        "unreadable_row",
+        F.when(is_unreadable, raw_rows).otherwise(F.col("complete_rows")).alias("copies"),
+        F.when(is_unreadable, "unreadable_time").otherwise(F.col("reason")).alias("reason"),
+    )
+
+
 def align_feeds(feeds: Feeds) -> DataFrame:
     """:func:`judge_hours` for whole raw feeds."""
     return judge_hours(add_tallies(tally_rows(feeds)), measurement_columns(feeds["generation"]))
@@ -122,7 +148,7 @@ def align_feeds(feeds: Feeds) -> DataFrame:
 def feed_overlap(feeds: Feeds) -> DataFrame:
     """Per zone, the hours that each feed covers and where rows are lost before they are stored."""
 
-    def hours_with(condition):
+    def hours_with(condition: Column) -> Column:
         return F.count_if(F.col(TIME).isNotNull() & condition)
 
     complete, is_refused = F.col("complete_rows"), F.col("reason").isNotNull()
@@ -143,50 +169,39 @@ def feed_overlap(feeds: Feeds) -> DataFrame:
     )
 
 
-def faulty_feed_rows(feeds: Feeds, refused_hours: DataFrame) -> DataFrame:
-    """The raw rows with an unreadable time, and those behind an hour that occurs more than once."""
+def rival_rows(feeds: Feeds, refused_hours: DataFrame) -> DataFrame:
+    """The price and weather rows of the hours that were refused for occurring more than once."""
     repeated = refused_hours.where(F.col("reason") == UNIQUE_HOUR).select(*HOUR_KEY)
-
-    def described(name: str, rows: DataFrame) -> DataFrame:
-        values = F.to_json(F.struct(*map(quoted, measurement_columns(rows)))).alias("measurements")
-        return rows.select(F.lit(name).alias("feed"), ZONE, TIME_TEXT, values)
-
-    timed = {name: with_instants(feed) for name, feed in feeds.items()}
-    unreadable = union_by_name(described(name, rows.where(F.isnull(TIME))) for name, rows in timed.items())
-    rivals = union_by_name(
-        described(name, timed[name].join(repeated, list(HOUR_KEY), "left_semi")) for name in HOURLY_FEEDS
-    )
-    return unreadable.withColumn("reason", F.lit("unreadable_time")).unionByName(
-        rivals.withColumn("reason", F.lit(UNIQUE_HOUR))
-    )
+    rows = union_by_name(with_instants(feeds[name]).withColumn("feed", F.lit(name)) for name in HOURLY_FEEDS)
+    return rows.join(repeated, list(HOUR_KEY), "left_semi").withColumn("reason", F.lit(UNIQUE_HOUR))
 
 
 def _tally_hourly_feed(feed: DataFrame, name: str) -> DataFrame:
     measures = HOURLY_FEEDS[name]
     is_filled = " AND ".join(f"{measure} IS NOT NULL" for measure in measures)
-    on_the_hour = F.when(F.col(TIME) == hour_start(F.col(TIME)), F.col(TIME))
-    return (
-        with_instants(feed)
-        .withColumn(TIME, on_the_hour)
-        .selectExpr(
-            *HOUR_KEY,
-            f"1L AS {name}_rows",
-            f"bigint({is_filled}) AS {name}_filled",
-            *(f"if({is_filled}, {measure}, NULL) AS {measure}_sum" for measure in measures),
-        )
+    return _tally(
+        feed,
+        name,
+        F.when(F.col(TIME) == hour_start(F.col(TIME)), F.col(TIME)),
+        f"bigint({is_filled}) AS {name}_filled",
+        *(f"if({is_filled}, {measure}, NULL) AS {measure}_sum" for measure in measures),
     )
 
 
 def _tally_readings(feed: DataFrame, name: str) -> DataFrame:
     """Tally columns are numbered, because production types may have any name."""
     columns = list(enumerate(map(quoted, measurement_columns(feed))))
-    return (
-        with_instants(feed)
-        .withColumn(TIME, hour_start(F.col(TIME)))
-        .selectExpr(
-            *HOUR_KEY,
-            f"1L AS {name}_rows",
-            *(f"bigint({column} IS NOT NULL) AS {name}_count_{index}" for index, column in columns),
-            *(f"{column} AS {name}_sum_{index}" for index, column in columns),
-        )
+    return _tally(
+        feed,
+        name,
+        hour_start(F.col(TIME)),
+        *(f"bigint({column} IS NOT NULL) AS {name}_count_{index}" for index, column in columns),
+        *(f"{column} AS {name}_sum_{index}" for index, column in columns),
     )
+
+
+def _tally(feed: DataFrame, name: str, hour: Column, *figures: str) -> DataFrame:
+    fields = ", ".join([f"'{name}' AS feed", TIME_TEXT, *map(quoted, measurement_columns(feed))])
+    unreadable = F.expr(f"if({TIME} IS NULL, to_json(struct({fields})), NULL)")
+    placed = with_instants(feed).withColumns({"unreadable_row": unreadable, TIME: hour})
+    return placed.selectExpr(*HOUR_KEY, "unreadable_row", f"1L AS {name}_rows", *figures)

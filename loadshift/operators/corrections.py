@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadshift.operators.flags import IS_GOOD, with_flags
 from loadshift.operators.quality import broken_rules
-from loadshift.operators.relational import union_by_name
+from loadshift.operators.relational import keep_latest, union_by_name
 from loadshift.schemas import CARBON, HOUR_KEY, HOURLY, MEASURES, PRICE, TIME, ZONE
 
 # Of two corrections to one hour, the greater by these columns wins. Any correction beats none.
@@ -50,8 +50,9 @@ def resolve_versions(versions: DataFrame) -> DataFrame:
 
 
 def apply_corrections(hourly: DataFrame, valid: DataFrame) -> DataFrame:
-    """The history as it is after merging valid staged rows, in the tracked layout."""
-    return resolve_versions(union_by_name([as_tracked(hourly), as_changes(valid)]))
+    """The history as it is after merging valid staged rows. Corrected hours have a ``staged_id``."""
+    winners = keep_latest(valid.select(*HOURLY, *CORRECTION_ORDER), HOUR_KEY, CORRECTION_ORDER)
+    return union_by_name([hourly.join(winners, list(HOUR_KEY), "anti"), winners])
 
 
 def day_figures(tracked: DataFrame) -> DataFrame:

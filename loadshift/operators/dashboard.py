@@ -6,7 +6,7 @@ The figures that are also published as SQL views are stated once, as SQL, and us
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshift.functions.clock import LOCAL_TIME_ZONE, WEEKDAYS, local_calendar, local_time
+from loadshift.functions.clock import LOCAL_TIME_ZONE, WEEKDAYS, LocalClock
 from loadshift.operators.flags import FLAGS, IS_GOOD, flag_totals
 from loadshift.operators.relational import top_per_group
 from loadshift.schemas import (
@@ -78,7 +78,7 @@ def dashboard_extract(flagged: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> D
         "is_cheap_and_clean": F.col(IS_GOOD),
         "is_negative_price": (F.col(PRICE) < 0).cast("int"),
     }
-    return flagged.withColumns(local_calendar(time_zone) | further_flags).select(*EXTRACT)
+    return flagged.withColumns(LocalClock(time_zone).calendar() | further_flags).select(*EXTRACT)
 
 
 def headline_figures(flagged: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
@@ -88,8 +88,8 @@ def headline_figures(flagged: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> Da
         F.avg(PRICE).alias("avg_price"),
         F.avg(CARBON).alias("avg_carbon"),
         F.avg(SHARE).alias("avg_renewable_share"),
-        local_time(F.min(TIME), time_zone).cast("date").alias("first_date_local"),
-        local_time(F.max(TIME), time_zone).cast("date").alias("last_date_local"),
+        LocalClock(time_zone, F.min(TIME)).date.alias("first_date_local"),
+        LocalClock(time_zone, F.max(TIME)).date.alias("last_date_local"),
         *flag_totals(),
         F.avg(IS_GOOD).alias("cheap_and_low_carbon_share"),
     )
@@ -120,7 +120,7 @@ def available_hours(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> Data
     The default hour is the preferred one if the date has it, and otherwise the middle one.
     """
     days = (
-        hourly.withColumns(local_calendar(time_zone))
+        hourly.withColumns(LocalClock(time_zone).calendar())
         .groupBy(ZONE, "date_local")
         .agg(F.expr("bit_or(shiftleft(1, hour_local))").alias("hour_bits"))
         .withColumn("hours_local", F.expr("filter(sequence(0, 23), h -> getbit(hour_bits, h) = 1)"))

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta, timezone
+from functools import cache
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,11 @@ Feeds = Mapping[str, DataFrame]
 LOOKBACK_DAYS = 90
 
 
+@cache
+def _instant() -> Column:
+    return parse_iso_time(F.col(TIME_TEXT))
+
+
 def measurement_columns(feed: DataFrame) -> list[str]:
     """The names of a feed's columns other than its zone and time."""
     return [name for name in feed.columns if name not in (ZONE, TIME_TEXT, TIME)]
@@ -26,7 +32,7 @@ def measurement_columns(feed: DataFrame) -> list[str]:
 def with_instants(feed: DataFrame) -> DataFrame:
     """Add ``timestamp_utc``, null where the text is unreadable, and turn NaN into null."""
     values = (nan_as_null(name).alias(name) for name in measurement_columns(feed))
-    return with_column_once(feed.select(ZONE, TIME_TEXT, *values), TIME, parse_iso_time(F.col(TIME_TEXT)))
+    return with_column_once(feed.select(ZONE, TIME_TEXT, *values), TIME, _instant())
 
 
 def as_raw_feed(rows: DataFrame, time_column: str = TIME) -> DataFrame:
@@ -116,7 +122,7 @@ def lookback_horizons(
 
 def within_horizon(feed: DataFrame, horizon: Horizon) -> DataFrame:
     """The feed's rows whose time is readable and lies in the horizon, unchanged."""
-    timed = with_column_once(feed, TIME, parse_iso_time(F.col(TIME_TEXT)))
+    timed = with_column_once(feed, TIME, _instant())
     return timed.where(horizon.contains(F.col(TIME))).drop(TIME)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadshift.functions.clock import LOCAL_TIME_ZONE, local_calendar
+from loadshift.functions.clock import LOCAL_TIME_ZONE, LocalClock
 from loadshift.functions.labels import hour_status, sole_advantage
 from loadshift.operators.quantiles import Quantile, group_quantiles, with_group_quantiles
 from loadshift.schemas import CARBON, HOUR_KEY, PER_ZONE, PRICE, ZONE
@@ -77,7 +77,7 @@ def pooled_flag_totals(hourly: DataFrame, q: float = FIRST_QUARTILE) -> DataFram
 def classify_hours(flagged: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """Say for each hour whether it was a good time to use electricity."""
     is_cheap, is_low_carbon = F.col("is_cheap"), F.col("is_low_carbon")
-    return flagged.withColumns(local_calendar(time_zone)).select(
+    return flagged.withColumns(LocalClock(time_zone).calendar()).select(
         *HOUR_KEY,
         "date_local",
         "hour_local",

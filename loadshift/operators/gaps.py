@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshift.functions.clock import LOCAL_TIME_ZONE, hour_at, hour_number, local_time
+from loadshift.functions.clock import LOCAL_TIME_ZONE, LocalClock, hour_at, hour_number
 from loadshift.operators.relational import join_lookup, union_by_name
 from loadshift.schemas import HOUR_KEY, MEASURES, PER_ZONE, TIME, ZONE
 
@@ -58,7 +58,7 @@ def dense_clock(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFram
     """Every hour from a zone's first to its last. Gap rows have null measures."""
     stored = hourly.select(*HOUR_KEY, *MEASURES, F.lit(False).alias("is_gap"))
     absent = missing_hours(hourly).select(*HOUR_KEY, F.lit(True).alias("is_gap"))
-    local = local_time(F.col(TIME), time_zone).alias("timestamp_local")
+    local = LocalClock(time_zone).time.alias("timestamp_local")
     return union_by_name([stored, absent]).select(*HOUR_KEY, local, *MEASURES, "is_gap")
 
 
@@ -69,7 +69,7 @@ def mark_held_out(rows: DataFrame, older_share: float, time: str = TIME) -> Data
     share = F.lit(older_share).cast("decimal(10, 9)")
     older = F.floor(F.sum(in_word).over(Window.partitionBy(ZONE)) * share)
     place = older - (F.sum(in_word).over(in_order) - in_word)
-    first_held_out = F.get(_set_hours(F.col("bits")), F.col("place").cast("int"))
+    first_held_out = F.expr(_nth_hour("bits", "int(place) + 1"))
     cuts = (
         hour_bitmaps(rows, time=time)
         .withColumn("place", place)
@@ -80,21 +80,21 @@ def mark_held_out(rows: DataFrame, older_share: float, time: str = TIME) -> Data
     return marked.withColumn("is_held_out", F.col(time) >= F.col("_cut")).drop("_cut")
 
 
-def _set_hours(bits: Column) -> Column:
-    """The hour numbers of a word's set bits, ascending."""
-    offsets = F.sequence(F.lit(0), F.lit(WORD_HOURS - 1))
-    present = F.filter(offsets, lambda offset: F.getbit(bits, offset) == 1)
-    return F.transform(present, lambda offset: F.col("word_start") + offset)
+def _nth_hour(bits: str, n: str) -> str:
+    """SQL for the hour number of the ``n``-th lowest set bit, counted from 1."""
+    return f"word_start + length(substring_index(reverse(bin({bits})), '1', {n}))"
+
+
+def _set_hours(bits: str) -> Column:
+    """The hour numbers of the set bits, ascending. At least one must be set."""
+    return F.expr(f"transform(sequence(1, bit_count({bits})), n -> {_nth_hour(bits, 'n')})")
 
 
 def _gaps(bitmaps: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` hour number of each gap, with the zone's total of absent hours."""
-    bits, zone = F.col("bits"), Window.partitionBy(ZONE)
-    runs = bitmaps.select(
-        "*",
-        _set_hours(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))).alias("starts"),
-        _set_hours(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1)))).alias("ends"),
-    )
+    zone = Window.partitionBy(ZONE)
+    edges = {"starts": "bits & ~(bits << 1)", "ends": "bits & ~(bits >>> 1)"}
+    runs = bitmaps.withColumns({name: _set_hours(bits) for name, bits in edges.items()})
     first, last = F.array_min("starts"), F.array_max("ends")
     span = F.max(last).over(zone) - F.min(first).over(zone) + 1
     end_before_word = F.lag(last).over(zone.orderBy("word_start"))
@@ -102,7 +102,7 @@ def _gaps(bitmaps: DataFrame) -> DataFrame:
         ZONE,
         "starts",
         F.concat(F.array(end_before_word), "ends").alias("previous_ends"),
-        (span - F.sum(F.bit_count(bits)).over(zone)).alias("zone_missing_hours"),
+        (span - F.sum(F.bit_count("bits")).over(zone)).alias("zone_missing_hours"),
     )
     return (
         linked.select(ZONE, "zone_missing_hours", F.inline(F.arrays_zip("previous_ends", "starts")))

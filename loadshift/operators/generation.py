@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadshift.errors import LayoutError
@@ -46,7 +46,7 @@ def type_columns(types: Iterable[str]) -> dict[str, str]:
     """
     found = set(types)
     columns = {name: column for name, column in PRODUCTION_TYPES.items() if name in found}
-    taken = {"", ZONE, TIME, TIME_TEXT, "reading_time", *PRODUCTION_TYPES.values()}
+    taken = {"", ZONE, TIME, TIME_TEXT, "reading_time", "unreadable_row", *PRODUCTION_TYPES.values()}
     for name in sorted(found - set(columns)):
         column = one_line = " ".join(name.split())
         numbers = count(2)

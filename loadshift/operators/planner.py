@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadshift.functions.clock import LOCAL_TIME_ZONE, utc_hours_of
+from loadshift.functions.clock import HOURS_PER_DAY, LOCAL_TIME_ZONE, LocalClock, hour_at, utc_hours_near
 from loadshift.functions.labels import ALL, CARBON_WORDING, COST_WORDING, market_code, saving_label
 from loadshift.functions.numeric import snap_to_zero
-from loadshift.operators.relational import join_lookup
+from loadshift.operators.relational import join_lookup, with_column_once
 from loadshift.operators.savings import GRAMS_PER_KG
 from loadshift.operators.windows import BALANCED, PRIORITIES
 from loadshift.schemas import CARBON, HOUR_KEY, PRICE, SHARE, TIME, ZONE
@@ -29,10 +29,13 @@ def with_observation(plans: DataFrame, hourly: DataFrame, time_zone: str = LOCAL
     aggregated, and adaptive execution can split an hour that very many plans chose. One grouping
     then removes repeated plans and takes the earlier of the two autumn hours.
     """
-    candidates = utc_hours_of(F.col("date_local"), F.col("hour_local"), time_zone)
-    matches = plans.withColumn(TIME, F.explode_outer(candidates)).join(
-        hourly.select(*HOUR_KEY, *_OBSERVED), list(HOUR_KEY), "left"
-    )
+    hour, nearby = F.col("hour_local"), hour_at(F.col("nearby"))
+    numbers = utc_hours_near(F.col("date_local"), F.when(hour.between(0, HOURS_PER_DAY - 1), hour), time_zone)
+    tried = plans.select("*", F.posexplode_outer(numbers).alias("attempt", "nearby"))
+    timed = with_column_once(tried, TIME, F.when(LocalClock(time_zone, nearby).hour == hour, nearby))
+    # The first attempt always stays, so that a plan for an hour that does not exist keeps a row.
+    wanted = timed.where(F.isnotnull(TIME) | (F.coalesce("attempt", F.lit(0)) == 0))
+    matches = wanted.join(hourly.select(*HOUR_KEY, *_OBSERVED), list(HOUR_KEY), "left")
     stored_at = F.when(F.col(PRICE).isNotNull(), F.col(TIME))
     return matches.groupBy(*plans.columns).agg(
         F.min(stored_at).alias(TIME), *(F.min_by(name, stored_at).alias(name) for name in _OBSERVED)

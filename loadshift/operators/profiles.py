@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshift.functions.clock import HOURS_PER_DAY, LOCAL_TIME_ZONE, WEEKDAYS, local_time, weekday_name
+from loadshift.functions.clock import HOURS_PER_DAY, LOCAL_TIME_ZONE, WEEKDAYS, LocalClock, weekday_name
 from loadshift.operators.flags import IS_GOOD
 from loadshift.operators.quantiles import Quantile, group_quantiles
 from loadshift.operators.relational import fill_slots, rank_with_ties
-from loadshift.schemas import CARBON, PER_ZONE, PRICE, SHARE, TIME, ZONE
+from loadshift.schemas import CARBON, PER_ZONE, PRICE, SHARE, ZONE
 
 CHEAPEST_HOURS = 6
 TREND_DAYS = 7
@@ -20,8 +20,11 @@ _PRICE_FIGURES = ("observations", "avg_price", "median_price", "avg_renewable_sh
 def hourly_profile(
     flagged: DataFrame, keys: Sequence[str] = PER_ZONE, time_zone: Column | str = LOCAL_TIME_ZONE
 ) -> DataFrame:
-    """Each group's typical day: at most 24 rows, from which all recommendations are made."""
-    hour = F.hour(local_time(F.col(TIME), time_zone))
+    """Each group's typical day: at most 24 rows, from which all recommendations are made.
+
+    Rows that already have ``hour_local``, as those of the extract do, keep it.
+    """
+    hour = F.col("hour_local") if "hour_local" in flagged.columns else LocalClock(time_zone).hour
     return flagged.groupBy(*keys, hour.alias("hour_local")).agg(
         F.count("*").alias("observed_hours"),
         F.avg(PRICE).alias("avg_price"),
@@ -36,7 +39,7 @@ def price_by_hour(
     hourly: DataFrame, cheapest: int = CHEAPEST_HOURS, time_zone: str = LOCAL_TIME_ZONE
 ) -> DataFrame:
     """Mean and median price per local hour, ranked from the cheapest."""
-    figures = _price_figures(hourly, "hour_local", F.hour(local_time(F.col(TIME), time_zone)))
+    figures = _price_figures(hourly, "hour_local", LocalClock(time_zone).hour)
     ranked = rank_with_ties(figures, PER_ZONE, [F.col("avg_price")], "hour_local", "price_rank")
     is_cheapest = (F.col("price_rank") <= cheapest).alias("is_cheapest")
     return ranked.select(ZONE, "hour_local", *_PRICE_FIGURES, "price_rank", is_cheapest)
@@ -44,19 +47,15 @@ def price_by_hour(
 
 def price_by_weekday(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """Mean and median price for each of the seven local weekdays, Monday first."""
-    weekday = F.weekday(local_time(F.col(TIME), time_zone))
-    return _whole_week(_price_figures(hourly, "weekday_number", weekday))
+    return _whole_week(_price_figures(hourly, "weekday_number", LocalClock(time_zone).weekday))
 
 
 def price_heatmap(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """Mean price with the seven local weekdays as rows and the hours as columns ``h00`` to ``h23``."""
-    local = local_time(F.col(TIME), time_zone)
-    cells = (
-        F.expr(f"avg({PRICE}) FILTER (WHERE hour_local = {hour}) AS h{hour:02d}")
-        for hour in range(HOURS_PER_DAY)
-    )
-    slotted = hourly.withColumns({"weekday_number": F.weekday(local), "hour_local": F.hour(local)})
-    return _whole_week(slotted.groupBy(ZONE, "weekday_number").agg(*cells))
+    clock = LocalClock(time_zone)
+    slotted = hourly.withColumns({"weekday_number": clock.weekday, "hour_local": clock.hour})
+    grid = slotted.groupBy(ZONE, "weekday_number").pivot("hour_local", list(range(HOURS_PER_DAY))).avg(PRICE)
+    return _whole_week(grid.withColumnsRenamed({str(hour): f"h{hour:02d}" for hour in range(HOURS_PER_DAY)}))
 
 
 def daily_price_trend(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
@@ -64,7 +63,7 @@ def daily_price_trend(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> Da
 
     Empty dates stay as null, and days weigh the same however many hours they have.
     """
-    day = F.unix_date(local_time(F.col(TIME), time_zone).cast("date"))
+    day = LocalClock(time_zone).day_number
     observed = hourly.groupBy(ZONE, day.alias("observed_day")).agg(F.avg(PRICE).alias("mean"))
     following = F.lead("observed_day").over(Window.partitionBy(ZONE).orderBy("observed_day"))
     calendar = (

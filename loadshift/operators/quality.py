@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadshift.errors import ConstraintError
-from loadshift.functions.clock import LOCAL_TIME_ZONE, local_time
+from loadshift.functions.clock import LOCAL_TIME_ZONE, LocalClock
 from loadshift.functions.numeric import nan_as_null
 from loadshift.schemas import CARBON, HOUR_KEY, MEASURES, RENEWABLE, SHARE, TIME, TOTAL, ZONE
 
@@ -108,8 +108,8 @@ def coverage_profile(rows: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataF
     missing_cells = F.expr(" + ".join(f"int({is_missing})" for is_missing in _IS_MISSING.values()))
     return rows.groupBy(ZONE).agg(
         F.count("*").alias("row_count"),
-        local_time(F.min(TIME), time_zone).alias("start_local"),
-        local_time(F.max(TIME), time_zone).alias("end_local"),
+        LocalClock(time_zone, F.min(TIME)).time.alias("start_local"),
+        LocalClock(time_zone, F.max(TIME)).time.alias("end_local"),
         (F.count(TIME) - F.count_distinct(TIME)).alias("duplicate_timestamps"),
         F.sum(missing_cells).alias("missing_values"),
         F.min(nan_as_null(SHARE)).alias("renewable_share_min"),

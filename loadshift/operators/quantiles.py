@@ -71,6 +71,22 @@ def with_group_quantiles(
     )
 
 
+def bracket_quantiles(
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], passes: int, spread_by: str
+) -> DataFrame:
+    """For each group over the limit, ``_low_NAME`` and ``_high_NAME`` around each wanted quantile."""
+    oversized = rows.groupBy(*keys).count().where(F.col("count") > _group_limit(rows))
+    brackets = oversized.select(*keys, F.lit(None).cast("double").alias("_open"))
+    ends = dict.fromkeys(wanted, ("_open", "_open"))
+    for _ in range(passes):
+        sketches = (_sketch(quantile, *ends[name]).alias(name) for name, quantile in wanted.items())
+        sketched = join_lookup(rows, brackets, keys, spread_by).groupBy(*keys).agg(*sketches)
+        # Sketches depend on row order. Stored brackets are the same for a retried task.
+        brackets = materialize(sketched.selectExpr(*keys, *(end for n in wanted for end in _narrowed(n))), "brackets")
+        ends = {name: (f"_low_{name}", f"_high_{name}") for name in wanted}
+    return brackets
+
+
 def _group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
@@ -94,7 +110,8 @@ def _aggregate(
     spread_by: str,
 ) -> DataFrame:
     if passes:
-        rows = join_lookup(rows, _brackets(rows, keys, wanted, passes, spread_by), keys, spread_by, "left")
+        brackets = bracket_quantiles(rows, keys, wanted, passes, spread_by)
+        rows = join_lookup(rows, brackets, keys, spread_by, "left")
         exact = [_bracketed_percentile(name, quantile) for name, quantile in wanted.items()]
     else:
         exact = [_shared_percentile(name, wanted) for name in wanted]
@@ -110,52 +127,30 @@ def _shared_percentile(name: str, wanted: Mapping[str, Quantile]) -> Column:
 
 def _bracketed_percentile(name: str, quantile: Quantile) -> Column:
     """A null bracket end is open, because ``least`` and ``greatest`` skip nulls."""
-    value = F.col(quantile.column)
-    clamped = F.least(F.greatest(value, F.col(f"_low_{name}")), F.col(f"_high_{name}"))
-    return F.percentile(F.when(value.isNotNull(), clamped), quantile.q).alias(name)
+    value, q = quantile
+    clamped = f"if({value} IS NULL, NULL, least(greatest({value}, _low_{name}), _high_{name}))"
+    return F.expr(f"percentile({clamped}, {q}D) AS {name}")
 
 
-def _brackets(
-    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], passes: int, spread_by: str
-) -> DataFrame:
-    """For each group over the limit, values below and above each of its wanted quantiles."""
-    ends = [f"_{end}_{name}" for name in wanted for end in ("low", "high")]
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > _group_limit(rows))
-    brackets = oversized.select(*keys, *(F.lit(None).cast("double").alias(end) for end in ends))
-    for _ in range(passes):
-        # Sketches depend on row order. Stored brackets are the same for a retried task.
-        bracketed = join_lookup(rows, materialize(brackets, "brackets"), keys, spread_by)
-        sketches = bracketed.groupBy(*keys).agg(
-            *(_sketch(name, quantile) for name, quantile in wanted.items())
-        )
-        brackets = sketches.select(*keys, *(end for name in wanted for end in _narrowed(name)))
-    return materialize(brackets, "brackets")
+def _sketch(quantile: Quantile, low: str, high: str) -> Column:
+    """Slice the values strictly inside the bracket, and find the quantile's rank among them."""
+    value, q = quantile
+    inside = f"if(({low} IS NULL OR {value} > {low}) AND ({high} IS NULL OR {value} < {high}), {value}, NULL)"
+    levels = ",".join(str(index / _SLICES) for index in range(_SLICES + 1))
+    return F.expr(
+        f"""struct(
+            first({low}) AS low, first({high}) AS high, count({inside}) AS inside,
+            floor((count({value}) - 1) * {q}D) - count_if({value} <= {low}) AS rank,
+            percentile_approx({inside}, cast(split('{levels}', ',') AS array<double>), {_SKETCH_ACCURACY}) AS edges
+        )"""
+    )
 
 
-def _sketch(name: str, quantile: Quantile) -> Column:
-    """Slice the values strictly inside the bracket, and find the quantile's rank among them."""
-    value, low, high = F.col(quantile.column), F.col(f"_low_{name}"), F.col(f"_high_{name}")
-    inside = F.when((low.isNull() | (value > low)) & (high.isNull() | (value < high)), value)
-    levels = F.lit(",".join(str(index / _SLICES) for index in range(_SLICES + 1)))
-    return F.struct(
-        F.first(low).alias("low"),
-        F.first(high).alias("high"),
-        F.count(inside).alias("inside"),
-        (F.floor((F.count(value) - 1) * quantile.q) - F.count_if(value <= low)).alias("rank"),
-        F.percentile_approx(
-            inside, F.split(levels, ",").cast("array<double>"), _SKETCH_ACCURACY
-        ).alias("edges"),
-    ).alias(name)
-
-
-def _narrowed(name: str) -> tuple[Column, Column]:
-    """The new ends of a bracket. An end stays if the quantile may lie within the margin of it."""
-    sketch = F.col(name)
-    below = F.floor(F.try_divide(sketch["rank"] * _SLICES, sketch["inside"])) - _MARGIN
-    above = F.ceil(F.try_divide((sketch["rank"] + 2) * _SLICES, sketch["inside"])) + _MARGIN
-    low = F.get(sketch["edges"], F.least(below, F.lit(_SLICES)).try_cast("int"))
-    high = F.get(sketch["edges"], F.greatest(above, F.lit(0)).try_cast("int"))
+def _narrowed(name: str) -> tuple[str, str]:
+    """SQL for the new ends of a bracket. An end stays if the quantile may lie within the margin of it."""
+    below = f"floor(try_divide({name}.rank * {_SLICES}, {name}.inside)) - {_MARGIN}"
+    above = f"ceil(try_divide(({name}.rank + 2) * {_SLICES}, {name}.inside)) + {_MARGIN}"
     return (
-        F.coalesce(low, sketch["low"]).alias(f"_low_{name}"),
-        F.coalesce(high, sketch["high"]).alias(f"_high_{name}"),
+        f"coalesce(get({name}.edges, try_cast(least({below}, {_SLICES}) AS int)), {name}.low) AS _low_{name}",
+        f"coalesce(get({name}.edges, try_cast(greatest({above}, 0) AS int)), {name}.high) AS _high_{name}",
     )

@@ -1,9 +1,11 @@
 """Recommendations from hourly history: per zone, weekday and market clock, replayed and backtested."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshift.functions.clock import HOURS_PER_DAY, LOCAL_TIME_ZONE, local_time, weekday_name
+from loadshift.functions.clock import HOURS_PER_DAY, LOCAL_TIME_ZONE, LocalClock, weekday_name
 from loadshift.functions.labels import market_code
 from loadshift.operators.feeds import LOOKBACK_DAYS
 from loadshift.operators.flags import with_flags
@@ -15,6 +17,11 @@ from loadshift.schemas import CARBON, PER_ZONE, PRICE, TIME, ZONE
 
 HISTORY_SHARE = 0.8
 
+# Weekly runs are numbered from this date.
+_A_MONDAY = date(2024, 1, 1)
+_WEEK_DAYS = 7
+_RUNS_PER_BLOCK = 64
+
 
 def typical_day(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """Each zone's hourly profile, with hours flagged against the zone's own quartiles."""
@@ -26,7 +33,7 @@ def weekday_best_windows(
 ) -> DataFrame:
     """The best window per zone, local weekday and priority. The flags span all weekdays."""
     keys = (ZONE, "weekday_number")
-    by_weekday = flagged.withColumn("weekday_number", F.weekday(local_time(F.col(TIME), time_zone)))
+    by_weekday = flagged.withColumn("weekday_number", LocalClock(time_zone).weekday)
     return best_windows(hourly_profile(by_weekday, keys, time_zone), keys, size=size).select(
         ZONE,
         weekday_name(F.col("weekday_number")).alias("weekday_name"),
@@ -54,37 +61,24 @@ def weekly_history(
 ) -> DataFrame:
     """The window that a run on each Monday would have recommended from the ``days`` before it.
 
-    A zone takes part in a run if it has a row in the week before. A row serves a dozen runs, so rows
-    are shuffled by year of runs and only copied to each run afterwards.
+    A zone takes part in a run if it has a row in the week before.
     """
-    keys = (ZONE, "run_year", "run_date")
-    day = F.col(TIME).cast("date")
-    first_run, last_day = F.next_day(day, "Mon"), F.date_add(day, days)
-    in_runs = (
-        hourly.where(first_run <= last_day)
-        .withColumn("run_year", F.explode(F.sequence(F.year(first_run), F.year(last_day))))
-        .repartition(ZONE, "run_year")
-        .withColumn("run_day", F.explode(F.sequence(F.unix_date(first_run), F.unix_date(last_day), F.lit(7))))
-        .withColumn("run_date", F.date_from_unix_date("run_day"))
-        .where(F.year("run_date") == F.col("run_year"))
-    )
-    flagged = with_flags(in_runs, keys, largest_group=days * HOURS_PER_DAY)
-    windows = recommended_window(hourly_profile(flagged, keys, time_zone), keys, size)
-    runs = (
-        in_runs.groupBy(*keys)
-        .agg(F.count("*").alias("observed_hours"), F.max(first_run).alias("newest_rows_run"))
-        .where(F.col("newest_rows_run") == F.col("run_date"))
-    )
-    previous = F.lag("window_start").over(Window.partitionBy(ZONE).orderBy("run_date"))
-    return runs.join(windows, list(keys)).select(
+    if days < _WEEK_DAYS:
+        raise ValueError(f"A weekly run looks back at least {_WEEK_DAYS} days, not {days}")
+    run_keys = (ZONE, "block", "run")
+    in_runs = _copied_to_runs(hourly.withColumn("hour_local", LocalClock(time_zone).hour), days)
+    sized = in_runs.withColumn("run_hours", F.count("*").over(Window.partitionBy(*run_keys)))
+    flagged = with_flags(sized, run_keys, largest_group=days * HOURS_PER_DAY)
+    keys = (*run_keys, "run_hours")
+    return recommended_window(hourly_profile(flagged, keys), keys, size).select(
         ZONE,
-        "run_date",
-        "observed_hours",
+        F.date_add(F.lit(_A_MONDAY), (F.col("run") * _WEEK_DAYS).cast("int")).alias("run_date"),
+        F.col("run_hours").alias("observed_hours"),
         "window_start",
         "cheap_low_carbon_rate",
         "avg_price",
         "avg_carbon",
-        previous.alias("previous_start"),
+        F.lag("window_start").over(Window.partitionBy(ZONE).orderBy("run")).alias("previous_start"),
     )
 
 
@@ -99,13 +93,13 @@ def backtest_window(
     windows = recommended_window(typical_day(marked.where("NOT is_held_out"), time_zone), PER_ZONE, size)
     held_out = (
         marked.where("is_held_out")
-        .groupBy(ZONE, F.hour(local_time(F.col(TIME), time_zone)).alias("hour_local"))
+        .groupBy(ZONE, LocalClock(time_zone).hour.alias("hour_local"))
         .agg(F.count("*").alias("hours"), F.sum(PRICE).alias("price"), F.sum(CARBON).alias("carbon"))
     )
     is_inside = F.col("hour_local").between(F.col("window_start"), F.col("window_end") - 1)
     sides = {"inside": is_inside, "outside": ~is_inside}
 
-    def total(side: str, name: str):
+    def total(side: str, name: str) -> Column:
         return F.sum(F.when(sides[side], F.col(name)).otherwise(0))
 
     return (
@@ -120,3 +114,26 @@ def backtest_window(
             ),
         )
     )
+
+
+def _copied_to_runs(hourly: DataFrame, days: int) -> DataFrame:
+    """A copy of each row for every weekly ``run`` that uses it and in which its zone takes part.
+
+    A row serves a dozen runs, so rows are shuffled by ``block`` of runs and only copied afterwards.
+    The partition count is fixed, because Spark would size partitions by the rows before copying.
+    """
+    day = F.date_diff(F.col(TIME).cast("date"), F.lit(_A_MONDAY))
+    first, last = F.floor(day / _WEEK_DAYS) + 1, F.floor((day + days) / _WEEK_DAYS)
+    blocks = F.sequence(F.floor(first / _RUNS_PER_BLOCK), F.floor(last / _RUNS_PER_BLOCK))
+    block_start = F.col("block") * _RUNS_PER_BLOCK
+    own_run = F.expr("if(first_slot >= 0, shiftleft(1L, int(first_slot)), 0L)")
+    slots = F.sequence(F.greatest("first_slot", F.lit(0)), F.least("last_slot", F.lit(_RUNS_PER_BLOCK - 1)))
+    return (
+        hourly.withColumn("block", F.explode(blocks))
+        .withColumns({"first_slot": first - block_start, "last_slot": last - block_start})
+        .repartition(int(hourly.sparkSession.conf.get("spark.sql.shuffle.partitions")), ZONE, "block")
+        .withColumn("runs_held", F.bit_or(own_run).over(Window.partitionBy(ZONE, "block")))
+        .withColumn("slot", F.explode(slots))
+        .where(F.getbit("runs_held", F.col("slot").cast("int")) == 1)
+        .withColumn("run", block_start + F.col("slot"))
+    )

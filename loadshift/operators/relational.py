@@ -61,24 +61,15 @@ def rank_with_ties(
     the lowest ``slot``. Rounding the criteria would not do, as it can part two equal means. A group
     is sorted in memory, so ``slot`` must be an hour of the day, a weekday or the like.
     """
-    names = [f"criterion_{index}" for index in range(len(criteria))]
-    others = [name for name in slots.columns if name not in keys]
-
-    def compare(left: Column, right: Column) -> Column:
-        verdict = left[slot] - right[slot]
-        for name in reversed(names):
-            lead = left[name] - right[name]
-            verdict = F.when(lead > TOLERANCE, 1).when(lead < -TOLERANCE, -1).otherwise(verdict)
-        return verdict
-
-    entry = F.struct(
-        slot,
-        *(criterion.alias(name) for name, criterion in zip(names, criteria)),
-        F.struct(*others).alias("row"),
-    )
+    named = {f"criterion_{index}": criterion for index, criterion in enumerate(criteria)}
+    leads = (f"a.{name} - b.{name}" for name in named)
+    decisive = " ".join(f"WHEN abs({lead}) > {TOLERANCE} THEN int(sign({lead}))" for lead in leads)
+    in_order = f"array_sort(entries, (a, b) -> CASE {decisive} ELSE a.{slot} - b.{slot} END)"
+
+    row = F.struct(*(name for name in slots.columns if name not in keys))
+    entry = F.struct(slot, *(criterion.alias(name) for name, criterion in named.items()), row.alias("row"))
     groups = slots.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    ranked = groups.select(*keys, F.posexplode(F.array_sort("entries", compare)))
-    return ranked.select(*keys, (F.col("pos") + 1).alias(rank), "col.row.*")
+    return groups.selectExpr(*keys, f"posexplode({in_order})").selectExpr(*keys, f"pos + 1 AS {rank}", "col.row.*")
 
 
 def fill_slots(rows: DataFrame, keys: Sequence[str], slot: str, count: Column | int) -> DataFrame:
@@ -107,6 +98,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than there are cores, ahead of costly work on each row."""
+    """Spread a scan ahead of costly work on each row, but only if it is too small to fill the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

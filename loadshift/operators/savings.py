@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshift.functions.clock import LOCAL_TIME_ZONE, local_calendar
+from loadshift.functions.clock import LOCAL_TIME_ZONE, LocalClock
 from loadshift.functions.numeric import nan_as_null
 from loadshift.operators.relational import join_lookup
 from loadshift.schemas import CARBON, HOUR_KEY, PER_ZONE, PRICE, ZONE
@@ -37,7 +37,7 @@ def period_rows(hourly: DataFrame, periods: Periods, time_zone: str = LOCAL_TIME
     """The rows whose local hour lies in one of the periods, which is named in ``day_period``."""
     period = F.coalesce(*(F.when(F.col("hour_local").isin(*hours), name) for name, hours in periods.items()))
     return (
-        hourly.withColumns(local_calendar(time_zone))
+        hourly.withColumns(LocalClock(time_zone).calendar())
         .where(F.col("hour_local").isin(*(hour for hours in periods.values() for hour in hours)))
         .select(*HOUR_KEY, "date_local", "hour_local", period.alias("day_period"), PRICE, CARBON)
     )

@@ -39,7 +39,7 @@ def merge_corrections(table: PartitionedTable, staged: DataFrame, output_dir: st
     """
     valid = screen(judge_staged(staged), output_dir, "staged_rows").accepted
     table.merge(as_changes(valid), resolve_versions)
-    return table.read()
+    return table.read().fillna("kept", "row_origin")
 
 
 def gate_batches(staged: DataFrame, output_dir: str) -> DataFrame:

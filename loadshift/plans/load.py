@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from loadshift.concurrency import side_by_side
 from loadshift.functions.numeric import TOLERANCE
-from loadshift.operators.alignment import align_feeds, complete_hours, faulty_feed_rows
+from loadshift.operators.alignment import align_feeds, hours_and_unreadable_rows, rival_rows
 from loadshift.operators.dashboard import dashboard_extract
 from loadshift.operators.feeds import Feeds
 from loadshift.operators.flags import with_flags
@@ -44,13 +44,13 @@ def write_extract(hourly: DataFrame, output_dir: str, tolerance: float = 0.0) ->
 def _deliver_valid_hours(feeds: Feeds, output_dir: str, deliver: Callable[[DataFrame], Delivered]) -> Delivered:
     """Align the feeds and pass the valid hours on.
 
-    Hours that break a rule go to ``aligned_hours/outcome=quarantined``. Raw rows that are unreadable
-    or compete for one hour go to ``quarantined_feed_rows``. Both carry a reason.
+    Unreadable rows and hours that break a rule go to ``aligned_hours/outcome=quarantined`` with the
+    reason. The raw rows that compete for one hour go to ``rival_feed_rows``.
     """
-    hours = screen(complete_hours(align_feeds(feeds)), output_dir, "aligned_hours")
+    hours = screen(hours_and_unreadable_rows(align_feeds(feeds)), output_dir, "aligned_hours")
 
     def set_aside() -> None:
-        write_result(faulty_feed_rows(feeds, hours.quarantined), output_dir, "quarantined_feed_rows")
+        write_result(rival_rows(feeds, hours.quarantined), output_dir, "rival_feed_rows")
 
     jobs = {"delivered": lambda: deliver(hours.accepted), "set aside": set_aside}
     return side_by_side(hours.accepted.sparkSession, jobs)["delivered"]

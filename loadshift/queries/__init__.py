@@ -5,3 +5,35 @@ Queries that run a whole job write to a fresh scratch folder on shared storage.
 
 Beside each module, a ``*_sql`` module states the same results in DuckDB's SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+AREAS = (
+    "ingestion",
+    "storage",
+    "quality",
+    "dashboard",
+    "exploration",
+    "advice",
+    "savings",
+    "features",
+    "streams",
+    "models",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    modules = (import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -86,6 +86,12 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.feed_overlap(read_raw_feeds(spark, data_dir))
 
 
+def quarantined_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that all four feeds fill but that cannot be stored, with the rules that they break."""
+    hours = alignment.complete_hours(alignment.align_feeds(read_raw_feeds(spark, data_dir)))
+    return hours.dropna(subset="reason").select(ZONE, TIME, "complete_rows", "reason")
+
+
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_payloads")
 

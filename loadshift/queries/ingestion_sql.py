@@ -287,3 +287,12 @@ FEED_OVERLAP = f"""
         count(*) FILTER (kind = 'loaded') AS loaded_rows
     FROM events GROUP BY ALL
 """
+
+QUARANTINED_HOURS = f"""
+    SELECT zone_code, timestamp_utc, count(*) AS complete_rows, if(count(*) > 1, 'unique_hour', concat_ws(',',
+        CASE WHEN min(renewable_share) NOT BETWEEN 0 AND 1 THEN 'share_range' END,
+        CASE WHEN min(carbon_intensity_gco2_kwh) < 0 THEN 'carbon_nonnegative' END,
+        CASE WHEN min(renewable_generation) < 0 THEN 'renewable_nonnegative' END,
+        CASE WHEN min(total_generation) <= 0 THEN 'total_positive' END)) AS reason
+    FROM {JOINED_RAW_FEEDS} WHERE fate = 'quarantined' GROUP BY zone_code, timestamp_utc
+"""

@@ -1,7 +1,6 @@
 """Queries that fit, compare, explain and apply price models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadshift.forecasting import importance, linear, metrics, outlook, selection
 from loadshift.forecasting.features import feature_matrix
@@ -12,18 +11,37 @@ from loadshift.sources.scratch import materialize, new_folder
 from loadshift.sources.tables import read_hourly, write_result
 
 
-def price_forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two baselines, three models and the tuned booster, ranked on the held-out hours."""
-    return forecast.rank_models(read_hourly(spark, data_dir), new_folder(spark, "leaderboard"))
-
-
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test hours' prices as forecast by one linear model over all zones."""
     experiment = _experiment(spark, data_dir)
-    split = experiment.timeline.test_split()
-    line = linear.fit_linear(experiment.matrix.where(split.is_training))
-    test = experiment.matrix.where(split.is_held_out)
-    return metrics.residuals(test.withColumn(metrics.PREDICTED, F.expr(line.sql())))
+    return linear.pooled_forecast(experiment.matrix, experiment.timeline.test_split())
+
+
+def forecast_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: actual, linear and persistence prices in each zone's first test week."""
+    return metrics.first_week(linear_forecast(spark, data_dir))
+
+
+def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: the linear forecast's test errors over all zones, in 30 equal-width bins."""
+    return metrics.residual_histogram(linear_forecast(spark, data_dir))
+
+
+def forecast_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, how the pooled linear forecast errs, overall and in the first test week."""
+    forecasts = linear_forecast(spark, data_dir)
+    week = write_result(metrics.first_week(forecasts), new_folder(spark, "diagnostics"), "first_test_week")
+    return metrics.zone_diagnostics(forecasts, week)
+
+
+def zone_linear_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test scores of a separate linear model for every zone."""
+    return linear.score_zone_models(materialize(feature_matrix(read_hourly(spark, data_dir)), "features"))
+
+
+def recursive_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole day ahead per zone, made by feeding each hour's prediction back in."""
+    return outlook.recursive_forecast(read_hourly(spark, data_dir))
 
 
 def random_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +54,10 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(spark, data_dir, Boosting())
 
 
-def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three candidate models compared on expanding folds."""
-    return selection.compare_models(_experiment(spark, data_dir))
-
-
-def boosted_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve boosting settings compared on expanding folds, with the winner's test scores."""
-    return selection.tune_boosting(_experiment(spark, data_dir))
-
-
-def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation error tree by tree, to see how many are worth fitting."""
-    return selection.learning_curve(_experiment(spark, data_dir))
+def next_hour_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the boosted model, load it again, and forecast each zone's coming hour."""
+    hourly, folder = read_hourly(spark, data_dir), new_folder(spark, "scoring")
+    return forecast.score_next_hour(hourly, forecast.train_model(hourly, folder), folder)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,27 +66,24 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.permutation_importance(Boosting().fit(test.training), test.held_out)
 
 
-def forecast_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zone, how the pooled linear forecast errs, overall and in the first test week."""
-    forecasts = linear_forecast(spark, data_dir)
-    week = write_result(metrics.first_week(forecasts), new_folder(spark, "diagnostics"), "first_test_week")
-    return metrics.zone_diagnostics(forecasts, week)
+def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation error tree by tree, to see how many are worth fitting."""
+    return selection.learning_curve(_experiment(spark, data_dir))
 
 
-def zone_linear_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test scores of a separate linear model for every zone."""
-    return linear.score_zone_models(materialize(feature_matrix(read_hourly(spark, data_dir)), "features"))
+def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three candidate models compared on expanding folds."""
+    return selection.compare_models(_experiment(spark, data_dir))
 
 
-def next_hour_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the boosted model, load it again, and forecast each zone's coming hour."""
-    hourly, folder = read_hourly(spark, data_dir), new_folder(spark, "scoring")
-    return forecast.score_next_hour(hourly, forecast.train_model(hourly, folder), folder)
+def boosted_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve boosting settings compared on expanding folds, with the winner's test scores."""
+    return selection.tune_boosting(_experiment(spark, data_dir))
 
 
-def recursive_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A whole day ahead per zone, made by feeding each hour's prediction back in."""
-    return outlook.recursive_forecast(read_hourly(spark, data_dir))
+def price_forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two baselines, three models and the tuned booster, ranked on the held-out hours."""
+    return forecast.rank_models(read_hourly(spark, data_dir), new_folder(spark, "leaderboard"))
 
 
 def _experiment(spark: SparkSession, data_dir: str) -> Experiment:

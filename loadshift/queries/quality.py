@@ -36,6 +36,11 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.missing_hours(read_hourly(spark, data_dir))
 
 
+def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's outages: the longest runs of consecutive absent hours."""
+    return gaps.gap_runs(gaps.hour_bitmaps(read_hourly(spark, data_dir)))
+
+
 def dense_hourly_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's history on a full hourly clock, with gaps as empty rows."""
     return gaps.dense_clock(read_hourly(spark, data_dir))

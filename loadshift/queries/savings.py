@@ -22,6 +22,11 @@ def complete_paired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return savings.paired_rows(read_hourly(spark, data_dir))
 
 
+def paired_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's mean midday and evening price and carbon, over the dates that have both in full."""
+    return savings.paired_means(complete_paired_rows(spark, data_dir))
+
+
 def paired_window_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly money and carbon that each segment saves by charging cars at midday."""
     segments = read_table(spark, data_dir, "charging_segments")
@@ -40,7 +45,16 @@ def device_shift_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.drop("household_id", "cost_label", "carbon_label")
 
 
+def refused_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plans that cannot be priced, each with the reason."""
+    return _priced_plans(spark, data_dir).dropna(subset="reason").select("plan_id", ZONE, "reason")
+
+
 def shift_savings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plans' savings by market and priority, with subtotals and a grand total."""
-    plans, hourly = read_table(spark, data_dir, "device_plans"), read_hourly(spark, data_dir)
-    return planner.savings_totals(planner.price_plans(plans, hourly, best_windows(typical_day(hourly))))
+    return planner.savings_totals(_priced_plans(spark, data_dir))
+
+
+def _priced_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    hourly = read_hourly(spark, data_dir)
+    return planner.price_plans(read_table(spark, data_dir, "device_plans"), hourly, best_windows(typical_day(hourly)))

@@ -76,6 +76,13 @@ _PRICED_PLANS = f"""(
 
 DEVICE_SHIFT_SAVINGS = f"SELECT * EXCLUDE (household_id) FROM {_PRICED_PLANS}"
 
+REFUSED_PLANS = f"""
+    SELECT plan_id, zone_code, CASE
+        WHEN energy_kwh NOT BETWEEN 0.1 AND 100 THEN 'energy_out_of_range'
+        WHEN timestamp_utc IS NULL THEN 'no_observation' WHEN window_start IS NULL THEN 'no_window' END AS reason
+    FROM {_MATCHED_PLANS} WHERE reason IS NOT NULL
+"""
+
 SHIFT_SAVINGS_TOTALS = f"""
     SELECT coalesce(market, 'all') AS market_code, coalesce(p.priority, 'all') AS priority, count(*) AS plan_count,
         count(DISTINCT household_id) AS household_count, count(*) FILTER (verdict = 'both') AS both_count,

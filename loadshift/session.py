@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached results by their data, like those of any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Readings compress to a few bytes a row, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

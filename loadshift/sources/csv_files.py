@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadshift.concurrency import side_by_side
 from loadshift.errors import LayoutError
@@ -15,6 +16,7 @@ from loadshift.schemas import (
     SHARE,
     TABLES,
     TIME,
+    TIME_TEXT,
     ZONE,
     Layout,
     ddl,
@@ -66,9 +68,9 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """CSV rows with a declared layout. A file with another header or a malformed row fails the read."""
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).schema(ddl(layout))
+    rows = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).schema(ddl(layout)).csv(path)
     # Spark reads empty text as null, and a zone code is never null.
-    return reader.csv(path).fillna("", ZONE)
+    return rows.withColumn(ZONE, F.coalesce(ZONE, F.lit(""))) if ZONE in layout else rows
 
 
 def write_feed(rows: DataFrame, output_dir: str, feed: str) -> str:
@@ -78,14 +80,7 @@ def write_feed(rows: DataFrame, output_dir: str, feed: str) -> str:
 
 def read_feed(spark: SparkSession, feeds_dir: str, feed: str) -> DataFrame:
     """One raw feed. Generation takes its production types from the header; other headers are fixed."""
-    path = f"{feeds_dir}/{RAW_FEED_TABLES[feed]}"
-    header = read_header(spark, path)
-    layout = TABLES[RAW_FEED_TABLES[feed]]
-    if feed == "generation":
-        layout = RAW_KEY | doubles(*header[len(RAW_KEY) :])
-    if header != list(layout):
-        raise LayoutError(f"The {feed} feed at {path} has columns {header}, expected {list(layout)}")
-    return read_csv(spark, path, layout)
+    return _read_measurements(spark, f"{feeds_dir}/{RAW_FEED_TABLES[feed]}", feed, RAW_KEY)
 
 
 def read_feeds(spark: SparkSession, feeds_dir: str) -> dict[str, DataFrame]:
@@ -93,6 +88,16 @@ def read_feeds(spark: SparkSession, feeds_dir: str) -> dict[str, DataFrame]:
     return side_by_side(spark, {feed: partial(read_feed, spark, feeds_dir, feed) for feed in RAW_FEED_TABLES})
 
 
+def read_zone_feeds(spark: SparkSession, feeds_dir: str, zone: str) -> dict[str, DataFrame]:
+    """One zone's feeds from files such as ``raw_prices.csv``, which start with a ``timestamp`` column."""
+
+    def read(feed: str, name: str) -> DataFrame:
+        rows = _read_measurements(spark, f"{feeds_dir}/{name}.csv", feed, {"timestamp": "string"})
+        return rows.select(F.lit(zone).alias(ZONE), "*").withColumnRenamed("timestamp", TIME_TEXT)
+
+    return {feed: read(feed, name) for feed, name in RAW_FEED_TABLES.items()}
+
+
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """The dashboard extract with typed columns, in whatever order its header has them."""
     header = read_header(spark, path)
@@ -100,3 +105,12 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     if absent:
         raise LayoutError(f"The extract at {path} lacks these columns: {', '.join(absent)}")
     return read_csv(spark, path, {name: EXTRACT.get(name, "string") for name in header})
+
+
+def _read_measurements(spark: SparkSession, path: str, feed: str, key: Layout) -> DataFrame:
+    header = read_header(spark, path)
+    fixed = [name for name in TABLES[RAW_FEED_TABLES[feed]] if name not in RAW_KEY]
+    layout = {**key, **doubles(*(header[len(key) :] if feed == "generation" else fixed))}
+    if header != list(layout):
+        raise LayoutError(f"The {feed} feed at {path} has columns {header}, expected {list(layout)}")
+    return read_csv(spark, path, layout)

@@ -4,13 +4,12 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshift.errors import LayoutError
 from loadshift.schemas import TIME, ZONE, Layout, ddl
 from loadshift.sources import files
-from loadshift.sources.scratch import cached
 from loadshift.sources.tables import small_table
 
 PERIOD_SETTING = "spark.loadshift.tables.periodDays"
@@ -18,6 +17,10 @@ DEFAULT_PERIOD_DAYS = 28
 ZONE_BUCKETS_SETTING = "spark.loadshift.tables.zoneBuckets"
 DEFAULT_ZONE_BUCKETS = 8
 
+Combine = Callable[[DataFrame], DataFrame]
+
+_BATCH = "micro_batch"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -59,33 +62,25 @@ class PartitionedTable:
             raise LayoutError(f"{self.path} is partitioned by {foreign.pop()}, not {self.partitioning.column}")
         return {int(value) for _, value in folders}
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions in which the rows belong."""
-        return {row[0] for row in rows.selectExpr(self.partitioning.sql).distinct().collect()}
-
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, in which case no other files are even listed."""
         stored = self.partitions()
         wanted = sorted(stored if partitions is None else stored.intersection(partitions))
         if not wanted:
             return small_table(self.spark, [], ddl(self.layout))
-        return self.spark.read.schema(ddl(self.layout)).parquet(*map(self._folder, wanted))
+        return self.spark.read.schema(ddl(self.layout)).parquet(*map(self._folder, wanted), recursiveFileLookup=True)
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Overwrite, or append to, the partitions in which the rows belong. Others stay as they are."""
-        column = self.partitioning.column
-        placed = rows.select(*self.layout).withColumn(column, F.expr(self.partitioning.sql))
-        # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-        writer = placed.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode, partitionBy=column)
+        self._write(rows, mode, {})
 
     def rewrite(self, partitions: Collection[int], rows: DataFrame) -> None:
-        """Make the rows the whole content of the given partitions, some of which may become empty."""
-        with cached(rows.select(*self.layout)) as content:
-            emptied = self.partitions().intersection(partitions) - self.partitions_of(content)
-            self.write(content)
-        for partition in emptied:
-            self.read(()).write.parquet(self._folder(partition), "overwrite")
+        """Make rows from another table the whole content of the partitions, even if some become empty."""
+        before = {partition: self._entries(partition) for partition in self.partitions().intersection(partitions)}
+        self.write(rows)
+        for partition, entries in before.items():
+            if self._entries(partition) == entries:
+                self.read(()).write.parquet(self._folder(partition), "overwrite")
 
     def seed(self, rows: Callable[[], DataFrame]) -> None:
         """Fill a new table, or make sure that an existing one is whole. It never undoes a merge."""
@@ -94,47 +89,63 @@ class PartitionedTable:
             self.write(rows())
             self._mark_done("seed")
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> set[int]:
-        """Replace each partition that the changes touch by ``combine(its rows and the changes)``.
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
+        """Replace each partition that the changes touch by ``combine(its rows and the changes)``."""
+        self._update(self._partitions_of(changes), lambda stored: combine(stored.union(changes.select(*self.layout))))
 
-        Returns those partitions. A merge with a ``label`` takes effect once however often it is
-        repeated, which matters where ``combine`` adds up.
-        """
-        return self._update(changes, lambda stored, new: combine(stored.unionByName(new)), label)
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows, each replacing the stored row with its key."""
+        new = rows.select(*self.layout)
+        self._update(self._partitions_of(new), lambda stored: stored.join(new, list(keys), "anti").unionByName(new))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[int]:
-        """Add the rows, each replacing the stored row with its key. Returns the partitions touched."""
-        return self._update(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+    def append_once(self, rows: DataFrame, batch_id: int) -> set[int]:
+        """Append a numbered batch, unless that was done before. Returns the partitions that hold it apart."""
+        self._finish_interrupted_update()
+        batch = f"{_BATCH}={batch_id}"
+        if not self._is_done(batch):
+            self._write(rows, "overwrite", {_BATCH: F.lit(batch_id)})
+            self._mark_done(batch)
+        return {found for found in self.partitions() if files.exists(self.spark, f"{self._folder(found)}/{batch}")}
+
+    def compact(self, partitions: Collection[int], combine: Combine, batches: int) -> None:
+        """Replace by ``combine(its rows)`` each of the partitions that has gathered so many batches."""
+        crowded = {p for p in partitions if sum(name.startswith(_BATCH) for name in self._entries(p)) >= batches}
+        self._update(crowded, combine)
+
+    def _write(self, rows: DataFrame, mode: str, subfolders: dict[str, Column]) -> None:
+        column = self.partitioning.column
+        placed = rows.select(*self.layout).withColumn(column, F.expr(self.partitioning.sql))
+        # Unlike a repartition, a rebalance spreads a large partition over many tasks.
+        writer = placed.hint("rebalance", column).withColumns(subfolders).write.partitionBy(column, *subfolders)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode)
 
-    def _update(
-        self, changes: DataFrame, updated: Callable[[DataFrame, DataFrame], DataFrame], label: str | None = None
-    ) -> set[int]:
+    def _update(self, partitions: set[int], updated: Combine) -> None:
         """New rows are staged in full before anything is overwritten, so a stop midway loses nothing."""
         self._finish_interrupted_update()
-        label = label or uuid.uuid4().hex
-        with cached(changes.select(*self.layout)) as incoming:
-            touched = self.partitions_of(incoming)
-            if not touched or self._is_done(label):
-                return touched
-            staged = f"{self.path}/_staging/{label}.{uuid.uuid4().hex}"
-            updated(self.read(touched), incoming).write.parquet(staged)
+        if not partitions:
+            return
+        name = uuid.uuid4().hex
+        staged = f"{self.path}/_staging/{name}"
+        updated(self.read(partitions)).write.parquet(staged)
         files.mark_complete(self.spark, staged)
-        self._publish(staged, label)
+        self._publish(name)
         file_system, own_folder = files.resolve(self.spark, staged)
         file_system.delete(own_folder, True)
-        return touched
 
     def _finish_interrupted_update(self) -> None:
         for name in files.children(self.spark, f"{self.path}/_staging"):
-            staged, label = f"{self.path}/_staging/{name}", name.rpartition(".")[0]
-            if files.is_complete(self.spark, staged) and not self._is_done(label):
-                self._publish(staged, label)
+            if files.is_complete(self.spark, f"{self.path}/_staging/{name}") and not self._is_done(name):
+                self._publish(name)
+
+    def _publish(self, name: str) -> None:
+        self.write(self.spark.read.schema(ddl(self.layout)).parquet(f"{self.path}/_staging/{name}"))
+        self._mark_done(name)
+
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
+        return {row[0] for row in rows.selectExpr(self.partitioning.sql).distinct().collect()}
 
-    def _publish(self, staged: str, label: str) -> None:
-        self.write(self.spark.read.schema(ddl(self.layout)).parquet(staged))
-        self._mark_done(label)
+    def _entries(self, partition: int) -> list[str]:
+        return files.children(self.spark, self._folder(partition))
 
     def _is_done(self, label: str) -> bool:
         return files.is_complete(self.spark, f"{self.path}/_done/{label}")

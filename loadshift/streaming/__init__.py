@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Corrections can come weeks late and must still count, so no watermark may drop them, and Spark's
-state store would never shrink. The jobs keep their state in partitioned tables instead, where a
-micro-batch only reads and rewrites the partitions that its rows fall in.
+state store would never shrink. The jobs keep their state in partitioned tables instead, where old
+partitions cost nothing until a late row falls in one.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshift.functions.clock import hours
-from loadshift.operators.alignment import add_tallies, carbon_hours, complete_hours, judge_hours
+from loadshift.operators.alignment import add_tallies, carbon_hours, complete_hours, judge_hours, tally_layout
 from loadshift.operators.feeds import with_instants
 from loadshift.operators.generation import READING_KEY, REVISION_ORDER, actual_readings, hourly_mix
 from loadshift.operators.payloads import FETCH_ORDER, decode_payloads, one_row_per_measure
@@ -26,12 +26,12 @@ from loadshift.schemas import (
 )
 from loadshift.sources.partitioned import by_period
 from loadshift.sources.scratch import cached
-from loadshift.streaming.job import MergingJob
+from loadshift.streaming.job import BatchwiseJob, SummarizingJob
 
 REVISION_HOURS = 48
 
 
-class PayloadIngest(MergingJob):
+class PayloadIngest(BatchwiseJob):
     """Decode responses as they land, and keep the newest value of every reading.
 
     Refused payloads go to ``quarantine``. An older fetch never overwrites a newer one.
@@ -56,13 +56,13 @@ class PayloadIngest(MergingJob):
         with cached(decode_payloads(batch)) as decoded:
             self.set_aside(decoded.where("reason IS NOT NULL"), "quarantine", batch_id)
             changes = one_row_per_measure(decoded.where("reason IS NULL"))
-            self.merge(self.readings, changes, lambda rows: keep_latest(rows, self.KEY, FETCH_ORDER), batch_id)
+            self.readings.merge(changes, lambda rows: keep_latest(rows, self.KEY, FETCH_ORDER))
 
     def result(self) -> DataFrame:
         return self.readings.read().drop("element_index")
 
 
-class GenerationMix(MergingJob):
+class GenerationMix(SummarizingJob):
     """Keep the hourly generation mix current while readings are revised.
 
     A reading that was fetched more than ``revision_hours`` after its time is only counted, and goes
@@ -71,53 +71,52 @@ class GenerationMix(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str, revision_hours: int = REVISION_HOURS):
         super().__init__(spark, folder)
-        self.revision_hours = revision_hours
+        self.is_late = F.col("fetched_at") > F.col("reading_time") + hours(revision_hours)
         late_rows = {"late_rows": "bigint"}
         reading = {name: TABLES["generation_readings"][name] for name in (*READING_KEY, *REVISION_ORDER)}
-        self.readings = self.table("current_readings", reading | late_rows, by_period(spark, "reading_time"))
+        self.state = self.table("readings", reading | late_rows, by_period(spark, "reading_time"))
         mix = ZONE_HOUR | late_rows | doubles(TOTAL, RENEWABLE, SHARE)
-        self.mix = self.table("hourly_mix", mix, by_period(spark))
+        self.output = self.table("hourly_mix", mix, by_period(spark))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        readings = actual_readings(batch)
-        is_late = F.col("fetched_at") > F.col("reading_time") + hours(self.revision_hours)
-        self.set_aside(readings.where(is_late), "late_readings", batch_id)
-        # Without its fetch time and value, a late reading loses to every other and adds to no mean.
-        blanked = {name: F.when(~is_late, F.col(name)) for name in REVISION_ORDER}
-        changes = readings.withColumns({"late_rows": is_late.cast("long"), **blanked})
-        touched = self.merge(self.readings, changes, self._combine, batch_id)
-        self.mix.write(hourly_mix(self.readings.read(touched), counters=["late_rows"]))
+        self.set_aside(actual_readings(batch).where(self.is_late), "late_readings", batch_id)
+        super().apply(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.mix.read()
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        """Without its fetch time and value, a late reading loses to every other and adds to no mean."""
+        blanked = {name: F.when(~self.is_late, F.col(name)) for name in REVISION_ORDER}
+        return actual_readings(batch).withColumns({"late_rows": self.is_late.cast("long"), **blanked})
 
-    @staticmethod
-    def _combine(versions: DataFrame) -> DataFrame:
-        combined = versions.groupBy(*READING_KEY).agg(
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        combined = summaries.groupBy(*READING_KEY).agg(
             F.max(F.struct(*REVISION_ORDER)).alias("newest"), F.sum("late_rows").alias("late_rows")
         )
         return combined.select(*READING_KEY, "newest.*", "late_rows")
 
+    def derive(self, summary: DataFrame) -> DataFrame:
+        return hourly_mix(summary, counters=["late_rows"])
+
 
-class CarbonHours(MergingJob):
+class CarbonHours(SummarizingJob):
     """Track which carbon hours have all four readings. A redelivered reading counts once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.readings = self.table("distinct_readings", ZONE_HOUR | doubles(CARBON), by_period(spark))
+        self.state = self.table("readings", ZONE_HOUR | doubles(CARBON), by_period(spark))
         layout = ZONE_HOUR | {"reading_count": "bigint", "is_complete": "boolean", CARBON: "double"}
-        self.hours = self.table("carbon_hours", layout, by_period(spark))
+        self.output = self.table("carbon_hours", layout, by_period(spark))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        usable = with_instants(batch).dropna(subset=[TIME, CARBON])
-        touched = self.merge(self.readings, usable, lambda rows: rows.distinct(), batch_id)
-        self.hours.write(carbon_hours(self.readings.read(touched)))
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return with_instants(batch).dropna(subset=[TIME, CARBON])
 
-    def result(self) -> DataFrame:
-        return self.hours.read()
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.distinct()
 
+    def derive(self, summary: DataFrame) -> DataFrame:
+        return carbon_hours(summary)
 
-class HourlyAssembly(MergingJob):
+
+class HourlyAssembly(SummarizingJob):
     """Assemble validated hours from four feeds that arrive at their own pace.
 
     Its input is ``tally_rows`` of the four streams. An hour shows once all feeds have delivered it and
@@ -129,13 +128,14 @@ class HourlyAssembly(MergingJob):
     ):
         super().__init__(spark, folder)
         self.generation_columns = generation_columns
-        self.hours = self.table("validated_hours", HOURLY, by_period(spark))
+        self.state = self.table("tallies", tally_layout(generation_columns), by_period(spark))
+        self.output = self.table("validated_hours", HOURLY, by_period(spark))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tallies = self.table("tallies", dict(batch.dtypes), self.hours.partitioning)
-        touched = self.merge(tallies, add_tallies(batch.dropna(subset=TIME)), add_tallies, batch_id)
-        judged = complete_hours(judge_hours(tallies.read(touched), self.generation_columns))
-        self.hours.rewrite(touched, judged.where("reason IS NULL"))
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return add_tallies(batch.dropna(subset=TIME))
 
-    def result(self) -> DataFrame:
-        return self.hours.read()
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return add_tallies(summaries)
+
+    def derive(self, summary: DataFrame) -> DataFrame:
+        return complete_hours(judge_hours(summary, self.generation_columns)).where("reason IS NULL")

@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadshift.forecasting.features import LOOKBACK_HOURS, PRICE_FEATURES, with_history
-from loadshift.functions.clock import LOCAL_TIME_ZONE, hours, local_time
+from loadshift.forecasting.features import PRICE_FEATURES, with_history
+from loadshift.functions.clock import LOCAL_TIME_ZONE, LocalClock
 from loadshift.functions.labels import hour_status
 from loadshift.operators.corrections import as_changes, judge_staged, resolve_versions
 from loadshift.operators.flags import apply_limits, thresholds
 from loadshift.operators.gaps import BITMAP, gap_runs, hour_bitmaps, merge_bitmaps
 from loadshift.operators.relational import join_lookup
 from loadshift.operators.windows import LOWEST_CARBON, LOWEST_COST, WINDOW_HOURS, pick_by_priority, window_means
-from loadshift.schemas import CARBON, HOURLY, PER_ZONE, PRICE, TIME, ZONE, ZONE_HOUR, ddl, doubles
+from loadshift.schemas import CARBON, HOURLY, PER_ZONE, PRICE, ZONE, ZONE_HOUR, ddl, doubles
 from loadshift.sources import files
 from loadshift.sources.partitioned import PartitionedTable, by_period, by_zone
 from loadshift.sources.tables import write_result
-from loadshift.streaming.job import MergingJob, StreamJob
+from loadshift.streaming.job import BatchwiseJob, StreamJob, SummarizingJob
 
 
-class HourlyUpsert(MergingJob):
+class HourlyUpsert(BatchwiseJob):
     """Apply a stream of staged rows to a tracked hourly table. Invalid rows go to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str, table: PartitionedTable):
@@ -29,7 +29,6 @@ class HourlyUpsert(MergingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         judged = judge_staged(batch)
         self.set_aside(judged.where("reason IS NOT NULL"), "quarantine", batch_id)
-        # No label: other jobs may have merged batches with the same numbers, and a replay changes nothing.
         self.hours.merge(as_changes(judged.where("reason IS NULL")), resolve_versions)
 
     def result(self) -> DataFrame:
@@ -66,45 +65,51 @@ class HourAdvice(StreamJob):
         return limits
 
 
-class GapMonitor(MergingJob):
+class GapMonitor(SummarizingJob):
     """Keep the list of gaps in each zone's hours current; a backfilled hour shortens or splits one."""
 
     LAYOUT = {ZONE: "string", "gap_start": "timestamp_ntz", "gap_end": "timestamp_ntz", "missing_hours": "bigint"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = self.table("hours_seen", BITMAP, by_zone(spark))
-        self.gaps = self.table("open_gaps", self.LAYOUT, by_zone(spark))
+        self.state = self.table("hours_seen", BITMAP, by_zone(spark))
+        self.output = self.table("open_gaps", self.LAYOUT, by_zone(spark))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.merge(self.seen, hour_bitmaps(batch), merge_bitmaps, batch_id)
-        self.gaps.rewrite(touched, gap_runs(self.seen.read(touched)))
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return hour_bitmaps(batch)
 
-    def result(self) -> DataFrame:
-        return self.gaps.read()
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return merge_bitmaps(summaries)
 
+    def derive(self, summary: DataFrame) -> DataFrame:
+        return gap_runs(summary)
 
-class RollingPrices(MergingJob):
+
+class RollingPrices(SummarizingJob):
     """Keep the price features of every hour that has a full day of consecutive hours behind it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.prices = self.table("prices", ZONE_HOUR | doubles(PRICE), by_period(spark))
-        self.features = self.table("price_features", ZONE_HOUR | doubles(*PRICE_FEATURES), by_period(spark))
+        self.state = self.table("prices", ZONE_HOUR | doubles(PRICE), by_period(spark))
+        self.output = self.table("price_features", ZONE_HOUR | doubles(*PRICE_FEATURES), by_period(spark))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        affected = self.merge(self.prices, batch, lambda rows: rows.distinct(), batch_id)
-        # An hour can complete the features of the 23 after it, which may lie in the next period.
-        affected |= self.features.partitions_of(batch.select((F.col(TIME) + hours(LOOKBACK_HOURS)).alias(TIME)))
-        history = with_history(self.prices.read(affected | {period - 1 for period in affected}))
-        is_affected = F.expr(self.features.partitioning.sql).isin(*affected)
-        self.features.write(history.where(F.col("has_full_day") & is_affected))
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return batch
 
-    def result(self) -> DataFrame:
-        return self.features.read()
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.distinct()
+
+    def derive(self, summary: DataFrame) -> DataFrame:
+        return with_history(summary).where("has_full_day")
 
+    def refresh(self, partitions: set[int]) -> None:
+        """An hour can complete features in the next period, and features look back into the previous one."""
+        affected = partitions | {period + 1 for period in partitions}
+        features = self.derive(self.combine(self.state.read(affected | {period - 1 for period in partitions})))
+        self.output.write(features.where(F.expr(self.output.partitioning.sql).isin(*affected)))
 
-class BestWindows(MergingJob):
+
+class BestWindows(SummarizingJob):
     """Keep each zone's cheapest and cleanest window current, from 24 running sums per zone."""
 
     SUMS = {ZONE: "string", "hour_local": "int", "hours": "bigint", **doubles(PRICE, CARBON)}
@@ -122,14 +127,18 @@ class BestWindows(MergingJob):
         super().__init__(spark, folder)
         self.size = size
         self.time_zone = time_zone
-        self.sums = self.table("hour_sums", self.SUMS, by_zone(spark))
-        self.windows = self.table("best_windows", self.LAYOUT, by_zone(spark))
+        self.state = self.table("hour_sums", self.SUMS, by_zone(spark))
+        self.output = self.table("best_windows", self.LAYOUT, by_zone(spark))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hour = F.hour(local_time(F.col(TIME), self.time_zone))
-        changes = self._add_up(batch.withColumns({"hour_local": hour, "hours": F.lit(1)}))
-        touched = self.merge(self.sums, changes, self._add_up, batch_id)
-        profile = self.sums.read(touched).withColumns(
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return self.combine(batch.withColumns({"hour_local": LocalClock(self.time_zone).hour, "hours": F.lit(1)}))
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("hours", PRICE, CARBON))
+        return summaries.groupBy(ZONE, "hour_local").agg(*sums)
+
+    def derive(self, summary: DataFrame) -> DataFrame:
+        profile = summary.withColumns(
             {
                 "avg_price": F.col(PRICE) / F.col("hours"),
                 "avg_carbon": F.col(CARBON) / F.col("hours"),
@@ -138,12 +147,4 @@ class BestWindows(MergingJob):
         )
         windows = window_means(profile, PER_ZONE, self.size, F.max("zone_hours").alias("observed_hours"))
         complete = windows.where(F.col("hours_seen") == self.size)
-        self.windows.write(pick_by_priority(complete, PER_ZONE, (LOWEST_COST, LOWEST_CARBON)))
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("hours", PRICE, CARBON))
-        return rows.groupBy(ZONE, "hour_local").agg(*sums)
+        return pick_by_priority(complete, PER_ZONE, (LOWEST_COST, LOWEST_CARBON))

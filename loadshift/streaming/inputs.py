@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadshift.schemas import TABLES, ddl
 from loadshift.sources import files
-from loadshift.sources.tables import read_table, table_path, write_result
+from loadshift.sources.tables import read_table, table_path
 
 BACKFILL_BATCHES = 3
 
+_FILES_PER_BATCH = 3
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the named table's schema."""
@@ -22,14 +24,15 @@ def backfill(
 ) -> DataFrame:
     """A stored table as a stream of several batches, to bring a new streaming job up to date.
 
-    A batch is made of whole files. A table with too few is first dealt into more files, once, in
+    A batch is made of whole files. A table with too few is first cut into more files, once, in
     ``work_dir``; any other table is streamed from where it lies.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    file_count = len(rows.inputFiles())
-    if file_count < max(batches, 2):
-        folder, file_count = f"{work_dir}/backfill/{table}", batches
+    if len(rows.inputFiles()) < max(batches, 2):
+        folder = table_path(f"{work_dir}/backfill", table)
         if not files.is_complete(spark, folder):
-            write_result(rows.repartition(file_count), f"{work_dir}/backfill", table)
+            rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, "overwrite")
             files.mark_complete(spark, folder)
-    return watch_folder(spark, folder, table, math.ceil(file_count / batches))
+        rows = read_table(spark, f"{work_dir}/backfill", table)
+    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))

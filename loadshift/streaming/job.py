@@ -1,7 +1,6 @@
 """What all streaming jobs share: a folder, saved progress and exactly-once updates."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loadshift.schemas import Layout
 from loadshift.sources.partitioned import PartitionedTable, Partitioning
 
+COMPACT_AFTER_BATCHES = 24
+
 
 class StreamJob(ABC):
     """A job whose tables and progress lie in one folder. Started on that folder again, it resumes."""
@@ -36,11 +37,10 @@ class StreamJob(ABC):
         return self.result()
 
 
-class MergingJob(StreamJob):
-    """A job that merges each micro-batch into a state table and may derive other tables from it.
+class BatchwiseJob(StreamJob):
+    """A job that updates its tables batch by batch.
 
-    After a stop, Spark hands over the unfinished batch again. The merge is labelled with the batch's
-    number and takes effect once, and everything else is overwritten with the same rows.
+    After a stop, Spark hands over the unfinished batch again, so :meth:`apply` must be repeatable.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -54,12 +54,43 @@ class MergingJob(StreamJob):
         """One of the job's tables."""
         return PartitionedTable(self.spark, f"{self.folder}/{name}", layout, partitioning)
 
-    def merge(
-        self, state: PartitionedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
-    ) -> set[int]:
-        """Merge a batch's changes exactly once, and return the partitions that they touch."""
-        return state.merge(changes, combine, f"batch-{batch_id}")
-
     def set_aside(self, rows: DataFrame, name: str, batch_id: int) -> None:
         """Write a batch's rows to a side output, in a folder of their own that a replay overwrites."""
         rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/micro_batch={batch_id}")
+
+
+class SummarizingJob(BatchwiseJob):
+    """A job whose result follows from summaries that can be combined in any order.
+
+    Each batch appends its own summary to ``state``, exactly once, and the result is derived anew for
+    the partitions that it touched. A partition that has gathered many summaries is compacted to one.
+    """
+
+    state: PartitionedTable
+    output: PartitionedTable
+    compact_after = COMPACT_AFTER_BATCHES
+
+    @abstractmethod
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        """What a batch adds to the state."""
+
+    @abstractmethod
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        """Several summaries as one."""
+
+    @abstractmethod
+    def derive(self, summary: DataFrame) -> DataFrame:
+        """The result rows for the combined summary of whole partitions."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        touched = self.state.append_once(self.summarize(batch), batch_id)
+        if touched:
+            self.refresh(touched)
+            self.state.compact(touched, self.combine, self.compact_after)
+
+    def refresh(self, partitions: set[int]) -> None:
+        """Bring the result up to date after these partitions of the state have changed."""
+        self.output.rewrite(partitions, self.derive(self.combine(self.state.read(partitions))))
+
+    def result(self) -> DataFrame:
+        return self.output.read()

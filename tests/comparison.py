@@ -13,10 +13,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+            # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+            rows = f"read_parquet('{table_path(data_dir, name)}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {rows}")
         return pa.table(connection.sql(sql))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, or has run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both sides have the same columns, types and rows. Doubles may differ by the tolerance, and none is NaN."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
@@ -29,7 +36,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             left, right = (side[name].fill_null(0.0).to_numpy() for side in (actual, expected))
             np.testing.assert_allclose(left, right, rtol=tolerance, atol=tolerance, equal_nan=False, err_msg=name)
         else:
-            differences = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+            differences = [(found, wanted) for found, wanted in pairs if found != wanted]
             assert not differences, f"{len(differences)} differences in {name}, such as {differences[:3]}"
 
 
@@ -39,5 +47,6 @@ def _column_types(table: pa.Table) -> list[tuple[str, object]]:
 
 def _in_order(table: pa.Table) -> pa.Table:
     """Doubles sort last, so that rounding differences cannot reorder rows that have a key."""
-    fields = sorted((f for f in table.schema if not pa.types.is_list(f.type)), key=lambda f: pa.types.is_floating(f.type))
+    sortable = (field for field in table.schema if not pa.types.is_list(field.type))
+    fields = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])
