@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from loadshift.session import int_setting
+
 CONCURRENCY_SETTING = "spark.loadshift.concurrentJobs"
 DEFAULT_CONCURRENCY = 12
 
@@ -19,7 +21,7 @@ def side_by_side(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]])
 
     After a failure, running jobs finish and waiting ones never start.
     """
-    pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY))))
+    pool = ThreadPoolExecutor(int_setting(spark, CONCURRENCY_SETTING, DEFAULT_CONCURRENCY))
     try:
         futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
         return {name: future.result() for name, future in futures.items()}

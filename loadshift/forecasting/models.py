@@ -86,12 +86,16 @@ class Linear:
 
 @dataclass(frozen=True)
 class Forest:
-    """Bagged regression trees, with all features open to every split."""
+    """Bagged regression trees, with all features open to every split.
+
+    Each further level doubles the statistics that every task sends, hence the limit on depth.
+    """
 
     tree_count: int = 200
     max_depth: int = 8
 
     def fit(self, training: TrainingSet) -> PipelineModel:
+        # A small memory budget grows a few trees at a time, whose statistics then fit the processor's cache.
         forest = RandomForestRegressor(
             numTrees=self.tree_count,
             maxDepth=self.max_depth,
@@ -104,14 +108,18 @@ class Forest:
 
 @dataclass(frozen=True, order=True)
 class Boosting:
-    """Gradient-boosted trees with squared loss. Of two settings, the lesser is the more cautious."""
+    """Gradient-boosted trees with squared loss. Of two settings, the lesser is the more cautious.
+
+    The first tree is the starting forecast. Each later one adds ``learning_rate`` of its fit to the
+    errors that remain.
+    """
 
     learning_rate: float = 0.1
     max_depth: int = 3
     tree_count: int = 100
 
     def fit(self, training: TrainingSet) -> PipelineModel:
-        # After its first tree, MLlib fits twice the residual, so half the step adds the stated share.
+        # MLlib fits twice the residual, so half the step adds the stated share.
         booster = GBTRegressor(
             maxIter=self.tree_count,
             maxDepth=self.max_depth,

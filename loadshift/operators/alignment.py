@@ -94,7 +94,7 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*keys).agg(*(F.expr(f"sum({n}) AS {n}") for n in tallies.columns if n not in keys))
 
 
-def judge_hours(tallies: DataFrame, generation_columns: Sequence[str]) -> DataFrame:
+def assess_hours(tallies: DataFrame, generation_columns: Sequence[str]) -> DataFrame:
     """Add the seven measures to added-up tallies, and what becomes of each hour.
 
     ``joined_rows`` counts the combinations of a price and a weather row on an hour that all four
@@ -122,16 +122,16 @@ def judge_hours(tallies: DataFrame, generation_columns: Sequence[str]) -> DataFr
     return measured.withColumn("reason", F.when(rows > 1, UNIQUE_HOUR).when(rows == 1, broken_rules()))
 
 
-def complete_hours(judged: DataFrame) -> DataFrame:
-    """The judged hours that all four feeds fill. Those with a null ``reason`` are fit to be stored."""
-    return judged.where(F.col("complete_rows") > 0).select(*HOURLY, "complete_rows", "reason")
+def complete_hours(assessed: DataFrame) -> DataFrame:
+    """The assessed hours that all four feeds fill. Those with a null ``reason`` are fit to be stored."""
+    return assessed.where(F.col("complete_rows") > 0).select(*HOURLY, "complete_rows", "reason")
 
 
-def hours_and_unreadable_rows(judged: DataFrame) -> DataFrame:
+def hours_and_unreadable_rows(assessed: DataFrame) -> DataFrame:
     """:func:`complete_hours` and the raw rows with an unreadable time; ``copies`` counts the rows in each."""
     is_unreadable = F.isnotnull("unreadable_row")
     raw_rows = F.coalesce(*(f"{feed}_rows" for feed in RAW_FEED_TABLES))
-    return judged.where(is_unreadable | (F.col("complete_rows") > 0)).select(
+    return assessed.where(is_unreadable | (F.col("complete_rows") > 0)).select(
         *HOUR_KEY,
         *(F.when(~is_unreadable, F.col(name)).alias(name) for name in MEASURES),
         "unreadable_row",
@@ -141,8 +141,8 @@ def hours_and_unreadable_rows(judged: DataFrame) -> DataFrame:
 
 
 def align_feeds(feeds: Feeds) -> DataFrame:
-    """:func:`judge_hours` for whole raw feeds."""
-    return judge_hours(add_tallies(tally_rows(feeds)), measurement_columns(feeds["generation"]))
+    """:func:`assess_hours` for whole raw feeds."""
+    return assess_hours(add_tallies(tally_rows(feeds)), measurement_columns(feeds["generation"]))
 
 
 def feed_overlap(feeds: Feeds) -> DataFrame:

@@ -23,7 +23,7 @@ DAY_FIGURES = {
 }
 
 
-def judge_staged(staged: DataFrame) -> DataFrame:
+def check_staged(staged: DataFrame) -> DataFrame:
     """Add ``reason``: the rules that a staged row breaks, or null if it may be merged."""
     return staged.withColumn("reason", broken_rules())
 

@@ -1,6 +1,6 @@
 """Turn landed HTTP responses into readings, and say why the others were refused.
 
-All three feeds are decoded in one scan. A body is parsed once and judged within its own row, so
+All three feeds are decoded in one scan. A body is parsed once and assessed within its own row, so
 nothing is shuffled and a zone that sends many responses burdens no task more than another.
 """
 
@@ -36,18 +36,18 @@ def decode_payloads(payloads: DataFrame, feeds: Sequence[str] = tuple(FEED_MEASU
 
     Measures of other feeds are null. Instants that repeat across payloads all stay.
     """
-    judged = _judged(payloads, feeds).select(
+    assessed = _with_outcome(payloads, feeds).select(
         "payload_id", "feed", ZONE, "fetched_at", "outcome.refusal", F.inline_outer("outcome.readings")
     )
     reason = F.coalesce("refusal", F.when(F.col(TIME).isNull(), "unreadable_time"))
     has_content = F.col("refusal").isNotNull() | F.col("element_index").isNotNull()
-    return judged.where(has_content).withColumn("reason", reason).drop("refusal")
+    return assessed.where(has_content).withColumn("reason", reason).drop("refusal")
 
 
 def audit_carbon(payloads: DataFrame) -> DataFrame:
     """One verdict per carbon response: ``ok`` with its number of readings, or its first fault."""
     readings = F.col("outcome.readings")
-    return _judged(payloads, ["carbon"]).select(
+    return _with_outcome(payloads, ["carbon"]).select(
         "payload_id",
         ZONE,
         F.coalesce("outcome.refusal", F.lit("ok")).alias("verdict"),
@@ -77,7 +77,7 @@ def one_row_per_measure(readings: DataFrame) -> DataFrame:
     return readings.select(*HOUR_KEY, *FETCH_ORDER, F.inline(F.coalesce(*by_feed)))
 
 
-def _judged(payloads: DataFrame, feeds: Sequence[str]) -> DataFrame:
+def _with_outcome(payloads: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Add ``outcome``, which holds either a ``refusal`` or an array of ``readings``."""
     decoders = {"prices": _prices, "weather": _weather, "carbon": _carbon}
 

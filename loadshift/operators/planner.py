@@ -10,6 +10,7 @@ from loadshift.operators.relational import join_lookup, with_column_once
 from loadshift.operators.savings import GRAMS_PER_KG
 from loadshift.operators.windows import BALANCED, PRIORITIES
 from loadshift.schemas import CARBON, HOUR_KEY, PRICE, SHARE, TIME, ZONE
+from loadshift.sources.tables import small_table
 
 # The kWh assumed per run where a plan gives none, and the range that a plan may give.
 DEVICE_KWH = {"Washing machine": 1.0, "Dishwasher": 1.2, "Tumble dryer": 2.5, "EV charging": 20.0}
@@ -110,7 +111,10 @@ def savings_totals(priced: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in ("energy_kwh", "cost_saving", "carbon_saving_kg")),
         )
     )
-    return totals.fillna(ALL, ["market_code", "priority"])
+    # A rollup of no rows has no total, so an empty one is added to it.
+    labels, figures = totals.columns[:2], totals.columns[2:]
+    nothing = small_table(priced.sparkSession, [(ALL, ALL, 0, 0, 0, None, None, None)], totals.schema.toDDL())
+    return totals.fillna(ALL, labels).union(nothing).groupBy(*labels).agg(*(F.sum(n).alias(n) for n in figures))
 
 
 def _preset_kwh() -> Column:

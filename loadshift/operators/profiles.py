@@ -17,14 +17,8 @@ TREND_DAYS = 7
 _PRICE_FIGURES = ("observations", "avg_price", "median_price", "avg_renewable_share")
 
 
-def hourly_profile(
-    flagged: DataFrame, keys: Sequence[str] = PER_ZONE, time_zone: Column | str = LOCAL_TIME_ZONE
-) -> DataFrame:
-    """Each group's typical day: at most 24 rows, from which all recommendations are made.
-
-    Rows that already have ``hour_local``, as those of the extract do, keep it.
-    """
-    hour = F.col("hour_local") if "hour_local" in flagged.columns else LocalClock(time_zone).hour
+def hourly_profile(flagged: DataFrame, hour: Column, keys: Sequence[str] = PER_ZONE) -> DataFrame:
+    """Each group's typical day by the given local hour: at most 24 rows, from which all advice is made."""
     return flagged.groupBy(*keys, hour.alias("hour_local")).agg(
         F.count("*").alias("observed_hours"),
         F.avg(PRICE).alias("avg_price"),

@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshift.operators.relational import join_lookup
+from loadshift.operators.relational import for_sketching, join_lookup
 from loadshift.schemas import TIME
+from loadshift.session import int_setting
 from loadshift.sources.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.loadshift.quantiles.maxGroupRows"
@@ -80,7 +81,7 @@ def bracket_quantiles(
     ends = dict.fromkeys(wanted, ("_open", "_open"))
     for _ in range(passes):
         sketches = (_sketch(quantile, *ends[name]).alias(name) for name, quantile in wanted.items())
-        sketched = join_lookup(rows, brackets, keys, spread_by).groupBy(*keys).agg(*sketches)
+        sketched = for_sketching(join_lookup(rows, brackets, keys, spread_by)).groupBy(*keys).agg(*sketches)
         # Sketches depend on row order. Stored brackets are the same for a retried task.
         brackets = materialize(sketched.selectExpr(*keys, *(end for n in wanted for end in _narrowed(n))), "brackets")
         ends = {name: (f"_low_{name}", f"_high_{name}") for name in wanted}
@@ -88,7 +89,7 @@ def bracket_quantiles(
 
 
 def _group_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    return int_setting(rows.sparkSession, GROUP_LIMIT_SETTING, DEFAULT_GROUP_LIMIT)
 
 
 def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:

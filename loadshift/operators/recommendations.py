@@ -25,16 +25,16 @@ _RUNS_PER_BLOCK = 64
 
 def typical_day(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """Each zone's hourly profile, with hours flagged against the zone's own quartiles."""
-    return hourly_profile(with_flags(hourly), time_zone=time_zone)
+    return hourly_profile(with_flags(hourly), LocalClock(time_zone).hour)
 
 
 def weekday_best_windows(
     flagged: DataFrame, size: int = WINDOW_HOURS, time_zone: str = LOCAL_TIME_ZONE
 ) -> DataFrame:
     """The best window per zone, local weekday and priority. The flags span all weekdays."""
-    keys = (ZONE, "weekday_number")
-    by_weekday = flagged.withColumn("weekday_number", LocalClock(time_zone).weekday)
-    return best_windows(hourly_profile(by_weekday, keys, time_zone), keys, size=size).select(
+    keys, clock = (ZONE, "weekday_number"), LocalClock(time_zone)
+    profile = hourly_profile(flagged.withColumn("weekday_number", clock.weekday), clock.hour, keys)
+    return best_windows(profile, keys, size=size).select(
         ZONE,
         weekday_name(F.col("weekday_number")).alias("weekday_name"),
         "priority",
@@ -53,7 +53,8 @@ def market_time_windows(flagged: DataFrame, markets: DataFrame, size: int = WIND
     in_market = flagged.withColumn("market_code", market_code())
     clocks = markets.select("market_code", "time_zone")
     timed = join_lookup(in_market, clocks, ["market_code"], TIME, "left").fillna(LOCAL_TIME_ZONE, "time_zone")
-    return recommended_window(hourly_profile(timed, keys, F.col("time_zone")), keys, size).drop("window_end")
+    profile = hourly_profile(timed, LocalClock(F.col("time_zone")).hour, keys)
+    return recommended_window(profile, keys, size).drop("window_end")
 
 
 def weekly_history(
@@ -70,7 +71,7 @@ def weekly_history(
     sized = in_runs.withColumn("run_hours", F.count("*").over(Window.partitionBy(*run_keys)))
     flagged = with_flags(sized, run_keys, largest_group=days * HOURS_PER_DAY)
     keys = (*run_keys, "run_hours")
-    return recommended_window(hourly_profile(flagged, keys), keys, size).select(
+    return recommended_window(hourly_profile(flagged, F.col("hour_local"), keys), keys, size).select(
         ZONE,
         F.date_add(F.lit(_A_MONDAY), (F.col("run") * _WEEK_DAYS).cast("int")).alias("run_date"),
         F.col("run_hours").alias("observed_hours"),

@@ -7,28 +7,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadshift.functions.numeric import TOLERANCE
+from loadshift.session import int_setting
+from loadshift.sources.scratch import materialize
 
+BROADCAST_SETTING = "spark.loadshift.joins.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 10 * 2**20
 SALTS = 32
 
+_MOST_SKETCHING_TASKS = 4096
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to a lookup that has one row per key, splitting busy keys over many tasks.
+    """Join many rows to a lookup that has one row per key, however unevenly the rows are spread.
 
-    Each row is salted by a hash of ``spread_by``, which a retried task computes alike. There is no
-    broadcast hint, because lookups grow with the number of zones: Spark broadcasts one whose size it
-    finds small enough. Otherwise both sides get a shuffle of their own, which is the shape in which
-    adaptive execution can split a partition that is still too large.
+    Lookups grow with the number of zones, so one is only broadcast if its size allows. Where Spark's
+    estimate is too high, as it is for any aggregate of a large table, the lookup is stored first to
+    learn its true size. If it is still too large, each key is split over many tasks by a hash of
+    ``spread_by``. Both sides then get a shuffle of their own, which is the shape in which adaptive
+    execution can split a partition further.
 
     Without keys the lookup is a single row, which is fetched and added as constants.
     """
     if not keys:
         only = lookup.first()
         return rows.withColumns({name: F.lit(only[name]).cast(kind) for name, kind in lookup.dtypes})
+    if _can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    stored = materialize(lookup, "lookup")
+    if _can_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -100,4 +112,14 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan ahead of costly work on each row, but only if it is too small to fill the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Read a very large table in fewer tasks, since a busy group gets a sketch from each one to merge."""
+    return rows.coalesce(_MOST_SKETCHING_TASKS)
+
+
+def _can_broadcast(rows: DataFrame) -> bool:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= int_setting(rows.sparkSession, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)

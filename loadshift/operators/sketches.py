@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadshift.functions.labels import ALL, market_code
 from loadshift.operators.flags import FIRST_QUARTILE, LIMITS, limit_quantiles
 from loadshift.operators.generation import actual_readings
+from loadshift.operators.relational import for_sketching
 from loadshift.operators.statistics import QUARTILES
 from loadshift.schemas import ZONE
 
@@ -23,7 +24,8 @@ def approximate_thresholds(hourly: DataFrame, q: float = FIRST_QUARTILE) -> Data
         for name, (column, level) in limit_quantiles(q).items()
     )
     scopes = (
-        hourly.withColumn("market_code", market_code())
+        for_sketching(hourly)
+        .withColumn("market_code", market_code())
         .rollup("market_code", ZONE)
         .agg(F.count("*").alias("observed_hours"), *estimates)
     )
@@ -36,7 +38,7 @@ def generation_quartiles(readings: DataFrame) -> DataFrame:
     """Per market and production type, the exact range and estimated quartiles of reported values."""
     estimates = F.percentile_approx("value_mw", list(QUARTILES.values()), RANK_ACCURACY)
     return (
-        actual_readings(readings)
+        actual_readings(for_sketching(readings))
         .dropna(subset="value_mw")
         .groupBy(market_code().alias("market_code"), "production_type")
         .agg(
@@ -54,7 +56,7 @@ def daily_coverage(readings: DataFrame) -> DataFrame:
     def distinct(*columns: Column | str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _REGISTER_BITS))
 
-    return readings.groupBy(F.col("reading_time").cast("date").alias("date_utc")).agg(
+    return for_sketching(readings).groupBy(F.col("reading_time").cast("date").alias("date_utc")).agg(
         F.count("*").alias("row_count"),
         distinct(ZONE).alias("zone_count"),
         distinct(ZONE, F.hour("reading_time")).alias("zone_hours"),

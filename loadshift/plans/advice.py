@@ -16,7 +16,7 @@ from loadshift.sources.tables import write_result
 
 def advise(spark: SparkSession, extract_path: str) -> DataFrame:
     """Load and check the dashboard extract, and give each zone's best window for each priority."""
-    return best_windows(hourly_profile(read_extract(spark, extract_path)))
+    return best_windows(hourly_profile(read_extract(spark, extract_path), F.col("hour_local")))
 
 
 def answer_plans(plans: DataFrame, hourly: DataFrame, output_dir: str) -> DataFrame:

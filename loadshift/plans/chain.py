@@ -63,7 +63,7 @@ class RecommendationChain:
         size = F.col("observed_hours").alias("validated_hours")
         limits = thresholds(self._table().read()).select(ZONE, size, *LIMITS)
         extract = read_extract(self.spark, f"{self.output_dir}/{EXTRACT_NAME}")
-        windows = recommended_window(hourly_profile(extract)).drop("window_end")
+        windows = recommended_window(hourly_profile(extract, F.col("hour_local"))).drop("window_end")
         write_result(limits.join(windows, ZONE), self.output_dir, "recommendations")
 
     def _table(self) -> HourlyTable:

@@ -13,7 +13,7 @@ from loadshift.operators.corrections import (
     as_tracked,
     changed_days,
     day_figures,
-    judge_staged,
+    check_staged,
     resolve_versions,
 )
 from loadshift.operators.quality import batch_verdicts
@@ -37,7 +37,7 @@ def merge_corrections(table: PartitionedTable, staged: DataFrame, output_dir: st
     Invalid rows go to ``staged_rows/outcome=quarantined``. Only periods with a correction are
     rewritten, and merging the same rows again changes nothing.
     """
-    valid = screen(judge_staged(staged), output_dir, "staged_rows").accepted
+    valid = screen(check_staged(staged), output_dir, "staged_rows").accepted
     table.merge(as_changes(valid), resolve_versions)
     return table.read().fillna("kept", "row_origin")
 
@@ -54,12 +54,12 @@ def gate_batches(staged: DataFrame, output_dir: str) -> DataFrame:
     rejected = PartitionedTable(spark, f"{output_dir}/rejected_batches", {**layout, "reason": "string"}, by_arrival)
 
     verdicts = write_result(batch_verdicts(staged), output_dir, "batch_verdicts")
-    judged = join_lookup(staged, verdicts.select("batch_id", "reason"), ["batch_id"], "staged_id")
+    assessed = join_lookup(staged, verdicts.select("batch_id", "reason"), ["batch_id"], "staged_id")
     side_by_side(
         spark,
         {
-            "accepted": lambda: accepted.upsert(judged.where("reason IS NULL"), ["staged_id"]),
-            "rejected": lambda: rejected.upsert(judged.where("reason IS NOT NULL"), ["staged_id"]),
+            "accepted": lambda: accepted.upsert(assessed.where("reason IS NULL"), ["staged_id"]),
+            "rejected": lambda: rejected.upsert(assessed.where("reason IS NOT NULL"), ["staged_id"]),
         },
     )
     written = accepted.read().groupBy("batch_id").agg(F.count("*").alias("written_rows"))
@@ -76,7 +76,7 @@ def refresh_daily_summary(hourly: DataFrame, staged: DataFrame, output_dir: str)
     summary = PartitionedTable(spark, f"{output_dir}/daily_summary", DAY_FIGURES, by_period(spark, "date_utc"))
     summary.seed(lambda: day_figures(as_tracked(hourly)))
 
-    valid = judge_staged(staged).where("reason IS NULL")
+    valid = check_staged(staged).where("reason IS NULL")
     affected = join_lookup(hourly, valid.select(ZONE).distinct(), PER_ZONE, TIME, "left_semi")
     after = day_figures(apply_corrections(affected, valid))
     changes = write_result(changed_days(summary.read(), after), output_dir, "changed_days")

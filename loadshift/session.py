@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""Spark sessions: the one that the command line builds, and settings read from any."""
 
 from collections.abc import Mapping
 
@@ -26,3 +26,13 @@ def build_session(name: str = "loadshift", settings: Mapping[str, str] | None =
     No result depends on these settings, so the library works in any other session too.
     """
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one local process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def int_setting(spark: SparkSession, name: str, default: int) -> int:
+    """A whole-number setting of the session."""
+    return int(spark.conf.get(name, str(default)))

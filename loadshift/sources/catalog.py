@@ -43,9 +43,10 @@ class HourlyTable:
         location = _sql_text(files.qualified(self.spark, self.warehouse_dir))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {location}")
         if not self.spark.catalog.tableExists(self.name):
-            storage = self.storage(layout)
-            files.mark_complete(self.spark, storage.path)
-            self._register(self.name, storage)
+            loads = (self._load(number, layout) for number in sorted(self._load_numbers(), reverse=True))
+            newest = next((load for load in loads if files.is_complete(self.spark, load.path)), self._load(0, layout))
+            files.mark_complete(self.spark, newest.path)
+            self._register(self.name, newest)
 
     def add_column_if_missing(self, column: str, kind: str) -> bool:
         """Add a nullable column without touching any file. Returns whether it had to be added."""
@@ -65,15 +66,14 @@ class HourlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows for hours that the table does not hold yet."""
-        stored = self.spark.table(self.name).columns
-        self.storage({name: kind for name, kind in HOURLY.items() if name in stored}).write(rows, "append")
-        self.refresh()
+        placed = by_period(self.spark).arrange(rows)
+        placed.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> int:
         """Validate the rows, make them the table's whole content and return their confirmed count."""
         expected = require_valid(rows)
         self.migrate()
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+        if self._detail("Type") != "EXTERNAL":
             raise ValueError(f"{self.name} is not an external table, so replacing it would delete its files")
         number = max(self._load_numbers(), default=0) + 1
         load = self._load(number, HOURLY)
@@ -90,14 +90,17 @@ class HourlyTable:
         return stored
 
     def storage(self, layout: Layout = HOURLY) -> PartitionedTable:
-        """The files of the newest complete load. Call :meth:`refresh` after changing them."""
-        loads = (self._load(number, layout) for number in sorted(self._load_numbers(), reverse=True))
-        return next((load for load in loads if files.is_complete(self.spark, load.path)), self._load(0, layout))
+        """The files that the table shows, to merge changes into. Call :meth:`refresh` afterwards."""
+        return PartitionedTable(self.spark, self._detail("Location"), layout, by_period(self.spark))
 
     def refresh(self) -> None:
         """Make the catalog see the partitions and files that are there now."""
         self.spark.catalog.recoverPartitions(self.name)
 
+    def _detail(self, label: str) -> str:
+        lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return {line.col_name: line.data_type for line in lines}[label]
+
     def _register(self, name: str, storage: PartitionedTable) -> None:
         column = storage.partitioning.column
         self.spark.sql(

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from loadshift.errors import LayoutError
 from loadshift.schemas import TIME, ZONE, Layout, ddl
+from loadshift.session import int_setting, is_single_machine
 from loadshift.sources import files
 from loadshift.sources.tables import small_table
 
 PERIOD_SETTING = "spark.loadshift.tables.periodDays"
-DEFAULT_PERIOD_DAYS = 28
 ZONE_BUCKETS_SETTING = "spark.loadshift.tables.zoneBuckets"
-DEFAULT_ZONE_BUCKETS = 8
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -32,16 +31,23 @@ class Partitioning:
     column: str
     sql: str
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the column and gather each partition's rows. A rebalance spreads a large one over many tasks."""
+        return rows.withColumn(self.column, F.expr(self.sql)).hint("rebalance", self.column)
+
 
 def by_period(spark: SparkSession, time: str = TIME) -> Partitioning:
-    """Partitions of consecutive days, for tables whose changes cluster in time."""
-    days = int(spark.conf.get(PERIOD_SETTING, str(DEFAULT_PERIOD_DAYS)))
+    """Partitions of consecutive days, for tables whose changes cluster in time.
+
+    A cluster gets one per day. Data that fits one machine would end up in tiny files that way.
+    """
+    days = int_setting(spark, PERIOD_SETTING, 28 if is_single_machine(spark) else 1)
     return Partitioning(f"period_of_{days}_days", f"int(floor(unix_date(date({time})) / {days}))")
 
 
 def by_zone(spark: SparkSession) -> Partitioning:
     """Partitions of whole zones, for tables whose rows depend on a zone's entire history."""
-    buckets = int(spark.conf.get(ZONE_BUCKETS_SETTING, str(DEFAULT_ZONE_BUCKETS)))
+    buckets = int_setting(spark, ZONE_BUCKETS_SETTING, 4 if is_single_machine(spark) else 256)
     return Partitioning(f"zone_bucket_of_{buckets}", f"int(pmod(xxhash64({ZONE}), {buckets}))")
 
 
@@ -113,10 +119,8 @@ class PartitionedTable:
         self._update(crowded, combine)
 
     def _write(self, rows: DataFrame, mode: str, subfolders: dict[str, Column]) -> None:
-        column = self.partitioning.column
-        placed = rows.select(*self.layout).withColumn(column, F.expr(self.partitioning.sql))
-        # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-        writer = placed.hint("rebalance", column).withColumns(subfolders).write.partitionBy(column, *subfolders)
+        placed = self.partitioning.arrange(rows.select(*self.layout)).withColumns(subfolders)
+        writer = placed.write.partitionBy(self.partitioning.column, *subfolders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode)
 
     def _update(self, partitions: set[int], updated: Combine) -> None:

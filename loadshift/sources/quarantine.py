@@ -1,4 +1,4 @@
-"""Part judged rows into those that go on and those that are set aside."""
+"""Part assessed rows into those that go on and those that are set aside."""
 
 from typing import NamedTuple
 
@@ -13,15 +13,15 @@ class Screened(NamedTuple):
     quarantined: DataFrame
 
 
-def screen(judged: DataFrame, output_dir: str, name: str) -> Screened:
+def screen(assessed: DataFrame, output_dir: str, name: str) -> Screened:
     """Store rows under ``name/outcome=accepted``, or ``outcome=quarantined`` if they have a ``reason``.
 
     One pass writes both sides, so the work behind the rows is done once. A rerun replaces both.
     """
     path = f"{output_dir}/{name}"
-    labelled = judged.withColumn("outcome", F.when(F.isnull("reason"), "accepted").otherwise("quarantined"))
+    labelled = assessed.withColumn("outcome", F.when(F.isnull("reason"), "accepted").otherwise("quarantined"))
     labelled.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy="outcome")
-    stored = judged.sparkSession.read.schema(labelled.schema).parquet(path)
+    stored = assessed.sparkSession.read.schema(labelled.schema).parquet(path)
     return Screened(
         stored.where("outcome = 'accepted'").drop("outcome", "reason"),
         stored.where("outcome = 'quarantined'").drop("outcome"),

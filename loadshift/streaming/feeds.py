@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshift.functions.clock import hours
-from loadshift.operators.alignment import add_tallies, carbon_hours, complete_hours, judge_hours, tally_layout
+from loadshift.operators.alignment import add_tallies, carbon_hours, complete_hours, assess_hours, tally_layout
 from loadshift.operators.feeds import with_instants
 from loadshift.operators.generation import READING_KEY, REVISION_ORDER, actual_readings, hourly_mix
 from loadshift.operators.payloads import FETCH_ORDER, decode_payloads, one_row_per_measure
@@ -138,4 +138,4 @@ class HourlyAssembly(SummarizingJob):
         return add_tallies(summaries)
 
     def derive(self, summary: DataFrame) -> DataFrame:
-        return complete_hours(judge_hours(summary, self.generation_columns)).where("reason IS NULL")
+        return complete_hours(assess_hours(summary, self.generation_columns)).where("reason IS NULL")

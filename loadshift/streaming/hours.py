@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from loadshift.forecasting.features import PRICE_FEATURES, with_history
 from loadshift.functions.clock import LOCAL_TIME_ZONE, LocalClock
 from loadshift.functions.labels import hour_status
-from loadshift.operators.corrections import as_changes, judge_staged, resolve_versions
+from loadshift.operators.corrections import as_changes, check_staged, resolve_versions
 from loadshift.operators.flags import apply_limits, thresholds
 from loadshift.operators.gaps import BITMAP, gap_runs, hour_bitmaps, merge_bitmaps
 from loadshift.operators.relational import join_lookup
@@ -27,9 +27,9 @@ class HourlyUpsert(BatchwiseJob):
         self.hours = table
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        judged = judge_staged(batch)
-        self.set_aside(judged.where("reason IS NOT NULL"), "quarantine", batch_id)
-        self.hours.merge(as_changes(judged.where("reason IS NULL")), resolve_versions)
+        assessed = check_staged(batch)
+        self.set_aside(assessed.where("reason IS NOT NULL"), "quarantine", batch_id)
+        self.hours.merge(as_changes(assessed.where("reason IS NULL")), resolve_versions)
 
     def result(self) -> DataFrame:
         return self.hours.read().select(*HOURLY, "staged_id")
@@ -48,7 +48,7 @@ class HourAdvice(StreamJob):
         self.history = history
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        valid = judge_staged(stream).where("reason IS NULL")
+        valid = check_staged(stream).where("reason IS NULL")
         flagged = apply_limits(join_lookup(valid, self._limits(), PER_ZONE, "staged_id", "left"))
         advice = flagged.withColumn("status", hour_status(F.col("is_cheap"), F.col("is_low_carbon")))
         return advice.select(*self.LAYOUT).writeStream.format("parquet").option("path", f"{self.folder}/advice")

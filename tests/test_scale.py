@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadshift.forecasting.features import with_history
-from loadshift.operators.relational import join_lookup
-from loadshift.queries import advice, dashboard, features, ingestion, savings
+from loadshift.operators.relational import BROADCAST_SETTING, join_lookup
+from loadshift.queries import advice, dashboard, features, ingestion, savings, savings_sql
 from loadshift.schemas import CARBON, PRICE, TIME, ZONE
 from loadshift.sources.scratch import shared_root
 from tests import rows as r
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 
 
 def largest_task_share(rows) -> float:
@@ -22,6 +22,7 @@ def largest_task_share(rows) -> float:
 
 @pytest.fixture
 def as_if_large(setting):
+    setting(BROADCAST_SETTING, 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
 
@@ -64,6 +65,27 @@ def test_a_lookup_join_spreads_a_busy_key(spark, as_if_large):
     assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(10, True), (100_000, False)])
+def test_a_lookup_is_only_broadcast_if_its_true_size_allows(spark, setting, keys, is_broadcast):
+    setting(BROADCAST_SETTING, 20_000)
+    rows = spark.range(100_000).selectExpr("id", f"id % {keys} AS key")
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], "id")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    assert joined.count() == 100_000
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (savings.household_savings, savings_sql.HOUSEHOLD_SAVINGS),
+        (savings.device_shift_savings, savings_sql.DEVICE_SHIFT_SAVINGS),
+    ],
+    ids=["households", "plans"],
+)
+def test_salted_joins_give_the_same_rows(spark, awkward_dir, as_if_large, query, sql):
+    assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))
+
+
 def test_the_features_of_one_long_zone_are_spread_over_tasks(spark, as_if_large):
     hours = spark.range(100_000).selectExpr(
         "'A-1' AS zone_code",
