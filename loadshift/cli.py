@@ -185,6 +185,14 @@ class Commands:
         return job(self._spark, folder), watch(table)
 
 
+def instant(text: str) -> datetime:
+    """An ISO time that must have an offset."""
+    moment = datetime.fromisoformat(text)
+    if moment.utcoffset() is None:
+        raise argparse.ArgumentTypeError(f"{text} needs an offset, such as +00:00")
+    return moment
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The options that all commands share, and those of single commands."""
     shared = argparse.ArgumentParser(add_help=False)
@@ -203,7 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
         if inspect.isfunction(method) and not name.startswith("_")
     }
     commands["run"].add_argument("--run-id", required=True, help="names this run, for instance by its date")
-    commands["trim"].add_argument("--as-of", required=True, type=datetime.fromisoformat, help="ISO time with offset")
+    commands["trim"].add_argument("--as-of", required=True, type=instant, help="ISO time with offset")
     commands["trim"].add_argument("--days", type=int, default=LOOKBACK_DAYS, help="how far to look back")
     commands["sql"].add_argument("statement")
     commands["check"].add_argument("--strict", action="store_true")

@@ -100,7 +100,7 @@ class Forest:
             numTrees=self.tree_count,
             maxDepth=self.max_depth,
             featureSubsetStrategy="all",
-            maxMemoryInMB=16,
+            maxMemoryInMB=64,
             seed=SEED,
         )
         return training.fit(forest, fewest_rows_per_task=2_000)

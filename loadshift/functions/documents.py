@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body refers to it."""
@@ -52,12 +54,11 @@ def is_true(value: Column) -> Column:
 
 
 def number(value: Column) -> Column:
-    """The value as a double if it is a JSON number, otherwise null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    """The value as a double if it is a JSON number, otherwise null. Text keeps its quotes and so fails."""
+    return F.when(~F.is_variant_null(value), F.to_json(value).try_cast("double"))
 
 
 def number_or_numeric_text(value: Column) -> Column:
     """The value as a double if it is a JSON number or a decimal number in quotes, otherwise null."""
-    text = text_at(value)
-    is_numeric = text.rlike(r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z")
-    return F.when(is_numeric, text.try_cast("double"))
+    unquoted = F.btrim(F.to_json(value), F.lit('"'))
+    return using(unquoted, lambda text: F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))

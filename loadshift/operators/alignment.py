@@ -14,7 +14,7 @@ from loadshift.functions.clock import hour_start
 from loadshift.operators.feeds import Feeds, measurement_columns, with_instants
 from loadshift.operators.generation import is_renewable_column, with_share
 from loadshift.operators.quality import UNIQUE_HOUR, broken_rules
-from loadshift.operators.relational import union_by_name
+from loadshift.operators.relational import union_by_name, with_column_once
 from loadshift.schemas import (
     CARBON,
     HOUR_KEY,
@@ -107,7 +107,8 @@ def assess_hours(tallies: DataFrame, generation_columns: Sequence[str]) -> DataF
     }
     total = " + ".join(["0D", *means.values()])
     renewable = " + ".join(["0D", *(mean for name, mean in means.items() if is_renewable_column(name))])
-    mixed = tallies.selectExpr("*", f"inline(array(struct({total}, {renewable}))) AS ({TOTAL}, {RENEWABLE})")
+    sums = F.expr(f"struct({total} AS {TOTAL}, {renewable} AS {RENEWABLE})")
+    mixed = with_column_once(tallies, "sums", sums).select("*", "sums.*").drop("sums")
 
     has_carbon = f"carbon_count_0 = {CARBON_READINGS_PER_HOUR}"
     is_covered = f"{TIME} IS NOT NULL AND {has_carbon} AND generation_rows > 0 AND prices_rows > 0 AND weather_rows > 0"
@@ -119,7 +120,7 @@ def assess_hours(tallies: DataFrame, generation_columns: Sequence[str]) -> DataF
         f"if({is_covered} AND {SHARE} IS NOT NULL, prices_filled * weather_filled, 0) AS complete_rows",
     )
     rows = F.col("complete_rows")
-    return measured.withColumn("reason", F.when(rows > 1, UNIQUE_HOUR).when(rows == 1, broken_rules()))
+    return with_column_once(measured, "reason", F.when(rows > 1, UNIQUE_HOUR).when(rows == 1, broken_rules()))
 
 
 def complete_hours(assessed: DataFrame) -> DataFrame:

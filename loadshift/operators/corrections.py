@@ -49,9 +49,14 @@ def resolve_versions(versions: DataFrame) -> DataFrame:
     return hours.select("*", "winner.*").withColumn("row_origin", origin).select(*TRACKED_HOURLY)
 
 
-def apply_corrections(hourly: DataFrame, valid: DataFrame) -> DataFrame:
-    """The history as it is after merging valid staged rows. Corrected hours have a ``staged_id``."""
-    winners = keep_latest(valid.select(*HOURLY, *CORRECTION_ORDER), HOUR_KEY, CORRECTION_ORDER)
+def winning_corrections(staged: DataFrame) -> DataFrame:
+    """The newest valid staged row of each zone and hour."""
+    valid = check_staged(staged).where("reason IS NULL")
+    return keep_latest(valid.select(*HOURLY, *CORRECTION_ORDER), HOUR_KEY, CORRECTION_ORDER)
+
+
+def apply_corrections(hourly: DataFrame, winners: DataFrame) -> DataFrame:
+    """The history as it is after merging the winning corrections. Corrected hours have a ``staged_id``."""
     return union_by_name([hourly.join(winners, list(HOUR_KEY), "anti"), winners])
 
 

@@ -79,20 +79,17 @@ def one_row_per_measure(readings: DataFrame) -> DataFrame:
 
 def _with_outcome(payloads: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Add ``outcome``, which holds either a ``refusal`` or an array of ``readings``."""
-    decoders = {"prices": _prices, "weather": _weather, "carbon": _carbon}
-
-    def outcome(document: Column) -> Column:
-        return F.coalesce(*(F.when(F.col("feed") == feed, decoders[feed](document)) for feed in feeds))
-
-    wanted = use_all_cores(payloads.where(F.col("feed").isin(*feeds)))
-    return with_column_once(wanted, "outcome", doc.using(doc.parse_document(F.col("body")), outcome))
+    decoders = {"prices": _decode_prices, "weather": _decode_weather, "carbon": _decode_carbon}
+    rows = use_all_cores(payloads.where(F.col("feed").isin(*feeds)))
+    rows = rows.withColumn("document", doc.parse_document(F.col("body")))
+    for feed in feeds:
+        rows = decoders[feed](rows, F.when(F.col("feed") == feed, F.col("document")))
+    own = F.coalesce(*(F.when(F.col("feed") == feed, F.col(f"{feed}_outcome")) for feed in feeds))
+    return with_column_once(rows, "outcome", own)
 
 
 def _outcome(refusal: Column, readings: Column) -> Column:
-    return doc.using(
-        refusal,
-        lambda fault: F.struct(fault.alias("refusal"), F.when(fault.isNull(), readings).alias("readings")),
-    )
+    return F.struct(refusal.alias("refusal"), F.when(refusal.isNull(), readings).alias("readings"))
 
 
 def _reading(index: Column, time_text: Column, values: dict[str, Column]) -> Column:
@@ -107,55 +104,52 @@ def _reading(index: Column, time_text: Column, values: dict[str, Column]) -> Col
     return doc.using(doc.using(time_text, parse_iso_time), fields)
 
 
-def _prices(document: Column) -> Column:
+def _decode_prices(rows: DataFrame, document: Column) -> DataFrame:
     def reading(record: Column, index: Column) -> Column:
         price = doc.number(doc.member(record, "$.price"))
         return _reading(index, doc.text_at(record, "$.readingDate"), {PRICE: price})
 
-    def outcome(records: Column) -> Column:
-        refusal = F.when(document.isNull(), "not_json").when(records.isNull(), "no_price_list")
-        return _outcome(refusal, F.transform(records, reading))
-
-    return doc.using(doc.elements(document, "$.Prices"), outcome)
-
+    listed = rows.withColumn("records", doc.elements(document, "$.Prices"))
+    refusal = F.when(document.isNull(), "not_json").when(F.isnull("records"), "no_price_list")
+    return listed.withColumn("prices_outcome", _outcome(refusal, F.transform("records", reading)))
 
-def _weather(document: Column) -> Column:
-    fields = ("time", "wind_speed_10m", "shortwave_radiation")
 
-    def outcome(arrays: Column) -> Column:
-        times, winds, radiations = arrays[0], arrays[1], arrays[2]
+def _decode_weather(rows: DataFrame, document: Column) -> DataFrame:
+    def reading(time: Column, index: Column) -> Column:
+        values = {WIND: doc.number(F.get("winds", index)), RADIATION: doc.number(F.get("radiations", index))}
+        return _reading(index, doc.text_at(time), values)
 
-        def reading(time: Column, index: Column) -> Column:
-            values = {WIND: doc.number(winds[index]), RADIATION: doc.number(radiations[index])}
-            return _reading(index, doc.text_at(time), values)
-
-        refusal = (
-            F.when(document.isNull(), "not_json")
-            .when(F.exists(arrays, F.isnull), "missing_array")
-            .when(F.exists(arrays, lambda array: F.size(array) != F.size(times)), "uneven_arrays")
-        )
-        return _outcome(refusal, F.transform(times, reading))
-
-    return doc.using(F.array(*(doc.elements(document, f"$.hourly.{name}") for name in fields)), outcome)
+    fields = {"times": "time", "winds": "wind_speed_10m", "radiations": "shortwave_radiation"}
+    listed = rows.withColumns({name: doc.elements(document, f"$.hourly.{field}") for name, field in fields.items()})
+    times, winds, radiations = map(F.array_size, fields)
+    refusal = (
+        F.when(document.isNull(), "not_json")
+        .when(times.isNull() | winds.isNull() | radiations.isNull(), "missing_array")
+        .when((times != winds) | (times != radiations), "uneven_arrays")
+    )
+    return listed.withColumn("weather_outcome", _outcome(refusal, F.transform("times", reading)))
 
 
-def _carbon(document: Column) -> Column:
+def _decode_carbon(rows: DataFrame, document: Column) -> DataFrame:
+    unpacked = (
+        rows.withColumn("footprints", doc.elements(document))
+        .withColumn("own", F.filter("footprints", _is_own_footprint))
+        .withColumn("complete", F.filter(doc.elements(F.get("own", 0), "$.series"), _is_complete_series))
+        .withColumn("pairs", F.transform(F.flatten(F.transform("complete", _entries)), _carbon_reading))
+        .withColumn("kept", _last_per_instant(F.col("pairs")))
+    )
     is_json = F.coalesce(F.lower("content_type").contains("application/json"), F.lit(False))
-
-    def outcome(footprints: Column) -> Column:
-        envelope_fault = (
-            F.when(F.col("http_status") >= 400, "http_error")
-            .when(~is_json | document.isNull(), "not_json")
-            .when(doc.member(document, "$[0]").isNull(), "not_list")
-            .when(F.size(footprints) != 1, "footprint_count")
-        )
-        series = doc.elements(F.get(footprints, 0), "$.series")
-        return doc.using(
-            F.filter(series, _is_complete_series),
-            lambda complete: _carbon_series(complete, envelope_fault),
-        )
-
-    return doc.using(F.filter(doc.elements(document), _is_own_footprint), outcome)
+    refusal = (
+        F.when(F.col("http_status") >= 400, "http_error")
+        .when(~is_json | document.isNull(), "not_json")
+        .when(F.isnull("footprints") | (F.size("footprints") == 0), "not_list")
+        .when(F.size("own") != 1, "footprint_count")
+        .when(F.isnull("complete"), "no_series")
+        .when(F.size("complete") == 0, "no_complete_series")
+        .when(F.exists("pairs", lambda pair: pair[TIME].isNull()), "bad_pair")
+        .when((F.size("kept") == 0) | F.exists("kept", lambda reading: reading[CARBON] < 0), "empty_or_negative")
+    )
+    return unpacked.withColumn("carbon_outcome", _outcome(refusal, F.col("kept")))
 
 
 def _is_own_footprint(footprint: Column) -> Column:
@@ -170,23 +164,6 @@ def _is_complete_series(series: Column) -> Column:
     return is_complete & doc.is_true(doc.member(series, "$.valid"))
 
 
-def _carbon_series(complete: Column, envelope_fault: Column) -> Column:
-    def outcome(pairs: Column, kept: Column) -> Column:
-        has_negative = F.exists(kept, lambda reading: reading[CARBON] < 0)
-        content_fault = (
-            F.when(complete.isNull(), "no_series")
-            .when(F.size(complete) == 0, "no_complete_series")
-            .when(F.exists(pairs, lambda pair: pair[TIME].isNull()), "bad_pair")
-            .when((F.size(kept) == 0) | has_negative, "empty_or_negative")
-        )
-        return _outcome(F.coalesce(envelope_fault, content_fault), kept)
-
-    return doc.using(
-        F.transform(F.flatten(F.transform(complete, _entries)), _carbon_reading),
-        lambda pairs: doc.using(_last_per_instant(pairs), lambda kept: outcome(pairs, kept)),
-    )
-
-
 def _entries(series: Column) -> Column:
     """A series' entries, each null unless it is an array. ``values`` that are no list are one null."""
     listed = F.try_variant_get(series, "$.values", "array<array<variant>>")

@@ -67,9 +67,7 @@ def with_group_quantiles(
     if passes:
         return join_lookup(rows, _aggregate(rows, keys, wanted, (), passes, TIME), keys, TIME)
     group = Window.partitionBy(*keys)
-    return rows.withColumns(
-        {name: F.percentile(column, q).over(group) for name, (column, q) in wanted.items()}
-    )
+    return rows.withColumns({name: F.percentile(column, q).over(group) for name, (column, q) in wanted.items()})
 
 
 def bracket_quantiles(
@@ -127,10 +125,22 @@ def _shared_percentile(name: str, wanted: Mapping[str, Quantile]) -> Column:
 
 
 def _bracketed_percentile(name: str, quantile: Quantile) -> Column:
-    """A null bracket end is open, because ``least`` and ``greatest`` skip nulls."""
-    value, q = quantile
-    clamped = f"if({value} IS NULL, NULL, least(greatest({value}, _low_{name}), _high_{name}))"
-    return F.expr(f"percentile({clamped}, {q}D) AS {name}")
+    """A null bracket end is open, because ``least`` and ``greatest`` skip nulls.
+
+    The same pass counts the values outside the bracket, so exactness is confirmed and not assumed.
+    """
+    (value, q), low, high = quantile, f"_low_{name}", f"_high_{name}"
+    position = f"(count({value}) - 1) * {q}D"
+    return F.expr(
+        f"""if(
+            count({value}) = 0 OR (
+                count_if({value} < {low}) <= floor({position})
+                AND count({value}) - count_if({value} > {high}) > ceil({position})
+            ),
+            percentile(if({value} IS NULL, NULL, least(greatest({value}, {low}), {high})), {q}D),
+            raise_error('The bracket for {name} does not hold the quantile')
+        ) AS {name}"""
+    )
 
 
 def _sketch(quantile: Quantile, low: str, high: str) -> Column:

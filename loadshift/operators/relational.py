@@ -7,11 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadshift.functions.numeric import TOLERANCE
-from loadshift.session import int_setting
 from loadshift.sources.scratch import materialize
 
-BROADCAST_SETTING = "spark.loadshift.joins.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 10 * 2**20
 SALTS = 32
 
 _MOST_SKETCHING_TASKS = 4096
@@ -22,11 +19,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a lookup that has one row per key, however unevenly the rows are spread.
 
-    Lookups grow with the number of zones, so one is only broadcast if its size allows. Where Spark's
-    estimate is too high, as it is for any aggregate of a large table, the lookup is stored first to
-    learn its true size. If it is still too large, each key is split over many tasks by a hash of
-    ``spread_by``. Both sides then get a shuffle of their own, which is the shape in which adaptive
-    execution can split a partition further.
+    Lookups grow with the number of zones, so one is only broadcast if it is within the session's
+    broadcast threshold. Where Spark's estimate is too high, as it is for any aggregate of a large
+    table, the lookup is stored first to learn its true size. If it is still too large, each key is
+    split over many tasks by a hash of ``spread_by``. Both sides then get a shuffle of their own, which
+    is the shape in which adaptive execution can split a partition further.
 
     Without keys the lookup is a single row, which is fetched and added as constants.
     """
@@ -122,4 +119,4 @@ def for_sketching(rows: DataFrame) -> DataFrame:
 
 def _can_broadcast(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= int_setting(rows.sparkSession, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

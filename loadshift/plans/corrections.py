@@ -12,15 +12,17 @@ from loadshift.operators.corrections import (
     as_changes,
     as_tracked,
     changed_days,
-    day_figures,
     check_staged,
+    day_figures,
     resolve_versions,
+    winning_corrections,
 )
 from loadshift.operators.quality import batch_verdicts
 from loadshift.operators.relational import join_lookup
 from loadshift.schemas import PER_ZONE, TABLES, TIME, ZONE
 from loadshift.sources.partitioned import PartitionedTable, by_period
 from loadshift.sources.quarantine import screen
+from loadshift.sources.scratch import materialize
 from loadshift.sources.tables import write_result
 
 
@@ -76,9 +78,9 @@ def refresh_daily_summary(hourly: DataFrame, staged: DataFrame, output_dir: str)
     summary = PartitionedTable(spark, f"{output_dir}/daily_summary", DAY_FIGURES, by_period(spark, "date_utc"))
     summary.seed(lambda: day_figures(as_tracked(hourly)))
 
-    valid = check_staged(staged).where("reason IS NULL")
-    affected = join_lookup(hourly, valid.select(ZONE).distinct(), PER_ZONE, TIME, "left_semi")
-    after = day_figures(apply_corrections(affected, valid))
+    winners = materialize(winning_corrections(staged), "corrections")
+    affected = join_lookup(hourly, winners.select(ZONE).distinct(), PER_ZONE, TIME, "left_semi")
+    after = day_figures(apply_corrections(affected, winners))
     changes = write_result(changed_days(summary.read(), after), output_dir, "changed_days")
     summary.upsert(changes, DAY_KEY)
 

@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadshift.forecasting.features import with_history
-from loadshift.operators.relational import BROADCAST_SETTING, join_lookup
+from loadshift.operators.relational import join_lookup
 from loadshift.queries import advice, dashboard, features, ingestion, savings, savings_sql
 from loadshift.schemas import CARBON, PRICE, TIME, ZONE
 from loadshift.sources.scratch import shared_root
 from tests import rows as r
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def largest_task_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -22,8 +24,7 @@ def largest_task_share(rows) -> float:
 
 @pytest.fixture
 def as_if_large(setting):
-    setting(BROADCAST_SETTING, 0)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(BROADCAST_SETTING, -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 

@@ -135,3 +135,11 @@ def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward_dir
     for _ in range(2):
         GapMonitor(spark, folder).catch_up(backfill(spark, awkward_dir, "hourly_data", folder))
         assert len(list(Path(folder, "progress", "commits").glob("[0-9]*"))) == 3
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, folder):
+    for hour in range(0, 12, 2):
+        r.write_table(f"{folder}/hourly_data.parquet/{hour}.parquet", "hourly_data", [r.hour(hour)])
+    gaps = GapMonitor(spark, folder).catch_up(backfill(spark, folder, "hourly_data", folder, batches=2))
+    assert gaps.count() == 5
+    assert not Path(folder, "backfill").exists()
