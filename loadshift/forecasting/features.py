@@ -5,12 +5,14 @@ target hour: lag 1 is the current hour and lag 24 lies 23 hours before it.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadshift.functions.clock import HOURS_PER_DAY, LOCAL_TIME_ZONE, WEEKDAYS, LocalClock, hour_number, hours
 from loadshift.functions.numeric import TOLERANCE, snap_to_zero
+from loadshift.operators.gaps import latest_stretch
 from loadshift.schemas import CARBON, PRICE, RADIATION, RENEWABLE, SHARE, TIME, TOTAL, WIND, ZONE
 
 TARGET_TIME = "target_timestamp"
@@ -28,6 +30,9 @@ FEATURES = (*CALENDAR_FEATURES, *HISTORY_FEATURES, RENEWABLE, TOTAL, WIND, RADIA
 LOOKBACK_HOURS = HOURS_PER_DAY - 1
 BLOCK_HOURS = 2048
 
+# A row of the feature matrix needs a full day and the target hour after it.
+HOURS_PER_ROW = HOURS_PER_DAY + 1
+
 _LAG_PREFIXES = {PRICE: "price", SHARE: "renewable", CARBON: "carbon"}
 
 
@@ -36,7 +41,6 @@ def with_history(hourly: DataFrame) -> DataFrame:
 
     A zone's history is cut into blocks of hours that are sorted apart, so a long history is spread
     over tasks. Rows near the edge of a block are also lent to the neighbour that needs them.
-    ``recent_prices`` lists the stored prices of the last 24 hours, oldest first.
     """
     number = F.col("_hour")
 
@@ -58,7 +62,6 @@ def with_history(hourly: DataFrame) -> DataFrame:
         "has_full_day": F.coalesce(has_full_day, F.lit(False)),
         ROLLING_MEAN: F.when(has_full_day, F.avg(PRICE).over(last_day)),
         "price_rolling_std_24": F.when(has_full_day, F.stddev_samp(PRICE).over(last_day)),
-        "recent_prices": F.collect_list(PRICE).over(last_day),
     }
     for measure, prefix in _LAG_PREFIXES.items():
         if measure in hourly.columns:
@@ -73,7 +76,7 @@ def cyclical_calendar(target_time: Column, time_zone: str = LOCAL_TIME_ZONE) ->
     clock = LocalClock(time_zone, target_time)
     hour, weekday = clock.hour, clock.weekday
 
-    def on_circle(wave, step: Column, steps: int) -> Column:
+    def on_circle(wave: Callable[[float], float], step: Column, steps: int) -> Column:
         values = (wave(2 * math.pi * index / steps) for index in range(steps))
         table = ", ".join(f"{value if abs(value) > TOLERANCE else 0.0!r}D" for value in values)
         return F.get(F.expr(f"array({table})"), step)
@@ -99,11 +102,5 @@ def latest_features(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> Data
 
     ``stale_hours`` says how far that hour lies behind the zone's newest one.
     """
-    observed = [name for name in FEATURES if name not in CALENDAR_FEATURES]
-    origin = F.when(F.col("has_full_day"), F.col(TIME))
-    latest = with_history(hourly).groupBy(ZONE).agg(
-        F.max_by(F.struct(TARGET_TIME, "recent_prices", *observed), origin).alias("latest"),
-        (hour_number(F.max(TIME)) - hour_number(F.max(origin))).alias("stale_hours"),
-    )
-    ready = latest.where(F.col("stale_hours").isNotNull()).select(ZONE, "stale_hours", "latest.*")
+    ready = with_history(latest_stretch(hourly, HOURS_PER_DAY)).where("has_full_day")
     return ready.withColumns(cyclical_calendar(F.col(TARGET_TIME), time_zone))

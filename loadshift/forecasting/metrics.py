@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadshift.forecasting.features import LAST_PRICE, TARGET, TARGET_TIME, with_history
-from loadshift.forecasting.splits import Split
 from loadshift.functions.labels import ALL
 from loadshift.functions.numeric import pearson, varies
 from loadshift.operators.relational import top_per_group
@@ -37,16 +36,15 @@ def baseline_forecasts(mean_target: float | None) -> dict[str, Column]:
     return {MEAN_BASELINE: F.lit(mean_target).cast("double"), PERSISTENCE_BASELINE: F.col(LAST_PRICE)}
 
 
-def baseline_scores(matrix: DataFrame, split: Split) -> DataFrame:
+def baseline_scores(training: DataFrame, held_out: DataFrame) -> DataFrame:
     """Each baseline's errors on the held-out rows, per zone and over all zones."""
-    mean_target = matrix.where(split.is_training).agg(F.avg(TARGET)).first()[0]
+    mean_target = training.agg(F.avg(TARGET)).first()[0]
     forecasts = (
         F.struct(F.lit(name).alias("model_name"), value.alias(PREDICTED))
         for name, value in baseline_forecasts(mean_target).items()
     )
     return (
-        matrix.where(split.is_held_out)
-        .select(ZONE, TARGET, F.inline(F.array(*forecasts)))
+        held_out.select(ZONE, TARGET, F.inline(F.array(*forecasts)))
         .groupingSets([[ZONE, "model_name"], ["model_name"]], ZONE, "model_name")
         .agg(F.count("*").alias("test_rows"), *error_scores(F.col(PREDICTED)))
         .fillna(ALL, ZONE)

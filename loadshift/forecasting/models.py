@@ -2,9 +2,10 @@
 
 import math
 from dataclasses import dataclass
+from threading import Lock
 from typing import Protocol
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from loadshift.forecasting.linear import fit_linear
 from loadshift.forecasting.metrics import PREDICTED
 from loadshift.forecasting.preprocessing import Scaling
 from loadshift.schemas import ZONE
-from loadshift.sources.scratch import shared_root
+from loadshift.sources.scratch import checkpoint
 
 SEED = 42
 
@@ -25,46 +26,46 @@ _COLUMNS = {"featuresCol": "features", "labelCol": TARGET, "predictionCol": PRED
 _MOST_ROWS_PER_TASK = 500_000
 
 
-@dataclass(frozen=True)
 class TrainingSet:
     """Training rows with the preprocessing fitted on them, shared by all models that train on them."""
 
-    rows: DataFrame
-    size: int
-    mean_target: float
-    scaling: Scaling
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "TrainingSet":
-        size, mean_target = rows.agg(F.count("*"), F.avg(TARGET)).first()
-        if not size:
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self.size, self.mean_target = rows.agg(F.count("*"), F.avg(TARGET)).first()
+        if not self.size:
             raise NotEnoughHistoryError("There are no training rows: each needs 25 consecutive stored hours")
-        return cls(rows, size, mean_target, Scaling.fit(rows, FEATURES))
+        self.scaling = Scaling.fit(rows, FEATURES)
+        self._vectors_by_task_count: dict[int, DataFrame] = {}
+        self._lock = Lock()
 
     def scaler(self) -> SQLTransformer:
         """A pipeline stage that adds the filled and scaled features."""
         return _adding({scaled: self.scaling.sql(name) for name, scaled in zip(FEATURES, _SCALED)})
 
     def fit(self, estimator: Estimator, fewest_rows_per_task: int) -> PipelineModel:
-        """Fit an MLlib regressor on the scaled features.
+        """Fit an MLlib regressor on the scaled features. It makes hundreds of passes, so tasks must not be tiny."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, self.size // fewest_rows_per_task), math.ceil(self.size / _MOST_ROWS_PER_TASK))
+        columns = {estimator.getParam(name): column for name, column in _COLUMNS.items()}
+        return PipelineModel([*self._preparation(), estimator.fit(self._vectors(tasks), columns)])
+
+    def _preparation(self) -> list[Transformer]:
+        return [self.scaler(), VectorAssembler(inputCols=list(_SCALED), outputCol="features")]
 
-        Tree learners pass over the rows hundreds of times, so tasks should not be tiny and lineage
-        not long. A fixed row order makes resampling repeatable, also after a lost executor, and
-        neighbours with a like price take the same branches, which keeps node statistics in cache.
+    def _vectors(self, tasks: int) -> DataFrame:
+        """The feature vectors, checkpointed once for all the fits that run side by side.
+
+        A fixed row order makes resampling repeatable, also after a lost executor. Neighbours with a
+        like price take the same branches of a tree, which keeps its node statistics in cache.
         """
-        spark = self.rows.sparkSession
-        shared_root(spark)
-        tasks = max(
-            min(spark.sparkContext.defaultParallelism, self.size // fewest_rows_per_task),
-            math.ceil(self.size / _MOST_ROWS_PER_TASK),
-        )
-        ordered = self.rows.repartition(tasks, ZONE, TARGET_TIME).sortWithinPartitions(
-            LAST_PRICE, "hour_sin", "hour_cos", ZONE, TARGET_TIME
-        )
-        preparation = [self.scaler(), VectorAssembler(inputCols=list(_SCALED), outputCol="features")]
-        vectors = PipelineModel(preparation).transform(ordered).select("features", TARGET).checkpoint()
-        columns = {estimator.getParam(name): column for name, column in _COLUMNS.items()}
-        return PipelineModel([*preparation, estimator.fit(vectors, columns)])
+        with self._lock:
+            if tasks not in self._vectors_by_task_count:
+                ordered = self.rows.repartition(tasks, ZONE, TARGET_TIME).sortWithinPartitions(
+                    LAST_PRICE, "hour_sin", "hour_cos", ZONE, TARGET_TIME
+                )
+                vectors = PipelineModel(self._preparation()).transform(ordered).select("features", TARGET)
+                self._vectors_by_task_count[tasks] = checkpoint(vectors)
+            return self._vectors_by_task_count[tasks]
 
 
 class Candidate(Protocol):

@@ -15,7 +15,8 @@ from loadshift.forecasting.features import (
 from loadshift.forecasting.linear import fit_linear
 from loadshift.forecasting.metrics import PREDICTED
 from loadshift.functions.clock import HOURS_PER_DAY, hours
-from loadshift.schemas import ZONE
+from loadshift.operators.gaps import latest_stretch
+from loadshift.schemas import PRICE, TIME, ZONE
 
 # The features that can be worked out from the clock and from earlier predictions alone.
 RECURSIVE_FEATURES = ("hour_sin", "hour_cos", LAST_PRICE, "price_lag_24", ROLLING_MEAN)
@@ -46,11 +47,13 @@ def recursive_forecast(hourly: DataFrame, steps: int = HOURS_PER_DAY) -> DataFra
         terms = (weight * features[name] for name, weight in line.weights.items())
         return F.array_append(prices, sum(terms, F.lit(line.intercept)))
 
-    known = F.col("recent_prices").cast("array<double>")
+    known = F.sort_array("last_day")[PRICE].cast("array<double>")
     prices = F.aggregate(F.sequence(F.lit(0), F.lit(steps - 1)), known, extend)
     predictions = F.posexplode_outer(F.slice(prices, -steps, steps)).alias("offset", PREDICTED)
     return (
-        latest_features(hourly)
+        latest_stretch(hourly, HOURS_PER_DAY)
+        .groupBy(ZONE)
+        .agg((F.max(TIME) + hours(1)).alias(TARGET_TIME), F.collect_list(F.struct(TIME, PRICE)).alias("last_day"))
         .select(ZONE, TARGET_TIME, predictions)
         .select(
             ZONE,

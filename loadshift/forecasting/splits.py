@@ -8,7 +8,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import accumulate
 
@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadshift.errors import ReconciliationError
-from loadshift.forecasting.features import TARGET_TIME
+from loadshift.forecasting.features import HOURS_PER_ROW, TARGET_TIME, feature_matrix
 from loadshift.functions.clock import datetime_at, time_literal
-from loadshift.operators.gaps import WORD_HOURS, hour_bitmaps
+from loadshift.operators.gaps import WORD_HOURS, hour_bitmaps, stretch_ends
+from loadshift.schemas import TIME
 
 TRAIN_SHARE = 0.8
 FOLDS = 4
@@ -56,8 +57,15 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Timeline":
+        """The timeline of rows that have a target time."""
         return cls(map(tuple, hour_bitmaps(rows, keys=(), time=TARGET_TIME).collect()))
 
+    @classmethod
+    def of_history(cls, hourly: DataFrame) -> "Timeline":
+        """The timeline that a history's feature matrix has, without computing that matrix."""
+        targets = stretch_ends(hour_bitmaps(hourly), HOURS_PER_ROW).groupBy("word_start").agg(F.bit_or("ends"))
+        return cls(map(tuple, targets.collect()))
+
     def __len__(self) -> int:
         return self._hours_before[-1]
 
@@ -88,6 +96,16 @@ class Timeline:
         return math.floor(len(self) * Fraction(str(train_share)))
 
 
+def training_and_test_rows(hourly: DataFrame, train_share: float = TRAIN_SHARE) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a history's feature matrix. Each reads only the hours that it needs."""
+    cut = Timeline.of_history(hourly).test_split(train_share).cut
+    first_needed = cut - timedelta(hours=HOURS_PER_ROW - 1)
+    return (
+        feature_matrix(hourly.where(F.col(TIME) < time_literal(cut))),
+        feature_matrix(hourly.where(F.col(TIME) >= time_literal(first_needed))),
+    )
+
+
 def fold_membership(rows: DataFrame, folds: list[Split]) -> DataFrame:
     """A copy of each row for every fold that it is in, with ``fold_index`` and ``fold_role``."""
     roles = F.array(*(fold.side("validation") for fold in folds)).cast("array<string>")

@@ -117,7 +117,8 @@ def latest_days(daily: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 def available_hours(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """The choices for a date and hour picker: each local date, newest first, with its hours.
 
-    The default hour is the preferred one if the date has it, and otherwise the middle one.
+    The default hour is the preferred one if the date has it, and otherwise the middle one. Hours are
+    gathered before the ranking, which so sees at most 366 rows of a zone per calendar year.
     """
     days = (
         hourly.withColumns(LocalClock(time_zone).calendar())

@@ -34,6 +34,39 @@ def merge_bitmaps(bitmaps: DataFrame, keys: Sequence[str] = PER_ZONE) -> DataFra
     return bitmaps.groupBy(*keys, "word_start").agg(F.bit_or("bits").alias("bits"))
 
 
+def stretch_ends(bitmaps: DataFrame, length: int) -> DataFrame:
+    """Add ``ends``: the bits of the hours that are the last of ``length`` consecutive stored hours."""
+    if not 1 <= length <= WORD_HOURS:
+        raise ValueError(f"A stretch lasts 1 to {WORD_HOURS} hours, not {length}")
+    in_order = Window.partitionBy(ZONE).orderBy("word_start")
+    is_adjacent = F.lag("word_start").over(in_order) == F.col("word_start") - WORD_HOURS
+    earlier = F.when(is_adjacent, F.lag("bits").over(in_order)).otherwise(0)
+    shifted = (f"((bits << {step}) | (earlier >>> {WORD_HOURS - step}))" for step in range(1, length))
+    return bitmaps.withColumn("earlier", earlier).withColumn("ends", F.expr(" & ".join(["bits", *shifted])))
+
+
+def latest_stretch(hourly: DataFrame, length: int) -> DataFrame:
+    """The rows of each zone's latest ``length`` consecutive hours, if it has any.
+
+    ``stale_hours`` says how far the last of them lies behind the zone's newest hour.
+    """
+
+    def last_hour(bits: str) -> Column:
+        return F.expr(f"max({_nth_hour(bits, f'bit_count({bits})')}) FILTER (WHERE {bits} <> 0)")
+
+    stretches = (
+        stretch_ends(hour_bitmaps(hourly), length)
+        .groupBy(ZONE)
+        .agg(
+            hour_at(last_hour("ends") - (length - 1)).alias("_first"),
+            hour_at(last_hour("ends")).alias("_last"),
+            (last_hour("bits") - last_hour("ends")).alias("stale_hours"),
+        )
+    )
+    matched = join_lookup(hourly, stretches, PER_ZONE, spread_by=TIME)
+    return matched.where(F.col(TIME).between(F.col("_first"), F.col("_last"))).drop("_first", "_last")
+
+
 def gap_runs(bitmaps: DataFrame) -> DataFrame:
     """One row per longest run of absent hours between two stored hours of a zone."""
     return _gaps(bitmaps).select(

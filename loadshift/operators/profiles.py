@@ -55,7 +55,8 @@ def price_heatmap(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFr
 def daily_price_trend(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """The mean price of every local date in a zone's span, and its trailing seven-day average.
 
-    Empty dates stay as null, and days weigh the same however many hours they have.
+    Empty dates stay as null, and days weigh the same however many hours they have. Hours are
+    averaged before the window, which so sees at most 366 rows of a zone per calendar year.
     """
     day = LocalClock(time_zone).day_number
     observed = hourly.groupBy(ZONE, day.alias("observed_day")).agg(F.avg(PRICE).alias("mean"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadshift.forecasting import features, metrics
 from loadshift.forecasting.features import HISTORY_FEATURES, LAST_PRICE, TARGET, TARGET_TIME
 from loadshift.forecasting.preprocessing import Scaling
-from loadshift.forecasting.splits import Timeline, fold_membership
+from loadshift.forecasting.splits import Timeline, fold_membership, training_and_test_rows
 from loadshift.operators.statistics import kernel_density
 from loadshift.schemas import HOUR_KEY, ZONE
 from loadshift.sources.scratch import materialize, new_folder
@@ -26,21 +26,19 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready hours split into older training and newer test rows, with one cut for all zones."""
-    ready = feature_matrix(spark, data_dir).select(ZONE, TARGET_TIME, TARGET)
-    return ready.withColumn("split_name", Timeline.of(ready).test_split().side())
+    split = Timeline.of_history(read_hourly(spark, data_dir)).test_split()
+    return feature_matrix(spark, data_dir).select(ZONE, TARGET_TIME, TARGET, split.side().alias("split_name"))
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four expanding validation folds over the training rows."""
-    ready = feature_matrix(spark, data_dir)
-    members = fold_membership(ready, Timeline.of(ready).folds())
-    return members.select("fold_index", ZONE, TARGET_TIME, "fold_role")
+    folds = Timeline.of_history(read_hourly(spark, data_dir)).folds()
+    return fold_membership(feature_matrix(spark, data_dir), folds).select("fold_index", ZONE, TARGET_TIME, "fold_role")
 
 
 def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of the two forecasts that any model must beat, per zone and overall."""
-    ready = _prices_ahead(spark, data_dir)
-    return metrics.baseline_scores(ready, Timeline.of(ready).test_split())
+    return metrics.baseline_scores(*training_and_test_rows(read_hourly(spark, data_dir)))
 
 
 def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +54,6 @@ def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed distribution of the persistence forecast's errors on the test hours."""
-    ready = _prices_ahead(spark, data_dir)
-    test = ready.where(Timeline.of(ready).test_split().is_held_out)
-    return kernel_density(test.withColumn("residual", F.col(TARGET) - F.col(LAST_PRICE)), "residual")
-
-
-def _prices_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(feature_matrix(spark, data_dir).select(ZONE, TARGET_TIME, TARGET, LAST_PRICE), "targets")
+    _, test = training_and_test_rows(read_hourly(spark, data_dir))
+    errors = test.select((F.col(TARGET) - F.col(LAST_PRICE)).alias("residual"))
+    return kernel_density(materialize(errors, "residuals"), "residual")

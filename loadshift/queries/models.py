@@ -6,6 +6,7 @@ from loadshift.forecasting import importance, linear, metrics, outlook, selectio
 from loadshift.forecasting.features import feature_matrix
 from loadshift.forecasting.models import Boosting, Candidate, Forest
 from loadshift.forecasting.selection import Experiment
+from loadshift.forecasting.splits import training_and_test_rows
 from loadshift.plans import forecast
 from loadshift.sources.scratch import materialize, new_folder
 from loadshift.sources.tables import read_hourly, write_result
@@ -13,8 +14,7 @@ from loadshift.sources.tables import read_hourly, write_result
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test hours' prices as forecast by one linear model over all zones."""
-    experiment = _experiment(spark, data_dir)
-    return linear.pooled_forecast(experiment.matrix, experiment.timeline.test_split())
+    return linear.pooled_forecast(*training_and_test_rows(read_hourly(spark, data_dir)))
 
 
 def forecast_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +24,12 @@ def forecast_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: the linear forecast's test errors over all zones, in 30 equal-width bins."""
-    return metrics.residual_histogram(linear_forecast(spark, data_dir))
+    return metrics.residual_histogram(materialize(linear_forecast(spark, data_dir), "forecasts"))
 
 
 def forecast_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, how the pooled linear forecast errs, overall and in the first test week."""
-    forecasts = linear_forecast(spark, data_dir)
+    forecasts = materialize(linear_forecast(spark, data_dir), "forecasts")
     week = write_result(metrics.first_week(forecasts), new_folder(spark, "diagnostics"), "first_test_week")
     return metrics.zone_diagnostics(forecasts, week)
 
