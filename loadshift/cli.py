@@ -115,6 +115,10 @@ class Commands:
         """Give each zone's best window per priority, from a dashboard extract."""
         return advice.advise(self._spark, self._options.extract)
 
+    def chart(self) -> DataFrame:
+        """Write each zone's mean price by hour, in and outside its recommended window, as CSV."""
+        return advice.export_chart(self._hourly(), self._need("output"))
+
     def plans(self) -> DataFrame:
         """Price every device plan against its zone's best window."""
         return advice.answer_plans(self._input("device_plans"), self._hourly(), self._need("output"))
@@ -123,6 +127,14 @@ class Commands:
         """Report what each charging segment saves per year by charging at midday."""
         return advice.assess_charging(self._hourly(), self._input("charging_segments"), self._need("output"))
 
+    def standardize(self) -> DataFrame:
+        """Fill and scale the lag features, and keep the statistics for later scoring."""
+        return forecast.standardize_features(self._hourly(), self._need("output"))
+
+    def diagnose(self) -> DataFrame:
+        """Show per zone how the linear price model errs on held-out hours."""
+        return forecast.diagnose_linear_model(self._hourly(), self._need("output"))
+
     def leaderboard(self) -> DataFrame:
         """Compare and tune the price models, and rank them on held-out hours."""
         return forecast.rank_models(self._hourly(), self._need("output"))

@@ -96,12 +96,12 @@ class Forest:
     max_depth: int = 8
 
     def fit(self, training: TrainingSet) -> PipelineModel:
-        # A small memory budget grows a few trees at a time, whose statistics then fit the processor's cache.
+        # With a small budget, node statistics fit the processor's cache and several forests fit one heap.
         forest = RandomForestRegressor(
             numTrees=self.tree_count,
             maxDepth=self.max_depth,
             featureSubsetStrategy="all",
-            maxMemoryInMB=64,
+            maxMemoryInMB=16,
             seed=SEED,
         )
         return training.fit(forest, fewest_rows_per_task=2_000)

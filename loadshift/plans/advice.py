@@ -8,8 +8,8 @@ from loadshift.operators.planner import price_plans, with_saving_labels
 from loadshift.operators.profiles import hourly_profile
 from loadshift.operators.recommendations import typical_day
 from loadshift.operators.savings import CHARGING_PERIODS, Periods, charging_impact, paired_means, paired_rows
-from loadshift.operators.windows import best_windows
-from loadshift.sources.csv_files import read_extract
+from loadshift.operators.windows import best_windows, recommended_hours_chart
+from loadshift.sources.csv_files import read_csv, read_extract, write_csv
 from loadshift.sources.quarantine import screen
 from loadshift.sources.tables import write_result
 
@@ -19,6 +19,12 @@ def advise(spark: SparkSession, extract_path: str) -> DataFrame:
     return best_windows(hourly_profile(read_extract(spark, extract_path), F.col("hour_local")))
 
 
+def export_chart(hourly: DataFrame, output_dir: str) -> DataFrame:
+    """Write the data of the price chart as the CSV folder ``recommended_hours``, and return it as read back."""
+    chart = recommended_hours_chart(typical_day(hourly))
+    return read_csv(hourly.sparkSession, write_csv(chart, output_dir, "recommended_hours"), dict(chart.dtypes))
+
+
 def answer_plans(plans: DataFrame, hourly: DataFrame, output_dir: str) -> DataFrame:
     """Price every device plan, in numbers and in words, and return the answers.
 

@@ -72,7 +72,8 @@ def refresh_daily_summary(hourly: DataFrame, staged: DataFrame, output_dir: str)
     """Bring the stored ``daily_summary`` up to date with the corrections, and say what changed.
 
     A correction moves its zone's quartiles and can so reflag any day of that zone, but of no other.
-    Only zones with a correction are summarized again, and only changed days are upserted.
+    Only zones with a correction are summarized again, and only changed days are upserted. The first
+    run stores the summary of ``hourly``; after a full load, start with a new ``output_dir``.
     """
     spark = hourly.sparkSession
     summary = PartitionedTable(spark, f"{output_dir}/daily_summary", DAY_FIGURES, by_period(spark, "date_utc"))

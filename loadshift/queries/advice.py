@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadshift.operators import recommendations, windows
 from loadshift.operators.flags import with_flags
-from loadshift.plans.advice import advise
+from loadshift.plans.advice import advise, export_chart
 from loadshift.plans.load import write_extract
 from loadshift.schemas import ZONE
-from loadshift.sources.csv_files import read_csv, write_csv
 from loadshift.sources.scratch import new_folder
 from loadshift.sources.tables import read_hourly, read_table
 
@@ -40,9 +39,7 @@ def weekday_best_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommended_hours_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data, written as CSV: mean price by local hour, in and outside the recommended window."""
-    chart = windows.recommended_hours_chart(hourly_profile(spark, data_dir))
-    path = write_csv(chart, new_folder(spark, "chart"), "recommended_hours")
-    return read_csv(spark, path, dict(chart.dtypes))
+    return export_chart(read_hourly(spark, data_dir), new_folder(spark, "chart"))
 
 
 def market_time_best_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from loadshift.forecasting import features, metrics
 from loadshift.forecasting.features import HISTORY_FEATURES, LAST_PRICE, TARGET, TARGET_TIME
-from loadshift.forecasting.preprocessing import Scaling
 from loadshift.forecasting.splits import Timeline, fold_membership, training_and_test_rows
 from loadshift.operators.statistics import kernel_density
+from loadshift.plans.forecast import standardize_features
 from loadshift.schemas import HOUR_KEY, ZONE
 from loadshift.sources.scratch import materialize, new_folder
-from loadshift.sources.tables import read_hourly, write_result
+from loadshift.sources.tables import read_hourly
 
 
 def lag_and_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,7 @@ def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features filled and scaled by training statistics, so that hours after a gap can be scored."""
-    labelled = materialize(lag_and_rolling_features(spark, data_dir).dropna(subset=TARGET), "features")
-    split = Timeline.of(labelled).test_split()
-    scaling = Scaling.fit(labelled.where(split.is_training), HISTORY_FEATURES)
-    write_result(scaling.to_table(spark), new_folder(spark, "scaling"), "feature_scaling")
-    return scaling.apply(labelled).select(
-        ZONE, TARGET_TIME, split.side().alias("split_name"), "filled_features", *HISTORY_FEATURES
-    )
+    return standardize_features(read_hourly(spark, data_dir), new_folder(spark, "scaling"))
 
 
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from loadshift.forecasting.selection import Experiment
 from loadshift.forecasting.splits import training_and_test_rows
 from loadshift.plans import forecast
 from loadshift.sources.scratch import materialize, new_folder
-from loadshift.sources.tables import read_hourly, write_result
+from loadshift.sources.tables import read_hourly
 
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,7 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, how the pooled linear forecast errs, overall and in the first test week."""
-    forecasts = materialize(linear_forecast(spark, data_dir), "forecasts")
-    week = write_result(metrics.first_week(forecasts), new_folder(spark, "diagnostics"), "first_test_week")
-    return metrics.zone_diagnostics(forecasts, week)
+    return forecast.diagnose_linear_model(read_hourly(spark, data_dir), new_folder(spark, "diagnostics"))
 
 
 def zone_linear_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

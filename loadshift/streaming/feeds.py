@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from loadshift.functions.clock import hours
 from loadshift.operators.alignment import add_tallies, carbon_hours, complete_hours, assess_hours, tally_layout
@@ -52,8 +53,11 @@ class PayloadIngest(BatchwiseJob):
         super().__init__(spark, folder)
         self.readings = self.table("readings", self.LAYOUT, by_period(spark))
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super().writer(decode_payloads(stream))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_payloads(batch)) as decoded:
+        with cached(batch) as decoded:
             self.set_aside(decoded.where("reason IS NOT NULL"), "quarantine", batch_id)
             changes = one_row_per_measure(decoded.where("reason IS NULL"))
             self.readings.merge(changes, lambda rows: keep_latest(rows, self.KEY, FETCH_ORDER))

@@ -10,7 +10,7 @@ from loadshift.sources.tables import read_table, table_path
 
 BACKFILL_BATCHES = 3
 
-_FILES_PER_BATCH = 3
+_FILES_PER_BATCH = 6
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:

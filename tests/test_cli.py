@@ -33,6 +33,25 @@ def test_advice_comes_from_the_exported_extract(run, sample_dir, folder):
     assert "Lowest carbon" in run("advise", "--extract", f"{folder}/dashboard_extract")
 
 
+@pytest.mark.parametrize(
+    ("arguments", "written"),
+    [
+        (["ingest"], "raw_generation"),
+        (["trim", "--as-of", "2024-06-04T00:00+02:00"], "trimmed_feeds/raw_prices"),
+        (["gate"], "rejected_batches"),
+        (["chart"], "recommended_hours"),
+        (["plans"], "priced_plans"),
+        (["impact"], "paired_means"),
+        (["standardize"], "feature_scaling"),
+        (["diagnose"], "first_test_week"),
+    ],
+)
+def test_a_job_writes_where_it_is_told(run, awkward_dir, tmp_path, arguments, written):
+    run(*arguments, "--data", awkward_dir, "--output", str(tmp_path))
+    assert (tmp_path / written).is_dir()
+    assert (tmp_path / f"{arguments[0]}_result").is_dir()
+
+
 def test_a_query_is_shown_and_stored(spark, run, awkward_dir, folder):
     assert "duplicate_count" in run("query", "duplicate_hours", "--data", awkward_dir, "--output", folder)
     assert spark.read.parquet(f"{folder}/duplicate_hours_result").count() == 2

@@ -19,6 +19,7 @@ TIME_TEXTS = {
     "2024-02-29T23:59:59": datetime(2024, 2, 29, 23, 59, 59),
     # This wall-clock time does not exist in the test session's own zone.
     "2025-10-05T02:15": datetime(2025, 10, 5, 2, 15),
+    # Broken times, made up for this test.
     **dict.fromkeys(
         (
             None,

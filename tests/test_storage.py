@@ -133,6 +133,7 @@ def test_the_thresholds_view_is_exact_for_a_very_long_zone(spark, setting):
 
 
 def test_feeds_survive_csv_unchanged(spark, folder):
+    # Garbled text, made up for this test.
     odd = [r.raw('x,"y"\nz', " a\\b ", electricity_price=0.1 + 0.2), r.raw(None, "", electricity_price=-5e-324)]
     feeds = r.raw_feeds(spark, r.raw_hour(0, zone="#1") | {"raw_prices": odd, "raw_weather": []})
     write_feeds(feeds, folder)
