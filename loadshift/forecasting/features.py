@@ -51,7 +51,7 @@ def with_history(hourly: DataFrame) -> DataFrame:
         "_block", F.explode(F.sequence(block_of(-1), block_of(LOOKBACK_HOURS)))
     )
     in_order = Window.partitionBy(ZONE, "_block").orderBy("_hour")
-    last_day = in_order.rangeBetween(-LOOKBACK_HOURS, 0)
+    last_day = in_order.rowsBetween(-LOOKBACK_HOURS, 0)
     day_start = in_order.rangeBetween(-LOOKBACK_HOURS, -LOOKBACK_HOURS)
     has_full_day = F.lag(number, LOOKBACK_HOURS).over(in_order) == number - LOOKBACK_HOURS
     has_next_hour = F.lead(number).over(in_order) == number + 1

@@ -1,9 +1,9 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` holds a group's distinct values in one task, so groups are counted first and
-only those within a row limit go to it as they are. For a larger group, sketches find two values that
-are certain to enclose the quantile. Moving every value outside that bracket onto its nearest end
-leaves the quantile unchanged, and leaves ``percentile`` with few distinct values to hold.
+An exact quantile takes a group's values in order, in one task. Groups are therefore counted first,
+and only those within a row limit are gathered as they are. For a larger group, sketches find a bracket
+of two values that encloses the quantile and no more values than the limit. Moving every value outside
+it onto the nearest end leaves the quantile unchanged, and leaves few distinct values to count.
 """
 
 import math
@@ -28,6 +28,8 @@ _MARGIN = 2
 _SKETCH_ACCURACY = 4 * _SLICES
 _SHRINK_PER_PASS = _SLICES / (2 * _MARGIN + 4)
 
+_OPEN_ENDS = ("double(NULL)", "double(NULL)")
+
 
 class Quantile(NamedTuple):
     """The value at position ``q * (n - 1)`` among the ``n`` sorted non-null values of a column."""
@@ -74,15 +76,14 @@ def bracket_quantiles(
     rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], passes: int, spread_by: str
 ) -> DataFrame:
     """For each group over the limit, ``_low_NAME`` and ``_high_NAME`` around each wanted quantile."""
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > _group_limit(rows))
-    brackets = oversized.select(*keys, F.lit(None).cast("double").alias("_open"))
-    ends = dict.fromkeys(wanted, ("_open", "_open"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    brackets, ends = sizes.where(F.col("_size") > _group_limit(rows)), dict.fromkeys(wanted, _OPEN_ENDS)
     for _ in range(passes):
         sketches = (_sketch(quantile, *ends[name]).alias(name) for name, quantile in wanted.items())
         sketched = for_sketching(join_lookup(rows, brackets, keys, spread_by)).groupBy(*keys).agg(*sketches)
         # Sketches depend on row order. Stored brackets are the same for a retried task.
         brackets = materialize(sketched.selectExpr(*keys, *(end for n in wanted for end in _narrowed(n))), "brackets")
-        ends = {name: (f"_low_{name}", f"_high_{name}") for name in wanted}
+        ends = {name: _bracket_ends(name) for name in wanted}
     return brackets
 
 
@@ -108,20 +109,32 @@ def _aggregate(
     passes: int,
     spread_by: str,
 ) -> DataFrame:
+    of_large_groups, only_small_groups = {}, ""
     if passes:
-        brackets = bracket_quantiles(rows, keys, wanted, passes, spread_by)
+        brackets = bracket_quantiles(rows, keys, wanted, passes, spread_by).withColumn("_is_large", F.lit(True))
         rows = join_lookup(rows, brackets, keys, spread_by, "left")
-        exact = [_bracketed_percentile(name, quantile) for name, quantile in wanted.items()]
-    else:
-        exact = [_shared_percentile(name, wanted) for name in wanted]
-    return rows.groupBy(*keys).agg(*aggregates, *exact)
+        of_large_groups = {name: _bracketed_percentile(name, quantile) for name, quantile in wanted.items()}
+        only_small_groups = "FILTER (WHERE _is_large IS NULL)"
+
+    # Within the row limit, sorting a list takes a third of the time of ``percentile``.
+    lists = {
+        f"_sorted_{column}": F.expr(f"sort_array(collect_list({column}) {only_small_groups})")
+        for column, _ in wanted.values()
+    }
+    groups = rows.groupBy(*keys).agg(*aggregates, *(c.alias(name) for name, c in (lists | of_large_groups).items()))
+    exact = {name: _interpolate(f"_sorted_{column}", q) for name, (column, q) in wanted.items()}
+    exact |= {name: F.coalesce(name, exact[name]) for name in of_large_groups}
+    return groups.withColumns(exact).drop(*lists)
+
 
+def _interpolate(ordered: str, q: float) -> Column:
+    position = f"(size({ordered}) - 1) * {q}D"
+    lower, upper = (f"get({ordered}, int({side}({position})))" for side in ("floor", "ceil"))
+    return F.expr(f"if({lower} = {upper}, {lower}, (1 - {position} % 1) * {lower} + {position} % 1 * {upper})")
 
-def _shared_percentile(name: str, wanted: Mapping[str, Quantile]) -> Column:
-    """Quantiles of one column are picked from the same aggregate, so they share its buffer."""
-    column, q = wanted[name]
-    levels = [other.q for other in wanted.values() if other.column == column]
-    return F.percentile(column, levels)[levels.index(q)].alias(name)
+
+def _bracket_ends(name: str) -> tuple[str, str]:
+    return f"_low_{name}", f"_high_{name}"
 
 
 def _bracketed_percentile(name: str, quantile: Quantile) -> Column:
@@ -129,7 +142,7 @@ def _bracketed_percentile(name: str, quantile: Quantile) -> Column:
 
     The same pass counts the values outside the bracket, so exactness is confirmed and not assumed.
     """
-    (value, q), low, high = quantile, f"_low_{name}", f"_high_{name}"
+    (value, q), (low, high) = quantile, _bracket_ends(name)
     position = f"(count({value}) - 1) * {q}D"
     return F.expr(
         f"""if(
@@ -137,16 +150,16 @@ def _bracketed_percentile(name: str, quantile: Quantile) -> Column:
                 count_if({value} < {low}) <= floor({position})
                 AND count({value}) - count_if({value} > {high}) > ceil({position})
             ),
-            percentile(if({value} IS NULL, NULL, least(greatest({value}, {low}), {high})), {q}D),
+            percentile(least(greatest({value}, {low}), {high}), {q}D) FILTER (WHERE _is_large AND {value} IS NOT NULL),
             raise_error('The bracket for {name} does not hold the quantile')
-        ) AS {name}"""
+        )"""
     )
 
 
 def _sketch(quantile: Quantile, low: str, high: str) -> Column:
     """Slice the values strictly inside the bracket, and find the quantile's rank among them."""
     value, q = quantile
-    inside = f"if(({low} IS NULL OR {value} > {low}) AND ({high} IS NULL OR {value} < {high}), {value}, NULL)"
+    inside = f"if({value} <= {low} OR {value} >= {high}, NULL, {value})"
     levels = ",".join(str(index / _SLICES) for index in range(_SLICES + 1))
     return F.expr(
         f"""struct(

@@ -10,24 +10,26 @@ from loadshift.operators.relational import for_sketching
 from loadshift.operators.statistics import QUARTILES
 from loadshift.schemas import ZONE
 
-# An estimated quantile's rank is off by at most one in this many rows.
-RANK_ACCURACY = 1000
+# With KLL sketches of this size, 99 in 100 estimates are within 0.15% of the wanted rank.
+_SKETCH_SIZE = 2048
 
 # Distinct counts use 2**14 registers, for a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 
 def approximate_thresholds(hourly: DataFrame, q: float = FIRST_QUARTILE) -> DataFrame:
-    """Estimated cheap and low-carbon limits per zone, per market and over all rows."""
-    estimates = (
-        F.percentile_approx(column, level, RANK_ACCURACY).alias(name)
-        for name, (column, level) in limit_quantiles(q).items()
-    )
+    """Estimated cheap and low-carbon limits per zone, per market and over all rows.
+
+    Rows are only sketched per zone. The wider scopes merge those sketches.
+    """
+    wanted = limit_quantiles(q)
+    sketches = (_sketch(column).alias(name) for name, (column, _) in wanted.items())
+    zones = for_sketching(hourly).groupBy(ZONE).agg(F.count("*").alias("observed_hours"), *sketches)
+    estimates = (_estimate(F.kll_merge_agg_double(name, _SKETCH_SIZE), q).alias(name) for name in wanted)
     scopes = (
-        for_sketching(hourly)
-        .withColumn("market_code", market_code())
+        zones.withColumn("market_code", market_code())
         .rollup("market_code", ZONE)
-        .agg(F.count("*").alias("observed_hours"), *estimates)
+        .agg(F.sum("observed_hours").alias("observed_hours"), *estimates)
     )
     kind = F.when(F.isnotnull(ZONE), "zone").when(F.isnotnull("market_code"), "market").otherwise(ALL)
     code = F.coalesce(ZONE, "market_code", F.lit(ALL))
@@ -36,7 +38,6 @@ def approximate_thresholds(hourly: DataFrame, q: float = FIRST_QUARTILE) -> Data
 
 def generation_quartiles(readings: DataFrame) -> DataFrame:
     """Per market and production type, the exact range and estimated quartiles of reported values."""
-    estimates = F.percentile_approx("value_mw", list(QUARTILES.values()), RANK_ACCURACY)
     return (
         actual_readings(for_sketching(readings))
         .dropna(subset="value_mw")
@@ -44,7 +45,7 @@ def generation_quartiles(readings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("value_count"),
             F.min("value_mw").alias("min_mw"),
-            *(estimates[index].alias(f"{label}_mw") for index, label in enumerate(QUARTILES)),
+            *(_estimate(_sketch("value_mw"), q).alias(f"{label}_mw") for label, q in QUARTILES.items()),
             F.max("value_mw").alias("max_mw"),
         )
     )
@@ -62,3 +63,11 @@ def daily_coverage(readings: DataFrame) -> DataFrame:
         distinct(ZONE, F.hour("reading_time")).alias("zone_hours"),
         distinct(ZONE, "reading_time", "production_type", "measure_name").alias("distinct_readings"),
     )
+
+
+def _sketch(column: str) -> Column:
+    return F.kll_sketch_agg_double(column, _SKETCH_SIZE)
+
+
+def _estimate(sketch: Column, q: float) -> Column:
+    return F.kll_sketch_get_quantile_double(sketch, F.lit(q))

@@ -84,7 +84,11 @@ def reconcile_views(table: HourlyTable, health: DataFrame) -> DataFrame:
 
 
 def _thresholds_sql(table: HourlyTable) -> str:
-    """Exact quartiles. As in ``operators.quantiles``, a large zone's values are clamped to a bracket."""
+    """Exact quartiles in one statement.
+
+    ``percentile`` holds a zone's distinct values. Those of a large zone are first clamped to a narrow
+    bracket around the quartile, which leaves few of them and does not move the quartile.
+    """
     wanted = limit_quantiles()
     brackets = ", ".join(
         f"percentile_approx({column}, array({q - _BRACKET}, {q + _BRACKET})) AS around_{name}"
