@@ -33,9 +33,7 @@ def hour_status(is_cheap: Column, is_low_carbon: Column) -> Column:
 
 def sole_advantage(is_cheap: Column, is_low_carbon: Column) -> Column:
     """What an hour with mixed conditions has going for it; null for other hours."""
-    return F.when(is_cheap > is_low_carbon, "lower price").when(
-        is_low_carbon > is_cheap, "lower carbon intensity"
-    )
+    return F.when(is_cheap > is_low_carbon, "lower price").when(is_low_carbon > is_cheap, "lower carbon intensity")
 
 
 def saving_label(saving: Column, wording: tuple[str, str, str]) -> Column:

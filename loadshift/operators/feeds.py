@@ -129,9 +129,7 @@ def within_horizon(feed: DataFrame, horizon: Horizon) -> DataFrame:
 def horizon_report(feeds: Feeds, horizons: Mapping[str, Horizon]) -> DataFrame:
     """Per feed and zone, how many rows :func:`within_horizon` keeps and drops, and the kept span."""
     instant = F.col(TIME)
-    kept = F.coalesce(
-        *(F.when((F.col("feed") == name) & horizons[name].contains(instant), instant) for name in feeds)
-    )
+    kept = F.coalesce(*(F.when((F.col("feed") == name) & horizons[name].contains(instant), instant) for name in feeds))
     return (
         feed_rows(feeds)
         .withColumn("kept", kept)

@@ -24,9 +24,7 @@ def hour_bitmaps(rows: DataFrame, keys: Sequence[str] = PER_ZONE, time: str = TI
     number = hour_number(F.col(time))
     offset = F.pmod(number, F.lit(WORD_HOURS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
-    return merge_bitmaps(
-        rows.select(*keys, (number - offset).alias("word_start"), bit.alias("bits")), keys
-    )
+    return merge_bitmaps(rows.select(*keys, (number - offset).alias("word_start"), bit.alias("bits")), keys)
 
 
 def merge_bitmaps(bitmaps: DataFrame, keys: Sequence[str] = PER_ZONE) -> DataFrame:

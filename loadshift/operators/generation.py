@@ -90,9 +90,7 @@ def with_share(sums: DataFrame) -> DataFrame:
     return settled.withColumn(SHARE, F.try_divide(RENEWABLE, TOTAL))
 
 
-def hourly_mix(
-    current: DataFrame, counters: Sequence[str] = (), words: Sequence[str] = RENEWABLE_WORDS
-) -> DataFrame:
+def hourly_mix(current: DataFrame, counters: Sequence[str] = (), words: Sequence[str] = RENEWABLE_WORDS) -> DataFrame:
     """Total and renewable generation per zone and hour, from current readings of any cadence.
 
     Each type is averaged over the hour first, so one that reports more often weighs no more.

@@ -154,9 +154,7 @@ def _decode_carbon(rows: DataFrame, document: Column) -> DataFrame:
 
 def _is_own_footprint(footprint: Column) -> Column:
     wanted = {**CARBON_FOOTPRINT, "zone": F.col(ZONE)}
-    return reduce(
-        operator.and_, (doc.text_at(footprint, f"$.{name}") == value for name, value in wanted.items())
-    )
+    return reduce(operator.and_, (doc.text_at(footprint, f"$.{name}") == value for name, value in wanted.items()))
 
 
 def _is_complete_series(series: Column) -> Column:

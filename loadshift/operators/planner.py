@@ -43,9 +43,7 @@ def with_observation(plans: DataFrame, hourly: DataFrame, time_zone: str = LOCAL
     )
 
 
-def price_plans(
-    plans: DataFrame, hourly: DataFrame, windows: DataFrame, time_zone: str = LOCAL_TIME_ZONE
-) -> DataFrame:
+def price_plans(plans: DataFrame, hourly: DataFrame, windows: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """What each plan saves in the best window for its priority, or the ``reason`` it cannot be priced.
 
     ``windows`` has one row per zone and priority, as from ``best_windows``.
@@ -60,9 +58,7 @@ def price_plans(
         F.coalesce("energy_kwh", _preset_kwh()).alias("energy_kwh"),
     )
     best = windows.select(ZONE, "priority", "window_start", "avg_price", "avg_carbon")
-    matched = join_lookup(
-        with_observation(requests, hourly, time_zone), best, (ZONE, "priority"), "plan_id", "left"
-    )
+    matched = join_lookup(with_observation(requests, hourly, time_zone), best, (ZONE, "priority"), "plan_id", "left")
     kwh = F.col("energy_kwh")
     reason = (
         F.when(~kwh.between(*ALLOWED_KWH), "energy_out_of_range")

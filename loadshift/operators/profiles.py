@@ -29,9 +29,7 @@ def hourly_profile(flagged: DataFrame, hour: Column, keys: Sequence[str] = PER_Z
     )
 
 
-def price_by_hour(
-    hourly: DataFrame, cheapest: int = CHEAPEST_HOURS, time_zone: str = LOCAL_TIME_ZONE
-) -> DataFrame:
+def price_by_hour(hourly: DataFrame, cheapest: int = CHEAPEST_HOURS, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """Mean and median price per local hour, ranked from the cheapest."""
     figures = _price_figures(hourly, "hour_local", LocalClock(time_zone).hour)
     ranked = rank_with_ties(figures, PER_ZONE, [F.col("avg_price")], "hour_local", "price_rank")

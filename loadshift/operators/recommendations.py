@@ -20,6 +20,8 @@ HISTORY_SHARE = 0.8
 # Weekly runs are numbered from this date.
 _A_MONDAY = date(2024, 1, 1)
 _WEEK_DAYS = 7
+
+# One 64-bit word says in which runs of a block a zone takes part.
 _RUNS_PER_BLOCK = 64
 
 
@@ -28,9 +30,7 @@ def typical_day(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFram
     return hourly_profile(with_flags(hourly), LocalClock(time_zone).hour)
 
 
-def weekday_best_windows(
-    flagged: DataFrame, size: int = WINDOW_HOURS, time_zone: str = LOCAL_TIME_ZONE
-) -> DataFrame:
+def weekday_best_windows(flagged: DataFrame, size: int = WINDOW_HOURS, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """The best window per zone, local weekday and priority. The flags span all weekdays."""
     keys, clock = (ZONE, "weekday_number"), LocalClock(time_zone)
     profile = hourly_profile(flagged.withColumn("weekday_number", clock.weekday), clock.hour, keys)

@@ -84,9 +84,7 @@ def rank_with_ties(
 def fill_slots(rows: DataFrame, keys: Sequence[str], slot: str, count: Column | int) -> DataFrame:
     """Give every group a row for each of a few slots, 0 to ``count - 1``; added rows hold nulls."""
     figures = F.struct(*(name for name in rows.columns if name not in (*keys, slot)))
-    groups = rows.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(slot, figures))).alias("_slots")
-    )
+    groups = rows.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(slot, figures))).alias("_slots"))
     spread = groups.withColumn(slot, F.explode(F.sequence(F.lit(0), F.lit(count) - 1)))
     found = spread.withColumn("_figures", F.try_element_at("_slots", F.col(slot)))
     return found.select(*keys, slot, "_figures.*")

@@ -43,9 +43,7 @@ def period_rows(hourly: DataFrame, periods: Periods, time_zone: str = LOCAL_TIME
     )
 
 
-def paired_rows(
-    hourly: DataFrame, periods: Periods = CHARGING_PERIODS, time_zone: str = LOCAL_TIME_ZONE
-) -> DataFrame:
+def paired_rows(hourly: DataFrame, periods: Periods = CHARGING_PERIODS, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """:func:`period_rows` on the dates that have each of the periods' hours exactly once.
 
     Means over these rows compare the same dates, so gaps cannot favour one period.
@@ -70,9 +68,7 @@ def period_means(rows: DataFrame, *further: Column) -> DataFrame:
 
 def paired_means(paired: DataFrame) -> DataFrame:
     """:func:`period_means` of paired rows, with the number of rows and dates behind them."""
-    return period_means(
-        paired, F.count("*").alias("paired_rows"), F.count_distinct("date_local").alias("paired_dates")
-    )
+    return period_means(paired, F.count("*").alias("paired_rows"), F.count_distinct("date_local").alias("paired_dates"))
 
 
 def charging_impact(segments: DataFrame, means: DataFrame) -> DataFrame:

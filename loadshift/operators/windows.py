@@ -57,9 +57,7 @@ def rank_windows(
     return ranked.select(*keys, "window_rank", *_SPAN, *_POOLED_FIGURES)
 
 
-def recommended_window(
-    profile: DataFrame, keys: Sequence[str] = PER_ZONE, size: int = WINDOW_HOURS
-) -> DataFrame:
+def recommended_window(profile: DataFrame, keys: Sequence[str] = PER_ZONE, size: int = WINDOW_HOURS) -> DataFrame:
     """The window that :func:`rank_windows` puts first."""
     return rank_windows(profile, keys, 1, size).drop("window_rank")
 

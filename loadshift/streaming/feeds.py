@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadshift.functions.clock import hours
-from loadshift.operators.alignment import add_tallies, carbon_hours, complete_hours, assess_hours, tally_layout
+from loadshift.operators.alignment import add_tallies, assess_hours, carbon_hours, complete_hours, tally_layout
 from loadshift.operators.feeds import with_instants
 from loadshift.operators.generation import READING_KEY, REVISION_ORDER, actual_readings, hourly_mix
 from loadshift.operators.payloads import FETCH_ORDER, decode_payloads, one_row_per_measure

@@ -22,7 +22,7 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def backfill(
     spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of several batches, to bring a new streaming job up to date.
+    """A stored table as a stream of at least so many batches, to bring a new streaming job up to date.
 
     A batch is made of whole files. A table with too few is first cut into more files, once, in
     ``work_dir``; any other table is streamed from where it lies.
@@ -35,4 +35,4 @@ def backfill(
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, "overwrite")
             files.mark_complete(spark, folder)
         rows = read_table(spark, f"{work_dir}/backfill", table)
-    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return watch_folder(spark, folder, table, max(len(rows.inputFiles()) // batches, 1))
