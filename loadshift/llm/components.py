@@ -23,14 +23,23 @@ def connected_components(links: DataFrame, block_links: int = _BLOCK_LINKS) -> D
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return contracted((np.stack([batch["node"], batch["parent"]]) for batch in batches), block_links)
+        parts = (batch.slice(start, block_links) for batch in batches for start in range(0, len(batch), block_links))
+        return contracted((np.stack([part["node"], part["parent"]]) for part in parts), block_links)
+
+    def store_contracted(rows: DataFrame, count: int) -> DataFrame:
+        """Links of one node come together, in tasks that each have about a full block to contract."""
+        blocks = rows.hint("rebalance", "node").coalesce(count // block_links + 1)
+        return scratch.store(blocks.mapInArrow(contract, LINK_SCHEMA))
 
     scratch = Scratch("components")
-    edges = scratch.store(links.hint("rebalance", "node").mapInArrow(contract, LINK_SCHEMA))
+    given = scratch.store(links.mapInArrow(contract, LINK_SCHEMA))
+    edges = store_contracted(given, given.count())
+    scratch.discard(given)
     while not _is_set_of_stars(edges):
-        previous, stepped = edges, _small_star(_large_star(edges))
-        edges = scratch.store(stepped.hint("rebalance", "node").mapInArrow(contract, LINK_SCHEMA))
-        scratch.discard(previous)
+        for step in (_large_star, _small_star):
+            previous, smallest = edges, scratch.store(edges.groupBy("node").agg(F.min("parent").alias("smallest")))
+            edges = store_contracted(step(previous, smallest), previous.count())
+            scratch.discard(previous, smallest)
     return edges.groupBy("node").agg(F.min("parent").alias("component_id"))
 
 
@@ -60,17 +69,16 @@ def _stars(pairs: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[leaves], "parent": nodes[root[leaves]]})
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link every node to the smallest neighbour of each of its parents, or else to that parent."""
-    smallest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "smallest")
-    return edges.join(smallest, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
+    joined = edges.join(smallest.toDF("parent", "smallest"), "parent", "left")
+    return joined.select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link every node and all its parents to the smallest of those parents."""
-    smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("parent")).distinct()
+    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("parent"))
 
 
 def _is_set_of_stars(edges: DataFrame) -> bool:

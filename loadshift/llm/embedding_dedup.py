@@ -75,7 +75,9 @@ def embedding_groups(
     components = connected_components(pairs.where("partner < node").select("node", F.col("partner").alias("parent")))
     facts = vectors.select("content", "node", "copies").join(degrees, "node", "left").join(components, "node", "left")
     salts = Salts.measure(vectors, "content", F.col("copies"), _COPIES_PER_TASK)
-    members = rows.select("vec_id", F.coalesce("content", F.col("vec_id").cast("string").cast("binary")).alias("content"))
+    # Vectors that link with nothing get keys of their own, as a null key would send them all to one task.
+    own_key = F.col("vec_id").cast("string").cast("binary")
+    members = rows.select("vec_id", F.coalesce("content", own_key).alias("content"))
     return (
         salts.deal(members, F.xxhash64("vec_id"))
         .join(salts.copy(facts), ["content", "salt"], "left")
@@ -105,15 +107,17 @@ def _neighbours(vectors: DataFrame, passes: range, threshold: float, window: int
                 yield alike.drop_columns("embedding").append_column("signatures", listed)
 
     def compare(block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_compare(block.sort_by("place").combine_chunks().to_batches()[0], threshold, window))
+        return pa.Table.from_batches(_compare(block.sort_by("place"), threshold, window))
 
     space = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string")).alias("space")
-    signed = vectors.select("node", space, "embedding").mapInArrow(sign, "node long, space string, signatures array<long>")
+    schema = "node long, space string, signatures array<long>"
+    signed = vectors.select("node", space, "embedding").mapInArrow(sign, schema)
     keys = signed.select("node", "space", F.posexplode("signatures").alias("pass", "signature"))
     keys = keys.withColumn("lot", F.xxhash64("node", F.col("pass") + passes.start))
     placed = with_running_total(keys, "place", F.lit(1), ["pass", "space", "signature", "lot", "node"])
 
-    before, home, after = (F.expr(f"(place + {shift}) div {window * _WINDOWS_PER_BLOCK}") for shift in (-window, 0, window))
+    block_size = window * _WINDOWS_PER_BLOCK
+    before, home, after = (F.expr(f"(place + {shift}) div {block_size}") for shift in (-window, 0, window))
     blocks = placed.withColumn("block", F.explode(F.array_distinct(F.array(before, home, after))))
     blocks = blocks.select("node", "pass", "space", "place", "block", (F.col("block") == home).alias("at_home"))
     filled = blocks.join(vectors.select("node", "copies", "embedding"), "node")
@@ -128,15 +132,16 @@ def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
 
 def _signatures(matrix: np.ndarray, passes: range, seed: int) -> np.ndarray:
     """One column per pass. The numbers sort like their bits, one bit for each random hyperplane."""
-    planes = (np.random.default_rng([seed, number]).normal(size=(matrix.shape[1], _SIGNATURE_BITS)) for number in passes)
+    shape = matrix.shape[1], _SIGNATURE_BITS
+    planes = (np.random.default_rng([seed, number]).normal(size=shape) for number in passes)
     return np.column_stack([(matrix @ normals > 0) @ (1 << np.arange(_SIGNATURE_BITS)) for normals in planes])
 
 
-def _compare(block: pa.RecordBatch, threshold: float, window: int) -> Iterator[pa.RecordBatch]:
-    for start, stop in zip(*runs(block["pass"].to_numpy(), block["space"].to_numpy(zero_copy_only=False))):
+def _compare(block: pa.Table, threshold: float, window: int) -> Iterator[pa.RecordBatch]:
+    for start, stop in zip(*runs(block["pass"].to_numpy(), block["space"].to_numpy())):
         run = block.slice(start, stop - start)
-        matrix = _unit_rows(run["embedding"])
-        node, copies, at_home = (run[name].to_numpy(zero_copy_only=False) for name in ("node", "copies", "at_home"))
+        matrix = _unit_rows(run["embedding"].combine_chunks())
+        node, copies, at_home = (run[name].to_numpy() for name in ("node", "copies", "at_home"))
         for first in range(0, len(run), window):
             own = np.arange(first, min(first + window, len(run)))
             near = np.arange(max(first - window, 0), min(first + 2 * window, len(run)))

@@ -63,14 +63,15 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigher:
 def mix_sources(
     documents: DataFrame, weigh: Weigher, budget: int | None = None, max_epochs: int = 3, seed: int = 42
 ) -> Mix:
-    """Draw up to ``budget`` words from ``(doc_id, text, source)``; by default as many as the corpus has.
+    """Draw about ``budget`` words from ``(doc_id, text, source)``; by default as many as the corpus has.
 
     Sources share the budget by weight. No target exceeds ``max_epochs`` times its source's size, and the
     excess is shared again. The mix depends on the rows and the seed, not on their order or partitioning.
 
     A null source is a source of its own. A null, empty or blank text has size 0 and is never drawn, nor is a
-    source of weight 0. Documents are never cut, however long. Equal finish times go by ``doc_id``. Rows count
-    once per id and not without one, and an empty table gives an empty mix.
+    source of weight 0. Documents are never cut, however long: the mix ends at the document boundary nearest to
+    the budget. Equal finish times go by ``doc_id``. Rows count once per id and not without one, and an empty
+    table gives an empty mix.
     """
     scratch = Scratch("mix")
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
@@ -87,7 +88,7 @@ def mix_sources(
     timed = _finish_times(offered, max_epochs, seed)
     served = with_running_total(timed, "served", F.col("size"), ["finish", "doc_id", "epoch"])
     mix_offset = (F.col("served") - F.col("size")).alias("mix_offset")
-    draws = served.where(F.col("served") <= budget).select("doc_id", "epoch", mix_offset)
+    draws = served.where(F.col("served") - F.col("size") / 2 <= budget).select("doc_id", "epoch", mix_offset)
     return Mix(offered.select("doc_id", "source", "size", "source_size", "target"), draws)
 
 

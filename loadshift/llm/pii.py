@@ -52,8 +52,11 @@ def passes_mod97(account: Column) -> Column:
     rotated = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
     symbols = F.regexp_extract_all(rotated, F.lit("[0-9A-Z]"), 0)
     values = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
-    rest = F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97)
-    return rest == 1
+
+    def appended(rest: Column, value: Column) -> Column:
+        return (rest * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    return F.aggregate(values, F.lit(0), appended) == 1
 
 
 def _digits(match: Column) -> Column:

@@ -73,7 +73,8 @@ class _Chain:
         if sweep == 0:
             return (tile.customers**self.context.discount).astype(np.int64)
         row, column = divmod(tile.number, self.side)
-        opening = new_table_weights(tile.seating(0, sweep - 1).tables, *self.context, self.rng(sweep, _RESTAURANTS, row))
+        tables = tile.seating(0, sweep - 1).tables
+        opening = new_table_weights(tables, *self.context, self.rng(sweep, _RESTAURANTS, row))
         mass, total = self.parent_mass(tile.seating(1, sweep - 1), sweep - 1)
         parent = self.rng(sweep, _PARENT_WEIGHTS, column).gamma(mass) / total
         weights = opening[tile.context] * parent[tile.word]
@@ -188,7 +189,8 @@ def _sweep(counts: BigramCounts, previous: Sequence[DataFrame], chain: _Chain, s
         tables, customers = (sum(map(unpack_numbers, half)) for half in (by_axis[: chain.side], by_axis[chain.side :]))
         seating = _Seating(tables, customers, chain.seat_parent(customers, band, sweep))
         totals = {"parent_customers": customers.sum(), "parent_tables": seating.parent_tables.sum()}
-        return pa.Table.from_pylist([{"band": band, "sweep": sweep, **totals, "seating": pack_numbers(np.stack(seating))}])
+        packed = pack_numbers(np.stack(seating))
+        return pa.Table.from_pylist([{"band": band, "sweep": sweep, **totals, "seating": packed}])
 
     tiles = _tile_rows(counts, counts.bands.select("band", "size"), previous).groupBy("tile")
     sums = tiles.applyInArrow(reseat_tile, "band long, axis long, tables binary")
@@ -207,6 +209,7 @@ def _score_blocks(blocks: pa.Table, tile: _Tile, chain: _Chain, sweeps: range) -
         parent, total = chain.parent_mass(tile.seating(1, sweep), sweep)
         mass += (strength + discount * tile.seating(0, sweep).tables)[context] * (parent / total / len(sweeps))[word]
     mass += seated[_dishes(tile, context, word)]
+    unigram = (word_counts + 1) / (chain.tokens + chain.vocabulary + 1)
 
     lengths = np.concatenate([np.zeros(0, np.int64), *map(unpack_numbers, blocks["lengths"])])
     starts = np.cumsum(lengths) - lengths
@@ -215,7 +218,7 @@ def _score_blocks(blocks: pa.Table, tile: _Tile, chain: _Chain, sweeps: range) -
             "doc_id": blocks["doc_ids"].combine_chunks().flatten(),
             "n_tokens": lengths,
             "n_known": np.add.reduceat(word < tile.sizes[1], starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10((word_counts + 1) / (chain.tokens + chain.vocabulary + 1))[word], starts),
+            "base_score": np.add.reduceat(np.log10(unigram)[word], starts),
             "score": np.add.reduceat(np.log10(mass / (strength + context_counts)[context]), starts),
         }
     )

@@ -16,7 +16,11 @@ class Scratch:
         self._folders: dict[DataFrame, str] = {}
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once into a table that survives lost executors, and free their shuffle files."""
+        """Compute the rows once into a table that survives lost executors, and free their shuffle files.
+
+        A stored aggregate also gets a shuffle of its own when it is joined back to its input, and only then
+        can adaptive execution split that join's hot keys.
+        """
         spark = rows.sparkSession
         folder = new_folder(spark, self._purpose)
         before = spark.conf.get(_RELEASE_SHUFFLES)

@@ -101,8 +101,8 @@ def _route(points: DataFrame, reach: int, shard_size: int) -> DataFrame:
                 home[indexes] = shard
             for shard, indexes in leaves_in_reach(tree.value, fingerprints, reach):
                 sent = indexes[home[indexes] <= shard]
-                columns = [*batch.take(sent).columns, pa.array(np.full(len(sent), shard)), pa.array(home[sent] == shard)]
-                yield pa.record_batch(columns, ["fingerprint", "node", "shard", "at_home"])
+                placed = pa.array(np.full(len(sent), shard)), pa.array(home[sent] == shard)
+                yield pa.record_batch([*batch.take(sent).columns, *placed], ["fingerprint", "node", "shard", "at_home"])
 
     return points.mapInArrow(route, "fingerprint long, node long, shard long, at_home boolean")
 

@@ -43,8 +43,10 @@ def remove_earlier_passages(
     """
     scratch, texts = Scratch("passages"), texts_by_id(documents)
     anchored = scratch.store(_anchor(texts, min_words))
-    shared = scratch.store(_shared_passages(texts, anchored, min_words))
-    scratch.discard(anchored)
+    owners = anchored.groupBy("route").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    owners = scratch.store(owners.where("first < last"))
+    shared = scratch.store(_passages(texts, anchored.join(owners, "route"), min_words))
+    scratch.discard(anchored, owners)
 
     passages, reference = shared, scratch.store(_reference(shared))
     crowded = Salts.measure(reference, "route", F.col("size"), shard_words).hot
@@ -57,8 +59,8 @@ def remove_earlier_passages(
 
     marked = with_merged_spans(texts, spans).withColumn("words", _words())
     kept = F.flatten(between_spans(F.size("words"), lambda first, length: F.slice("words", first, length)))
-    n_words = F.size("words").cast("long").alias("n_words")
-    return marked.select("doc_id", n_words, covered().alias("n_removed"), "spans", F.array_join(kept, " ").alias("kept"))
+    sizes = F.size("words").cast("long").alias("n_words"), covered().alias("n_removed")
+    return marked.select("doc_id", *sizes, "spans", F.array_join(kept, " ").alias("kept"))
 
 
 def _words() -> Column:
@@ -96,10 +98,8 @@ def _word_hashes(words: pa.StringArray) -> np.ndarray:
     return mix(mix(head + lengths.astype(np.uint64)) + tail)
 
 
-def _shared_passages(texts: DataFrame, anchored: DataFrame, min_words: int) -> DataFrame:
-    """The passages whose anchor is in several documents, and whether theirs is the first or last of these."""
-    owners = anchored.groupBy("route").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = anchored.join(owners.where("first < last"), "route")
+def _passages(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
+    """The words of each run with a shared anchor, and whether its document is the first or last with that anchor."""
     flags = ((F.col("doc_id") == F.col(end)).alias(f"is_{end}") for end in ("first", "last"))
     run = F.struct("start", (F.col("windows") + min_words - 1).alias("size"), "route", *flags)
     wanted = texts.join(shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("runs")), "doc_id")
@@ -156,8 +156,8 @@ def _automaton(reference: pa.Table) -> Automaton:
 def _long_matches(
     passages: pa.Table | pa.RecordBatch, automaton_of: Callable[[int], Automaton], min_words: int
 ) -> pa.RecordBatch:
-    spans = []
-    for shard, doc_id, start, words in zip(*passages.select(["shard", "doc_id", "start", "words"]).to_pydict().values()):
+    columns, spans = passages.select(["shard", "doc_id", "start", "words"]).to_pydict(), []
+    for shard, doc_id, start, words in zip(*columns.values()):
         statistics = matching_statistics(automaton_of(shard), words.split(" "), before=doc_id)
         spans += [(doc_id, start + end - length, start + end) for end, length in _peaks(statistics, min_words)]
     doc_ids, starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
