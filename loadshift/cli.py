@@ -3,16 +3,22 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadshift.errors import DataError
+from loadshift.functions.clock import HOURS_PER_DAY, LOCAL_TIME_ZONE
 from loadshift.operators.alignment import tally_rows
+from loadshift.operators.confidence import window_confidence
 from loadshift.operators.corrections import TRACKED_HOURLY
 from loadshift.operators.feeds import LOOKBACK_DAYS, Feeds, feed_inventory, horizon_report, lookback_horizons
+from loadshift.operators.flags import with_flags
+from loadshift.operators.generation import RENEWABLE_COLUMN_WORDS
 from loadshift.operators.quality import constraint_violations, require_valid
+from loadshift.operators.windows import BALANCED, PRIORITIES, WINDOW_HOURS
 from loadshift.plans import advice, corrections, forecast, ingest, load, report, views
 from loadshift.plans.chain import RecommendationChain
 from loadshift.queries import all_queries
@@ -20,6 +26,8 @@ from loadshift.schemas import RAW_FEED_TABLES
 from loadshift.session import build_session
 from loadshift.sources import csv_files, tables
 from loadshift.sources.catalog import DEFAULT_DATABASE, HourlyTable
+from loadshift.sources.jdbc import DatabaseTable
+from loadshift.sources.scratch import materialize
 from loadshift.streaming import feeds as feed_streams
 from loadshift.streaming import hours as hour_streams
 from loadshift.streaming.inputs import watch_folder
@@ -34,7 +42,12 @@ _SIMPLE_STREAMS = {
     "features": (hour_streams.RollingPrices, "hourly_data"),
     "windows": (hour_streams.BestWindows, "hourly_data"),
 }
-STREAMS = (*_SIMPLE_STREAMS, "assembly", "corrections", "advice")
+STREAMS = (*_SIMPLE_STREAMS, "assembly", "corrections", "advice", "forecast")
+
+_EVERY_PRIORITY = "all"
+
+# The environment variables that hold the login for --jdbc-url.
+_LOGIN_VARIABLES = {"user": "LOADSHIFT_JDBC_USER", "password": "LOADSHIFT_JDBC_PASSWORD"}
 
 
 class Commands:
@@ -46,7 +59,8 @@ class Commands:
 
     def run(self) -> DataFrame:
         """Ingest, load, export and recommend in one go; the same --run-id resumes after a stop."""
-        chain = RecommendationChain(self._spark, self._need("data"), self._need("output"), self._options.database)
+        places = self._need("data"), self._need("output"), self._options.database
+        chain = RecommendationChain(self._spark, *places, self._options.window_hours, self._options.time_zone)
         return chain.run(self._options.run_id)
 
     def ingest(self) -> DataFrame:
@@ -61,17 +75,26 @@ class Commands:
         ingest.trim_feeds(feeds, horizons, f"{self._need('output')}/trimmed_feeds")
         return horizon_report(feeds, horizons)
 
+    def refetch(self) -> DataFrame:
+        """List the periods that each feed must be asked for again, as of a moment."""
+        landed = self._input("feed_payloads"), self._input("generation_readings")
+        horizons = lookback_horizons(self._options.as_of, self._options.days)
+        return ingest.plan_refetch(*landed, horizons, self._need("output"))
+
     def migrate(self) -> str:
         """Create the stored table, or bring an older one up to date."""
         return "Added the carbon column" if self._table().migrate() else "The table is up to date"
 
     def load(self) -> str:
-        """Replace the stored table by the validated hours of the raw feeds."""
-        return f"Loaded {load.load_hourly_table(self._feeds(), self._table(), self._need('output')):,} hours"
+        """Replace the stored table, or the one at --jdbc-url, by the validated hours of the raw feeds."""
+        table = self._database() if self._options.jdbc_url else self._table()
+        count = load.load_hourly_table(self._feeds(), table, self._need("output"), self._options.renewable)
+        return f"Loaded {count:,} hours"
 
     def export(self) -> str:
         """Write the dashboard extract from the raw feeds."""
-        path = load.export_dashboard(self._feeds(), self._need("output"))
+        choices = self._options.time_zone, self._options.renewable
+        path = load.export_dashboard(self._feeds(), self._need("output"), *choices)
         return f"The extract at {path} has {csv_files.read_extract(self._spark, path).count():,} rows"
 
     def views(self) -> DataFrame:
@@ -105,19 +128,33 @@ class Commands:
 
     def refresh(self) -> DataFrame:
         """Bring the stored daily summary up to date with the staged rows."""
-        return corrections.refresh_daily_summary(self._hourly(), self._input("hourly_staging"), self._need("output"))
+        history = self._table().storage(TRACKED_HOURLY).read() if self._options.warehouse else self._hourly()
+        return corrections.refresh_daily_summary(history, self._input("hourly_staging"), self._need("output"))
 
     def explore(self) -> DataFrame:
         """Report each zone's price patterns, relationships and best window."""
         return report.explore(self._hourly(), self._need("output"))
 
     def advise(self) -> DataFrame:
-        """Give each zone's best window per priority, from a dashboard extract."""
-        return advice.advise(self._spark, self._options.extract)
+        """Give the best window for a priority, from a dashboard extract with or without zones."""
+        extract = csv_files.read_extract(self._spark, self._options.extract, self._options.zone)
+        priorities = PRIORITIES if self._options.priority == _EVERY_PRIORITY else [self._options.priority]
+        return advice.advise_on(extract, priorities, [self._options.window_hours])
+
+    def hours(self) -> DataFrame:
+        """Give each zone's mean price and carbon by hour, with the best window for a priority marked."""
+        choices = self._options.priority, self._options.window_hours, self._options.time_zone
+        return advice.chart_for_priority(self._hourly(), *choices)
+
+    def confidence(self) -> DataFrame:
+        """Say how often each window comes first when a zone's observed dates are resampled."""
+        flagged = with_flags(self._hourly())
+        return window_confidence(flagged, size=self._options.window_hours, time_zone=self._options.time_zone)
 
     def chart(self) -> DataFrame:
         """Write each zone's mean price by hour, in and outside its recommended window, as CSV."""
-        return advice.export_chart(self._hourly(), self._need("output"))
+        choices = self._options.window_hours, self._options.time_zone
+        return advice.export_chart(self._hourly(), self._need("output"), *choices)
 
     def plans(self) -> DataFrame:
         """Price every device plan against its zone's best window."""
@@ -143,6 +180,10 @@ class Commands:
         """Fit the boosted price model on all hours and save it."""
         return f"Saved the model at {forecast.train_model(self._hourly(), self._need('output'))}"
 
+    def retrain(self) -> DataFrame:
+        """Refit the price model for every month on the days before it, keeping each version and its errors."""
+        return forecast.retrain_monthly(self._hourly(), self._need("output"), days=self._options.days)
+
     def score(self) -> DataFrame:
         """Forecast each zone's coming hour with a saved model."""
         return forecast.score_next_hour(self._hourly(), self._options.model, self._need("output"))
@@ -171,7 +212,13 @@ class Commands:
         table.create_if_absent()
         return table
 
+    def _database(self) -> DatabaseTable:
+        login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
+        return DatabaseTable(self._options.jdbc_url, self._options.jdbc_table, login)
+
     def _hourly(self) -> DataFrame:
+        if self._options.jdbc_url:
+            return materialize(self._database().read_all(self._spark), "database")
         return self._table().read() if self._options.warehouse else self._input("hourly_data")
 
     def _feeds(self) -> Feeds:
@@ -193,6 +240,8 @@ class Commands:
             return hour_streams.HourlyUpsert(self._spark, folder, table), watch("hourly_staging")
         if name == "advice":
             return hour_streams.HourAdvice(self._spark, folder, self._hourly()), watch("hourly_staging")
+        if name == "forecast":
+            return hour_streams.LiveForecast(self._spark, folder, self._need("model")), watch("hourly_data")
         job, table = _SIMPLE_STREAMS[name]
         return job(self._spark, folder), watch(table)
 
@@ -210,7 +259,9 @@ def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", help="folder with the input tables, each as NAME.parquet")
     shared.add_argument("--feeds", help="folder with the raw CSV feeds; without it they come from --data")
-    shared.add_argument("--zone", help="zone code for --feeds that are single CSV files without a zone column")
+    shared.add_argument("--zone", help="zone code for --feeds or an --extract that has no zone column")
+    shared.add_argument("--jdbc-url", help="database to load hours into and read them from, instead of --warehouse")
+    shared.add_argument("--jdbc-table", default="hourly_data", help="the table at --jdbc-url")
     shared.add_argument("--warehouse", help="folder of the stored hourly table; without it hours come from --data")
     shared.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database of the stored table")
     shared.add_argument("--output", help="folder for everything that the command writes")
@@ -222,16 +273,28 @@ def build_parser() -> argparse.ArgumentParser:
         for name, method in vars(Commands).items()
         if inspect.isfunction(method) and not name.startswith("_")
     }
-    commands["run"].add_argument("--run-id", required=True, help="names this run, for instance by its date")
-    commands["trim"].add_argument("--as-of", required=True, type=instant, help="ISO time with offset")
-    commands["trim"].add_argument("--days", type=int, default=LOOKBACK_DAYS, help="how far to look back")
-    commands["sql"].add_argument("statement")
-    commands["check"].add_argument("--strict", action="store_true")
-    commands["advise"].add_argument("--extract", required=True, help="the extract's CSV file or folder")
-    commands["score"].add_argument("--model", required=True, help="where train saved the model")
-    commands["stream"].add_argument("job", choices=STREAMS)
-    commands["stream"].add_argument("--every", help="interval such as '5 minutes'; without it, catch up and stop")
-    commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+
+    def option(names: str, flag: str, **settings) -> None:
+        for name in names.split():
+            commands[name].add_argument(flag, **settings)
+
+    option("run", "--run-id", required=True, help="names this run, for instance by its date")
+    option("trim refetch", "--as-of", required=True, type=instant, help="ISO time with offset")
+    option("trim refetch retrain", "--days", type=int, default=LOOKBACK_DAYS, help="how far to look back")
+    option("load export", "--renewable", nargs="+", default=RENEWABLE_COLUMN_WORDS, help="words in renewable columns")
+    option("advise", "--priority", choices=(*PRIORITIES, _EVERY_PRIORITY), default=BALANCED)
+    option("hours", "--priority", choices=PRIORITIES, default=BALANCED)
+    lengths = {"type": int, "choices": range(1, HOURS_PER_DAY + 1), "metavar": "1..24"}
+    option("run advise hours chart confidence", "--window-hours", default=WINDOW_HOURS, **lengths)
+    option("run export hours chart confidence", "--time-zone", default=LOCAL_TIME_ZONE, help="IANA name of local time")
+    option("stream", "--model", help="where train saved the model, for the forecast job")
+    option("sql", "statement")
+    option("check", "--strict", action="store_true")
+    option("advise", "--extract", required=True, help="the extract's CSV file or folder")
+    option("score", "--model", required=True, help="where train saved the model")
+    option("stream", "job", choices=STREAMS)
+    option("stream", "--every", help="interval such as '5 minutes'; without it, catch up and stop")
+    option("query", "name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser
 
 

@@ -1,14 +1,16 @@
 """The candidate models. Each is fitted into a ``PipelineModel`` that includes its preprocessing."""
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from threading import Lock
 from typing import Protocol
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadshift.errors import NotEnoughHistoryError
@@ -17,55 +19,63 @@ from loadshift.forecasting.linear import fit_linear
 from loadshift.forecasting.metrics import PREDICTED
 from loadshift.forecasting.preprocessing import Scaling
 from loadshift.schemas import ZONE
+from loadshift.session import int_setting
 from loadshift.sources.scratch import checkpoint
 
 SEED = 42
 
+FOREST_DEPTH_SETTING = "spark.loadshift.forest.maxDepth"
+FOREST_BINS_SETTING = "spark.loadshift.forest.maxBins"
+DEFAULT_FOREST_DEPTH = 8
+DEFAULT_FOREST_BINS = 32
+
 _SCALED = tuple(f"scaled_{name}" for name in FEATURES)
 _COLUMNS = {"featuresCol": "features", "labelCol": TARGET, "predictionCol": PREDICTED}
 _MOST_ROWS_PER_TASK = 500_000
+_TASKS_FOR_SMALL_SETS = 8
 
 
 class TrainingSet:
-    """Training rows with the preprocessing fitted on them, shared by all models that train on them."""
+    """Training rows, and what the models that train on them share: their scaling and their stored order."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, ordered: Callable[[int], DataFrame] | None = None):
         self.rows = rows
-        self.size, self.mean_target = rows.agg(F.count("*"), F.avg(TARGET)).first()
+        figures = rows.agg(F.count("*"), F.avg(TARGET), F.max(F.abs(TARGET))).first()
+        self.size, self.mean_target, self.largest_target = figures
         if not self.size:
             raise NotEnoughHistoryError("There are no training rows: each needs 25 consecutive stored hours")
-        self.scaling = Scaling.fit(rows, FEATURES)
-        self._vectors_by_task_count: dict[int, DataFrame] = {}
+        self.ordered = ordered or self._ordered
+        self._by_task_count: dict[int, DataFrame] = {}
         self._lock = Lock()
 
-    def scaler(self) -> SQLTransformer:
-        """A pipeline stage that adds the filled and scaled features."""
-        return _adding({scaled: self.scaling.sql(name) for name, scaled in zip(FEATURES, _SCALED)})
+    def where(self, condition: Column) -> "TrainingSet":
+        """Some of the rows, read from the same stored copy."""
+        return TrainingSet(self.rows.where(condition), lambda fewest: self.ordered(fewest).where(condition))
 
-    def fit(self, estimator: Estimator, fewest_rows_per_task: int) -> PipelineModel:
-        """Fit an MLlib regressor on the scaled features. It makes hundreds of passes, so tasks must not be tiny."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, self.size // fewest_rows_per_task), math.ceil(self.size / _MOST_ROWS_PER_TASK))
-        columns = {estimator.getParam(name): column for name, column in _COLUMNS.items()}
-        return PipelineModel([*self._preparation(), estimator.fit(self._vectors(tasks), columns)])
+    @cached_property
+    def scaler(self) -> SQLTransformer:
+        """A pipeline stage that adds the filled and scaled features. Trees do without it."""
+        scaling = Scaling.fit(self.rows, FEATURES)
+        return _adding({scaled: scaling.sql(name) for name, scaled in zip(FEATURES, _SCALED)})
 
-    def _preparation(self) -> list[Transformer]:
-        return [self.scaler(), VectorAssembler(inputCols=list(_SCALED), outputCol="features")]
+    def fit(self, estimator: Estimator, preparation: list[Transformer], fewest_rows_per_task: int) -> PipelineModel:
+        """Fit an MLlib regressor. It makes hundreds of passes, so tasks must not be tiny."""
+        return _fit(estimator, preparation, self.ordered(fewest_rows_per_task))
 
-    def _vectors(self, tasks: int) -> DataFrame:
-        """The feature vectors, checkpointed once for all the fits that run side by side.
+    def _ordered(self, fewest_rows_per_task: int) -> DataFrame:
+        """The rows, checkpointed once for all the fits that run side by side.
 
-        A fixed row order makes resampling repeatable, also after a lost executor. Neighbours with a
-        like price take the same branches of a tree, which keeps its node statistics in cache.
+        Partitions and order follow from the rows alone, so resampling is the same on any cluster and after a
+        lost executor. Neighbours with a like price take the same branches of a tree, which suits the cache.
         """
+        small = min(_TASKS_FOR_SMALL_SETS, self.size // fewest_rows_per_task)
+        tasks = max(small, math.ceil(self.size / _MOST_ROWS_PER_TASK))
         with self._lock:
-            if tasks not in self._vectors_by_task_count:
-                ordered = self.rows.repartition(tasks, ZONE, TARGET_TIME).sortWithinPartitions(
-                    LAST_PRICE, "hour_sin", "hour_cos", ZONE, TARGET_TIME
-                )
-                vectors = PipelineModel(self._preparation()).transform(ordered).select("features", TARGET)
-                self._vectors_by_task_count[tasks] = checkpoint(vectors)
-            return self._vectors_by_task_count[tasks]
+            if tasks not in self._by_task_count:
+                spread = self.rows.repartition(tasks, ZONE, TARGET_TIME)
+                in_order = spread.sortWithinPartitions(LAST_PRICE, "hour_sin", "hour_cos", ZONE, TARGET_TIME)
+                self._by_task_count[tasks] = checkpoint(in_order)
+            return self._by_task_count[tasks]
 
 
 class Candidate(Protocol):
@@ -80,7 +90,7 @@ class Linear:
     """Ordinary least squares with an intercept."""
 
     def fit(self, training: TrainingSet) -> PipelineModel:
-        scaler = training.scaler()
+        scaler = training.scaler
         line = fit_linear(scaler.transform(training.rows), _SCALED)
         return PipelineModel([scaler, _adding({PREDICTED: line.sql()})])
 
@@ -89,30 +99,33 @@ class Linear:
 class Forest:
     """Bagged regression trees, with all features open to every split.
 
-    Each further level doubles the statistics that every task sends, hence the limit on depth.
+    Each further level doubles the statistics that every task sends, so depth is limited. Unless it is given
+    here, the session's setting decides, as it does for the number of bins per feature.
     """
 
     tree_count: int = 200
-    max_depth: int = 8
+    max_depth: int | None = None
 
     def fit(self, training: TrainingSet) -> PipelineModel:
+        spark = training.rows.sparkSession
         # With a small budget, node statistics fit the processor's cache and several forests fit one heap.
         forest = RandomForestRegressor(
             numTrees=self.tree_count,
-            maxDepth=self.max_depth,
+            maxDepth=self.max_depth or int_setting(spark, FOREST_DEPTH_SETTING, DEFAULT_FOREST_DEPTH),
+            maxBins=int_setting(spark, FOREST_BINS_SETTING, DEFAULT_FOREST_BINS),
             featureSubsetStrategy="all",
             maxMemoryInMB=16,
             seed=SEED,
         )
-        return training.fit(forest, fewest_rows_per_task=2_000)
+        return training.fit(forest, [_vectors(FEATURES)], fewest_rows_per_task=2_000)
 
 
 @dataclass(frozen=True, order=True)
 class Boosting:
     """Gradient-boosted trees with squared loss. Of two settings, the lesser is the more cautious.
 
-    The first tree is the starting forecast. Each later one adds ``learning_rate`` of its fit to the
-    errors that remain.
+    The forecast starts from the mean training target, and each of ``tree_count`` trees adds ``learning_rate``
+    of its fit to the errors that remain.
     """
 
     learning_rate: float = 0.1
@@ -122,32 +135,64 @@ class Boosting:
     def fit(self, training: TrainingSet) -> PipelineModel:
         # MLlib fits twice the residual, so half the step adds the stated share.
         booster = GBTRegressor(
-            maxIter=self.tree_count,
+            maxIter=self.tree_count + 1,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate / 2,
             maxBins=64,
+            weightCol="weight",
             seed=SEED,
         )
-        return training.fit(booster, fewest_rows_per_task=40_000)
+        fitted = _fit(booster, [_vectors((*FEATURES, "primer"))], self._primed(training))
+        return PipelineModel([_adding({"primer": "0D"}), *fitted.stages])
+
+    def _primed(self, training: TrainingSet) -> DataFrame:
+        """Rows on which MLlib's starting tree, which always has full weight, predicts just the mean.
+
+        One primer row per level has a category of its own and so large a target that the starting tree spends
+        that level on setting it apart, which leaves all real rows in one leaf. Primers then have no error left
+        and next to no weight, so later trees ignore them.
+        """
+        weight = 2.0 ** (training.size.bit_length() - 40)
+        far = 2.0**24 * (training.largest_target or 1.0)
+        primer = F.col("primer")
+        count = F.when(F.monotonically_increasing_id() == 0, self.max_depth).otherwise(0)
+        rows = training.ordered(40_000).withColumn("primers", count)
+        rows = rows.withColumn("primer", F.explode(F.sequence(F.lit(0), "primers")))
+        categories = {"ml_attr": {"type": "nominal", "num_vals": self.max_depth + 1}}
+        return rows.select(
+            *FEATURES,
+            primer.cast("double").alias("primer", metadata=categories),
+            F.when(primer > 0, F.pow(4.0, primer) * far).otherwise(F.col(TARGET)).alias(TARGET),
+            F.when(primer > 0, weight).otherwise(1.0).alias("weight"),
+        )
 
 
 @dataclass(frozen=True)
 class Regressor:
-    """Any other MLlib regressor as a candidate."""
+    """Any other MLlib regressor as a candidate, on filled and scaled features."""
 
     estimator: Estimator
 
     def fit(self, training: TrainingSet) -> PipelineModel:
-        return training.fit(self.estimator, fewest_rows_per_task=10_000)
+        return training.fit(self.estimator, [training.scaler, _vectors(_SCALED)], fewest_rows_per_task=10_000)
 
 
 def rmse_by_tree_count(boosted: PipelineModel, rows: DataFrame) -> list[float]:
-    """The error on the rows of a boosted model's first tree, its first two, and so on, in one pass."""
+    """The error on the rows of a boosted model after one tree, after two, and so on, in one pass."""
     *preparation, trees = boosted.stages
-    losses = trees.evaluateEachIteration(PipelineModel(preparation).transform(rows), "squared")
+    _, *losses = trees.evaluateEachIteration(PipelineModel(preparation).transform(rows), "squared")
     return [math.sqrt(loss) for loss in losses]
 
 
+def _fit(estimator: Estimator, preparation: list[Transformer], rows: DataFrame) -> PipelineModel:
+    columns = {estimator.getParam(name): column for name, column in _COLUMNS.items()}
+    return PipelineModel([*preparation, estimator.fit(PipelineModel(preparation).transform(rows), columns)])
+
+
+def _vectors(columns: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(columns), outputCol="features")
+
+
 def _adding(columns: dict[str, str]) -> SQLTransformer:
     added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

@@ -6,7 +6,7 @@ Documents are held as ``variant`` values. Unlike ``from_json``, that keeps ``tru
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
@@ -17,6 +17,11 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key, of which the last value counts. JSON permits them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
     """The JSON value that makes up the whole text, or null.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadshift.functions.clock import hour_start
 from loadshift.operators.feeds import Feeds, measurement_columns, with_instants
-from loadshift.operators.generation import is_renewable_column, with_share
+from loadshift.operators.generation import RENEWABLE_COLUMN_WORDS, is_renewable_column, with_share
 from loadshift.operators.quality import UNIQUE_HOUR, broken_rules
 from loadshift.operators.relational import union_by_name, with_column_once
 from loadshift.schemas import (
@@ -94,19 +94,21 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*keys).agg(*(F.expr(f"sum({n}) AS {n}") for n in tallies.columns if n not in keys))
 
 
-def assess_hours(tallies: DataFrame, generation_columns: Sequence[str]) -> DataFrame:
+def assess_hours(
+    tallies: DataFrame, generation_columns: Sequence[str], words: Sequence[str] = RENEWABLE_COLUMN_WORDS
+) -> DataFrame:
     """Add the seven measures to added-up tallies, and what becomes of each hour.
 
     ``joined_rows`` counts the combinations of a price and a weather row on an hour that all four
     feeds cover, and ``complete_rows`` those without a null measure. For an hour with complete rows,
-    ``reason`` names the rules that it breaks.
+    ``reason`` names the rules that it breaks. A generation column with one of the ``words`` is renewable.
     """
     means = {
         name: f"coalesce(try_divide(generation_sum_{index}, generation_count_{index}), 0)"
         for index, name in enumerate(generation_columns)
     }
     total = " + ".join(["0D", *means.values()])
-    renewable = " + ".join(["0D", *(mean for name, mean in means.items() if is_renewable_column(name))])
+    renewable = " + ".join(["0D", *(mean for name, mean in means.items() if is_renewable_column(name, words))])
     sums = F.expr(f"struct({total} AS {TOTAL}, {renewable} AS {RENEWABLE})")
     mixed = with_column_once(tallies, "sums", sums).select("*", "sums.*").drop("sums")
 
@@ -141,9 +143,9 @@ def hours_and_unreadable_rows(assessed: DataFrame) -> DataFrame:
     )
 
 
-def align_feeds(feeds: Feeds) -> DataFrame:
+def align_feeds(feeds: Feeds, words: Sequence[str] = RENEWABLE_COLUMN_WORDS) -> DataFrame:
     """:func:`assess_hours` for whole raw feeds."""
-    return assess_hours(add_tallies(tally_rows(feeds)), measurement_columns(feeds["generation"]))
+    return assess_hours(add_tallies(tally_rows(feeds)), measurement_columns(feeds["generation"]), words)
 
 
 def feed_overlap(feeds: Feeds) -> DataFrame:

@@ -34,7 +34,9 @@ def as_changes(valid: DataFrame) -> DataFrame:
 
 
 def as_tracked(hourly: DataFrame) -> DataFrame:
-    """Hourly rows in the tracked layout, as they are before any correction."""
+    """Hourly rows in the tracked layout. Rows that don't record their origin count as never corrected."""
+    if set(TRACKED_HOURLY) <= set(hourly.columns):
+        return hourly.select(*TRACKED_HOURLY)
     lineage = {name: F.lit(None).cast(TRACKED_HOURLY[name]) for name in CORRECTION_ORDER}
     return hourly.withColumns(lineage | {"row_origin": F.lit("kept")}).select(*TRACKED_HOURLY)
 
@@ -55,9 +57,11 @@ def winning_corrections(staged: DataFrame) -> DataFrame:
     return keep_latest(valid.select(*HOURLY, *CORRECTION_ORDER), HOUR_KEY, CORRECTION_ORDER)
 
 
-def apply_corrections(hourly: DataFrame, winners: DataFrame) -> DataFrame:
-    """The history as it is after merging the winning corrections. Corrected hours have a ``staged_id``."""
-    return union_by_name([hourly.join(winners, list(HOUR_KEY), "anti"), winners])
+def apply_corrections(tracked: DataFrame, winners: DataFrame) -> DataFrame:
+    """The tracked history after merging the corrections. One that is older than the stored row's loses."""
+    key = list(HOUR_KEY)
+    contested = union_by_name([tracked.join(winners, key, "semi"), as_changes(winners)])
+    return union_by_name([tracked.join(winners, key, "anti"), resolve_versions(contested)])
 
 
 def day_figures(tracked: DataFrame) -> DataFrame:

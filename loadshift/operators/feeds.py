@@ -1,5 +1,6 @@
 """Work on raw feeds: rows of a zone, a time as text and any number of measurement columns."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta, timezone
@@ -99,6 +100,10 @@ class Horizon:
         start, end = (time_literal(_in_utc(bound).replace(tzinfo=None)) for bound in (self.start, self.end))
         return (instant >= start) & (instant < end)
 
+    def hours(self) -> range:
+        """The numbers of the UTC hours that the horizon touches."""
+        return range(math.floor(self.start.timestamp() / 3600), math.ceil(self.end.timestamp() / 3600))
+
 
 def lookback_horizons(
     as_of: datetime, days: int = LOOKBACK_DAYS, time_zone: str = LOCAL_TIME_ZONE

@@ -65,16 +65,33 @@ def latest_stretch(hourly: DataFrame, length: int) -> DataFrame:
     return matched.where(F.col(TIME).between(F.col("_first"), F.col("_last"))).drop("_first", "_last")
 
 
-def gap_runs(bitmaps: DataFrame) -> DataFrame:
+def gap_runs(bitmaps: DataFrame, keys: Sequence[str] = PER_ZONE) -> DataFrame:
     """One row per longest run of absent hours between two stored hours of a zone."""
-    return _gaps(bitmaps).select(
-        ZONE,
+    return _gaps(bitmaps, keys).select(
+        *keys,
         hour_at(F.col("first")).alias("gap_start"),
         hour_at(F.col("last")).alias("gap_end"),
         (F.col("last") - F.col("first") + 1).alias("missing_hours"),
     )
 
 
+def open_ends(bitmaps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, a gap without a start before its first hour, and one without an end after its last."""
+    first, last = F.min(F.expr(_nth_hour("bits", "1"))), F.max(F.expr(_nth_hour("bits", "bit_count(bits)")))
+    spans = bitmaps.groupBy(*keys).agg(hour_at(last + 1).alias("gap_start"), hour_at(first - 1).alias("gap_end"))
+    ends = "inline(array(struct(NULL AS gap_start, gap_end), struct(gap_start, NULL AS gap_end)))"
+    return spans.selectExpr(*keys, ends)
+
+
+def join_open_ends(gaps: DataFrame, period: str) -> DataFrame:
+    """A zone's :func:`gap_runs` from those of its periods and their :func:`open_ends`."""
+    start, end = F.col("gap_start"), F.col("gap_end")
+    in_order = Window.partitionBy(ZONE).orderBy(period, start.asc_nulls_first())
+    joined = gaps.where(start.isNull() | end.isNull()).withColumn("gap_end", F.lead(end).over(in_order))
+    closed = gaps.union(joined).where(start <= end)
+    return closed.select(ZONE, start, end, (hour_number(end) - hour_number(start) + 1).alias("missing_hours"))
+
+
 def missing_hours(hourly: DataFrame) -> DataFrame:
     """One row per absent hour between a zone's first and last, with the zone's count of them."""
     pieces = _gaps(hour_bitmaps(hourly)).withColumn(
@@ -121,22 +138,22 @@ def _set_hours(bits: str) -> Column:
     return F.expr(f"transform(sequence(1, bit_count({bits})), n -> {_nth_hour(bits, 'n')})")
 
 
-def _gaps(bitmaps: DataFrame) -> DataFrame:
+def _gaps(bitmaps: DataFrame, keys: Sequence[str] = PER_ZONE) -> DataFrame:
     """The ``first`` and ``last`` hour number of each gap, with the zone's total of absent hours."""
-    zone = Window.partitionBy(ZONE)
+    zone = Window.partitionBy(*keys)
     edges = {"starts": "bits & ~(bits << 1)", "ends": "bits & ~(bits >>> 1)"}
     runs = bitmaps.withColumns({name: _set_hours(bits) for name, bits in edges.items()})
     first, last = F.array_min("starts"), F.array_max("ends")
     span = F.max(last).over(zone) - F.min(first).over(zone) + 1
     end_before_word = F.lag(last).over(zone.orderBy("word_start"))
     linked = runs.select(
-        ZONE,
+        *keys,
         "starts",
         F.concat(F.array(end_before_word), "ends").alias("previous_ends"),
         (span - F.sum(F.bit_count("bits")).over(zone)).alias("zone_missing_hours"),
     )
     return (
-        linked.select(ZONE, "zone_missing_hours", F.inline(F.arrays_zip("previous_ends", "starts")))
+        linked.select(*keys, "zone_missing_hours", F.inline(F.arrays_zip("previous_ends", "starts")))
         .withColumns({"first": F.col("previous_ends") + 1, "last": F.col("starts") - 1})
         .where(F.col("first") <= F.col("last"))
     )

@@ -7,7 +7,6 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadshift.errors import LayoutError
 from loadshift.functions.clock import hour_start
 from loadshift.functions.numeric import nan_as_null, snap_to_zero
 from loadshift.operators.relational import keep_latest
@@ -19,11 +18,12 @@ ACTUAL_MEASURE = "Actual Aggregated"
 # A production type is renewable if its name contains one of these words. Case matters.
 RENEWABLE_WORDS = ("Solar", "Wind", "Hydro", "Biomass")
 
+# Supplied raw feeds may also name their columns in lower case, like the standard ones.
+RENEWABLE_COLUMN_WORDS = (*RENEWABLE_WORDS, *(word.lower() for word in RENEWABLE_WORDS))
+
 READING_KEY = (ZONE, "reading_time", "production_type")
 REVISION_ORDER = ("fetched_at", "value_mw")
 
-MAX_TYPE_COLUMNS = 1000
-
 
 def actual_readings(readings: DataFrame) -> DataFrame:
     """The readings that report generation, which includes those that name no measure."""
@@ -59,9 +59,7 @@ def type_columns(types: Iterable[str]) -> dict[str, str]:
 
 def found_type_columns(readings: DataFrame) -> dict[str, str]:
     """:func:`type_columns` for the types that report generation."""
-    types = actual_readings(readings).select("production_type").distinct().take(MAX_TYPE_COLUMNS + 1)
-    if len(types) > MAX_TYPE_COLUMNS:
-        raise LayoutError(f"More than {MAX_TYPE_COLUMNS} production types cannot each have a column")
+    types = actual_readings(readings).select("production_type").distinct().collect()
     return type_columns(row.production_type for row in types)
 
 
@@ -69,13 +67,12 @@ def types_as_columns(
     current: DataFrame, columns: Mapping[str, str] = PRODUCTION_TYPES, rest: str | None = None
 ) -> DataFrame:
     """One row per zone and reading time. If named, the column ``rest`` sums all other types."""
-    kind, value = F.col("production_type"), F.col("value_mw")
-    cells = [F.max(F.when(kind == name, value)).alias(column) for name, column in columns.items()]
+    by_type = F.map_from_entries(F.collect_list(F.struct("production_type", "value_mw"))).alias("by_type")
+    others = F.sum(F.when(~F.col("production_type").isin(*columns), F.col("value_mw"))).alias("others")
+    cells = [F.try_element_at("by_type", F.lit(name)).alias(column) for name, column in columns.items()]
     if rest:
-        cells.append(F.sum(F.when(~kind.isin(*columns), value)).alias(rest))
-    if not cells:
-        return current.select(ZONE, "reading_time").distinct()
-    return current.groupBy(ZONE, "reading_time").agg(*cells)
+        cells.append(F.col("others").alias(rest))
+    return current.groupBy(ZONE, "reading_time").agg(by_type, others).select(ZONE, "reading_time", *cells)
 
 
 def is_renewable_column(column: str, words: Sequence[str] = RENEWABLE_WORDS) -> bool:

@@ -80,6 +80,7 @@ def one_row_per_measure(readings: DataFrame) -> DataFrame:
 def _with_outcome(payloads: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Add ``outcome``, which holds either a ``refusal`` or an array of ``readings``."""
     decoders = {"prices": _decode_prices, "weather": _decode_weather, "carbon": _decode_carbon}
+    doc.allow_repeated_keys(payloads.sparkSession)
     rows = use_all_cores(payloads.where(F.col("feed").isin(*feeds)))
     rows = rows.withColumn("document", doc.parse_document(F.col("body")))
     for feed in feeds:

@@ -1,6 +1,6 @@
 """General joins, rankings and unions that stay balanced when one key holds much of the data."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from loadshift.sources.scratch import materialize
 
 SALTS = 32
 
-_MOST_SKETCHING_TASKS = 4096
+_TASKS_PER_BUNDLE = 1024
 
 
 def join_lookup(
@@ -110,9 +110,18 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows if rows.isStreaming or rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Read a very large table in fewer tasks, since a busy group gets a sketch from each one to merge."""
-    return rows.coalesce(_MOST_SKETCHING_TASKS)
+def merge_in_two_levels(
+    rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, tuple[Column, Callable[[str], Column]]]
+) -> DataFrame:
+    """Per group, each named summary, given as an aggregate of rows and a function that merges such aggregates.
+
+    A busy group gets a sketch from every task of the scan. These are first merged in bundles, so that no one
+    task has to merge them all.
+    """
+    built = (build.alias(name) for name, (build, _) in summaries.items())
+    bundle = F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE)
+    bundles = rows.withColumn("_bundle", bundle).groupBy(*keys, "_bundle").agg(*built)
+    return bundles.groupBy(*keys).agg(*(merge(name).alias(name) for name, (_, merge) in summaries.items()))
 
 
 def _can_broadcast(rows: DataFrame) -> bool:

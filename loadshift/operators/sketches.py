@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadshift.functions.labels import ALL, market_code
 from loadshift.operators.flags import FIRST_QUARTILE, LIMITS, limit_quantiles
 from loadshift.operators.generation import actual_readings
-from loadshift.operators.relational import for_sketching
+from loadshift.operators.relational import merge_in_two_levels
 from loadshift.operators.statistics import QUARTILES
 from loadshift.schemas import ZONE
 
@@ -23,9 +23,9 @@ def approximate_thresholds(hourly: DataFrame, q: float = FIRST_QUARTILE) -> Data
     Rows are only sketched per zone. The wider scopes merge those sketches.
     """
     wanted = limit_quantiles(q)
-    sketches = (_sketch(column).alias(name) for name, (column, _) in wanted.items())
-    zones = for_sketching(hourly).groupBy(ZONE).agg(F.count("*").alias("observed_hours"), *sketches)
-    estimates = (_estimate(F.kll_merge_agg_double(name, _SKETCH_SIZE), q).alias(name) for name in wanted)
+    sketches = {name: (_sketch(column), _merged) for name, (column, _) in wanted.items()}
+    zones = merge_in_two_levels(hourly, [ZONE], {"observed_hours": (F.count("*"), F.sum), **sketches})
+    estimates = (_estimate(_merged(name), q).alias(name) for name in wanted)
     scopes = (
         zones.withColumn("market_code", market_code())
         .rollup("market_code", ZONE)
@@ -38,36 +38,38 @@ def approximate_thresholds(hourly: DataFrame, q: float = FIRST_QUARTILE) -> Data
 
 def generation_quartiles(readings: DataFrame) -> DataFrame:
     """Per market and production type, the exact range and estimated quartiles of reported values."""
-    return (
-        actual_readings(for_sketching(readings))
-        .dropna(subset="value_mw")
-        .groupBy(market_code().alias("market_code"), "production_type")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("value_mw").alias("min_mw"),
-            *(_estimate(_sketch("value_mw"), q).alias(f"{label}_mw") for label, q in QUARTILES.items()),
-            F.max("value_mw").alias("max_mw"),
-        )
-    )
+    values = actual_readings(readings).dropna(subset="value_mw").withColumn("market_code", market_code())
+    keys = ("market_code", "production_type")
+    summaries = {
+        "value_count": (F.count("*"), F.sum),
+        "min_mw": (F.min("value_mw"), F.min),
+        "max_mw": (F.max("value_mw"), F.max),
+        "sketch": (_sketch("value_mw"), _merged),
+    }
+    quartiles = (_estimate(F.col("sketch"), q).alias(f"{label}_mw") for label, q in QUARTILES.items())
+    return merge_in_two_levels(values, keys, summaries).select(*keys, "value_count", "min_mw", *quartiles, "max_mw")
 
 
 def daily_coverage(readings: DataFrame) -> DataFrame:
     """Per UTC date, roughly how many zones, zone hours and distinct readings arrived."""
-
-    def distinct(*columns: Column | str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _REGISTER_BITS))
-
-    return for_sketching(readings).groupBy(F.col("reading_time").cast("date").alias("date_utc")).agg(
-        F.count("*").alias("row_count"),
-        distinct(ZONE).alias("zone_count"),
-        distinct(ZONE, F.hour("reading_time")).alias("zone_hours"),
-        distinct(ZONE, "reading_time", "production_type", "measure_name").alias("distinct_readings"),
-    )
+    counted = {
+        "zone_count": F.xxhash64(ZONE),
+        "zone_hours": F.xxhash64(ZONE, F.hour("reading_time")),
+        "distinct_readings": F.xxhash64(ZONE, "reading_time", "production_type", "measure_name"),
+    }
+    sketches = {name: (F.hll_sketch_agg(key, _REGISTER_BITS), F.hll_union_agg) for name, key in counted.items()}
+    dated = readings.withColumn("date_utc", F.col("reading_time").cast("date"))
+    days = merge_in_two_levels(dated, ["date_utc"], {"row_count": (F.count("*"), F.sum), **sketches})
+    return days.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
 def _sketch(column: str) -> Column:
     return F.kll_sketch_agg_double(column, _SKETCH_SIZE)
 
 
+def _merged(sketches: str) -> Column:
+    return F.kll_merge_agg_double(sketches, _SKETCH_SIZE)
+
+
 def _estimate(sketch: Column, q: float) -> Column:
     return F.kll_sketch_get_quantile_double(sketch, F.lit(q))

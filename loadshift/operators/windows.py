@@ -29,11 +29,11 @@ _POOLED_FIGURES = ("cheap_low_carbon_rate", "avg_price", "avg_carbon")
 
 
 def window_means(
-    profile: DataFrame, keys: Sequence[str] = PER_ZONE, size: int = WINDOW_HOURS, *further: Column
+    profile: DataFrame, keys: Sequence[str] = PER_ZONE, size: Column | int = WINDOW_HOURS, *further: Column
 ) -> DataFrame:
     """Every window with an observed hour: ``hours_seen`` and the plain means of those hours' means."""
-    if not 1 <= size <= HOURS_PER_DAY:
-        raise ValueError(f"A window lasts 1 to {HOURS_PER_DAY} hours, not {size}")
+    if isinstance(size, int):
+        _require_length(size)
     hour, start = F.col("hour_local"), F.col("window_start")
     starts = F.sequence(F.greatest(hour - (size - 1), F.lit(0)), F.least(hour, F.lit(HOURS_PER_DAY - size)))
     return (
@@ -62,12 +62,26 @@ def recommended_window(profile: DataFrame, keys: Sequence[str] = PER_ZONE, size:
     return rank_windows(profile, keys, 1, size).drop("window_rank")
 
 
+def mark_hours(profile: DataFrame, window: DataFrame | range) -> DataFrame:
+    """Add a window's span and label to the hours of a profile, and ``is_recommended`` for the hours within it.
+
+    The window is a range of hours for all zones, or a table with any number of windows per zone.
+    """
+    if isinstance(window, range):
+        start, end = F.lit(window.start), F.lit(window.stop)
+        spanned = profile.withColumns(dict(zip(_SPAN, (start, end, window_label(start, end)))))
+    else:
+        spanned = profile.join(window, ZONE)
+    is_within = F.col("hour_local").between(F.col("window_start"), F.col("window_end") - 1)
+    return spanned.withColumn("is_recommended", is_within)
+
+
 def recommended_hours_chart(profile: DataFrame, size: int = WINDOW_HOURS) -> DataFrame:
     """Mean price by local hour as two chart series: the recommended window and the other hours."""
     window = recommended_window(profile, size=size).select(ZONE, *_SPAN)
-    is_recommended = F.col("hour_local").between(F.col("window_start"), F.col("window_end") - 1)
+    is_recommended = F.col("is_recommended")
     label = F.when(is_recommended, F.concat(F.lit("Recommended: "), "window_label"))
-    return profile.join(window, ZONE).select(
+    return mark_hours(profile, window).select(
         ZONE,
         "hour_local",
         is_recommended.alias("is_recommended"),
@@ -78,7 +92,7 @@ def recommended_hours_chart(profile: DataFrame, size: int = WINDOW_HOURS) -> Dat
 
 
 def scored_windows(
-    profile: DataFrame, keys: Sequence[str] = PER_ZONE, size: int = WINDOW_HOURS, price_weight: float = 0.5
+    profile: DataFrame, keys: Sequence[str] = PER_ZONE, size: Column | int = WINDOW_HOURS, price_weight: float = 0.5
 ) -> DataFrame:
     """The fully observed windows, with price and carbon scaled from 0 to 1 across the group.
 
@@ -124,13 +138,38 @@ def best_windows(
     profile: DataFrame,
     keys: Sequence[str] = PER_ZONE,
     priorities: Sequence[str] = PRIORITIES,
-    size: int = WINDOW_HOURS,
+    size: Column | int = WINDOW_HOURS,
 ) -> DataFrame:
     """The best fully observed window per group and priority."""
     winners = pick_by_priority(scored_windows(profile, keys, size), keys, priorities)
     return winners.select(*keys, "priority", *_SPAN, "avg_price", "avg_carbon", "good_rate")
 
 
+def best_windows_by_length(
+    profile: DataFrame, keys: Sequence[str], priorities: Sequence[str], lengths: Sequence[int]
+) -> DataFrame:
+    """:func:`best_windows` for each of several ``window_hours``, with the ``observed_hours`` of the whole group."""
+    for length in lengths:
+        _require_length(length)
+    total = F.sum("observed_hours").over(Window.partitionBy(*keys))
+    sized = profile.withColumn("observed_hours", total).withColumn("window_hours", F.explode(F.lit(list(lengths))))
+    return best_windows(sized, (*keys, "window_hours", "observed_hours"), priorities, F.col("window_hours")).select(
+        *keys, "priority", "window_hours", *_SPAN, "avg_price", "avg_carbon", "good_rate", "observed_hours"
+    )
+
+
+def priority_chart(profile: DataFrame, priorities: Sequence[str] = PRIORITIES, size: int = WINDOW_HOURS) -> DataFrame:
+    """Per zone and priority, mean price and carbon by local hour with the priority's best window marked."""
+    best = best_windows(profile, PER_ZONE, priorities, size).select(ZONE, "priority", *_SPAN)
+    figures = ("hour_local", "avg_price", "avg_carbon")
+    return mark_hours(profile, best).select(ZONE, "priority", *figures, "is_recommended", "window_label")
+
+
+def _require_length(size: int) -> None:
+    if not 1 <= size <= HOURS_PER_DAY:
+        raise ValueError(f"A window lasts 1 to {HOURS_PER_DAY} hours, not {size}")
+
+
 def _ranked(profile: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     rate = F.sum("cheap_low_carbon_hours") / F.sum("observed_hours")
     windows = window_means(profile, keys, size, rate.alias("cheap_low_carbon_rate"))

@@ -1,30 +1,59 @@
 """Jobs that turn history into advice: best windows, priced device plans and the impact of charging."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshift.errors import ReconciliationError
+from loadshift.functions.clock import LOCAL_TIME_ZONE
 from loadshift.operators.planner import price_plans, with_saving_labels
 from loadshift.operators.profiles import hourly_profile
 from loadshift.operators.recommendations import typical_day
 from loadshift.operators.savings import CHARGING_PERIODS, Periods, charging_impact, paired_means, paired_rows
-from loadshift.operators.windows import best_windows, recommended_hours_chart
+from loadshift.operators.windows import (
+    BALANCED,
+    PRIORITIES,
+    WINDOW_HOURS,
+    best_windows,
+    best_windows_by_length,
+    priority_chart,
+    recommended_hours_chart,
+)
+from loadshift.schemas import PER_ZONE, ZONE
 from loadshift.sources.csv_files import read_csv, read_extract, write_csv
 from loadshift.sources.quarantine import screen
 from loadshift.sources.tables import write_result
 
 
 def advise(spark: SparkSession, extract_path: str) -> DataFrame:
-    """Load and check the dashboard extract, and give each zone's best window for each priority."""
-    return best_windows(hourly_profile(read_extract(spark, extract_path), F.col("hour_local")))
+    """Load and check the dashboard extract, and give each zone's best four-hour window for each priority."""
+    return advise_on(read_extract(spark, extract_path), PRIORITIES).drop("window_hours", "observed_hours")
+
+
+def advise_on(
+    extract: DataFrame, priorities: Sequence[str] = (BALANCED,), lengths: Sequence[int] = (WINDOW_HOURS,)
+) -> DataFrame:
+    """The best window for each chosen priority and length: per zone, or of an extract without zones as a whole."""
+    keys = PER_ZONE if ZONE in extract.columns else ()
+    return best_windows_by_length(hourly_profile(extract, F.col("hour_local"), keys), keys, priorities, lengths)
 
 
-def export_chart(hourly: DataFrame, output_dir: str) -> DataFrame:
+def export_chart(
+    hourly: DataFrame, output_dir: str, size: int = WINDOW_HOURS, time_zone: str = LOCAL_TIME_ZONE
+) -> DataFrame:
     """Write the data of the price chart as the CSV folder ``recommended_hours``, and return it as read back."""
-    chart = recommended_hours_chart(typical_day(hourly))
+    chart = recommended_hours_chart(typical_day(hourly, time_zone), size)
     return read_csv(hourly.sparkSession, write_csv(chart, output_dir, "recommended_hours"), dict(chart.dtypes))
 
 
+def chart_for_priority(
+    hourly: DataFrame, priority: str = BALANCED, size: int = WINDOW_HOURS, time_zone: str = LOCAL_TIME_ZONE
+) -> DataFrame:
+    """Each zone's mean price and carbon by local hour, with the best window for the priority marked."""
+    return priority_chart(typical_day(hourly, time_zone), [priority], size)
+
+
 def answer_plans(plans: DataFrame, hourly: DataFrame, output_dir: str) -> DataFrame:
     """Price every device plan, in numbers and in words, and return the answers.
 

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadshift.functions.clock import LOCAL_TIME_ZONE
 from loadshift.functions.numeric import TOLERANCE
 from loadshift.operators.flags import LIMITS, thresholds
+from loadshift.operators.generation import RENEWABLE_WORDS
 from loadshift.operators.profiles import hourly_profile
-from loadshift.operators.windows import recommended_window
+from loadshift.operators.windows import WINDOW_HOURS, recommended_window
 from loadshift.plans.ingest import ingest_feeds
 from loadshift.plans.load import EXTRACT_NAME, load_hourly_table, write_extract
 from loadshift.schemas import ZONE
@@ -29,6 +31,8 @@ class RecommendationChain:
     data_dir: str
     output_dir: str
     database: str = DEFAULT_DATABASE
+    window_hours: int = WINDOW_HOURS
+    time_zone: str = LOCAL_TIME_ZONE
 
     def run(self, run_id: str) -> DataFrame:
         """Run the stages that this run has not finished, and return the recommendations.
@@ -52,19 +56,19 @@ class RecommendationChain:
 
     def load(self) -> None:
         """Replace the stored table by the feeds' validated hours."""
-        load_hourly_table(read_feeds(self.spark, self.output_dir), self._table(), self.output_dir)
+        load_hourly_table(read_feeds(self.spark, self.output_dir), self._table(), self.output_dir, RENEWABLE_WORDS)
 
     def export(self) -> None:
         """Write the dashboard extract from the stored table."""
-        write_extract(self._table().read(), self.output_dir, TOLERANCE)
+        write_extract(self._table().read(), self.output_dir, TOLERANCE, self.time_zone)
 
     def rank(self) -> None:
         """Write each zone's limits and recommended window."""
         size = F.col("observed_hours").alias("validated_hours")
         limits = thresholds(self._table().read()).select(ZONE, size, *LIMITS)
         extract = read_extract(self.spark, f"{self.output_dir}/{EXTRACT_NAME}")
-        windows = recommended_window(hourly_profile(extract, F.col("hour_local"))).drop("window_end")
-        write_result(limits.join(windows, ZONE), self.output_dir, "recommendations")
+        windows = recommended_window(hourly_profile(extract, F.col("hour_local")), size=self.window_hours)
+        write_result(limits.join(windows.drop("window_end"), ZONE), self.output_dir, "recommendations")
 
     def _table(self) -> HourlyTable:
         """A resumed run may start with an empty catalog, so each stage makes sure of the table."""

@@ -74,13 +74,14 @@ def refresh_daily_summary(hourly: DataFrame, staged: DataFrame, output_dir: str)
     A correction moves its zone's quartiles and can so reflag any day of that zone, but of no other.
     Only zones with a correction are summarized again, and only changed days are upserted. The first
     run stores the summary of ``hourly``; after a full load, start with a new ``output_dir``.
+    Pass the history in the tracked layout if it has taken corrections, so that older ones cannot undo them.
     """
-    spark = hourly.sparkSession
+    spark, tracked = hourly.sparkSession, as_tracked(hourly)
     summary = PartitionedTable(spark, f"{output_dir}/daily_summary", DAY_FIGURES, by_period(spark, "date_utc"))
-    summary.seed(lambda: day_figures(as_tracked(hourly)))
+    summary.seed(lambda: day_figures(tracked))
 
     winners = materialize(winning_corrections(staged), "corrections")
-    affected = join_lookup(hourly, winners.select(ZONE).distinct(), PER_ZONE, TIME, "left_semi")
+    affected = join_lookup(tracked, winners.select(ZONE).distinct(), PER_ZONE, TIME, "left_semi")
     after = day_figures(apply_corrections(affected, winners))
     changes = write_result(changed_days(summary.read(), after), output_dir, "changed_days")
     summary.upsert(changes, DAY_KEY)

@@ -1,4 +1,4 @@
-"""The ingest job: from landed responses to four raw CSV feeds."""
+"""The ingest jobs: from landed responses to four raw CSV feeds, and to the requests that would fill their gaps."""
 
 from functools import partial
 
@@ -8,8 +8,12 @@ from loadshift.concurrency import side_by_side
 from loadshift.operators.feeds import Feeds, Horizon, as_raw_feed, within_horizon
 from loadshift.operators.generation import current_readings, found_type_columns, types_as_columns
 from loadshift.operators.payloads import FEED_MEASURES, decode_payloads, newest_readings
+from loadshift.operators.refetch import refetch_requests
+from loadshift.schemas import TIME, ZONE
 from loadshift.sources.csv_files import write_feed
 from loadshift.sources.quarantine import screen
+from loadshift.sources.scratch import materialize
+from loadshift.sources.tables import write_result
 
 
 def ingest_feeds(payloads: DataFrame, readings: DataFrame, output_dir: str) -> None:
@@ -30,6 +34,15 @@ def ingest_feeds(payloads: DataFrame, readings: DataFrame, output_dir: str) -> N
     side_by_side(payloads.sparkSession, {"payloads": land_payloads, "generation": land_generation})
 
 
+def plan_refetch(payloads: DataFrame, readings: DataFrame, horizons: dict[str, Horizon], output_dir: str) -> DataFrame:
+    """Write ``refetch_requests``: the periods of each horizon that the landed responses leave uncovered."""
+    decoded = materialize(decode_payloads(payloads).where("reason IS NULL"), "decoded")
+    current = {feed: newest_readings(decoded, feed) for feed in FEED_MEASURES}
+    current["generation"] = current_readings(readings).withColumnRenamed("reading_time", TIME)
+    zones = payloads.select(ZONE).union(readings.select(ZONE))
+    return write_result(refetch_requests(current, zones, horizons), output_dir, "refetch_requests")
+
+
 def write_feeds(feeds: Feeds, output_dir: str) -> None:
     """Write each raw feed to its CSV folder."""
     spark = next(iter(feeds.values())).sparkSession

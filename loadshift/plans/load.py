@@ -1,19 +1,23 @@
 """The load and export jobs: from raw feeds to the stored hourly table or the dashboard extract."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from loadshift.concurrency import side_by_side
+from loadshift.functions.clock import LOCAL_TIME_ZONE
 from loadshift.functions.numeric import TOLERANCE
 from loadshift.operators.alignment import align_feeds, hours_and_unreadable_rows, rival_rows
 from loadshift.operators.dashboard import dashboard_extract
 from loadshift.operators.feeds import Feeds
 from loadshift.operators.flags import with_flags
+from loadshift.operators.generation import RENEWABLE_COLUMN_WORDS
 from loadshift.sources.catalog import HourlyTable
 from loadshift.sources.csv_files import write_csv
+from loadshift.sources.jdbc import DatabaseTable
 from loadshift.sources.quarantine import screen
 from loadshift.sources.tables import write_result
 
@@ -24,30 +28,40 @@ Delivered = TypeVar("Delivered")
 log = logging.getLogger(__name__)
 
 
-def load_hourly_table(feeds: Feeds, table: HourlyTable, output_dir: str) -> int:
-    """Replace the table's rows by the validated hours of the feeds, and return how many there are."""
-    stored = _deliver_valid_hours(feeds, output_dir, table.replace)
-    log.info("Loaded %d validated hours into %s", stored, table.name)
+def load_hourly_table(
+    feeds: Feeds, table: HourlyTable | DatabaseTable, output_dir: str, words: Sequence[str] = RENEWABLE_COLUMN_WORDS
+) -> int:
+    """Replace the table's rows by the validated hours of the feeds, and return how many there are.
+
+    A generation column counts as renewable if its name contains one of the ``words``.
+    """
+    stored = _deliver_valid_hours(feeds, words, output_dir, table.replace)
+    log.info("Loaded %d validated hours into %s", stored, table.table)
     return stored
 
 
-def export_dashboard(feeds: Feeds, output_dir: str) -> str:
+def export_dashboard(
+    feeds: Feeds, output_dir: str, time_zone: str = LOCAL_TIME_ZONE, words: Sequence[str] = RENEWABLE_COLUMN_WORDS
+) -> str:
     """Write the dashboard extract straight from the feeds, and return its path."""
-    return _deliver_valid_hours(feeds, output_dir, lambda hours: write_extract(hours, output_dir, TOLERANCE))
+    write = partial(write_extract, output_dir=output_dir, tolerance=TOLERANCE, time_zone=time_zone)
+    return _deliver_valid_hours(feeds, words, output_dir, write)
 
 
-def write_extract(hourly: DataFrame, output_dir: str, tolerance: float = 0.0) -> str:
+def write_extract(hourly: DataFrame, output_dir: str, tolerance: float = 0.0, time_zone: str = LOCAL_TIME_ZONE) -> str:
     """Write validated hours as the CSV folder ``dashboard_extract``, and return its path."""
-    return write_csv(dashboard_extract(with_flags(hourly, tolerance=tolerance)), output_dir, EXTRACT_NAME)
+    return write_csv(dashboard_extract(with_flags(hourly, tolerance=tolerance), time_zone), output_dir, EXTRACT_NAME)
 
 
-def _deliver_valid_hours(feeds: Feeds, output_dir: str, deliver: Callable[[DataFrame], Delivered]) -> Delivered:
+def _deliver_valid_hours(
+    feeds: Feeds, words: Sequence[str], output_dir: str, deliver: Callable[[DataFrame], Delivered]
+) -> Delivered:
     """Align the feeds and pass the valid hours on.
 
     Unreadable rows and hours that break a rule go to ``aligned_hours/outcome=quarantined`` with the
     reason. The raw rows that compete for one hour go to ``rival_feed_rows``.
     """
-    hours = screen(hours_and_unreadable_rows(align_feeds(feeds)), output_dir, "aligned_hours")
+    hours = screen(hours_and_unreadable_rows(align_feeds(feeds, words)), output_dir, "aligned_hours")
 
     def set_aside() -> None:
         write_result(rival_rows(feeds, hours.quarantined), output_dir, "rival_feed_rows")

@@ -13,9 +13,11 @@ from loadshift.functions.numeric import TOLERANCE
 from loadshift.operators.dashboard import DAILY_FIGURES, HOUR_OF_DAY_FIGURES, UTC_CALENDAR
 from loadshift.operators.flags import LIMITS, flag_sql, flag_totals, limit_quantiles, thresholds
 from loadshift.operators.quality import table_health
-from loadshift.operators.quantiles import DEFAULT_GROUP_LIMIT
+from loadshift.operators.quantiles import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from loadshift.schemas import MEASURES, TIME, ZONE
+from loadshift.session import int_setting
 from loadshift.sources.catalog import HourlyTable, list_objects
+from loadshift.sources.scratch import cached
 from loadshift.sources.tables import write_result
 
 THRESHOLDS_VIEW = "vw_analysis_thresholds"
@@ -26,9 +28,12 @@ HOUR_OF_DAY_VIEW = "vw_hourly_summary_utc"
 # Ten times the rank error of percentile_approx, so that a bracket this wide holds the exact quantile.
 _BRACKET = 0.001
 
+# With fewer rows, a bracket might not reach both values that the quantile lies between.
+_FEWEST_BRACKETED_ROWS = 5000
+
 
 def publish_and_check(table: HourlyTable, output_dir: str) -> DataFrame:
-    """Publish the views, write ``catalog_objects`` and ``table_health``, and return the reconciliation."""
+    """Publish the views, write ``catalog_objects``, ``table_health`` and ``reconciliation``, and return the last."""
     publish_views(table)
     written = side_by_side(
         table.spark,
@@ -37,7 +42,8 @@ def publish_and_check(table: HourlyTable, output_dir: str) -> DataFrame:
             "health": lambda: write_result(table_health(table.read()), output_dir, "table_health"),
         },
     )
-    return reconcile_views(table, written["health"])
+    with cached(table.spark.table(table.sibling(THRESHOLDS_VIEW))):
+        return write_result(reconcile_views(table, written["health"]), output_dir, "reconciliation")
 
 
 def publish_views(table: HourlyTable) -> None:
@@ -87,7 +93,8 @@ def _thresholds_sql(table: HourlyTable) -> str:
     """Exact quartiles in one statement.
 
     ``percentile`` holds a zone's distinct values. Those of a large zone are first clamped to a narrow
-    bracket around the quartile, which leaves few of them and does not move the quartile.
+    bracket around the quartile, which leaves few of them and does not move the quartile. The
+    brackets are joined on zone and hour of the day, which salts a busy zone.
     """
     wanted = limit_quantiles()
     brackets = ", ".join(
@@ -100,16 +107,15 @@ def _thresholds_sql(table: HourlyTable) -> str:
         for name, (column, q) in wanted.items()
     )
     return f"""
-        WITH large_zones AS (
-            SELECT {ZONE} FROM {table.name} GROUP BY {ZONE} HAVING count(*) > {DEFAULT_GROUP_LIMIT}
+        WITH brackets AS (
+            SELECT {ZONE}, {brackets} FROM {table.name} GROUP BY {ZONE}
+            HAVING count(*) > {int_setting(table.spark, GROUP_LIMIT_SETTING, DEFAULT_GROUP_LIMIT)}
+                AND count(*) > {_FEWEST_BRACKETED_ROWS}
         ),
-        brackets AS (
-            SELECT {ZONE}, {brackets}
-            FROM {table.name} LEFT SEMI JOIN large_zones USING ({ZONE})
-            GROUP BY {ZONE}
-        )
+        salted AS (SELECT *, explode(sequence(0, 23)) AS hour_utc FROM brackets),
+        hours AS (SELECT *, hour({TIME}) AS hour_utc FROM {table.name})
         SELECT {ZONE}, count(*) AS observed_hours, {limits}
-        FROM {table.name} LEFT JOIN brackets USING ({ZONE})
+        FROM hours LEFT JOIN salted USING ({ZONE}, hour_utc)
         GROUP BY {ZONE}
     """
 

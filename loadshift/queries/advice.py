@@ -42,6 +42,11 @@ def recommended_hours_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_chart(read_hourly(spark, data_dir), new_folder(spark, "chart"))
 
 
+def priority_hours_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data per priority: mean price and carbon by local hour, with that priority's best window marked."""
+    return windows.priority_chart(hourly_profile(spark, data_dir))
+
+
 def market_time_best_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's recommended window on the wall clock of its own market."""
     markets = read_table(spark, data_dir, "power_markets")

@@ -43,6 +43,12 @@ WEEKDAY_BEST_WINDOWS = f"""
     FROM {best_windows(profile("by_weekday", _WEEKDAY), _WEEKDAY)}
 """
 
+PRIORITY_HOURS_CHART = f"""
+    SELECT zone_code, priority, hour_local, p.avg_price, p.avg_carbon,
+        hour_local >= window_start AND hour_local < window_end AS is_recommended, window_label
+    FROM {PROFILE} AS p JOIN ({ADVICE_FROM_EXTRACT}) USING (zone_code)
+"""
+
 RECOMMENDED_HOURS_CHART = f"""
     SELECT zone_code, hour_local, hour_local >= window_start AND hour_local < window_end AS is_recommended,
         if(is_recommended, 'Recommended: ' || window_label, 'Other hours') AS period_label,

@@ -13,6 +13,7 @@ from loadshift.sources.scratch import new_folder
 from loadshift.sources.tables import read_raw_feeds, read_table
 
 DEFAULT_AS_OF = datetime(2025, 10, 30, 9, 30, tzinfo=timezone.utc)
+LAST_FETCH = datetime(2026, 3, 30, 21, tzinfo=timezone.utc)
 
 _PLACE_IN_PAYLOAD = ("payload_id", "element_index", ZONE, "fetched_at", TIME)
 
@@ -26,6 +27,12 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_refetch_plan(spark: SparkSession, data_dir: str, as_of: datetime = LAST_FETCH) -> DataFrame:
+    """The periods that each feed must be asked for again, and how many hours wait for that feed alone."""
+    landed = _payloads(spark, data_dir), read_table(spark, data_dir, "generation_readings")
+    return ingest.plan_refetch(*landed, feeds.lookback_horizons(as_of), new_folder(spark, "refetch"))
+
+
 def decode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly wind and radiation from the weather responses whose arrays line up."""
     return _decoded(spark, data_dir, "weather").select(*_PLACE_IN_PAYLOAD, WIND, RADIATION)

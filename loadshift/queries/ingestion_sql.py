@@ -210,6 +210,37 @@ INGEST_FEEDS = f"""
     ) GROUP BY ALL
 """
 
+FEED_REFETCH_PLAN = f"""
+    WITH horizons(feed, first_time, end_time) AS (
+        VALUES ('prices', TIMESTAMP '2025-12-30', TIMESTAMP '2026-03-31'),
+            ('weather', TIMESTAMP '2025-12-30', TIMESTAMP '2026-03-31'),
+            ('generation', TIMESTAMP '2025-12-29 22:00', TIMESTAMP '2026-03-29 22:00'),
+            ('carbon', TIMESTAMP '2025-12-30 21:00', TIMESTAMP '2026-03-30 21:00')
+    ),
+    covered AS MATERIALIZED (
+        SELECT zone_code, feed, date_trunc('hour', timestamp_utc) AS hour
+        FROM (
+            SELECT zone_code, feed, timestamp_utc, reading_value FROM ({NEWEST_MEASUREMENTS})
+            UNION ALL SELECT zone_code, 'generation', reading_time, value_mw FROM {winning_readings(ACTUAL_READINGS)}
+        ) JOIN horizons USING (feed)
+        WHERE timestamp_utc >= first_time AND timestamp_utc < end_time AND reading_value IS NOT NULL
+            AND (feed IN ('carbon', 'generation') OR timestamp_utc = hour)
+        GROUP BY ALL HAVING count(*) = CASE feed WHEN 'weather' THEN 2 WHEN 'carbon' THEN 4 ELSE count(*) END
+    ),
+    clock AS (
+        SELECT zone_code, feed, unnest(range(first_time, end_time, INTERVAL 1 HOUR)) AS hour
+        FROM (SELECT zone_code FROM feed_payloads UNION SELECT zone_code FROM generation_readings), horizons
+    ),
+    uncovered AS (
+        SELECT *, hour - to_hours(row_number() OVER (PARTITION BY zone_code, feed ORDER BY hour)) AS run
+        FROM clock ANTI JOIN covered USING (zone_code, feed, hour)
+        LEFT JOIN (SELECT zone_code, hour, count(*) AS feeds FROM covered GROUP BY ALL) USING (zone_code, hour)
+    )
+    SELECT zone_code, feed, min(hour) AS request_start, max(hour) + INTERVAL 1 HOUR AS request_end,
+        count(*) AS missing_hours, count(*) FILTER (feeds = 3) AS blocked_hours
+    FROM uncovered GROUP BY zone_code, feed, run
+"""
+
 _TYPE_CELLS = ", ".join(
     f"max(value_mw) FILTER (production_type = '{name}') AS {column}" for name, column in PRODUCTION_TYPES.items()
 )

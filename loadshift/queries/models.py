@@ -1,15 +1,22 @@
-"""Queries that fit, compare, explain and apply price models."""
+"""Queries that fit, compare, explain and apply price models, and that resample the history."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadshift.forecasting import importance, linear, metrics, outlook, selection
-from loadshift.forecasting.features import feature_matrix
+from loadshift.forecasting.features import TARGET_TIME, feature_matrix
 from loadshift.forecasting.models import Boosting, Candidate, Forest
 from loadshift.forecasting.selection import Experiment
 from loadshift.forecasting.splits import training_and_test_rows
+from loadshift.operators.confidence import window_confidence
+from loadshift.operators.flags import with_flags
 from loadshift.plans import forecast
 from loadshift.sources.scratch import materialize, new_folder
 from loadshift.sources.tables import read_hourly
+from loadshift.streaming.hours import LiveForecast
+from loadshift.streaming.inputs import backfill
 
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +91,24 @@ def price_forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.rank_models(read_hourly(spark, data_dir), new_folder(spark, "leaderboard"))
 
 
+def monthly_forecast_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's prices as forecast by a boosted model that was fitted on the 90 days before it."""
+    return forecast.retrain_monthly(read_hourly(spark, data_dir), new_folder(spark, "retraining"))
+
+
+def stream_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model of the training hours, then forecast each later hour live and record its error once known."""
+    folder, training = new_folder(spark, "live"), _experiment(spark, data_dir).test.training
+    last_target = training.rows.agg(F.max(TARGET_TIME)).first()[0]
+    job = LiveForecast(spark, folder, forecast.save_model(training, folder), last_target + timedelta(hours=1))
+    return job.catch_up(backfill(spark, data_dir, "hourly_data", folder))
+
+
+def recommendation_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each window comes first in a zone when its observed dates are resampled a thousand times."""
+    return window_confidence(with_flags(read_hourly(spark, data_dir)))
+
+
 def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
     return Experiment(read_hourly(spark, data_dir))
 

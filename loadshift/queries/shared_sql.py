@@ -27,7 +27,6 @@ TYPE_COLUMNS = (
 )
 
 MARKET = "split_part(zone_code, '-', 1)"
-WINDOW_LABEL = "printf('%02d:00–%02d:00', window_start, window_start + 4)"
 HOUR_STATUS = """CASE is_cheap + is_low_carbon
     WHEN 2 THEN 'Good time to use electricity' WHEN 1 THEN 'Mixed conditions'
     WHEN 0 THEN 'Better to wait if possible' END"""
@@ -93,15 +92,17 @@ def profile(flagged_hours: str, keys: str = "zone_code", time_zone: str = "'Euro
     )"""
 
 
-def windows(day_profile: str, keys: str = "zone_code") -> str:
-    """The four-hour windows of a profile that have any hour."""
+def windows(day_profile: str, keys: str = "zone_code", size: str = "4") -> str:
+    """The windows of a profile that have any hour. Their size may be one of the keys."""
     return f"""(
-        SELECT {keys}, window_start, window_start + 4 AS window_end, {WINDOW_LABEL} AS window_label,
+        SELECT {keys}, window_start, window_start + {size} AS window_end,
+            printf('%02d:00–%02d:00', window_start, window_end) AS window_label,
             count(*) AS hours_seen, avg(avg_price) AS avg_price, avg(avg_carbon) AS avg_carbon,
             avg(p.cheap_low_carbon_rate) AS good_rate,
             sum(cheap_low_carbon_hours) / sum(observed_hours) AS cheap_low_carbon_rate
         FROM {day_profile} AS p
-        JOIN (SELECT range::INT AS window_start FROM range(21)) ON hour_local BETWEEN window_start AND window_start + 3
+        JOIN (SELECT range::INT AS window_start FROM range(24))
+            ON hour_local >= window_start AND hour_local < window_start + {size} AND window_start + {size} <= 24
         GROUP BY {keys}, window_start
     )"""
 
@@ -125,7 +126,7 @@ def ranked_windows(day_profile: str, keys: str = "zone_code") -> str:
     return ranked(windows(day_profile, keys), keys, order, "window_start")
 
 
-def scored_windows(day_profile: str, keys: str = "zone_code") -> str:
+def scored_windows(day_profile: str, keys: str = "zone_code", size: str = "4") -> str:
     """A profile's complete windows with their scaled price and carbon."""
 
     def scaled(name: str) -> str:
@@ -135,15 +136,15 @@ def scored_windows(day_profile: str, keys: str = "zone_code") -> str:
     return f"""(
         SELECT *, {scaled("avg_price")} AS price_norm, {scaled("avg_carbon")} AS carbon_norm,
             (price_norm + carbon_norm) / 2 AS balanced_score
-        FROM {windows(day_profile, keys)} WHERE hours_seen = 4 WINDOW peers AS (PARTITION BY {keys})
+        FROM {windows(day_profile, keys, size)} WHERE hours_seen = {size} WINDOW peers AS (PARTITION BY {keys})
     )"""
 
 
-def best_windows(day_profile: str, keys: str = "zone_code") -> str:
+def best_windows(day_profile: str, keys: str = "zone_code", size: str = "4") -> str:
     """A profile's best complete window for each priority."""
     entrants = f"""(
         SELECT *, unnest(['Balanced', 'Lowest cost', 'Lowest carbon']) AS priority
-        FROM {scored_windows(day_profile, keys)}
+        FROM {scored_windows(day_profile, keys, size)}
     )"""
     by_priority = "CASE priority WHEN 'Lowest cost' THEN {} WHEN 'Lowest carbon' THEN {} ELSE {} END"
     order = [

@@ -1,5 +1,6 @@
 """The stored hourly table, as a catalog table that SQL can query by name."""
 
+import atexit
 import uuid
 from dataclasses import dataclass
 
@@ -10,18 +11,21 @@ from loadshift.errors import ReconciliationError
 from loadshift.operators.quality import require_valid
 from loadshift.schemas import CARBON, HOURLY, Layout, ddl, quoted
 from loadshift.sources import files
-from loadshift.sources.partitioned import PartitionedTable, by_period
+from loadshift.sources.partitioned import PartitionedTable, Partitioning, by_period
 from loadshift.sources.scratch import new_folder
 
 DEFAULT_DATABASE = "loadshift"
 
+_scratch_databases: list[tuple[SparkSession, str]] = []
+
 
 @dataclass(frozen=True)
 class HourlyTable:
-    """An external Parquet table, partitioned by period, whose files lie under ``warehouse_dir``.
+    """An external Parquet table, partitioned by period and zone bucket, whose files lie under ``warehouse_dir``.
 
     Each full load goes to a numbered folder of its own, and the catalog is pointed at it only when
-    it is complete. A failed load therefore leaves the old rows in place. Earlier loads are kept.
+    it is written and counted. If that switch fails, the old entry is restored. A load is marked complete
+    last of all, so a new catalog never finds the rows of a failed one. Earlier loads are kept.
     """
 
     spark: SparkSession
@@ -66,7 +70,7 @@ class HourlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows for hours that the table does not hold yet."""
-        placed = by_period(self.spark).arrange(rows)
+        placed = self._partitioning().arrange(rows)
         placed.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> int:
@@ -83,24 +87,39 @@ class HourlyTable:
             raise ReconciliationError(f"Wrote {expected} hourly rows but read back {stored}")
 
         incoming = self.sibling(f"{self.table}_load_{number}")
-        self._register(incoming, load)
-        files.mark_complete(self.spark, load.path)
-        self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {self.name}")
+        previous = self.storage(dict(self.spark.table(self.name).dtypes))
+        try:
+            self._register(incoming, load)
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {self.name}")
+            files.mark_complete(self.spark, load.path)
+        except Exception:
+            self._point_at(previous)
+            self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+            raise
         return stored
 
     def storage(self, layout: Layout = HOURLY) -> PartitionedTable:
         """The files that the table shows, to merge changes into. Call :meth:`refresh` afterwards."""
-        return PartitionedTable(self.spark, self._detail("Location"), layout, by_period(self.spark))
+        return PartitionedTable(self.spark, self._detail("Location"), layout, self._partitioning())
 
     def refresh(self) -> None:
         """Make the catalog see the partitions and files that are there now."""
         self.spark.catalog.recoverPartitions(self.name)
 
+    def _point_at(self, storage: PartitionedTable) -> None:
+        if not (self.spark.catalog.tableExists(self.name) and self._detail("Location") == storage.path):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self._register(self.name, storage)
+
     def _detail(self, label: str) -> str:
         lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         return {line.col_name: line.data_type for line in lines}[label]
 
+    def _partitioning(self) -> Partitioning:
+        """As the catalog has it, where the partition column comes last."""
+        return by_period(self.spark).as_stored(self.spark.table(self.name).columns[-1])
+
     def _register(self, name: str, storage: PartitionedTable) -> None:
         column = storage.partitioning.column
         self.spark.sql(
@@ -120,8 +139,19 @@ class HourlyTable:
 
 
 def scratch_table(spark: SparkSession) -> HourlyTable:
-    """An hourly table in a scratch folder and a database of its own, so that trial runs never meet."""
-    return HourlyTable(spark, new_folder(spark, "warehouse"), f"{DEFAULT_DATABASE}_{uuid.uuid4().hex}")
+    """An hourly table in a scratch folder and a database of its own, both of which go when the application ends."""
+    database = f"{DEFAULT_DATABASE}_{uuid.uuid4().hex}"
+    _scratch_databases.append((spark, database))
+    return HourlyTable(spark, new_folder(spark, "warehouse"), database)
+
+
+@atexit.register
+def drop_scratch_databases() -> None:
+    """Drop the databases of :func:`scratch_table`. Call this first if you stop a session with a lasting catalog."""
+    while _scratch_databases:
+        spark, database = _scratch_databases.pop()
+        if spark.sparkContext._jsc is not None:
+            spark.sql(f"DROP DATABASE IF EXISTS {quoted(database)} CASCADE")
 
 
 def list_objects(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -1,8 +1,9 @@
 """CSV folders: the four raw feeds and the dashboard extract."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from loadshift.concurrency import side_by_side
@@ -21,12 +22,12 @@ from loadshift.schemas import (
     Layout,
     ddl,
     doubles,
+    quoted,
 )
 from loadshift.sources import files
 
 # What advice needs from an extract. Its other columns may be absent.
 REQUIRED_EXTRACT_COLUMNS = (
-    ZONE,
     TIME,
     "timestamp_local",
     "date_local",
@@ -39,22 +40,21 @@ REQUIRED_EXTRACT_COLUMNS = (
     "is_cheap_and_low_carbon",
 )
 
-# Text survives as it stands, line breaks included. Such files cannot be split, so they are kept short.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "multiLine": True,
-}
-_ROWS_PER_FILE = 2_000_000
+# Set this for foreign files with line breaks inside quotes. Each such file is then read by a single task.
+MULTI_LINE_SETTING = "spark.loadshift.csv.multiLine"
+
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Every row is one line, so that many tasks can read one file. Line breaks in text are written as these codes.
+_LINE_BREAK_CODES = (("␛", "␛e"), ("\n", "␛n"), ("\r", "␛r"))
+
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> str:
     """Write the named CSV folder with headers, replacing an earlier one, and return its path."""
     path = f"{output_dir}/{name}"
-    writer = rows.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer = _with_replaced(rows, _LINE_BREAK_CODES).write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT)
     writer.mode("overwrite").csv(path)
     return path
 
@@ -63,12 +63,13 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file or folder."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no CSV data at {path}; run the job that writes it first")
-    return spark.read.options(**_DIALECT).csv(path).columns
+    return _reader(spark).csv(path).columns
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """CSV rows with a declared layout. A file with another header or a malformed row fails the read."""
-    rows = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).schema(ddl(layout)).csv(path)
+    rows = _reader(spark).options(mode="FAILFAST", enforceSchema=False).schema(ddl(layout)).csv(path)
+    rows = _with_replaced(rows, [(code, text) for text, code in reversed(_LINE_BREAK_CODES)])
     # Spark reads empty text as null, and a zone code is never null.
     return rows.withColumn(ZONE, F.coalesce(ZONE, F.lit(""))) if ZONE in layout else rows
 
@@ -98,13 +99,30 @@ def read_zone_feeds(spark: SparkSession, feeds_dir: str, zone: str) -> dict[str,
     return {feed: read(feed, name) for feed, name in RAW_FEED_TABLES.items()}
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """The dashboard extract with typed columns, in whatever order its header has them."""
+def read_extract(spark: SparkSession, path: str, zone: str | None = None) -> DataFrame:
+    """The dashboard extract with typed columns, in whatever order its header has them.
+
+    An extract may lack the zone column. A ``zone`` names such an extract's rows, and picks those of any other.
+    """
     header = read_header(spark, path)
     absent = sorted(set(REQUIRED_EXTRACT_COLUMNS) - set(header))
     if absent:
         raise LayoutError(f"The extract at {path} lacks these columns: {', '.join(absent)}")
-    return read_csv(spark, path, {name: EXTRACT.get(name, "string") for name in header})
+    rows = read_csv(spark, path, {name: EXTRACT.get(name, "string") for name in header})
+    if zone is None:
+        return rows
+    return rows.where(F.col(ZONE) == zone) if ZONE in header else rows.withColumn(ZONE, F.lit(zone))
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=spark.conf.get(MULTI_LINE_SETTING, "false"))
+
+
+def _with_replaced(rows: DataFrame, replacements: Sequence[tuple[str, str]]) -> DataFrame:
+    texts = {name: F.col(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
 
 
 def _read_measurements(spark: SparkSession, path: str, feed: str, key: Layout) -> DataFrame:

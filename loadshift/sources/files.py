@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
@@ -31,6 +33,35 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted relative paths under a folder that match a glob pattern."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, glob = resolve(spark, f"{literal}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (entry.getPath().toString() for entry in file_system.globStatus(glob) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that doesn't exist yet."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    file_system, location = resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that the work which the folder stands for is done."""
     file_system, marker = resolve(spark, f"{folder}/{_COMPLETE}")

@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from loadshift.errors import ReconciliationError
+from loadshift.functions.clock import datetime_at
 from loadshift.operators.quality import require_valid
 from loadshift.schemas import HOURLY, TIME
 
@@ -39,6 +41,11 @@ class DatabaseTable:
         slices = self.time_slices(first, last)
         return spark.read.jdbc(self.url, self.table, predicates=slices, properties=options).select(*HOURLY)
 
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """:meth:`read` over the span that the database reports."""
+        span = self._figures(spark, f"MIN({TIME}) AS first_hour, MAX({TIME}) AS last_hour")
+        return self.read(spark, *(bound or datetime_at(0) for bound in span))
+
     def replace(self, rows: DataFrame) -> int:
         """Validate the rows, then empty the table and insert them, keeping its keys and constraints.
 
@@ -47,4 +54,12 @@ class DatabaseTable:
         count = require_valid(rows)
         options = {"truncate": "true", "batchsize": str(_ROWS_PER_REQUEST), **self.properties}
         rows.select(*HOURLY).repartition(self.connections).write.jdbc(self.url, self.table, "overwrite", options)
+        (stored,) = self._figures(rows.sparkSession, "COUNT(*) AS stored_rows")
+        if stored != count:
+            raise ReconciliationError(f"Wrote {count} hourly rows but {self.table} has {stored}")
         return count
+
+    def _figures(self, spark: SparkSession, aggregates: str) -> Row:
+        """Aggregates that the database computes over the whole table."""
+        options = {"preferTimestampNTZ": "true", **self.properties}
+        return spark.read.jdbc(self.url, f"(SELECT {aggregates} FROM {self.table}) figures", properties=options).first()

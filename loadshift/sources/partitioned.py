@@ -1,92 +1,119 @@
 """Partitioned Parquet tables that are updated by rewriting only the partitions a change touches."""
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshift.errors import LayoutError
 from loadshift.schemas import TIME, ZONE, Layout, ddl
-from loadshift.session import int_setting, is_single_machine
+from loadshift.session import int_setting
 from loadshift.sources import files
 from loadshift.sources.tables import small_table
 
 PERIOD_SETTING = "spark.loadshift.tables.periodDays"
 ZONE_BUCKETS_SETTING = "spark.loadshift.tables.zoneBuckets"
+DEFAULT_PERIOD_DAYS = 28
+DEFAULT_ZONE_BUCKETS = 4
 
 Combine = Callable[[DataFrame], DataFrame]
 
 _BATCH = "micro_batch"
+_COLUMN_NAME = re.compile(r"(?:period_of_(\d+)_days)?_?(?:zone_bucket_of_(\d+))?")
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """An integer partition column and the SQL that derives it from a row.
+    """Partitions by period of ``days``, if any, and by one of ``buckets`` hash buckets of the zone.
 
-    The column's name holds the partition size, so a table cannot be opened with another by mistake.
+    One integer column numbers them in time order. Its name holds both sizes, so a table describes its own layout.
     """
 
-    column: str
-    sql: str
+    days: int | None
+    buckets: int
+    time: str = TIME
+
+    @property
+    def column(self) -> str:
+        period = [f"period_of_{self.days}_days"] if self.days else []
+        bucket = [f"zone_bucket_of_{self.buckets}"] if self.buckets > 1 or not period else []
+        return "_".join(period + bucket)
+
+    def number(self) -> Column:
+        """The partition in which a row belongs."""
+        bucket = F.pmod(F.xxhash64(ZONE), F.lit(self.buckets))
+        return (self._period() * self.buckets + bucket if self.days else bucket).cast("int")
+
+    def period_start(self) -> Column:
+        """When a row's period begins."""
+        return F.date_from_unix_date((self._period() * self.days).cast("int")).cast("timestamp_ntz")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the column and gather each partition's rows. A rebalance spreads a large one over many tasks."""
-        return rows.withColumn(self.column, F.expr(self.sql)).hint("rebalance", self.column)
+        return rows.withColumn(self.column, self.number()).hint("rebalance", self.column)
 
+    def as_stored(self, column: str) -> "Partitioning":
+        """This kind of partitioning with the sizes that a stored partition column names."""
+        sizes = _COLUMN_NAME.fullmatch(column)
+        if not sizes or bool(sizes[1]) != bool(self.days):
+            raise LayoutError(f"The table is partitioned by {column}, which is not like {self.column}")
+        return replace(self, days=sizes[1] and int(sizes[1]), buckets=int(sizes[2] or 1))
 
-def by_period(spark: SparkSession, time: str = TIME) -> Partitioning:
-    """Partitions of consecutive days, for tables whose changes cluster in time.
+    def _period(self) -> Column:
+        return F.floor(F.unix_date(F.col(self.time).cast("date")) / self.days)
 
-    A cluster gets one per day. Data that fits one machine would end up in tiny files that way.
-    """
-    days = int_setting(spark, PERIOD_SETTING, 28 if is_single_machine(spark) else 1)
-    return Partitioning(f"period_of_{days}_days", f"int(floor(unix_date(date({time})) / {days}))")
+
+def by_period(spark: SparkSession, time: str = TIME) -> Partitioning:
+    """Partitions of consecutive days and a bucket of zones, for new tables whose changes cluster in time."""
+    return replace(by_zone(spark), days=int_setting(spark, PERIOD_SETTING, DEFAULT_PERIOD_DAYS), time=time)
 
 
 def by_zone(spark: SparkSession) -> Partitioning:
-    """Partitions of whole zones, for tables whose rows depend on a zone's entire history."""
-    buckets = int_setting(spark, ZONE_BUCKETS_SETTING, 4 if is_single_machine(spark) else 256)
-    return Partitioning(f"zone_bucket_of_{buckets}", f"int(pmod(xxhash64({ZONE}), {buckets}))")
+    """Partitions of whole zones, for new tables with a few rows per zone."""
+    return Partitioning(None, int_setting(spark, ZONE_BUCKETS_SETTING, DEFAULT_ZONE_BUCKETS))
 
 
-@dataclass(frozen=True)
 class PartitionedTable:
-    """A plain partitioned Parquet folder, which any tool can read. It takes one writer at a time."""
+    """A plain partitioned Parquet folder, which any tool can read. It takes one writer at a time.
 
-    spark: SparkSession
-    path: str
-    layout: Layout
-    partitioning: Partitioning
+    An existing table keeps the partition sizes that it was written with. Updates are staged in their final
+    layout and published by renaming, so rows are written once and a stop midway loses nothing. A superseded
+    partition is deleted if this object wrote it; one from an earlier run is kept under ``_replaced``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, partitioning: Partitioning):
+        self.spark = spark
+        self.path = path
+        self.layout = layout
+        folders = files.children(spark, path) + files.matching(spark, f"{path}/_staging", "*/*=*")
+        stored = next((name.rpartition("/")[2].partition("=")[0] for name in folders if "=" in name), None)
+        self.partitioning = partitioning.as_stored(stored) if stored else partitioning
+        self._published: dict[int, list[str]] = {}
 
     def partitions(self) -> set[int]:
         """The partitions that are stored."""
-        folders = [name.split("=") for name in files.children(self.spark, self.path) if "=" in name]
-        foreign = {column for column, _ in folders} - {self.partitioning.column}
-        if foreign:
-            raise LayoutError(f"{self.path} is partitioned by {foreign.pop()}, not {self.partitioning.column}")
-        return {int(value) for _, value in folders}
+        return _numbers(files.children(self.spark, self.path))
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which the rows belong."""
+        return {row[0] for row in rows.select(self.partitioning.number()).distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, in which case no other files are even listed."""
         stored = self.partitions()
-        wanted = sorted(stored if partitions is None else stored.intersection(partitions))
-        if not wanted:
-            return small_table(self.spark, [], ddl(self.layout))
-        return self.spark.read.schema(ddl(self.layout)).parquet(*map(self._folder, wanted), recursiveFileLookup=True)
+        wanted = stored if partitions is None else stored.intersection(partitions)
+        return self._read([self._folder(partition) for partition in sorted(wanted)])
+
+    def read_batch(self, partitions: Collection[int], batch_id: int) -> DataFrame:
+        """The rows of a batch, in the partitions that :meth:`append_once` returned for it."""
+        return self._read([f"{self._folder(partition)}/{_BATCH}={batch_id}" for partition in sorted(partitions)])
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Overwrite, or append to, the partitions in which the rows belong. Others stay as they are."""
-        self._write(rows, mode, {})
-
-    def rewrite(self, partitions: Collection[int], rows: DataFrame) -> None:
-        """Make rows from another table the whole content of the partitions, even if some become empty."""
-        before = {partition: self._entries(partition) for partition in self.partitions().intersection(partitions)}
-        self.write(rows)
-        for partition, entries in before.items():
-            if self._entries(partition) == entries:
-                self.read(()).write.parquet(self._folder(partition), "overwrite")
+        self._write(rows, self.path, mode, {})
 
     def seed(self, rows: Callable[[], DataFrame]) -> None:
         """Fill a new table, or make sure that an existing one is whole. It never undoes a merge."""
@@ -97,56 +124,68 @@ class PartitionedTable:
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Replace each partition that the changes touch by ``combine(its rows and the changes)``."""
-        self._update(self._partitions_of(changes), lambda stored: combine(stored.union(changes.select(*self.layout))))
+        self.update(self.partitions_of(changes), lambda stored: combine(stored.union(changes.select(*self.layout))))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows, each replacing the stored row with its key."""
         new = rows.select(*self.layout)
-        self._update(self._partitions_of(new), lambda stored: stored.join(new, list(keys), "anti").unionByName(new))
+        self.update(self.partitions_of(new), lambda stored: stored.join(new, list(keys), "anti").unionByName(new))
+
+    def update(self, partitions: Collection[int], updated: Combine) -> None:
+        """Make ``updated(their rows)`` the whole content of the partitions, even if some become empty."""
+        self._finish_interrupted_update()
+        if not partitions:
+            return
+        name = uuid.uuid4().hex
+        staged = f"{self.path}/_staging/{name}"
+        self._write(updated(self.read(partitions)), staged, "errorifexists", {})
+        for emptied in self.partitions().intersection(partitions) - _numbers(files.children(self.spark, staged)):
+            files.make_folder(self.spark, self._folder(emptied, staged))
+        files.mark_complete(self.spark, staged)
+        self._publish(name, is_own=True)
+        files.delete_own(self.spark, staged)
 
     def append_once(self, rows: DataFrame, batch_id: int) -> set[int]:
         """Append a numbered batch, unless that was done before. Returns the partitions that hold it apart."""
         self._finish_interrupted_update()
         batch = f"{_BATCH}={batch_id}"
         if not self._is_done(batch):
-            self._write(rows, "overwrite", {_BATCH: F.lit(batch_id)})
+            self._write(rows, self.path, "overwrite", {_BATCH: F.lit(batch_id)})
             self._mark_done(batch)
-        return {found for found in self.partitions() if files.exists(self.spark, f"{self._folder(found)}/{batch}")}
+        return _numbers(files.matching(self.spark, self.path, f"*=*/{batch}"))
 
     def compact(self, partitions: Collection[int], combine: Combine, batches: int) -> None:
         """Replace by ``combine(its rows)`` each of the partitions that has gathered so many batches."""
         crowded = {p for p in partitions if sum(name.startswith(_BATCH) for name in self._entries(p)) >= batches}
-        self._update(crowded, combine)
+        self.update(crowded, combine)
 
-    def _write(self, rows: DataFrame, mode: str, subfolders: dict[str, Column]) -> None:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], ddl(self.layout))
+        return self.spark.read.schema(ddl(self.layout)).parquet(*folders, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, path: str, mode: str, subfolders: dict[str, Column]) -> None:
         placed = self.partitioning.arrange(rows.select(*self.layout)).withColumns(subfolders)
         writer = placed.write.partitionBy(self.partitioning.column, *subfolders)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode)
-
-    def _update(self, partitions: set[int], updated: Combine) -> None:
-        """New rows are staged in full before anything is overwritten, so a stop midway loses nothing."""
-        self._finish_interrupted_update()
-        if not partitions:
-            return
-        name = uuid.uuid4().hex
-        staged = f"{self.path}/_staging/{name}"
-        updated(self.read(partitions)).write.parquet(staged)
-        files.mark_complete(self.spark, staged)
-        self._publish(name)
-        file_system, own_folder = files.resolve(self.spark, staged)
-        file_system.delete(own_folder, True)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode)
 
     def _finish_interrupted_update(self) -> None:
         for name in files.children(self.spark, f"{self.path}/_staging"):
-            if files.is_complete(self.spark, f"{self.path}/_staging/{name}") and not self._is_done(name):
-                self._publish(name)
-
-    def _publish(self, name: str) -> None:
-        self.write(self.spark.read.schema(ddl(self.layout)).parquet(f"{self.path}/_staging/{name}"))
-        self._mark_done(name)
-
-    def _partitions_of(self, rows: DataFrame) -> set[int]:
-        return {row[0] for row in rows.selectExpr(self.partitioning.sql).distinct().collect()}
+            if files.is_complete(self.spark, f"{self.path}/_staging/{name}"):
+                self._publish(name, is_own=False)
+
+    def _publish(self, name: str, is_own: bool) -> None:
+        """Move each partition that is still staged into place. This can be repeated after a stop."""
+        staged, stored = f"{self.path}/_staging/{name}", self.partitions()
+        for partition in sorted(_numbers(files.children(self.spark, staged))):
+            folder = self._folder(partition)
+            if self._published.pop(partition, None) == self._entries(partition):
+                files.delete_own(self.spark, folder)
+            elif partition in stored:
+                files.move(self.spark, folder, self._folder(partition, f"{self.path}/_replaced/{name}"))
+            files.move(self.spark, self._folder(partition, staged), folder)
+            if is_own:
+                self._published[partition] = self._entries(partition)
 
     def _entries(self, partition: int) -> list[str]:
         return files.children(self.spark, self._folder(partition))
@@ -157,5 +196,9 @@ class PartitionedTable:
     def _mark_done(self, label: str) -> None:
         files.mark_complete(self.spark, f"{self.path}/_done/{label}")
 
-    def _folder(self, partition: int) -> str:
-        return f"{self.path}/{self.partitioning.column}={partition}"
+    def _folder(self, partition: int, root: str | None = None) -> str:
+        return f"{root or self.path}/{self.partitioning.column}={partition}"
+
+
+def _numbers(paths: Sequence[str]) -> set[int]:
+    return {int(path.partition("/")[0].partition("=")[2]) for path in paths if "=" in path}

@@ -80,7 +80,7 @@ class GenerationMix(SummarizingJob):
         reading = {name: TABLES["generation_readings"][name] for name in (*READING_KEY, *REVISION_ORDER)}
         self.state = self.table("readings", reading | late_rows, by_period(spark, "reading_time"))
         mix = ZONE_HOUR | late_rows | doubles(TOTAL, RENEWABLE, SHARE)
-        self.output = self.table("hourly_mix", mix, by_period(spark))
+        self.output = self.output_table("hourly_mix", mix)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.set_aside(actual_readings(batch).where(self.is_late), "late_readings", batch_id)
@@ -108,7 +108,7 @@ class CarbonHours(SummarizingJob):
         super().__init__(spark, folder)
         self.state = self.table("readings", ZONE_HOUR | doubles(CARBON), by_period(spark))
         layout = ZONE_HOUR | {"reading_count": "bigint", "is_complete": "boolean", CARBON: "double"}
-        self.output = self.table("carbon_hours", layout, by_period(spark))
+        self.output = self.output_table("carbon_hours", layout)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return with_instants(batch).dropna(subset=[TIME, CARBON])
@@ -133,7 +133,7 @@ class HourlyAssembly(SummarizingJob):
         super().__init__(spark, folder)
         self.generation_columns = generation_columns
         self.state = self.table("tallies", tally_layout(generation_columns), by_period(spark))
-        self.output = self.table("validated_hours", HOURLY, by_period(spark))
+        self.output = self.output_table("validated_hours", HOURLY)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return add_tallies(batch.dropna(subset=TIME))

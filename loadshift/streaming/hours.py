@@ -1,18 +1,23 @@
-"""Streaming jobs on hourly rows: corrections, advice, outages, features and recommendations."""
+"""Streaming jobs on hourly rows: corrections, advice, outages, features, forecasts and recommendations."""
 
+from dataclasses import replace
+from datetime import datetime
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadshift.forecasting.features import PRICE_FEATURES, with_history
-from loadshift.functions.clock import LOCAL_TIME_ZONE, LocalClock
+from loadshift.forecasting.features import LOOKBACK_HOURS, PRICE_FEATURES, TARGET_TIME, cyclical_calendar, with_history
+from loadshift.forecasting.metrics import PREDICTED, residuals
+from loadshift.functions.clock import HOURS_PER_DAY, LOCAL_TIME_ZONE, LocalClock, hours, time_literal
 from loadshift.functions.labels import hour_status
 from loadshift.operators.corrections import as_changes, check_staged, resolve_versions
 from loadshift.operators.flags import apply_limits, thresholds
-from loadshift.operators.gaps import BITMAP, gap_runs, hour_bitmaps, merge_bitmaps
-from loadshift.operators.relational import join_lookup
+from loadshift.operators.gaps import BITMAP, gap_runs, hour_bitmaps, join_open_ends, merge_bitmaps, open_ends
+from loadshift.operators.relational import join_lookup, union_by_name
 from loadshift.operators.windows import LOWEST_CARBON, LOWEST_COST, WINDOW_HOURS, pick_by_priority, window_means
-from loadshift.schemas import CARBON, HOURLY, PER_ZONE, PRICE, ZONE, ZONE_HOUR, ddl, doubles
+from loadshift.schemas import CARBON, HOURLY, PER_ZONE, PRICE, TIME, ZONE, ZONE_HOUR, ddl, doubles
 from loadshift.sources import files
 from loadshift.sources.partitioned import PartitionedTable, by_period, by_zone
 from loadshift.sources.tables import write_result
@@ -66,32 +71,36 @@ class HourAdvice(StreamJob):
 
 
 class GapMonitor(SummarizingJob):
-    """Keep the list of gaps in each zone's hours current; a backfilled hour shortens or splits one."""
+    """Keep the list of gaps in each zone's hours current; a backfilled hour shortens or splits one.
+
+    Gaps are stored by period, so that a new hour never touches older history. The time before a period's first
+    hour and after its last is stored as two gaps with an open end, which the result joins across periods.
+    """
 
-    LAYOUT = {ZONE: "string", "gap_start": "timestamp_ntz", "gap_end": "timestamp_ntz", "missing_hours": "bigint"}
+    PERIOD = {ZONE: "string", "period_start": "timestamp_ntz"}
+    GAP = {"gap_start": "timestamp_ntz", "gap_end": "timestamp_ntz"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.state = self.table("hours_seen", BITMAP, by_zone(spark))
-        self.output = self.table("open_gaps", self.LAYOUT, by_zone(spark))
+        self.state = self.table("hours_seen", self.PERIOD | BITMAP, by_period(spark, "period_start"))
+        self.output = self.output_table("open_gaps", self.PERIOD | self.GAP, "period_start")
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return hour_bitmaps(batch)
+        period_start = replace(self.state.partitioning, time=TIME).period_start()
+        return hour_bitmaps(batch.withColumn("period_start", period_start), list(self.PERIOD))
 
     def combine(self, summaries: DataFrame) -> DataFrame:
-        return merge_bitmaps(summaries)
+        return merge_bitmaps(summaries, list(self.PERIOD))
 
     def derive(self, summary: DataFrame) -> DataFrame:
-        return gap_runs(summary)
+        return union_by_name([gap_runs(summary, list(self.PERIOD)), open_ends(summary, list(self.PERIOD))])
 
+    def result(self) -> DataFrame:
+        return join_open_ends(self.output.read(), "period_start")
 
-class RollingPrices(SummarizingJob):
-    """Keep the price features of every hour that has a full day of consecutive hours behind it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.state = self.table("prices", ZONE_HOUR | doubles(PRICE), by_period(spark))
-        self.output = self.table("price_features", ZONE_HOUR | doubles(*PRICE_FEATURES), by_period(spark))
+class HistoryJob(SummarizingJob):
+    """A job whose result for an hour rests on the 23 hours before it and the one after it."""
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return batch
@@ -99,14 +108,52 @@ class RollingPrices(SummarizingJob):
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.distinct()
 
+    def refresh(self, partitions: set[int], added: DataFrame) -> None:
+        """Derive the zones' days that the added hours can change, from the days that those rest on."""
+        changed = _days_around(added, -1, LOOKBACK_HOURS)
+        needed = _days_around(changed, -LOOKBACK_HOURS, HOURS_PER_DAY)
+        history = self.combine(_on_days(self.state.read(self.state.partitions_of(needed)), needed, "semi"))
+        derived = _on_days(self.derive(history), changed, "semi").select(*self.output.layout)
+        touched = self.output.partitions_of(changed)
+        self.output.update(touched, lambda stored: _on_days(stored, changed, "anti").unionByName(derived))
+
+
+class RollingPrices(HistoryJob):
+    """Keep the price features of every hour that has a full day of consecutive hours behind it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.state = self.table("prices", ZONE_HOUR | doubles(PRICE), by_period(spark))
+        self.output = self.output_table("price_features", ZONE_HOUR | doubles(*PRICE_FEATURES))
+
     def derive(self, summary: DataFrame) -> DataFrame:
         return with_history(summary).where("has_full_day")
 
-    def refresh(self, partitions: set[int]) -> None:
-        """An hour can complete features in the next period, and features look back into the previous one."""
-        affected = partitions | {period + 1 for period in partitions}
-        features = self.derive(self.combine(self.state.read(affected | {period - 1 for period in partitions})))
-        self.output.write(features.where(F.expr(self.output.partitioning.sql).isin(*affected)))
+
+class LiveForecast(HistoryJob):
+    """Forecast each zone's next hour with a saved model as soon as a full day of hours has arrived.
+
+    ``actual`` and ``residual`` are null until the forecast hour arrives too.
+    """
+
+    FIGURES = doubles("actual", "persistence", PREDICTED, "residual")
+
+    def __init__(self, spark: SparkSession, folder: str, model_path: str, first_target: datetime = datetime.min):
+        super().__init__(spark, folder)
+        self.model = PipelineModel.load(model_path)
+        self.first_target = first_target
+        self.state = self.table("hours", HOURLY, by_period(spark))
+        self.output = self.output_table("forecasts", ZONE_HOUR | {TARGET_TIME: "timestamp_ntz"} | self.FIGURES)
+
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return batch.where(F.col(TIME) + hours(HOURS_PER_DAY) >= time_literal(self.first_target))
+
+    def derive(self, summary: DataFrame) -> DataFrame:
+        ready = with_history(summary).where("has_full_day").withColumns(cyclical_calendar(F.col(TARGET_TIME)))
+        return residuals(self.model.transform(ready)).withColumn(TIME, F.col(TARGET_TIME) - hours(1))
+
+    def result(self) -> DataFrame:
+        return self.output.read().drop(TIME)
 
 
 class BestWindows(SummarizingJob):
@@ -128,7 +175,7 @@ class BestWindows(SummarizingJob):
         self.size = size
         self.time_zone = time_zone
         self.state = self.table("hour_sums", self.SUMS, by_zone(spark))
-        self.output = self.table("best_windows", self.LAYOUT, by_zone(spark))
+        self.output = self.output_table("best_windows", self.LAYOUT)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return self.combine(batch.withColumns({"hour_local": LocalClock(self.time_zone).hour, "hours": F.lit(1)}))
@@ -148,3 +195,14 @@ class BestWindows(SummarizingJob):
         windows = window_means(profile, PER_ZONE, self.size, F.max("zone_hours").alias("observed_hours"))
         complete = windows.where(F.col("hours_seen") == self.size)
         return pick_by_priority(complete, PER_ZONE, (LOWEST_COST, LOWEST_CARBON))
+
+
+def _days_around(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """The zones and UTC midnights of the days that lie from ``first`` to ``last`` hours after any row."""
+    days = F.sequence(*((F.col(TIME) + hours(offset)).cast("date") for offset in (first, last)))
+    return rows.select(ZONE, F.explode(days.cast("array<timestamp_ntz>")).alias(TIME)).distinct()
+
+
+def _on_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    day = F.col(TIME).cast("date").alias("day")
+    return rows.select("*", day).join(days.select(ZONE, day), [ZONE, "day"], how).drop("day")

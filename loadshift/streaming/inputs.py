@@ -5,18 +5,24 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from loadshift.schemas import TABLES, ddl
+from loadshift.session import int_setting
 from loadshift.sources import files
 from loadshift.sources.tables import read_table, table_path
 
+BATCH_BYTES_SETTING = "spark.loadshift.streams.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 8 << 30
 BACKFILL_BATCHES = 3
 
 _FILES_PER_BATCH = 6
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the named table's schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with the named table's schema.
+
+    A batch is bounded by a number of files if one is given, and otherwise by the session's limit in bytes.
+    """
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", _batch_bytes(spark))
+    return spark.readStream.schema(ddl(TABLES[table])).option(*bound).parquet(folder)
 
 
 def backfill(
@@ -25,7 +31,7 @@ def backfill(
     """A stored table as a stream of at least so many batches, to bring a new streaming job up to date.
 
     A batch is made of whole files. A table with too few is first cut into more files, once, in
-    ``work_dir``; any other table is streamed from where it lies.
+    ``work_dir``; any other table is streamed from where it lies, a large one in batches of bounded bytes.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < max(batches, 2):
@@ -35,4 +41,11 @@ def backfill(
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, "overwrite")
             files.mark_complete(spark, folder)
         rows = read_table(spark, f"{work_dir}/backfill", table)
+    file_system, location = files.resolve(spark, folder)
+    if file_system.getContentSummary(location).getLength() > batches * _batch_bytes(spark):
+        return watch_folder(spark, folder, table)
     return watch_folder(spark, folder, table, max(len(rows.inputFiles()) // batches, 1))
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return int_setting(spark, BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)

@@ -1,11 +1,14 @@
 """What all streaming jobs share: a folder, saved progress and exactly-once updates."""
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loadshift.schemas import Layout
+from loadshift.functions.clock import hour_number
+from loadshift.schemas import TIME, ZONE, Layout
 from loadshift.sources.partitioned import PartitionedTable, Partitioning
 
 COMPACT_AFTER_BATCHES = 24
@@ -62,8 +65,8 @@ class BatchwiseJob(StreamJob):
 class SummarizingJob(BatchwiseJob):
     """A job whose result follows from summaries that can be combined in any order.
 
-    Each batch appends its own summary to ``state``, exactly once, and the result is derived anew for
-    the partitions that it touched. A partition that has gathered many summaries is compacted to one.
+    Each batch appends its own summary to ``state``, exactly once, and the result is derived anew only for
+    the zones and hours in the batch. A partition that has gathered many summaries is compacted to one.
     """
 
     state: PartitionedTable
@@ -80,17 +83,31 @@ class SummarizingJob(BatchwiseJob):
 
     @abstractmethod
     def derive(self, summary: DataFrame) -> DataFrame:
-        """The result rows for the combined summary of whole partitions."""
+        """The result rows for the combined summary of some zones and hours."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.state.append_once(self.summarize(batch), batch_id)
         if touched:
-            self.refresh(touched)
+            self.refresh(touched, self.state.read_batch(touched, batch_id))
             self.state.compact(touched, self.combine, self.compact_after)
 
-    def refresh(self, partitions: set[int]) -> None:
-        """Bring the result up to date after these partitions of the state have changed."""
-        self.output.rewrite(partitions, self.derive(self.combine(self.state.read(partitions))))
+    def refresh(self, partitions: set[int], added: DataFrame) -> None:
+        """Bring the result up to date after summaries were added to these partitions of the state."""
+        changed = added.select(_scope(self.state).alias("changed")).distinct()
+        summaries = self.state.read(partitions).join(changed, _scope(self.state) == F.col("changed"), "semi")
+        derived = self.derive(self.combine(summaries)).select(*self.output.layout)
+        is_stale = _scope(self.output) == F.col("changed")
+        self.output.update(partitions, lambda stored: stored.join(changed, is_stale, "anti").union(derived))
 
     def result(self) -> DataFrame:
         return self.output.read()
+
+    def output_table(self, name: str, layout: Layout, time: str = TIME) -> PartitionedTable:
+        """A table whose partitions are those of the state."""
+        return self.table(name, layout, replace(self.state.partitioning, time=time))
+
+
+def _scope(table: PartitionedTable) -> Column:
+    """What a row's result depends on: its zone and hour, or only its zone in a table without periods."""
+    hour = hour_number(F.col(table.partitioning.time)) if table.partitioning.days else F.lit(0)
+    return F.struct(ZONE, hour.alias("hour"))

@@ -7,7 +7,7 @@ class Stop(Exception):
     """Stands for a crash."""
 
 
-def fail_once(monkeypatch: pytest.MonkeyPatch, owner: type, method: str, after: bool = False) -> None:
+def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, method: str, after: bool = False) -> None:
     """Make the method's next call raise :class:`Stop`, before or after doing its work."""
     original = getattr(owner, method)
 

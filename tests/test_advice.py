@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from loadshift.operators import savings, windows
+from loadshift.operators.confidence import window_confidence
+from loadshift.operators.flags import with_flags
 from loadshift.operators.planner import with_observation
 from loadshift.plans.advice import answer_plans, assess_charging
+from loadshift.queries.advice import rank_windows
+from loadshift.queries.models import recommendation_confidence
 from loadshift.sources.tables import small_table
 from tests import rows as r
 
@@ -130,3 +134,40 @@ def test_plans_are_answered_in_words_or_set_aside_with_a_reason(spark, folder):
     set_aside = spark.read.parquet(f"{folder}/priced_plans/outcome=quarantined")
     reasons = dict(r.values(set_aside, "plan_id", "reason"))
     assert reasons == {3: "energy_out_of_range", 4: "no_observation", 5: "no_window"}
+
+
+def test_the_chart_marks_the_window_of_each_priority_or_a_fixed_one(spark):
+    day = profile(spark, whole_day(price={3: 0.1, 4: 0.1}, carbon={13: 100.0, 14: 100.0}))
+    chart = windows.priority_chart(day, [windows.LOWEST_COST, windows.LOWEST_CARBON], size=2)
+    assert chart.count() == 48
+    assert r.values(chart.where("is_recommended"), "priority", "hour_local", "avg_carbon", "window_label") == [
+        ("Lowest carbon", 13, 100, "13:00–15:00"),
+        ("Lowest carbon", 14, 100, "13:00–15:00"),
+        ("Lowest cost", 3, 300, "03:00–05:00"),
+        ("Lowest cost", 4, 300, "03:00–05:00"),
+    ]
+    assert r.values(windows.mark_hours(day, range(12, 16)).where("is_recommended"), "hour_local") == [12, 13, 14, 15]
+
+
+def test_a_window_wins_as_often_as_its_date_is_in_the_majority(spark):
+    """Of three dates, two favour 05:00 and one 09:00, which has most of three draws with a chance of 7 in 27."""
+    hours = [
+        r.hour(24 * day + hour - SUMMER_OFFSET, *((0.1, 100.0) if hour == best else (0.2, 300.0)), zone=zone)
+        for day, best in enumerate((5, 5, 9))
+        for hour in (5, 9)
+        for zone in ("A-1", "B-1")
+    ]
+    shares = window_confidence(with_flags(r.table(spark, "hourly_data", hours)), size=1)
+    won = r.values(shares.where("win_share > 0"), "window_start", "date_count", "is_recommended", "win_share")
+    assert won[::2] == won[1::2]
+    assert won[::2] == [(5, 3, True, pytest.approx(20 / 27, abs=0.04)), (9, 3, False, pytest.approx(7 / 27, abs=0.04))]
+    assert shares.count() == 48
+
+
+def test_confidence_is_about_the_window_that_ranks_first(spark, awkward_dir):
+    shares = recommendation_confidence(spark, awkward_dir)
+    first = rank_windows(spark, awkward_dir).where("window_rank = 1")
+    key = "zone_code", "window_start"
+    assert r.values(shares.where("is_recommended"), *key) == r.values(first, *key)
+    totals = r.values(shares.groupBy("zone_code").sum("win_share"), "sum(win_share)")
+    assert totals == pytest.approx([1] * len(totals))

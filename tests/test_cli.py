@@ -1,7 +1,11 @@
+import re
+
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from loadshift import cli
 from loadshift.sources.catalog import scratch_table
+from loadshift.sources.csv_files import REQUIRED_EXTRACT_COLUMNS
 from tests import rows as r
 
 
@@ -30,7 +34,53 @@ def test_load_correct_and_query_the_stored_table(spark, run, folder):
 
 def test_advice_comes_from_the_exported_extract(run, sample_dir, folder):
     assert "rows" in run("export", "--data", sample_dir, "--output", folder)
-    assert "Lowest carbon" in run("advise", "--extract", f"{folder}/dashboard_extract")
+    assert "Lowest carbon" in run("advise", "--extract", f"{folder}/dashboard_extract", "--priority", "all")
+
+
+def test_advice_follows_the_choices_on_an_extract_without_zones(run, tmp_path):
+    figures = {0: "0.3,0.5,100", 1: "0.2,0.5,200", 2: "0.1,0.5,300"}
+    lines = (f"2024-06-03 0{n}:00:00,2024-06-03 0{n}:00:00,2024-06-03,{n},{own},0,0,0" for n, own in figures.items())
+    extract = tmp_path / "extract.csv"
+    extract.write_text("\n".join([",".join(REQUIRED_EXTRACT_COLUMNS), *lines]))
+    advise = ("advise", "--extract", str(extract), "--window-hours", "2", "--priority")
+
+    assert "01:00–03:00" in run(*advise, "Lowest cost")
+    assert re.search("NL.*00:00–02:00", run(*advise, "Lowest carbon", "--zone", "NL"))
+
+
+def test_the_chart_follows_the_time_zone(run, folder):
+    r.write_table(f"{folder}/hourly_data.parquet", "hourly_data", [r.hour(0)])
+    assert "09:00–10:00" in run("hours", "--data", folder, "--window-hours", "1", "--time-zone", "Asia/Tokyo")
+
+
+def test_an_older_correction_that_comes_late_changes_neither_table_nor_summary(spark, run, folder):
+    table = scratch_table(spark)
+    table.replace(r.table(spark, "hourly_data", [r.hour(0)]))
+    for received in (9, 8):
+        data = f"{folder}/{received}"
+        staged = r.staged(10 - received, 0, received=received, price=float(received))
+        r.write_table(f"{data}/hourly_staging.parquet", "hourly_staging", [staged])
+        places = ("--data", data, "--output", folder, "--warehouse", table.warehouse_dir, "--database", table.database)
+        run("upsert", *places)
+        run("refresh", *places)
+    summary = spark.read.parquet(f"{folder}/daily_summary")
+    assert r.values(table.read(), "electricity_price") == r.values(summary, "avg_price") == [9]
+
+
+def test_hours_are_loaded_into_a_database_and_read_from_it(spark, run, folder, monkeypatch):
+    """A view stands in for the database, behind Spark's JDBC reader and writer."""
+
+    def write(writer, _url, table, *_options) -> None:
+        spark.createDataFrame(writer._df.collect(), writer._df.schema).createOrReplaceTempView(table)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda _reader, _url, table, **_: spark.sql(f"SELECT * FROM {table}"))
+    for name, rows in r.raw_hour(0).items():
+        r.write_table(f"{folder}/{name}.parquet", name, rows)
+    database = ("--jdbc-url", "jdbc:none", "--jdbc-table", "remote_hours")
+
+    assert "Loaded 1 hours" in run("load", "--data", folder, "--output", folder, *database)
+    assert "02:00–03:00" in run("hours", "--window-hours", "1", *database)
 
 
 @pytest.mark.parametrize(

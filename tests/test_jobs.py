@@ -1,20 +1,26 @@
 """What the batch jobs write, and how they behave when they are stopped or run again."""
 
+from datetime import timezone
 from pathlib import Path
 
 import pytest
 
 from loadshift.errors import ConstraintError
-from loadshift.plans import corrections, load
+from loadshift.operators.alignment import align_feeds
+from loadshift.operators.feeds import Horizon
+from loadshift.operators.generation import RENEWABLE_WORDS
+from loadshift.plans import corrections, ingest, load
 from loadshift.plans.chain import RecommendationChain
 from loadshift.plans.report import explore
 from loadshift.queries import storage_sql
+from loadshift.schemas import RAW_FEED_TABLES
 from loadshift.sources.catalog import scratch_table
+from loadshift.sources.csv_files import read_feed
 from loadshift.sources.tables import read_hourly, read_table
 from tests import rows as r
 from tests.comparison import assert_same_rows, run_sql
 from tests.failures import Stop, fail_once
-from tests.rows import at
+from tests.rows import at, iso
 
 
 def test_the_load_accounts_for_what_it_leaves_out(spark, folder):
@@ -96,3 +102,35 @@ def test_exploration_writes_its_tables_only_for_a_valid_history(spark, folder):
     explore(r.table(spark, "hourly_data", [r.hour(0)]), folder)
     written = {path.name for path in Path(folder).iterdir()}
     assert written == {"hourly_profile", "price_by_hour", "price_by_weekday", "daily_price_trend", "ranked_windows"}
+
+
+def test_any_number_of_production_types_lands(spark, folder):
+    readings = r.table(spark, "generation_readings", (r.reading(0, f"Type {n}", float(n)) for n in range(1001)))
+    ingest.ingest_feeds(r.table(spark, "feed_payloads", []), readings, folder)
+    (landed,) = read_feed(spark, folder, "generation").collect()
+    assert [landed[f"Type {n}"] for n in range(1001)] == list(range(1001))
+
+
+def test_the_caller_chooses_which_columns_are_renewable(spark):
+    feeds = r.raw_feeds(spark, r.raw_hour(0))
+    feeds["generation"] = feeds["generation"].selectExpr("zone_code", "time_text", "1D AS hydro_lake", "3D AS peat")
+    assert r.values(align_feeds(feeds), "renewable_share") == [0.25]
+    assert r.values(align_feeds(feeds, RENEWABLE_WORDS), "renewable_share") == [0]
+
+
+def test_refetch_requests_count_the_hours_that_wait_for_one_feed(spark, folder):
+    quarters = r.series(*([iso(n / 4), 1] for n in range(11)))
+    payloads = [
+        r.payload(1, "prices", r.price_body((iso(0), 1), (iso(1), 1), (iso(2.5), 1))),
+        r.payload(2, "prices", r.price_body((iso(1), None)), fetched=1),
+        r.payload(3, "weather", r.weather_body([iso(n) for n in range(4)], [1] * 4, [1, 1, 1, None])),
+        r.payload(4, "carbon", [r.footprint(quarters)]),
+    ]
+    readings = r.table(spark, "generation_readings", (r.reading(n + 0.5, "Solar", 1.0) for n in range(9)))
+    horizons = dict.fromkeys(RAW_FEED_TABLES, Horizon(*(at(n).replace(tzinfo=timezone.utc) for n in (0, 4))))
+    requests = ingest.plan_refetch(r.table(spark, "feed_payloads", payloads), readings, horizons, folder)
+    assert r.values(requests, "feed", "request_start", "request_end", "missing_hours", "blocked_hours") == [
+        ("carbon", at(2), at(4), 2, 0),
+        ("prices", at(1), at(4), 3, 1),
+        ("weather", at(3), at(4), 1, 0),
+    ]

@@ -80,3 +80,19 @@ def test_newest_reading_goes_by_fetch_then_payload_then_place(spark):
     ]
     newest = newest_readings(decode_payloads(r.table(spark, "feed_payloads", payloads)), "prices")
     assert r.values(newest, "timestamp_utc", "electricity_price") == [(at(0), None), (at(1), 1), (at(2), 2)]
+
+
+def test_the_last_value_of_a_repeated_key_counts_in_any_session(spark):
+    def repeating(body: object, key: str) -> str:
+        return json.dumps(body).replace(f'"{key}":', f'"{key}": "first", "{key}":')
+
+    bodies = [
+        ("prices", repeating(r.price_body((iso(0), 2)), "price")),
+        ("weather", repeating(r.weather_body([iso(0)], [3], [4]), "hourly")),
+        ("carbon", repeating(GOOD, "valid")),
+        ("carbon", repeating(GOOD, "valid") + " trailing"),
+    ]
+    landed = r.table(spark.newSession(), "feed_payloads", (r.payload(n, *body) for n, body in enumerate(bodies)))
+    value = "coalesce(electricity_price, wind_speed, carbon_intensity_gco2_kwh) AS value"
+    decoded = r.values(decode_payloads(landed).selectExpr("*", value), "payload_id", "value", "reason")
+    assert decoded == [(0, 2, None), (1, 3, None), (2, 1, None), (3, None, "not_json")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadshift.forecasting.features import with_history
 from loadshift.operators.relational import join_lookup
-from loadshift.queries import advice, dashboard, features, ingestion, savings, savings_sql
+from loadshift.queries import advice, all_queries, dashboard, features, ingestion, savings, savings_sql
 from loadshift.schemas import CARBON, PRICE, TIME, ZONE
 from loadshift.sources.scratch import shared_root
 from tests import rows as r
@@ -114,3 +114,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("name", ["approx_quartile_thresholds", "approx_generation_quartiles", "approx_feed_coverage"])
+def test_estimates_scan_at_full_width_and_merge_in_bundles(spark, sample_dir, name):
+    plan = physical_plan(all_queries()[name](spark, sample_dir))
+    assert "Coalesce" not in plan
+    assert re.search(r"Exchange hashpartitioning\(.*_bundle", plan)

@@ -3,22 +3,22 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter, SparkSession
 
-from loadshift.errors import ConstraintError, LayoutError
+from loadshift.errors import ConstraintError, LayoutError, ReconciliationError
 from loadshift.operators.alignment import align_feeds
 from loadshift.plans import views
 from loadshift.plans.ingest import write_feeds
 from loadshift.queries import dashboard_sql
 from loadshift.schemas import CARBON, HOUR_KEY, HOURLY, PRICE, TIME
-from loadshift.sources import csv_files
+from loadshift.sources import csv_files, files
 from loadshift.sources.batches import read_batches
-from loadshift.sources.catalog import HourlyTable, list_objects, scratch_table
+from loadshift.sources.catalog import HourlyTable, drop_scratch_databases, list_objects, scratch_table
 from loadshift.sources.jdbc import DatabaseTable
-from loadshift.sources.partitioned import PERIOD_SETTING, PartitionedTable, by_period
+from loadshift.sources.partitioned import PERIOD_SETTING, ZONE_BUCKETS_SETTING, PartitionedTable, by_period, by_zone
 from loadshift.sources.tables import read_hourly
 from tests import rows as r
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tests.failures import Stop, fail_once
 from tests.rows import NAN, at
 
@@ -30,7 +30,7 @@ def hours(spark, *times: int, **other):
 
 
 def data_files(path: str) -> set[Path]:
-    return {file for file in Path(path).rglob("*.parquet") if "_staging" not in file.parts}
+    return {file for file in Path(path).rglob("*.parquet") if not {"_staging", "_replaced"} & set(file.parts)}
 
 
 @pytest.fixture
@@ -50,26 +50,74 @@ def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, partitioned
     assert spark.read.parquet(partitioned.path).count() == 4
 
 
-def test_a_partition_lost_while_it_was_overwritten_comes_back(spark, partitioned, monkeypatch):
-    fail_once(monkeypatch, PartitionedTable, "write")
+@pytest.mark.parametrize("step", ["move", "delete_own"])
+def test_a_partition_lost_while_it_was_overwritten_comes_back(spark, partitioned, monkeypatch, step):
+    if step == "delete_own":
+        partitioned.upsert(hours(spark, 0), HOUR_KEY)
+    fail_once(monkeypatch, files, step, after=True)
     with pytest.raises(Stop):
         partitioned.upsert(hours(spark, 1, price=9.0), HOUR_KEY)
-    min(data_files(partitioned.path)).unlink()
+    assert r.values(partitioned.read(), TIME) == [at(YEAR)]
 
     partitioned.upsert(hours(spark, 2), HOUR_KEY)
     partitioned.upsert(hours(spark, 3), HOUR_KEY)
     assert r.values(partitioned.read(), TIME, PRICE) == [(at(n), 9 if n == 1 else 0.1) for n in (0, 1, 2, 3, YEAR)]
 
 
-def test_a_rewrite_can_empty_a_partition(spark, partitioned):
-    partitioned.rewrite(partitioned.partitions(), hours(spark, 5))
+def test_an_update_can_empty_a_partition(spark, partitioned):
+    partitioned.update(partitioned.partitions(), lambda _: hours(spark, 5))
     assert r.values(partitioned.read(), TIME) == [at(5)]
 
 
-def test_a_table_cannot_be_opened_with_another_partition_size(spark, partitioned, setting):
+def test_an_update_writes_its_rows_once_and_deletes_only_what_this_run_wrote(spark, partitioned, monkeypatch):
+    earlier, writes, write = {file.name for file in data_files(partitioned.path)}, [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *arguments: writes.append(write(*arguments)))
+    for price in (1.0, 2.0):
+        partitioned.upsert(hours(spark, 1, price=price), HOUR_KEY)
+    everything = [file.name for file in Path(partitioned.path).rglob("*.parquet")]
+    assert (len(writes), len(everything)) == (2, 3)
+    assert sum(name in earlier for name in everything) == 2
+
+
+def test_a_table_opens_with_the_layout_that_it_was_written_with(spark, partitioned, setting):
+    table = scratch_table(spark)
+    table.create_if_absent()
     setting(PERIOD_SETTING, 3)
-    with pytest.raises(LayoutError, match="period_of_3_days"):
-        PartitionedTable(spark, partitioned.path, HOURLY, by_period(spark)).read()
+    setting(ZONE_BUCKETS_SETTING, 9)
+    reopened = PartitionedTable(spark, partitioned.path, HOURLY, by_period(spark))
+    reopened.upsert(hours(spark, 1, price=9.0), HOUR_KEY)
+
+    assert reopened.partitioning == table.storage().partitioning == partitioned.partitioning != by_period(spark)
+    assert r.values(reopened.read(), PRICE) == [0.1, 0.1, 9]
+    with pytest.raises(LayoutError, match="zone_bucket_of_9"):
+        PartitionedTable(spark, partitioned.path, HOURLY, by_zone(spark))
+
+
+@pytest.mark.parametrize("statement", ["CREATE TABLE", "DROP TABLE", "ALTER TABLE"])
+def test_a_load_that_fails_in_the_catalog_leaves_the_old_rows(spark, monkeypatch, statement):
+    table, run = scratch_table(spark), SparkSession.sql
+    table.replace(hours(spark, 0))
+
+    def failing(session, text: str):
+        if not text.startswith(statement):
+            return run(session, text)
+        monkeypatch.setattr(SparkSession, "sql", run)
+        raise Stop(statement)
+
+    monkeypatch.setattr(SparkSession, "sql", failing)
+    with pytest.raises(Stop):
+        table.replace(hours(spark, 6))
+    in_a_new_catalog = HourlyTable(spark, table.warehouse_dir, f"{table.database}_again")
+    in_a_new_catalog.create_if_absent()
+    assert r.values(table.read(), TIME) == r.values(in_a_new_catalog.read(), TIME) == [at(0)]
+    assert r.values(list_objects(spark, table.database), "name") == ["hourly_data"]
+
+
+def test_scratch_databases_are_dropped(spark):
+    table = scratch_table(spark)
+    table.create_if_absent()
+    drop_scratch_databases()
+    assert not spark.catalog.databaseExists(table.database)
 
 
 def test_a_failed_load_leaves_the_old_rows(spark, monkeypatch):
@@ -132,9 +180,27 @@ def test_the_thresholds_view_is_exact_for_a_very_long_zone(spark, setting):
     assert tuple(spark.table(table.sibling(views.THRESHOLDS_VIEW)).first()) == ("A-1", size, 75000.25, 75000.25)
 
 
+def test_the_thresholds_view_scans_twice_and_never_joins_on_the_zone_alone(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = scratch_table(spark)
+    table.replace(hours(spark, 0))
+    views.publish_views(table)
+    lines = physical_plan(spark.table(table.sibling(views.THRESHOLDS_VIEW))).splitlines()
+    assert sum("FileScan" in line for line in lines) == 2
+    assert ["hour_utc" in line for line in lines if "Join" in line] == [True]
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, folder, setting):
+    path = csv_files.write_csv(spark.range(0, 100_000, 1, 1).selectExpr("id", "'a\\nb' AS text"), folder, "rows")
+    setting("spark.sql.files.maxPartitionBytes", "200k")
+    rows = csv_files.read_csv(spark, path, {"id": "bigint", "text": "string"})
+    assert rows.rdd.getNumPartitions() > 4
+    assert r.values(rows.groupBy("text").count(), "text", "count") == [("a\nb", 100_000)]
+
+
 def test_feeds_survive_csv_unchanged(spark, folder):
     # Garbled text, made up for this test.
-    odd = [r.raw('x,"y"\nz', " a\\b ", electricity_price=0.1 + 0.2), r.raw(None, "", electricity_price=-5e-324)]
+    odd = [r.raw('x,"y"\nz\r␛n', " a\\b ", electricity_price=0.1 + 0.2), r.raw(None, "", electricity_price=-5e-324)]
     feeds = r.raw_feeds(spark, r.raw_hour(0, zone="#1") | {"raw_prices": odd, "raw_weather": []})
     write_feeds(feeds, folder)
     write_feeds(feeds, folder)
@@ -194,10 +260,14 @@ def test_database_reads_cover_every_row_once(spark, monkeypatch, connections):
     assert_same_rows(DatabaseTable("jdbc:none", connections=connections).read(spark, at(0), at(8)), stored)
 
 
-def test_invalid_rows_never_reach_the_database(spark, monkeypatch):
+def test_invalid_rows_never_reach_the_database_and_the_count_is_read_back(spark, monkeypatch):
+    """The stand-in for the database always reports one row."""
     writes = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _writer, *arguments: writes.append(arguments))
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_arguments, **_named: spark.range(1, 2))
     with pytest.raises(ConstraintError):
         DatabaseTable("jdbc:none").replace(hours(spark, 0, carbon=-1.0))
     assert DatabaseTable("jdbc:none").replace(hours(spark, 0)) == 1
     assert [(mode, options["truncate"]) for _, _, mode, options in writes] == [("overwrite", "true")]
+    with pytest.raises(ReconciliationError, match="Wrote 2"):
+        DatabaseTable("jdbc:none").replace(hours(spark, 0, 1))

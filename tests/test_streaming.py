@@ -8,14 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from loadshift.forecasting.models import Linear
 from loadshift.operators.alignment import tally_rows
 from loadshift.plans.corrections import tracked_copy
+from loadshift.plans.forecast import train_model
 from loadshift.schemas import CARBON, PRICE, RAW_FEED_TABLES, TIME
-from loadshift.sources.partitioned import PERIOD_SETTING, PartitionedTable
+from loadshift.sources.partitioned import PERIOD_SETTING
 from loadshift.streaming.feeds import CarbonHours, GenerationMix, HourlyAssembly, PayloadIngest
-from loadshift.streaming.hours import BestWindows, GapMonitor, HourAdvice, HourlyUpsert, RollingPrices
-from loadshift.streaming.inputs import backfill, watch_folder
-from loadshift.streaming.job import StreamJob, SummarizingJob
+from loadshift.streaming.hours import BestWindows, GapMonitor, HourAdvice, HourlyUpsert, LiveForecast, RollingPrices
+from loadshift.streaming.inputs import BATCH_BYTES_SETTING, backfill, watch_folder
+from loadshift.streaming.job import StreamJob
 from tests import rows as r
 from tests.failures import fail_once
 from tests.rows import at, iso
@@ -106,6 +108,36 @@ def test_backfilled_hours_split_and_close_a_gap(spark, folder, land):
     assert deliver(range(200)) == []
 
 
+def test_one_new_hour_leaves_other_periods_and_buckets_untouched(spark, folder, land, setting):
+    def stored_files() -> set[Path]:
+        return {file for table in (job.state, job.output) for file in Path(table.path).glob("period*/**/*.parquet")}
+
+    setting(PERIOD_SETTING, 1)
+    job = GapMonitor(spark, folder)
+    job.catch_up(land("hourly_data", [r.hour(n, zone=f"A-{zone}") for n in (23, 24, 100) for zone in range(8)]))
+    before = stored_files()
+    gaps = job.catch_up(land("hourly_data", [r.hour(30)]))
+
+    assert len(job.output.partitions()) > 3
+    assert len({part for file in before ^ stored_files() for part in file.parts if part.startswith("period")}) == 1
+    assert r.values(gaps.where("zone_code = 'A-1'"), "gap_start", "missing_hours") == [(at(25), 5), (at(31), 69)]
+    assert gaps.count() == 9
+
+
+def test_a_forecast_is_stored_at_once_and_gets_its_error_later(spark, folder, land, setting):
+    setting(PERIOD_SETTING, 1)
+    hours = r.lifelike_hours("A-1", map(at, range(100)))
+    job = LiveForecast(spark, folder, train_model(r.table(spark, "hourly_data", hours), folder, Linear()))
+    assert job.catch_up(land("hourly_data", hours[1:24])).count() == 0
+    (waiting,) = job.catch_up(land("hourly_data", hours[:1])).collect()
+    known, following = job.catch_up(land("hourly_data", hours[24:25])).orderBy("target_timestamp").collect()
+
+    assert (waiting.target_timestamp, waiting.actual, waiting.residual) == (at(24), None, None)
+    assert (known.predicted, known.actual) == (waiting.predicted, hours[24][PRICE])
+    assert known.residual == pytest.approx(known.actual - known.predicted)
+    assert (following.target_timestamp, following.actual) == (at(25), None)
+
+
 def test_a_late_hour_completes_features_in_the_next_period(spark, folder, land, setting):
     setting(PERIOD_SETTING, 1)
     job = RollingPrices(spark, folder)
@@ -117,14 +149,14 @@ def test_a_late_hour_completes_features_in_the_next_period(spark, folder, land,
 
 @pytest.mark.parametrize(
     ("owner", "step", "after"),
-    [(PartitionedTable, "_write", True), (PartitionedTable, "_publish", False), (SummarizingJob, "apply", True)],
-    ids=["after appending", "while compacting", "after compacting"],
+    [("state", "_write", True), ("output", "_publish", False), ("state", "_publish", False), ("job", "apply", True)],
+    ids=["after appending", "while publishing", "while compacting", "after compacting"],
 )
 def test_running_sums_survive_a_stop(spark, folder, land, monkeypatch, owner, step, after):
     job = BestWindows(spark, folder)
     job.compact_after = 1
     land("hourly_data", [r.hour(n, price=1.0) for n in range(4)])
-    fail_once(monkeypatch, owner, step, after)
+    fail_once(monkeypatch, getattr(job, owner, job), step, after)
     windows = stop_and_resume(job, land("hourly_data", [r.hour(24 + n, price=2.0) for n in range(4)]))
 
     assert r.values(windows, "window_label", "avg_price", "observed_hours") == [("02:00–06:00", 1.5, 8)] * 2
@@ -143,3 +175,11 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, folder):
     gaps = GapMonitor(spark, folder).catch_up(backfill(spark, folder, "hourly_data", folder, batches=2))
     assert gaps.count() == 5
     assert not Path(folder, "backfill").exists()
+
+
+def test_the_batches_of_a_large_backfill_are_bounded_in_bytes(spark, folder, setting):
+    setting(BATCH_BYTES_SETTING, 100)
+    for hour in range(3):
+        r.write_table(f"{folder}/hourly_data.parquet/{hour}.parquet", "hourly_data", [r.hour(hour)])
+    GapMonitor(spark, folder).catch_up(backfill(spark, folder, "hourly_data", folder, batches=1))
+    assert len(list(Path(folder, "progress", "commits").glob("[0-9]*"))) == 3
