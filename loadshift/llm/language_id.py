@@ -51,7 +51,7 @@ class LanguageModel:
                 parts = slices_by_size([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
                 yield pa.concat_arrays([_guess(part["text"], automata.value) for part in parts])
 
-        return cross_parse(F.when(_has_letter(text), text).otherwise(""))
+        return cross_parse(F.when(_has_letter(text), F.make_valid_utf8(text)).otherwise(""))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, lang_pred, score)`` for every row of ``(doc_id, text)``, from the whole text alone.

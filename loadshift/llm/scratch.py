@@ -36,5 +36,4 @@ class Scratch:
     def discard(self, *tables: DataFrame) -> None:
         """Delete tables that :meth:`store` returned and that nothing will read again."""
         for table in tables:
-            file_system, location = files.resolve(table.sparkSession, self._folders.pop(table))
-            file_system.delete(location, True)
+            files.delete_own(table.sparkSession, self._folders.pop(table))
