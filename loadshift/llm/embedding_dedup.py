@@ -4,6 +4,9 @@ Equal vectors collapse first. In each pass every vector gets a signature of 63 r
 range-sorts the vectors by label and signature. Similar vectors share long prefixes and so land close together.
 Each vector is compared with its ``window`` neighbours on either side by exact cosine, and the verified pairs of
 all passes are united. The sorted order is cut into blocks of equal size, so no label or cluster overloads a task.
+
+No window sees all pairs of a very large cluster. But vectors within half the linking angle of its centre all link
+to one another by the triangle inequality, so those links are counted without being listed.
 """
 
 import math
@@ -15,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadshift.functions.numeric import TOLERANCE
 from loadshift.llm.arrays import list_array, runs
 from loadshift.llm.components import connected_components
 from loadshift.llm.corpus import one_row_per_id
@@ -47,8 +51,8 @@ def embedding_groups(
 
     Vectors link only if they have the same label and length and a cosine of ``threshold`` or more in double
     precision. ``n_links`` counts the vectors linked directly, equal ones included, and ``component_id`` is the
-    smallest id that links reach. The passes grow with the largest label to keep the ``recall``. A cluster of
-    distinct vectors that is many windows wide stays connected, but not all its pairs are found and counted.
+    smallest id that links reach. The passes grow with the largest label to keep the ``recall``. The links of a
+    tight cluster all count at any size; in a loose one that is many windows wide, some go uncounted.
 
     A vector links with nothing if it or its label is null, or it is empty, zero or has a null or non-finite
     part. Equal signatures are ordered anew in each pass. Rows count once per id and not without one, and an
@@ -71,9 +75,10 @@ def embedding_groups(
     pairs = scratch.store(pairs)
     scratch.discard(*found)
 
-    degrees = pairs.groupBy("node").agg(F.sum("weight").alias("others"))
     components = connected_components(pairs.where("partner < node").select("node", F.col("partner").alias("parent")))
-    facts = vectors.select("content", "node", "copies").join(degrees, "node", "left").join(components, "node", "left")
+    grouped = vectors.join(components, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
+    cores = _cores(grouped, components, threshold, window)
+    facts = grouped.select("content", "node", "copies", "component_id").join(_degrees(pairs, cores), "node", "left")
     salts = Salts.measure(vectors, "content", F.col("copies"), _COPIES_PER_TASK)
     # Vectors that link with nothing get keys of their own, as a null key would send them all to one task.
     own_key = F.col("vec_id").cast("string").cast("binary")
@@ -84,7 +89,7 @@ def embedding_groups(
         .select(
             "vec_id",
             (F.coalesce("others", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-            F.coalesce("component_id", "node", "vec_id").alias("component_id"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
         )
     )
 
@@ -94,6 +99,37 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda part: part != 0)
 
 
+def _cores(grouped: DataFrame, components: DataFrame, threshold: float, window: int) -> DataFrame:
+    """The vectors within half the linking angle of a wide component's centre, each with the others' ``weight``."""
+
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    scratch = Scratch("cores")
+    wide = scratch.store(components.groupBy("component_id").count().where(F.col("count") >= window // 2).drop("count"))
+    members = grouped.join(wide, "component_id").withColumn("norm", F.sqrt(dot("embedding", "embedding")))
+    parts = members.select("component_id", "norm", F.posexplode("embedding"))
+    sums = parts.groupBy("component_id", "pos").agg(F.sum(F.try_divide("col", "norm")).alias("sum"))
+    centres = sums.groupBy("component_id").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"])
+    placed = members.join(scratch.store(centres.toDF("component_id", "centre")), "component_id")
+
+    cosine = F.try_divide(dot("embedding", "centre"), F.col("norm") * F.sqrt(dot("centre", "centre")))
+    is_central = F.nanvl(cosine, F.lit(0.0)) > math.cos(math.acos(threshold) / 2) + TOLERANCE
+    core = scratch.store(placed.where(is_central).select("component_id", "node", "copies"))
+    totals = scratch.store(core.groupBy("component_id").agg(F.sum("copies").alias("total")))
+    weight = (F.col("total") - F.col("copies")).alias("weight")
+    return core.join(totals, "component_id").select("node", weight)
+
+
+def _degrees(pairs: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each vector's links to ``others``: all within its core, and the found pairs that aren't within one."""
+    inside = pairs.join(cores.select("node", F.lit(True).alias("from_core")), "node", "left")
+    inside = inside.join(cores.select(F.col("node").alias("partner"), F.lit(True).alias("to_core")), "partner", "left")
+    further = inside.where("from_core IS NULL OR to_core IS NULL").select("node", "weight")
+    return further.union(cores).groupBy("node").agg(F.sum("weight").alias("others"))
+
+
 def _neighbours(vectors: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
     """Per vector and pass, its verified partners and their numbers of copies. Only the signatures are sorted."""
 

@@ -96,6 +96,13 @@ def test_narrow_windows_keep_the_recall_and_link_nothing_below_the_threshold(spa
     assert passes_for_recall(10**9, 0.93, 256, 0.999) > passes_for_recall(0, 0.93, 256, 0.999) == MIN_PASSES
 
 
+def test_all_links_of_a_tight_cluster_count_although_it_is_many_windows_wide(spark):
+    vectors = np.random.default_rng(6).normal(1, 0.08, size=(1500, 32))
+    rows = [(number, vectors[number % 1500].tolist(), 0) for number in range(1600)]
+    found = values_by_id(embedding_groups(small_table(spark, rows, VECTORS), window=8))
+    assert found == dict.fromkeys(range(1600), (1599, 0))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable, 10)]
