@@ -143,7 +143,7 @@ class Boosting:
             seed=SEED,
         )
         fitted = _fit(booster, [_vectors((*FEATURES, "primer"))], self._primed(training))
-        return PipelineModel([_adding({"primer": "0D"}), *fitted.stages])
+        return PipelineModel([_adding({"primer": "0D", "weight": "1D"}), *fitted.stages])
 
     def _primed(self, training: TrainingSet) -> DataFrame:
         """Rows on which MLlib's starting tree, which always has full weight, predicts just the mean.

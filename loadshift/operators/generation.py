@@ -87,6 +87,13 @@ def with_share(sums: DataFrame) -> DataFrame:
     return settled.withColumn(SHARE, F.try_divide(RENEWABLE, TOTAL))
 
 
+def current_mix(readings: DataFrame) -> DataFrame:
+    """:func:`hourly_mix` of reported readings. One shuffle serves both the choice of revisions and the means."""
+    placed = actual_readings(readings).withColumn(TIME, hour_start(F.col("reading_time")))
+    together = placed.repartition(ZONE, TIME, "production_type")
+    return hourly_mix(keep_latest(together, (*READING_KEY, TIME), REVISION_ORDER))
+
+
 def hourly_mix(current: DataFrame, counters: Sequence[str] = (), words: Sequence[str] = RENEWABLE_WORDS) -> DataFrame:
     """Total and renewable generation per zone and hour, from current readings of any cadence.
 
@@ -94,9 +101,8 @@ def hourly_mix(current: DataFrame, counters: Sequence[str] = (), words: Sequence
     The ``counters`` columns are summed along the way.
     """
     totals = [F.sum(name).alias(name) for name in counters]
-    per_type = current.groupBy(ZONE, hour_start(F.col("reading_time")).alias(TIME), "production_type").agg(
-        F.avg("value_mw").alias("mean_mw"), *totals
-    )
+    hour = TIME if TIME in current.columns else hour_start(F.col("reading_time")).alias(TIME)
+    per_type = current.groupBy(ZONE, hour, "production_type").agg(F.avg("value_mw").alias("mean_mw"), *totals)
     mean = F.coalesce("mean_mw", F.lit(0.0))
     is_renewable = F.col("production_type").rlike("|".join(map(re.escape, words)))
     sums = per_type.groupBy(*HOUR_KEY).agg(

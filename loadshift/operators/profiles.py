@@ -29,17 +29,19 @@ def hourly_profile(flagged: DataFrame, hour: Column, keys: Sequence[str] = PER_Z
     )
 
 
-def price_by_hour(hourly: DataFrame, cheapest: int = CHEAPEST_HOURS, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
+def price_by_hour(
+    hourly: DataFrame, cheapest: int = CHEAPEST_HOURS, time_zone: str = LOCAL_TIME_ZONE, largest_zone: int | None = None
+) -> DataFrame:
     """Mean and median price per local hour, ranked from the cheapest."""
-    figures = _price_figures(hourly, "hour_local", LocalClock(time_zone).hour)
+    figures = _price_figures(hourly, "hour_local", LocalClock(time_zone).hour, largest_zone)
     ranked = rank_with_ties(figures, PER_ZONE, [F.col("avg_price")], "hour_local", "price_rank")
     is_cheapest = (F.col("price_rank") <= cheapest).alias("is_cheapest")
     return ranked.select(ZONE, "hour_local", *_PRICE_FIGURES, "price_rank", is_cheapest)
 
 
-def price_by_weekday(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
+def price_by_weekday(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE, largest_zone: int | None = None) -> DataFrame:
     """Mean and median price for each of the seven local weekdays, Monday first."""
-    return _whole_week(_price_figures(hourly, "weekday_number", LocalClock(time_zone).weekday))
+    return _whole_week(_price_figures(hourly, "weekday_number", LocalClock(time_zone).weekday, largest_zone))
 
 
 def price_heatmap(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
@@ -73,7 +75,7 @@ def daily_price_trend(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> Da
     )
 
 
-def _price_figures(hourly: DataFrame, slot: str, value: Column) -> DataFrame:
+def _price_figures(hourly: DataFrame, slot: str, value: Column, largest_zone: int | None) -> DataFrame:
     figures = group_quantiles(
         hourly.withColumn(slot, value),
         (ZONE, slot),
@@ -81,6 +83,7 @@ def _price_figures(hourly: DataFrame, slot: str, value: Column) -> DataFrame:
         F.count("*").alias("observations"),
         F.avg(PRICE).alias("avg_price"),
         F.avg(SHARE).alias("avg_renewable_share"),
+        largest_group=largest_zone,
     )
     return figures.select(ZONE, slot, *_PRICE_FIGURES)
 

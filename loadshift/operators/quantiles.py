@@ -44,13 +44,14 @@ def group_quantiles(
     wanted: Mapping[str, Quantile],
     *aggregates: Column,
     spread_by: str = TIME,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """One row per group with the given aggregates and a column per wanted quantile.
 
-    Runs a job at once to find the largest group. ``spread_by`` names a column that varies within a
-    group. With no keys the whole table is one group.
+    Runs a job at once to find the ``largest_group``, unless a bound is given. ``spread_by`` names a column
+    that varies within a group. With no keys the whole table is one group.
     """
-    passes = _passes_needed(rows, _largest_group(rows, keys))
+    passes = _passes_needed(rows, largest_group or largest_group_size(rows, keys))
     return _aggregate(rows, keys, wanted, aggregates, passes, spread_by)
 
 
@@ -65,7 +66,7 @@ def with_group_quantiles(
     Within the row limit this takes one shuffle, which later steps on the same keys reuse. Pass
     ``largest_group`` if a bound is known, to save the job that counts the groups.
     """
-    passes = _passes_needed(rows, largest_group or _largest_group(rows, keys))
+    passes = _passes_needed(rows, largest_group or largest_group_size(rows, keys))
     if passes:
         return join_lookup(rows, _aggregate(rows, keys, wanted, (), passes, TIME), keys, TIME)
     group = Window.partitionBy(*keys)
@@ -87,15 +88,16 @@ def bracket_quantiles(
     return brackets
 
 
-def _group_limit(rows: DataFrame) -> int:
-    return int_setting(rows.sparkSession, GROUP_LIMIT_SETTING, DEFAULT_GROUP_LIMIT)
-
-
-def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+def largest_group_size(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
     largest = rows.groupBy(*keys).count().select("count").orderBy(F.desc("count")).first()
     return largest["count"] if largest else 0
 
 
+def _group_limit(rows: DataFrame) -> int:
+    return int_setting(rows.sparkSession, GROUP_LIMIT_SETTING, DEFAULT_GROUP_LIMIT)
+
+
 def _passes_needed(rows: DataFrame, largest_group: int) -> int:
     excess = largest_group / _group_limit(rows)
     return math.ceil(math.log(excess, _SHRINK_PER_PASS)) if excess > 1 else 0

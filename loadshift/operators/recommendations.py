@@ -25,9 +25,9 @@ _WEEK_DAYS = 7
 _RUNS_PER_BLOCK = 64
 
 
-def typical_day(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
+def typical_day(hourly: DataFrame, time_zone: str = LOCAL_TIME_ZONE, largest_zone: int | None = None) -> DataFrame:
     """Each zone's hourly profile, with hours flagged against the zone's own quartiles."""
-    return hourly_profile(with_flags(hourly), LocalClock(time_zone).hour)
+    return hourly_profile(with_flags(hourly, largest_group=largest_zone), LocalClock(time_zone).hour)
 
 
 def weekday_best_windows(flagged: DataFrame, size: int = WINDOW_HOURS, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:

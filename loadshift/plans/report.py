@@ -9,6 +9,7 @@ from loadshift.concurrency import side_by_side
 from loadshift.functions.numeric import pearson
 from loadshift.operators.profiles import daily_price_trend, price_by_hour, price_by_weekday
 from loadshift.operators.quality import require_valid
+from loadshift.operators.quantiles import largest_group_size
 from loadshift.operators.recommendations import typical_day
 from loadshift.operators.relational import rank_with_ties
 from loadshift.operators.savings import EXAMPLE_WEEKLY_KWH, HOUSEHOLD_PERIODS, period_means, period_rows, weekly_shift
@@ -37,9 +38,10 @@ REPORT_COLUMNS = (
 def explore(hourly: DataFrame, output_dir: str) -> DataFrame:
     """Validate the history, write the tables behind the report, and return one line per zone."""
     require_valid(hourly)
+    bound = {"largest_zone": largest_group_size(hourly, PER_ZONE)}
 
     def write_windows() -> tuple[DataFrame, DataFrame]:
-        profile = write_result(typical_day(hourly), output_dir, "hourly_profile")
+        profile = write_result(typical_day(hourly, **bound), output_dir, "hourly_profile")
         return profile, write_result(rank_windows(profile), output_dir, "ranked_windows")
 
     relationships = (pearson(x, y).alias(name) for name, (x, y) in CORRELATIONS.items())
@@ -47,10 +49,10 @@ def explore(hourly: DataFrame, output_dir: str) -> DataFrame:
         hourly.sparkSession,
         {
             "windows": write_windows,
-            "hours": lambda: write_result(price_by_hour(hourly), output_dir, "price_by_hour"),
-            "weekdays": lambda: write_result(price_by_weekday(hourly), output_dir, "price_by_weekday"),
+            "hours": lambda: write_result(price_by_hour(hourly, **bound), output_dir, "price_by_hour"),
+            "weekdays": lambda: write_result(price_by_weekday(hourly, **bound), output_dir, "price_by_weekday"),
             "trend": lambda: write_result(daily_price_trend(hourly), output_dir, "daily_price_trend"),
-            "overview": lambda: price_overview(hourly, *relationships),
+            "overview": lambda: price_overview(hourly, *relationships, **bound),
         },
     )
     profile, windows = tables["windows"]

@@ -61,7 +61,7 @@ def actual_generation_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generation_mix_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly total and renewable generation, and the renewable share."""
-    return generation.hourly_mix(_current_generation(spark, data_dir))
+    return generation.current_mix(read_table(spark, data_dir, "generation_readings"))
 
 
 def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
