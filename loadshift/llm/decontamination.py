@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadshift.functions.documents import using
 from loadshift.llm.corpus import text_or_empty, texts_by_id
-from loadshift.llm.expressions import let
 from loadshift.llm.scratch import Scratch
 from loadshift.operators.relational import union_by_name
 
@@ -63,7 +63,7 @@ class Overlap:
         text = F.col("text")
         lead = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
         kept_places = F.array_except(F.sequence(F.lit(0), F.col("n_words").cast("int") - 1), "hit_words")
-        kept = let(
+        kept = using(
             F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0),
             lambda words: F.transform(kept_places, lambda place: words[place]),
         )

@@ -5,12 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Merge = Callable[[Column, Column], Column]
-
+from loadshift.functions.documents import using
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once; within a lambda Spark would compute it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+Merge = Callable[[Column, Column], Column]
 
 
 def running(values: Column, merge: Merge) -> Column:
@@ -30,7 +27,7 @@ def running(values: Column, merge: Merge) -> Column:
             ),
         )
 
-    return let(values, in_blocks)
+    return using(values, in_blocks)
 
 
 def _scan(values: Column, start: Column, merge: Merge) -> Column:

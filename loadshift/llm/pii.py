@@ -12,7 +12,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadshift.llm.expressions import let, running
+from loadshift.functions.documents import using
+from loadshift.llm.expressions import running
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -181,9 +182,9 @@ def masked(text: Column, spans: Column) -> Column:
 
     def replace(found: Column) -> Column:
         parts = F.struct(text.cast("binary").alias("data"), running(found["byte_end"], F.greatest).alias("done"))
-        return F.when(F.size(found) == 0, text).otherwise(let(parts, lambda bound: assemble(found, bound)))
+        return F.when(F.size(found) == 0, text).otherwise(using(parts, lambda bound: assemble(found, bound)))
 
-    return let(spans, replace)
+    return using(spans, replace)
 
 
 def find_personal_data(
@@ -230,10 +231,10 @@ def _confirmed_spans(text: Column, detector: Detector, priority: int) -> Column:
 
     def locate(cut: Column) -> Column:
         both = F.struct(ends(cut, F.length).alias("chars"), ends(cut, F.octet_length).alias("bytes"))
-        return let(both, lambda end: spans(cut, end))
+        return using(both, lambda end: spans(cut, end))
 
     matches = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
-    return let(F.struct(matches.alias("matches"), F.split(text, detector.pattern).alias("gaps")), locate)
+    return using(F.struct(matches.alias("matches"), F.split(text, detector.pattern).alias("gaps")), locate)
 
 
 def _score(detector: Detector, before: Column, after: Column) -> Column:

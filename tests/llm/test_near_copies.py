@@ -90,7 +90,8 @@ def test_narrow_windows_keep_the_recall_and_link_nothing_below_the_threshold(spa
     rng = np.random.default_rng(5)
     vectors = np.repeat(rng.normal(size=(600, 32)), 2, axis=0) + 0.25 * rng.normal(size=(1200, 32))
     rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
-    found, expected = values_by_id(embedding_groups(small_table(spark, rows, VECTORS), window=8)), all_pairs_groups(rows)
+    found = values_by_id(embedding_groups(small_table(spark, rows, VECTORS), window=8))
+    expected = all_pairs_groups(rows)
     assert all(found[node][0] <= expected[node][0] for node in expected)
     assert sum(links for links, _ in found.values()) >= 0.99 * sum(links for links, _ in expected.values()) > 0
     assert passes_for_recall(10**9, 0.93, 256, 0.999) > passes_for_recall(0, 0.93, 256, 0.999) == MIN_PASSES
