@@ -2,12 +2,16 @@
 
 Words are hashed into ``side`` bands, and the pair (context, word) lies in the tile of their two bands. The pairs
 of a very frequent word thus spread over a whole row and column of tiles, and a tile needs only two bands of the
-vocabulary. Tasks count a slice of text at a time and shuffle one packed block per slice and tile.
+vocabulary. Tasks work on a slice of text at a time and shuffle one packed block per slice and tile.
+
+With very many tiles such blocks would be tiny. Tokens then first gather by row into new slices, each of which
+reaches only the tiles of that row. This costs a shuffle and changes no result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadshift.llm.arrays import groups, runs, slices_by_size, split_words
-from loadshift.llm.packing import pack_numbers, pack_words, unpack_numbers, unpack_words
+from loadshift.llm.packing import pack_numbers, pack_tokens, pack_words, unpack_numbers, unpack_tokens, unpack_words
 from loadshift.llm.partitioning import cogroup
 from loadshift.llm.scratch import Scratch
+from loadshift.session import int_setting
+
+DIRECT_TILES_SETTING = "spark.loadshift.bigrams.maxDirectTiles"
+DEFAULT_DIRECT_TILES = 4096
 
 # Ends every text and is the context of its first word. No word can equal it.
 END = "\n"
 
 _SLICE_BYTES = 6 << 20
-_BLOCKS_PER_MERGE = 64
+_TOKEN_BLOCKS = (
+    "tile long, slice long, share double, contexts binary, words binary, doc_ids array<long>, lengths binary"
+)
 
 
 @dataclass(frozen=True)
@@ -41,46 +51,47 @@ class BigramCounts:
     tiles: DataFrame
 
 
-class Tokens(NamedTuple):
-    """A slice of texts: its distinct ``words`` and their bands, and for each token its ``code`` and text ``row``."""
+class _Slice(NamedTuple):
+    """Distinct ``words`` and their ``band``; per token, its ``context`` and ``word`` among them and its ``doc_id``."""
 
+    side: int
     words: pa.StringArray
     band: np.ndarray
-    code: np.ndarray
-    row: np.ndarray
-
-
-def tokenize(texts: pa.Array, side: int) -> Tokens:
-    """Lower-case A to Z, split at white space and end each text."""
-    words, lengths = split_words(pc.ascii_lower(texts))
-    encoded = words.dictionary_encode()
-    distinct = pa.concat_arrays([encoded.dictionary, pa.array([END])])
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct.view(pa.binary()).to_numpy(False)), np.int64)
-    code = np.insert(encoded.indices.to_numpy(), np.cumsum(lengths), len(distinct) - 1)
-    row = np.repeat(np.arange(len(texts), dtype=np.int32), lengths + 1)
-    return Tokens(distinct, (hashes % side).astype(np.int32), code, row)
+    context: np.ndarray
+    word: np.ndarray
+    doc_id: np.ndarray
+
+    @classmethod
+    def of_texts(cls, texts: pa.RecordBatch, side: int) -> "_Slice":
+        """Lower-case A to Z, split at white space and end each text."""
+        words, lengths = split_words(pc.ascii_lower(texts["text"]))
+        encoded = words.dictionary_encode()
+        distinct = pa.concat_arrays([encoded.dictionary, pa.array([END])])
+        word = np.insert(encoded.indices.to_numpy(), np.cumsum(lengths), len(distinct) - 1)
+        doc_id = np.repeat(texts["doc_id"].to_numpy(), lengths + 1)
+        return cls(side, distinct, _bands(distinct, side), np.roll(word, 1), word, doc_id)
+
+    @classmethod
+    def of_blocks(cls, blocks: pa.Table, side: int) -> "_Slice":
+        """The tokens of several token blocks."""
+        spelt, codes = _unpack([*blocks["contexts"], *blocks["words"]])
+        encoded = spelt.dictionary_encode()
+        context, word = encoded.indices.to_numpy()[codes].reshape(2, -1)
+        doc_id = np.repeat(pc.list_flatten(blocks["doc_ids"]).to_numpy(), numbers_of(blocks["lengths"]))
+        return cls(side, encoded.dictionary, _bands(encoded.dictionary, side), context, word, doc_id)
+
+    def tile(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return self.band[context] * self.side + self.band[word]
 
 
 def count_bigrams(texts: DataFrame, tile_bytes: int) -> BigramCounts:
     """Count the column ``text``, with about one tile for every ``tile_bytes`` of it."""
-    side = math.ceil(math.sqrt((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / tile_bytes))
-
-    def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices_by_size(batches, "text", _SLICE_BYTES):
-            yield pa.RecordBatch.from_pylist(list(_word_blocks(tokenize(part["text"], side))))
-
-    def pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices_by_size(batches, "text", _SLICE_BYTES):
-            yield pa.RecordBatch.from_pylist(list(_pair_blocks(tokenize(part["text"], side), side)))
-
-    scratch = Scratch("bigrams")
-    nothing = F.lit(pack_words(pa.array([], pa.string()))), F.lit(pack_numbers(np.zeros(0, np.int64)))
-    every_band = texts.sparkSession.range(side, numPartitions=1).select("id", *nothing)
-    words = texts.mapInArrow(word_blocks, "band long, words binary, counts binary").union(every_band)
-    band_schema = "band long, size long, total long, words binary, counts binary"
-    bands = scratch.store(words.repartition(side, "band").groupBy("band").applyInArrow(_merge_band, band_schema))
-    pairs = texts.mapInArrow(pair_blocks, "tile long, contexts binary, words binary, counts binary")
-    merged = cogroup(pairs, to_tiles(bands.select("band", "words"), side), ["tile"])
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    side, scratch = math.ceil(math.sqrt(size / tile_bytes)), Scratch("bigrams")
+    texts = texts.withColumn("doc_id", F.xxhash64("text"))
+    bands = scratch.store(_count_words(texts, side))
+    pairs = _by_tile(texts, side, _pair_blocks, "tile long, contexts binary, words binary, counts binary")
+    merged = cogroup(pairs, to_tiles(bands.select("band", "size", "words"), side), ["tile"])
     tiles = scratch.store(merged.applyInArrow(_merge_tile, "tile long, cells binary, counts binary"))
     return BigramCounts(side, bands, tiles)
 
@@ -93,78 +104,138 @@ def to_tiles(bands: DataFrame, side: int) -> DataFrame:
 
 
 def tile_loads(texts: DataFrame, side: int) -> DataFrame:
-    """Partial counts ``(tile, tokens)`` of the column ``text``."""
+    """Partial counts ``(tile, tokens)`` of ``(doc_id, text)``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices_by_size(batches, "text", _SLICE_BYTES):
-            tokens = tokenize(part["text"], side)
-            tiles, counts = np.unique(_tile(tokens, np.roll(tokens.code, 1), tokens.code, side), return_counts=True)
-            yield pa.record_batch({"tile": tiles.astype(np.int64), "tokens": counts})
+    def count(own: _Slice) -> Iterator[dict]:
+        tiles, tokens = np.unique(own.tile(own.context, own.word), return_counts=True)
+        yield {"tile": tiles.astype(np.int64), "tokens": tokens}
 
-    return texts.select("text").mapInArrow(count, "tile long, tokens long")
+    listed = _by_slice(texts, side, count, "tile array<long>, tokens array<long>")
+    return listed.select(F.inline(F.arrays_zip("tile", "tokens")))
 
 
 def token_blocks(texts: DataFrame, side: int) -> DataFrame:
-    """Every token of ``(doc_id, text)`` with its context, in blocks by tile; ``lengths`` go with ``doc_ids``."""
+    """Every token of ``(doc_id, text)`` with its context, in blocks by ``slice`` and ``tile``.
+
+    A block's tokens belong to its ``doc_ids`` in runs of the given ``lengths``.
+    """
+    return _by_tile(_in_fixed_order(texts), side, _tile_blocks, _TOKEN_BLOCKS)
+
+
+def look_up(blocks: pa.ChunkedArray, band_words: pa.BinaryScalar) -> np.ndarray:
+    """The index of each packed token in a band. Words that it lacks get the index after its last."""
+    known, (spelt, codes) = unpack_words(band_words), _unpack(blocks)
+    return pc.index_in(spelt, known).fill_null(len(known)).to_numpy()[codes]
+
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def numbers_of(blocks: pa.ChunkedArray) -> np.ndarray:
+    """The packed numbers of all blocks in a row."""
+    return np.concatenate([np.zeros(0, np.int64), *map(unpack_numbers, blocks)])
+
+
+def _unpack(blocks: pa.ChunkedArray | list[pa.BinaryScalar]) -> tuple[pa.StringArray, np.ndarray]:
+    words, codes = zip((pa.array([], pa.string()), np.zeros(0, np.int64)), *map(unpack_tokens, blocks))
+    starts = accumulate(map(len, words), initial=0)
+    return pa.concat_arrays(words), np.concatenate([start + own for start, own in zip(starts, codes)], dtype=np.int32)
+
+
+def _bands(words: pa.StringArray, side: int) -> np.ndarray:
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.view(pa.binary()).to_numpy(False)), np.int64)
+    return (hashes % side).astype(np.int32)
+
+
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a block goes can depend on its slice, so a repeated task must cut the same slices."""
+    return texts.sortWithinPartitions("doc_id")
+
+
+def _by_slice(texts: DataFrame, side: int, emit: Callable[[_Slice], Iterator[dict]], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices_by_size(batches, "text", _SLICE_BYTES):
-            blocks = _token_blocks(tokenize(part["text"], side), part["doc_id"].to_numpy(), side)
-            yield pa.RecordBatch.from_pylist(list(blocks))
+            yield pa.RecordBatch.from_pylist(list(emit(_Slice.of_texts(part, side))))
 
-    return texts.mapInArrow(deal, "tile long, contexts binary, words binary, doc_ids array<long>, lengths binary")
+    return texts.mapInArrow(run, schema)
 
 
-def look_up(blocks: pa.ChunkedArray, band_words: pa.BinaryScalar) -> np.ndarray:
-    """The index of each packed word in a band. Words that it lacks get the index after its last."""
-    known = unpack_words(band_words)
-    words = pa.chunked_array(map(unpack_words, blocks), pa.string())
-    return pc.index_in(words, known).fill_null(len(known)).to_numpy()
+def _by_tile(texts: DataFrame, side: int, emit: Callable[[_Slice], Iterator[dict]], schema: str) -> DataFrame:
+    """Like :func:`_by_slice` for blocks that go to tiles. A row with more than its share makes more slices."""
+    if side**2 <= int_setting(texts.sparkSession, DIRECT_TILES_SETTING, DEFAULT_DIRECT_TILES):
+        return _by_slice(texts, side, emit, schema)
+
+    def relay(blocks: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(emit(_Slice.of_blocks(blocks.sort_by("slice"), side))))
 
+    rows = _by_slice(_in_fixed_order(texts), side, _row_blocks, _TOKEN_BLOCKS)
+    part = F.pmod("slice", F.greatest(F.ceil(F.col("share") * side**2), F.lit(side)))
+    return rows.withColumn("part", part).groupBy("tile", "part").applyInArrow(relay, schema)
 
-def _tile(tokens: Tokens, context: np.ndarray, word: np.ndarray, side: int) -> np.ndarray:
-    return tokens.band[context] * side + tokens.band[word]
 
+def _slice_id(own: _Slice) -> int:
+    return xxhash.xxh64_intdigest(f"{own.doc_id[0]} {own.band[own.context[0]]}".encode()) >> 1
 
-def _word_blocks(tokens: Tokens) -> Iterator[dict]:
-    counts = np.bincount(tokens.code)
-    for band, own in groups(tokens.band):
-        yield {"band": band, "words": pack_words(tokens.words.take(own)), "counts": pack_numbers(counts[own])}
 
+def _row_blocks(own: _Slice) -> Iterator[dict]:
+    return _token_blocks(own, own.band[own.context])
 
-def _pair_blocks(tokens: Tokens, side: int) -> Iterator[dict]:
-    pairs = np.roll(tokens.code, 1).astype(np.int64) * len(tokens.words) + tokens.code
-    pairs, counts = np.unique(pairs, return_counts=True)
-    context, word = np.divmod(pairs, len(tokens.words))
-    for tile, own in groups(_tile(tokens, context, word, side)):
-        contexts, words = (pack_words(tokens.words.take(codes[own])) for codes in (context, word))
-        yield {"tile": tile, "contexts": contexts, "words": words, "counts": pack_numbers(counts[own])}
 
+def _tile_blocks(own: _Slice) -> Iterator[dict]:
+    return _token_blocks(own, own.tile(own.context, own.word))
 
-def _token_blocks(tokens: Tokens, doc_ids: np.ndarray, side: int) -> Iterator[dict]:
-    context = np.roll(tokens.code, 1)
-    for tile, own in groups(_tile(tokens, context, tokens.code, side)):
-        contexts, words = (pack_words(tokens.words.take(codes[own])) for codes in (context, tokens.code))
-        starts, stops = runs(tokens.row[own])
-        owners, lengths = doc_ids[tokens.row[own[starts]]], pack_numbers(stops - starts)
-        yield {"tile": tile, "contexts": contexts, "words": words, "doc_ids": owners, "lengths": lengths}
+
+def _token_blocks(own: _Slice, destination: np.ndarray) -> Iterator[dict]:
+    for tile, chosen in groups(destination):
+        starts, stops = runs(own.doc_id[chosen])
+        yield {
+            "tile": tile,
+            "slice": _slice_id(own),
+            "share": len(chosen) / len(destination),
+            "contexts": pack_tokens(own.words, own.context[chosen]),
+            "words": pack_tokens(own.words, own.word[chosen]),
+            "doc_ids": own.doc_id[chosen[starts]],
+            "lengths": pack_numbers(stops - starts),
+        }
+
+
+def _pair_blocks(own: _Slice) -> Iterator[dict]:
+    pairs, counts = np.unique(own.context.astype(np.int64) * len(own.words) + own.word, return_counts=True)
+    context, word = np.divmod(pairs, len(own.words))
+    for tile, chosen in groups(own.tile(context, word)):
+        contexts, words = (pack_tokens(own.words, codes[chosen]) for codes in (context, word))
+        yield {"tile": tile, "contexts": contexts, "words": words, "counts": pack_numbers(counts[chosen])}
+
+
+def _word_blocks(own: _Slice) -> Iterator[dict]:
+    counts = np.bincount(own.word)
+    for band, chosen in groups(own.band):
+        packed = {"words": pack_words(own.words.take(chosen)), "counts": pack_numbers(counts[chosen])}
+        yield {"band": band, **packed}
+
+
+def _count_words(texts: DataFrame, side: int) -> DataFrame:
+    """Every band gets a row, also one without words."""
+    nothing = F.lit(pack_words(pa.array([], pa.string()))), F.lit(pack_numbers(np.zeros(0, np.int64)))
+    every_band = texts.sparkSession.range(side, numPartitions=1).select("id", *nothing)
+    blocks = _by_slice(texts, side, _word_blocks, "band long, words binary, counts binary").union(every_band)
+    schema = "band long, size long, total long, words binary, counts binary"
+    return blocks.repartition(side, "band").groupBy("band").applyInArrow(_merge_band, schema)
 
 
-def _merge_band(blocks: pa.Table) -> pa.Table:
+def _merge_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks stream through, so a task holds little more than the band's distinct words."""
     words, counts = pa.array([], pa.string()), np.zeros(0, np.int64)
-    for some in blocks.to_batches(_BLOCKS_PER_MERGE):
-        encoded = pa.concat_arrays([words, *map(unpack_words, some["words"])]).dictionary_encode()
-        added = np.concatenate([counts, *map(unpack_numbers, some["counts"])])
+    for blocks in batches:
+        encoded = pa.concat_arrays([words, *map(unpack_words, blocks["words"])]).dictionary_encode()
+        added = np.append(counts, numbers_of(blocks["counts"]))
         words, counts = encoded.dictionary, np.bincount(encoded.indices.to_numpy(), added).astype(np.int64)
     order = pc.sort_indices(words).to_numpy()
     packed = {"words": pack_words(words.take(order)), "counts": pack_numbers(counts[order])}
-    return pa.Table.from_pylist([{"band": blocks["band"][0], "size": len(words), "total": counts.sum(), **packed}])
+    yield pa.RecordBatch.from_pylist([{"band": blocks["band"][0], "size": len(words), "total": counts.sum(), **packed}])
 
 
 def _merge_tile(blocks: pa.Table, bands: pa.Table) -> pa.Table:
     context_band, word_band = bands.sort_by("axis")["words"]
-    cells = look_up(blocks["contexts"], context_band).astype(np.int64) * len(unpack_words(word_band))
+    cells = look_up(blocks["contexts"], context_band).astype(np.int64) * bands.sort_by("axis")["size"][1].as_py()
     cells, cell = np.unique(cells + look_up(blocks["words"], word_band), return_inverse=True)
-    counts = np.bincount(cell, np.concatenate([[], *map(unpack_numbers, blocks["counts"])])).astype(np.int64)
+    counts = np.bincount(cell, numbers_of(blocks["counts"])).astype(np.int64)
     packed = {"cells": pack_numbers(np.diff(cells, prepend=0)), "counts": pack_numbers(counts)}
     return pa.Table.from_pylist([{"tile": bands["tile"][0], **packed}])

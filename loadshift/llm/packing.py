@@ -29,3 +29,17 @@ def pack_words(words: pa.StringArray) -> bytes:
 def unpack_words(packed: pa.BinaryScalar) -> pa.StringArray:
     """The strings of :func:`pack_words`."""
     return pc.split_pattern(pa.array([zstandard.decompress(packed.as_py())]), b" ").values[:-1].view(pa.string())
+
+
+def pack_tokens(words: pa.StringArray, codes: np.ndarray) -> bytes:
+    """The sequence of words with these indexes, in which each distinct word is spelt out once."""
+    encoded = pa.array(codes).dictionary_encode()
+    spelt = pack_words(words.take(encoded.dictionary))
+    return len(spelt).to_bytes(4, "little") + spelt + pack_numbers(encoded.indices.to_numpy())
+
+
+def unpack_tokens(packed: pa.BinaryScalar) -> tuple[pa.StringArray, np.ndarray]:
+    """The distinct words of :func:`pack_tokens`, and each token's index among them."""
+    data = packed.as_py()
+    middle = 4 + int.from_bytes(data[:4], "little")
+    return unpack_words(pa.scalar(data[4:middle])), unpack_numbers(pa.scalar(data[middle:]))

@@ -15,18 +15,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadshift.llm.bigram_tiles import BigramCounts, count_bigrams, look_up, tile_loads, to_tiles, token_blocks
+from loadshift.llm.arrays import list_array
+from loadshift.llm.bigram_tiles import (
+    BigramCounts,
+    count_bigrams,
+    look_up,
+    numbers_of,
+    tile_loads,
+    to_tiles,
+    token_blocks,
+)
 from loadshift.llm.corpus import text_or_empty, texts_by_id
 from loadshift.llm.packing import pack_numbers, unpack_numbers
 from loadshift.llm.partitioning import Salts, cogroup
 from loadshift.llm.scratch import Scratch
 from loadshift.llm.seating import new_table_weights, reseat
 from loadshift.operators.relational import union_by_name
+from loadshift.schemas import ddl
 
 _STATE_SCHEMA = "band long, sweep long, parent_customers long, parent_tables long, seating binary"
+_SUMS = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 # Independent random streams within a sweep.
 _RESTAURANTS, _PARENT_WEIGHTS, _DISHES, _PARENT_RESTAURANT, _PARENT_DISHES = range(5)
@@ -121,7 +133,7 @@ class PitmanYorModel:
         """The number of training tokens, ends included."""
         return self.chain.tokens
 
-    def score(self, documents: DataFrame, task_tokens: int = 2_000_000) -> DataFrame:
+    def score(self, documents: DataFrame, task_tokens: int = 3_000_000) -> DataFrame:
         """``(doc_id, n_tokens, n_known, base_score, score, perplexity)`` for ``(doc_id, text)``.
 
         ``score`` sums the log10 of each token's predictive probability, averaged over the sampled seatings.
@@ -137,10 +149,11 @@ class PitmanYorModel:
 
         texts = texts_by_id(documents)
         salts = Salts.measure(tile_loads(texts, side), "tile", F.col("tokens"), task_tokens)
-        blocks = salts.deal(token_blocks(texts, side), F.xxhash64("doc_ids"))
+        blocks = salts.deal(token_blocks(texts, side), F.xxhash64("slice"))
         model = salts.copy(_tile_rows(self.counts, self.counts.bands, self.states))
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        parts = cogroup(blocks, model, ["tile", "salt"]).applyInArrow(score_tile, schema)
+        lists = ddl({"slice": "long"} | {name: f"array<{kind}>" for name, kind in _SUMS.items()})
+        scored = cogroup(blocks, model, ["tile", "salt"]).applyInArrow(score_tile, lists)
+        parts = scored.groupBy("slice").applyInArrow(_sum_slice, ddl(_SUMS))
         sums = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
         return sums.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -198,7 +211,7 @@ def _sweep(counts: BigramCounts, previous: Sequence[DataFrame], chain: _Chain, s
 
 
 def _score_blocks(blocks: pa.Table, tile: _Tile, chain: _Chain, sweeps: range) -> pa.Table:
-    """Each document's sums over its tokens in one tile. Per-word arrays end in an entry for unknown words."""
+    """Per block, each document's sums over its tokens there. Per-word arrays end in an entry for unknown words."""
     context, word = (look_up(blocks[name], tile.band(axis, "words")) for axis, name in enumerate(("contexts", "words")))
     context_counts, word_counts = (np.append(unpack_numbers(tile.band(axis, "counts")), 0) for axis in (0, 1))
     discount, strength = chain.context
@@ -211,21 +224,27 @@ def _score_blocks(blocks: pa.Table, tile: _Tile, chain: _Chain, sweeps: range) -
     mass += seated[_dishes(tile, context, word)]
     unigram = (word_counts + 1) / (chain.tokens + chain.vocabulary + 1)
 
-    lengths = np.concatenate([np.zeros(0, np.int64), *map(unpack_numbers, blocks["lengths"])])
+    lengths = numbers_of(blocks["lengths"])
     starts = np.cumsum(lengths) - lengths
-    return pa.table(
-        {
-            "doc_id": blocks["doc_ids"].combine_chunks().flatten(),
-            "n_tokens": lengths,
-            "n_known": np.add.reduceat(word < tile.sizes[1], starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10(unigram)[word], starts),
-            "score": np.add.reduceat(np.log10(mass / (strength + context_counts)[context]), starts),
-        }
-    )
+    doc_ids = blocks["doc_ids"].combine_chunks()
+    sums = {
+        "doc_id": doc_ids.flatten(),
+        "n_tokens": lengths,
+        "n_known": np.add.reduceat(word < tile.sizes[1], starts, dtype=np.int64),
+        "base_score": np.add.reduceat(np.log10(unigram)[word], starts),
+        "score": np.add.reduceat(np.log10(mass / (strength + context_counts)[context]), starts),
+    }
+    sizes = doc_ids.value_lengths().to_numpy()
+    return pa.table({"slice": blocks["slice"], **{name: list_array(own, sizes) for name, own in sums.items()}})
+
+
+def _sum_slice(blocks: pa.Table) -> pa.Table:
+    parts = pa.table({name: pc.list_flatten(blocks[name]) for name in _SUMS})
+    sums = parts.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in parts.column_names[1:]])
+    return sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names])
 
 
 def _dishes(tile: _Tile, context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Each pair's index among the tile's dishes, or -1."""
     cells = context.astype(np.int64) * tile.sizes[1] + word
-    found = np.searchsorted(tile.cells, cells)
-    return np.where((np.append(tile.cells, -1)[found] == cells) & (word < tile.sizes[1]), found, -1)
+    return np.where(word < tile.sizes[1], pc.index_in(cells, pa.array(tile.cells)).fill_null(-1), -1)

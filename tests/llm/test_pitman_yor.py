@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from loadshift.llm import queries
+from loadshift.llm.bigram_tiles import DIRECT_TILES_SETTING
 from loadshift.llm.packing import unpack_numbers
 from loadshift.llm.pitman_yor import Prior, fit_pitman_yor
 from loadshift.llm.seating import EXACT_CUSTOMERS, log_stirling, new_table_weights, reseat
@@ -101,10 +102,12 @@ def test_every_table_of_a_context_is_a_customer_of_the_parent(tiled_model):
     assert len(set(tiled_model.chain.totals)) > 2
 
 
-def test_the_model_ignores_the_partitioning_of_its_input(spark, training, tiled_model):
+def test_scores_ignore_the_partitioning_and_the_route_that_tokens_take(spark, training, tiled_model, setting):
     documents = table(spark, training)
-    again = fit_pitman_yor(documents.repartition(5), burn_in=1, samples=2, tile_bytes=2000)
-    first, second = (by_id(model.score(documents)) for model in (tiled_model, again))
+    first = by_id(tiled_model.score(documents))
+    setting(DIRECT_TILES_SETTING, 1)
+    spread = documents.repartition(5)
+    second = by_id(fit_pitman_yor(spread, burn_in=1, samples=2, tile_bytes=2000).score(spread))
     assert [first[key].score for key in training] == pytest.approx([second[key].score for key in training], rel=1e-12)
 
 
