@@ -31,6 +31,7 @@ Counter = Callable[[list[str]], list[int]]
 _CACHE_SCHEMA = "digest binary, n_tokens long"
 _SLICE_BYTES = 256 << 10
 _REMEMBERED_WORDS = 1_000_000
+_BROADCAST_IDS = 2_000_000
 _COPIES_PER_TASK = 1_000_000
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 
@@ -76,7 +77,7 @@ def count_tokens(
     distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     misses = scratch.store(distinct.join(_stored_counts(spark, folder), "digest", "left_anti"))
     if not misses.isEmpty():
-        missed = contents.join(misses, "doc_id", "left_semi").select(digest, "content")
+        missed = _rows_of_misses(contents, digests, misses).select(digest, "content")
         _encode(missed, tokenizer).write.mode("append").parquet(folder)
     scratch.discard(misses)
 
@@ -105,6 +106,18 @@ def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_CACHE_SCHEMA).parquet(*([folder] if files.exists(spark, folder) else []))
 
 
+def _rows_of_misses(contents: DataFrame, digests: DataFrame, misses: DataFrame) -> DataFrame:
+    """Texts stay where they are read if either the ids to encode or the ids to skip are few enough to broadcast."""
+    wanted, count = misses.select("doc_id"), misses.count()
+    skipped = digests.count() - count
+    if min(count, skipped) > _BROADCAST_IDS:
+        return contents.join(wanted, "doc_id", "left_semi")
+    if count <= skipped:
+        return contents.join(F.broadcast(wanted), "doc_id", "left_semi")
+    others = digests.select("doc_id").join(wanted, "doc_id", "left_anti")
+    return contents.join(F.broadcast(others), "doc_id", "left_anti")
+
+
 def _encode(missed: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     shipped = missed.sparkSession.sparkContext.broadcast((tokenizer.library, tokenizer.definition))
 

@@ -48,7 +48,10 @@ def test_counts_equal_the_library(spark, folder, name):
     assert values_by_id(found) == {doc_id: (len((text or "").encode()), count(text)) for doc_id, text in texts.items()}
 
 
-def test_only_distinct_misses_are_appended_and_versions_are_kept_apart(spark, folder, tokenizer):
+@pytest.mark.parametrize("broadcast_ids", [100, -1])
+def test_only_distinct_misses_are_appended_per_tokenizer(spark, folder, tokenizer, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("loadshift.llm.token_counts._BROADCAST_IDS", broadcast_ids)
+
     def entries_after(texts: dict, used: TokenizerFile, **options) -> int:
         count_tokens(table(spark, texts), used, folder, **options)
         return spark.read.parquet(folder).count()
