@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 LANE_BYTES = 1024
 
 _PASSAGE = r"(?s).{1,128}"
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 _AUTOMATON_SCHEMA = "lang string, size long, source array<int>, symbol array<int>, target array<int>"
 
 
@@ -77,11 +77,13 @@ def fit_language_model(
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     lots = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("lot"))
-    drawn = top_per_group(lots.select("lang", "lot").distinct(), ["lang"], ["lot"], sample_rows, "draw")
-    languages = Scratch("languages").store(drawn.groupBy("lang").agg(F.max("lot").alias("last_lot")))
+    languages = Scratch("languages").store(lots.groupBy("lang").agg(F.count_distinct("lot").alias("texts")))
     share = min(language_bytes, model_bytes // max(languages.count(), 1))
 
-    sample = lots.join(languages, "lang").where("lot <= last_lot").distinct()
+    # Only about twice the sample reaches the task that ranks a language, however large the language is.
+    is_in_reach = F.col("lot") / 2.0**64 + 0.5 <= (2 * sample_rows + 50) / F.col("texts")
+    candidates = lots.join(languages, "lang").where(is_in_reach).distinct()
+    sample = top_per_group(candidates, ["lang"], ["lot"], sample_rows, "draw")
     automata = _passages(sample, share).groupBy("lang").applyInArrow(_learn, _AUTOMATON_SCHEMA)
     return LanguageModel(labelled.sparkSession.sparkContext.broadcast(automata.toArrow().sort_by("lang")))
 
