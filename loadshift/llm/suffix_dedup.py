@@ -63,9 +63,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, task_anchors: int
     scratch, lengths = Scratch("suffixes"), _Lengths(min_bytes)
     texts = texts_by_id(documents).withColumn("text", F.col("text").cast("binary"))
     anchors = scratch.store(_anchors(texts, lengths))
-    repeated = anchors.groupBy("rank").count().where("count > 1")
+    repeated = scratch.store(anchors.groupBy("rank").count().where("count > 1").drop("count"))
     wanted = scratch.store(anchors.join(repeated, "rank", "left_semi").drop("rank"))
-    scratch.discard(anchors)
+    scratch.discard(anchors, repeated)
     pieces = scratch.store(_pieces(texts, wanted, lengths))
     cores = _rank_cores(pieces, lengths, scratch)
     verdicts = scratch.store(_settle(pieces, cores, lengths, task_anchors))
