@@ -25,6 +25,7 @@ from loadshift.llm.scratch import Scratch
 from loadshift.llm.spans import between_spans, covered, with_merged_spans
 
 _SLICE_BYTES = 1 << 20
+_STREAMED_PER_SHARD_WORD = 8
 _SPAN_SCHEMA = "doc_id long, start int, end int"
 
 
@@ -127,7 +128,8 @@ def _stream(
 ) -> DataFrame:
     total = reference.agg(F.sum("size")).first()[0] or 0
     shard = F.pmod(F.xxhash64("route"), F.lit(total // shard_words + 1)).alias("shard")
-    passages, reference = passages.select(shard, "doc_id", "start", "words"), reference.select(shard, "doc_id", "words")
+    passages = passages.select(shard, "doc_id", "start", "size", "words")
+    reference = reference.select(shard, "doc_id", "words")
 
     if total <= broadcast_words:
         shards = reference.toArrow()
@@ -143,7 +145,7 @@ def _stream(
         automaton = _automaton(own)
         return pa.table(_long_matches(streamed, lambda _: automaton, min_words))
 
-    salts = Salts.measure(passages, "shard", F.lit(1), shard_words)
+    salts = Salts.measure(passages, "shard", F.col("size"), _STREAMED_PER_SHARD_WORD * shard_words)
     both = cogroup(salts.deal(passages, F.xxhash64("doc_id", "start")), salts.copy(reference), ["shard", "salt"])
     return both.applyInArrow(stream_shard, _SPAN_SCHEMA)
 
