@@ -54,3 +54,16 @@ class Salts:
         """Put each row into every part of its key."""
         every_part = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
         return rows.join(self.hot, self.key, "left").withColumn(name, F.explode(every_part)).drop("_parts")
+
+
+def cogroup_in_blocks(
+    members: DataFrame, probes: DataFrame, key: str, lot: Column, most_members: int, most_probes: int
+) -> PandasCogroupedOps:
+    """Let each probe meet each member of its key once, in groups of about so many rows, dealt by the hash ``lot``."""
+    member_salts = Salts.measure(members, key, F.lit(1), most_members)
+    probe_salts = Salts.measure(probes, key, F.lit(1), most_probes)
+    return cogroup(
+        probe_salts.copy(member_salts.deal(members, lot, "member_block"), "probe_block"),
+        member_salts.copy(probe_salts.deal(probes, lot, "probe_block"), "member_block"),
+        [key, "member_block", "probe_block"],
+    )

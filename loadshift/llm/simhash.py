@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadshift.llm.components import LINK_SCHEMA, connected_components, contracted
 from loadshift.llm.corpus import one_row_per_id, texts_by_id
-from loadshift.llm.partitioning import Salts, cogroup
+from loadshift.llm.partitioning import Salts, cogroup_in_blocks
 from loadshift.llm.scratch import Scratch
 from loadshift.llm.vantage_tree import build_tree, close_pairs, leaves_in_reach
 
@@ -115,9 +115,6 @@ def _links(routed: DataFrame, reach: int, shard_size: int) -> DataFrame:
         pairs = close_pairs(members["fingerprint"].to_numpy(), probes["fingerprint"].to_numpy(), reach)
         return pa.Table.from_batches(contracted(np.stack([own[left], visiting[right]]) for left, right in pairs))
 
-    member_salts = Salts.measure(routed, "shard", F.col("at_home").cast("int"), 2 * shard_size)
-    probe_salts = Salts.measure(routed, "shard", F.lit(1), 4 * shard_size)
-    lot, task = F.xxhash64("node"), ("shard", "member_block", "probe_block")
-    members = probe_salts.copy(member_salts.deal(routed.where("at_home"), lot, "member_block"), "probe_block")
-    probes = member_salts.copy(probe_salts.deal(routed, lot, "probe_block"), "member_block")
-    return cogroup(members, probes, task).applyInArrow(search, LINK_SCHEMA)
+    members, lot = routed.where("at_home"), F.xxhash64("node")
+    blocks = cogroup_in_blocks(members, routed, "shard", lot, 2 * shard_size, 4 * shard_size)
+    return blocks.applyInArrow(search, LINK_SCHEMA)
