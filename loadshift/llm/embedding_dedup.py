@@ -5,8 +5,10 @@ range-sorts the vectors by label and signature. Similar vectors share long prefi
 Each vector is compared with its ``window`` neighbours on either side by exact cosine, and the verified pairs of
 all passes are united. The sorted order is cut into blocks of equal size, so no label or cluster overloads a task.
 
-No window sees all pairs of a very large cluster. But vectors within half the linking angle of its centre all link
-to one another by the triangle inequality, so those links are counted without being listed.
+No window sees all partners of a vector in a dense cluster. Such a crowded vector lists only enough links to keep
+its component whole, and its links are then counted exactly, without being listed. The core of a component, within
+half the linking angle of its centre, is fully linked by the triangle inequality and needs only a sum. What that
+leaves open is compared in blocks.
 """
 
 import math
@@ -20,9 +22,9 @@ from pyspark.sql import functions as F
 
 from loadshift.functions.numeric import TOLERANCE
 from loadshift.llm.arrays import list_array, runs
-from loadshift.llm.components import connected_components
+from loadshift.llm.components import connected_components, contracted
 from loadshift.llm.corpus import one_row_per_id
-from loadshift.llm.partitioning import Salts, with_running_total
+from loadshift.llm.partitioning import Salts, cogroup_in_blocks, with_running_total
 from loadshift.llm.scratch import Scratch
 from loadshift.operators.relational import union_by_name
 
@@ -32,6 +34,8 @@ _SIGNATURE_BITS = 63
 _PASSES_PER_SORT = 6
 _WINDOWS_PER_BLOCK = 8
 _COPIES_PER_TASK = 1_000_000
+_CROWDED_SHARE_OF_WINDOW = 1 / 8
+_COSINES_AT_ONCE = 1 << 21
 
 
 def passes_for_recall(vectors: int, threshold: float, window: int, recall: float) -> int:
@@ -45,14 +49,20 @@ def passes_for_recall(vectors: int, threshold: float, window: int, recall: float
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.93, window: int = 256, recall: float = 0.999, seed: int = 42
+    embeddings: DataFrame,
+    threshold: float = 0.93,
+    window: int = 256,
+    recall: float = 0.999,
+    seed: int = 42,
+    task_vectors: int = 16_384,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id)`` for ``(vec_id, embedding, label)``.
 
     Vectors link only if they have the same label and length and a cosine of ``threshold`` or more in double
     precision. ``n_links`` counts the vectors linked directly, equal ones included, and ``component_id`` is the
-    smallest id that links reach. The passes grow with the largest label to keep the ``recall``. The links of a
-    tight cluster all count at any size; in a loose one that is many windows wide, some go uncounted.
+    smallest id that links reach. The passes grow with the largest label to keep the ``recall``. A vector whose
+    partners pass an eighth of a window has all its links within its component counted, ``task_vectors`` against
+    as many at a time. That takes linear time in a tight cluster, and quadratic time in a dense but loose one.
 
     A vector links with nothing if it or its label is null, or it is empty, zero or has a null or non-finite
     part. Equal signatures are ordered anew in each pass. Rows count once per id and not without one, and an
@@ -71,14 +81,14 @@ def embedding_groups(
         scratch.store(_neighbours(vectors, passes[first : first + _PASSES_PER_SORT], threshold, window, seed))
         for first in passes[::_PASSES_PER_SORT]
     ]
-    pairs = union_by_name(found).select("node", F.inline(F.arrays_zip("partner", "weight"))).distinct()
-    pairs = scratch.store(pairs)
+    pairs = scratch.store(union_by_name(found).distinct())
     scratch.discard(*found)
 
     components = connected_components(pairs.where("partner < node").select("node", F.col("partner").alias("parent")))
     grouped = vectors.join(components, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
-    cores = _cores(grouped, components, threshold, window)
-    facts = grouped.select("content", "node", "copies", "component_id").join(_degrees(pairs, cores), "node", "left")
+    degrees = _degrees(grouped, pairs, threshold, window, task_vectors)
+    scratch.discard(pairs)
+    facts = grouped.select("content", "node", "copies", "component_id").join(degrees, "node", "left")
     salts = Salts.measure(vectors, "content", F.col("copies"), _COPIES_PER_TASK)
     # Vectors that link with nothing get keys of their own, as a null key would send them all to one task.
     own_key = F.col("vec_id").cast("string").cast("binary")
@@ -99,39 +109,68 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda part: part != 0)
 
 
-def _cores(grouped: DataFrame, components: DataFrame, threshold: float, window: int) -> DataFrame:
-    """The vectors within half the linking angle of a wide component's centre, each with the others' ``weight``."""
+def _degrees(grouped: DataFrame, pairs: DataFrame, threshold: float, window: int, task_vectors: int) -> DataFrame:
+    """Each vector's links to ``others`` that differ from it: those found, or an exact count if it is crowded."""
+    scratch = Scratch("degrees")
+    has_many = F.count_if(F.col("weight") > 0) > window * _CROWDED_SHARE_OF_WINDOW
+    is_crowded = (has_many | F.bool_or(F.col("node") == F.col("partner"))).alias("is_crowded")
+    found = scratch.store(pairs.groupBy("node").agg(F.sum("weight").alias("others"), is_crowded))
+    listed = found.where("NOT is_crowded").select("node", "others")
+    if found.where("is_crowded").isEmpty():
+        return listed
+
+    linked = grouped.drop("content", "label").join(found.drop("others"), "node")
+    dense = scratch.store(linked.where("is_crowded").select("component_id").distinct())
+    members = scratch.store(_with_core(linked.join(dense, "component_id"), threshold))
+    core = members.where("in_core")
+    totals = scratch.store(core.groupBy("component_id").agg(F.sum("copies").alias("total")))
+    within_core = core.where("is_crowded").join(totals, "component_id").select("node", F.col("total") - F.col("copies"))
+    counted = _links_beyond_core(members, threshold, task_vectors).union(within_core)
+    return listed.union(scratch.store(counted.groupBy("node").agg(F.sum("others").alias("others"))))
+
+
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+    """Add ``in_core``: whether the vector is within half the linking angle of its component's centre."""
 
     def dot(left: str, right: str) -> Column:
         products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    scratch = Scratch("cores")
-    wide = scratch.store(components.groupBy("component_id").count().where(F.col("count") >= window // 2).drop("count"))
-    members = grouped.join(wide, "component_id").withColumn("norm", F.sqrt(dot("embedding", "embedding")))
-    parts = members.select("component_id", "norm", F.posexplode("embedding"))
+    measured = members.withColumn("norm", F.sqrt(dot("embedding", "embedding")))
+    parts = measured.select("component_id", "norm", F.posexplode("embedding"))
     sums = parts.groupBy("component_id", "pos").agg(F.sum(F.try_divide("col", "norm")).alias("sum"))
     centres = sums.groupBy("component_id").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"])
-    placed = members.join(scratch.store(centres.toDF("component_id", "centre")), "component_id")
+    placed = measured.join(Scratch("centres").store(centres.toDF("component_id", "centre")), "component_id")
 
     cosine = F.try_divide(dot("embedding", "centre"), F.col("norm") * F.sqrt(dot("centre", "centre")))
     is_central = F.nanvl(cosine, F.lit(0.0)) > math.cos(math.acos(threshold) / 2) + TOLERANCE
-    core = scratch.store(placed.where(is_central).select("component_id", "node", "copies"))
-    totals = scratch.store(core.groupBy("component_id").agg(F.sum("copies").alias("total")))
-    weight = (F.col("total") - F.col("copies")).alias("weight")
-    return core.join(totals, "component_id").select("node", weight)
+    return placed.select(*members.columns, F.coalesce(is_central, F.lit(False)).alias("in_core"))
+
+
+def _links_beyond_core(members: DataFrame, threshold: float, task_vectors: int) -> DataFrame:
+    """Partial counts of each crowded vector's links, but for those with both ends in a core."""
 
+    def count(targets: pa.Table, probes: pa.Table) -> pa.Table:
+        asking, others = probes["node"].to_numpy(), np.zeros(len(probes), np.int64)
+        if len(targets) and len(probes):
+            matrix, asked = (_unit_rows(side["embedding"].combine_chunks()) for side in (targets, probes))
+            node, copies = targets["node"].to_numpy(), targets["copies"].to_numpy()
+            for some in np.array_split(np.arange(len(probes)), len(probes) * len(targets) // _COSINES_AT_ONCE + 1):
+                others[some] = ((asked[some] @ matrix.T >= threshold) & (asking[some, None] != node)) @ copies
+        return pa.table({"node": asking, "others": others})
 
-def _degrees(pairs: DataFrame, cores: DataFrame) -> DataFrame:
-    """Each vector's links to ``others``: all within its core, and the found pairs that aren't within one."""
-    inside = pairs.join(cores.select("node", F.lit(True).alias("from_core")), "node", "left")
-    inside = inside.join(cores.select(F.col("node").alias("partner"), F.lit(True).alias("to_core")), "partner", "left")
-    further = inside.where("from_core IS NULL OR to_core IS NULL").select("node", "weight")
-    return further.union(cores).groupBy("node").agg(F.sum("weight").alias("others"))
+    def region(in_core: Column) -> Column:
+        return F.concat_ws(":", "component_id", in_core).alias("region")
+
+    targets = members.select(region(F.col("in_core")), "node", "copies", "embedding")
+    open_regions = F.array_distinct(F.array(region(F.lit(False)), region(~F.col("in_core"))))
+    probes = members.where("is_crowded").select(F.explode(open_regions).alias("region"), "node", "embedding")
+    blocks = cogroup_in_blocks(targets, probes, "region", F.xxhash64("node"), task_vectors, task_vectors)
+    return blocks.applyInArrow(count, "node long, others long")
 
 
 def _neighbours(vectors: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
-    """Per vector and pass, its verified partners and their numbers of copies. Only the signatures are sorted."""
+    """The verified pairs of some passes, as :func:`_compare` lists them. Only the signatures are sorted."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +196,7 @@ def _neighbours(vectors: DataFrame, passes: range, threshold: float, window: int
     blocks = placed.withColumn("block", F.explode(F.array_distinct(F.array(before, home, after))))
     blocks = blocks.select("node", "pass", "space", "place", "block", (F.col("block") == home).alias("at_home"))
     filled = blocks.join(vectors.select("node", "copies", "embedding"), "node")
-    return filled.groupBy("block").applyInArrow(compare, "node long, partner array<long>, weight array<long>")
+    return filled.groupBy("block").applyInArrow(compare, "node long, partner long, weight long")
 
 
 def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
@@ -174,6 +213,10 @@ def _signatures(matrix: np.ndarray, passes: range, seed: int) -> np.ndarray:
 
 
 def _compare(block: pa.Table, threshold: float, window: int) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` with each verified ``partner``, whose copies are the ``weight``.
+
+    A crowded vector is marked as its own partner, and stars of weight 0 stand for its links.
+    """
     for start, stop in zip(*runs(block["pass"].to_numpy(), block["space"].to_numpy())):
         run = block.slice(start, stop - start)
         matrix = _unit_rows(run["embedding"].combine_chunks())
@@ -184,6 +227,14 @@ def _compare(block: pa.Table, threshold: float, window: int) -> Iterator[pa.Reco
             rows, columns = np.nonzero(matrix[own] @ matrix[near].T >= threshold)
             left, right = own[rows], near[columns]
             wanted = at_home[left] & (left != right) & (np.abs(left - right) <= window)
-            linked, counts = np.unique(left[wanted], return_counts=True)
-            partner, weight = (list_array(values[right[wanted]], counts) for values in (node, copies))
-            yield pa.record_batch({"node": node[linked], "partner": partner, "weight": weight})
+            left, right = left[wanted], right[wanted]
+            crowded = np.bincount(left)[left] > window * _CROWDED_SHARE_OF_WINDOW
+            yield _pairs(node[left[~crowded]], node[right[~crowded]], copies[right[~crowded]])
+            marked = node[np.unique(left[crowded])]
+            yield _pairs(marked, marked, 0)
+            for stars in contracted([node[np.stack([left[crowded], right[crowded]])]]):
+                yield _pairs(stars["node"].to_numpy(), stars["parent"].to_numpy(), 0)
+
+
+def _pairs(node: np.ndarray, partner: np.ndarray, weight: np.ndarray | int) -> pa.RecordBatch:
+    return pa.record_batch({"node": node, "partner": partner, "weight": np.full(len(node), weight, np.int64)})

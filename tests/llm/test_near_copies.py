@@ -104,6 +104,17 @@ def test_all_links_of_a_tight_cluster_count_although_it_is_many_windows_wide(spa
     assert found == dict.fromkeys(range(1600), (1599, 0))
 
 
+@pytest.mark.parametrize("task_vectors", [200, 16_384])
+def test_all_links_of_a_loose_cluster_count_although_it_is_many_windows_wide(spark, task_vectors):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(1, rng.uniform(0.1, 0.27, size=(1200, 1)), size=(1200, 48))
+    rows = [(number, vectors[number % 1200].tolist(), 0) for number in range(1300)]
+    expected = all_pairs_groups(rows)
+    assert len({links for links, _ in expected.values()}) > 100
+    found = embedding_groups(small_table(spark, rows, VECTORS), window=16, task_vectors=task_vectors)
+    assert values_by_id(found) == expected
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable, 10)]
