@@ -23,7 +23,7 @@ from loadshift.operators.relational import top_per_group
 
 UNDETERMINED = "und"
 
-# A phrase also ends at every multiple of this many bytes, so that the parts of a long text are parsed side by side.
+# Texts are parsed side by side in lanes of this many bytes. The width has no effect on the result.
 LANE_BYTES = 1024
 
 _PASSAGE = r"(?s).{1,128}"
@@ -129,8 +129,10 @@ def count_phrases(texts: pa.Array, automata: pa.Table) -> np.ndarray:
     starts = bounds[owner] + ranges(np.zeros_like(lanes), lanes) * LANE_BYTES
     lengths = np.minimum(bounds[owner + 1] - starts, LANE_BYTES)
     longest_first = np.argsort(-lengths, kind="stable")
-    owner, starts, lengths = owner[longest_first], starts[longest_first], lengths[longest_first]
-    steps = [data[starts[lengths > step] + step] for step in range(lengths.max(initial=0))]
+    firsts, sizes, text_order = starts[longest_first], lengths[longest_first], np.argsort(longest_first)
+    steps = [data[firsts[sizes > step] + step] for step in range(sizes.max(initial=0))]
+    later = np.flatnonzero(starts > bounds[owner]).tolist()
+    continued = {lane: data.data[starts[lane] : starts[lane] + lengths[lane]] for lane in later}
 
     counts = np.zeros((automata.num_rows, len(texts)))
     for row in range(automata.num_rows):
@@ -138,12 +140,35 @@ def count_phrases(texts: pa.Array, automata: pa.Table) -> np.ndarray:
         table, column_of, width = _parsing_table(*moves)
         state, phrases = np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int32)
         for symbols in steps:
-            state = table.take(state[: len(symbols)] + column_of.take(symbols))
-            phrases[: len(symbols)] += state < width * width
-        counts[row] = np.bincount(owner, phrases, len(texts))
+            active = slice(len(symbols))
+            state[active] = table.take(state[active] + column_of.take(symbols))
+            phrases[active] += state[active] < width * width
+        surplus = _surplus_phrases(continued, state[text_order].tolist(), table.data, column_of.tolist(), width * width)
+        counts[row] = np.bincount(owner, phrases[text_order] - surplus, len(texts))
     return counts
 
 
+def _surplus_phrases(
+    continued: dict[int, memoryview], last_state: list[int], table: memoryview, column_of: list[int], opening: int
+) -> np.ndarray:
+    """The phrases that each lane counted too many by starting afresh, and not where the lane before it ended.
+
+    Both parses are followed until they reach the same state, which is mostly within a few phrases.
+    """
+    surplus = np.zeros(len(last_state), np.int32)
+    for lane, symbols in continued.items():
+        carried, fresh, extra = last_state[lane - 1], 0, 0
+        for symbol in symbols:
+            carried, fresh = table[carried + column_of[symbol]], table[fresh + column_of[symbol]]
+            if carried == fresh:
+                break
+            extra += (fresh < opening) - (carried < opening)
+        else:
+            last_state[lane] = carried
+        surplus[lane] = extra
+    return surplus
+
+
 def _parsing_table(source: np.ndarray, symbol: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """The automaton as a flat table of row offsets, in which a missing move starts the next phrase.
 

@@ -27,12 +27,15 @@ def examples() -> list[tuple]:
     return [*rows, rows[0], (None, "xx"), ("123", "yy"), ("unlabelled", None)]
 
 
-def test_phrase_counts_equal_a_plain_greedy_parse(spark):
+@pytest.mark.parametrize("lane_bytes", [1, 5, LANE_BYTES])
+def test_phrase_counts_equal_a_plain_greedy_parse(spark, monkeypatch, lane_bytes):
+    monkeypatch.setattr("loadshift.llm.language_id.LANE_BYTES", lane_bytes)
+
     def greedy(data: bytes, reference: bytes) -> int:
         phrases = start = 0
         while start < len(data):
             end = start + 1
-            while end < len(data) and end % LANE_BYTES and data[start : end + 1] in reference:
+            while end < len(data) and data[start : end + 1] in reference:
                 end += 1
             phrases, start = phrases + 1, end
         return phrases
@@ -40,6 +43,7 @@ def test_phrase_counts_equal_a_plain_greedy_parse(spark):
     references = [speech(language, 1, 50) for language in SYLLABLES]
     model = fit_language_model(labelled(spark, list(zip(references, SYLLABLES))))
     texts = ["", "?", "k?a", *references, *(speech(language, 2, 3000) for language in SYLLABLES)]
+    texts += [(references[0][:period] * 4000)[: 3 * LANE_BYTES + more] for period in (1, 2, 7, 60) for more in (0, 1)]
     expected = [[greedy(text.encode(), reference.encode()) for text in texts] for reference in references]
     assert count_phrases(pa.array(texts), model.automata.value).tolist() == expected
 
