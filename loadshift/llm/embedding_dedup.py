@@ -2,8 +2,9 @@
 
 Equal vectors collapse first. In each pass every vector gets a signature of 63 random-hyperplane bits, and Spark
 range-sorts the vectors by label and signature. Similar vectors share long prefixes and so land close together.
-Each vector is compared with its ``window`` neighbours on either side by exact cosine, and the verified pairs of
-all passes are united. The sorted order is cut into blocks of equal size, so no label or cluster overloads a task.
+Each vector is compared with its ``window`` neighbours on either side, first by the signatures of several passes.
+Only if these allow a link is the vector itself shuffled and compared by exact cosine. The verified pairs of all
+passes are united. The sorted order is cut into blocks of equal size, so no label or cluster overloads a task.
 
 No window sees all partners of a vector in a dense cluster. Such a crowded vector lists only enough links to keep
 its component whole, and its links are then counted exactly, without being listed. The core of a component, within
@@ -13,6 +14,7 @@ leaves open is compared in blocks.
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,9 @@ from loadshift.llm.components import connected_components, contracted
 from loadshift.llm.corpus import one_row_per_id
 from loadshift.llm.partitioning import Salts, cogroup_in_blocks, with_running_total
 from loadshift.llm.scratch import Scratch
+from loadshift.llm.vantage_tree import distance
 from loadshift.operators.relational import union_by_name
+from loadshift.schemas import ddl
 
 MIN_PASSES = 12
 
@@ -48,6 +52,13 @@ def passes_for_recall(vectors: int, threshold: float, window: int, recall: float
     return MIN_PASSES if found >= 1 else max(MIN_PASSES, math.ceil(math.log1p(-recall) / math.log1p(-found)))
 
 
+def differing_bits_bound(bits: int, threshold: float, miss: float = 1e-6) -> int:
+    """How many hyperplane bits a pair at the threshold differs in at most, but for the chance ``miss``."""
+    differs = math.acos(threshold) / math.pi
+    chances = (math.comb(bits, count) * differs**count * (1 - differs) ** (bits - count) for count in range(bits))
+    return sum(covered < 1 - miss for covered in accumulate(chances))
+
+
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -76,11 +87,13 @@ def embedding_groups(
     vectors = scratch.store(same.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    passes = range(passes_for_recall(largest, threshold, window, recall))
-    found = [
-        scratch.store(_neighbours(vectors, passes[first : first + _PASSES_PER_SORT], threshold, window, seed))
-        for first in passes[::_PASSES_PER_SORT]
-    ]
+    found = []
+    for first in range(0, passes_for_recall(largest, threshold, window, recall), _PASSES_PER_SORT):
+        passes, sorting = range(first, first + _PASSES_PER_SORT), Scratch("signatures")
+        candidates = scratch.store(_candidates(vectors, passes, threshold, window, seed, sorting))
+        sorting.discard_all()
+        found.append(scratch.store(_verified(candidates, vectors, threshold, window)))
+        scratch.discard(candidates)
     pairs = scratch.store(union_by_name(found).distinct())
     scratch.discard(*found)
 
@@ -169,8 +182,31 @@ def _links_beyond_core(members: DataFrame, threshold: float, task_vectors: int)
     return blocks.applyInArrow(count, "node long, others long")
 
 
-def _neighbours(vectors: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
-    """The verified pairs of some passes, as :func:`_compare` lists them. Only the signatures are sorted."""
+def _candidates(
+    vectors: DataFrame, passes: range, threshold: float, window: int, seed: int, scratch: Scratch
+) -> DataFrame:
+    """The places in the sorted blocks of some passes that have a neighbour whose signatures allow a link."""
+    most_bits = differing_bits_bound(len(passes) * _SIGNATURE_BITS, threshold)
+
+    def screen(block: pa.Table) -> pa.Table:
+        ordered = block.sort_by("place")
+        return ordered.drop_columns("signatures").filter(_has_likely_neighbour(ordered, most_bits, window))
+
+    signed = scratch.store(_signed(vectors, passes, seed))
+    keys = signed.select("node", "space", F.posexplode("signatures").alias("pass", "signature"))
+    lot = F.xxhash64("node", F.col("pass") + passes.start)
+    placed = with_running_total(keys, "place", F.lit(1), ["pass", "space", "signature", lot, "node"], scratch)
+
+    block_size = window * _WINDOWS_PER_BLOCK
+    before, home, after = (F.expr(f"(place + {shift}) div {block_size}") for shift in (-window, 0, window))
+    blocks = placed.withColumn("block", F.explode(F.array_distinct(F.array(before, home, after))))
+    blocks = blocks.select("node", "pass", "space", "place", "block", (F.col("block") == home).alias("at_home"))
+    filled = blocks.join(signed.drop("space"), "node")
+    return filled.groupBy("block").applyInArrow(screen, ddl(dict(blocks.dtypes)))
+
+
+def _signed(vectors: DataFrame, passes: range, seed: int) -> DataFrame:
+    """Each vector's signature in each pass. Vectors of one ``space`` have the same label and length."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,21 +217,29 @@ def _neighbours(vectors: DataFrame, passes: range, threshold: float, window: int
                 listed = list_array(signatures.ravel(), np.full(len(alike), len(passes)))
                 yield alike.drop_columns("embedding").append_column("signatures", listed)
 
-    def compare(block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_compare(block.sort_by("place"), threshold, window))
-
     space = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string")).alias("space")
     schema = "node long, space string, signatures array<long>"
-    signed = vectors.select("node", space, "embedding").mapInArrow(sign, schema)
-    keys = signed.select("node", "space", F.posexplode("signatures").alias("pass", "signature"))
-    keys = keys.withColumn("lot", F.xxhash64("node", F.col("pass") + passes.start))
-    placed = with_running_total(keys, "place", F.lit(1), ["pass", "space", "signature", "lot", "node"])
+    return vectors.select("node", space, "embedding").mapInArrow(sign, schema)
 
-    block_size = window * _WINDOWS_PER_BLOCK
-    before, home, after = (F.expr(f"(place + {shift}) div {block_size}") for shift in (-window, 0, window))
-    blocks = placed.withColumn("block", F.explode(F.array_distinct(F.array(before, home, after))))
-    blocks = blocks.select("node", "pass", "space", "place", "block", (F.col("block") == home).alias("at_home"))
-    filled = blocks.join(vectors.select("node", "copies", "embedding"), "node")
+
+def _has_likely_neighbour(block: pa.Table, most_bits: int, window: int) -> np.ndarray:
+    """For each row, whether the signatures of one within the window differ from its own in ``most_bits`` at most."""
+    signatures = pc.list_flatten(block["signatures"]).to_numpy().reshape(len(block), -1).T.copy()
+    likely = np.zeros(len(block), bool)
+    for gap in range(1, min(window + 1, len(block))):
+        close = distance(signatures[:, gap:], signatures[:, :-gap]).sum(axis=0, dtype=np.uint16) <= most_bits
+        likely[gap:] |= close
+        likely[:-gap] |= close
+    return likely
+
+
+def _verified(candidates: DataFrame, vectors: DataFrame, threshold: float, window: int) -> DataFrame:
+    """The pairs among the candidates that link, as :func:`_compare` lists them."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_compare(block.sort_by("place"), threshold, window))
+
+    filled = candidates.join(vectors.select("node", "copies", "embedding"), "node")
     return filled.groupBy("block").applyInArrow(compare, "node long, partner long, weight long")
 
 
@@ -220,13 +264,13 @@ def _compare(block: pa.Table, threshold: float, window: int) -> Iterator[pa.Reco
     for start, stop in zip(*runs(block["pass"].to_numpy(), block["space"].to_numpy())):
         run = block.slice(start, stop - start)
         matrix = _unit_rows(run["embedding"].combine_chunks())
-        node, copies, at_home = (run[name].to_numpy() for name in ("node", "copies", "at_home"))
+        node, copies, place, at_home = (run[name].to_numpy() for name in ("node", "copies", "place", "at_home"))
         for first in range(0, len(run), window):
             own = np.arange(first, min(first + window, len(run)))
             near = np.arange(max(first - window, 0), min(first + 2 * window, len(run)))
             rows, columns = np.nonzero(matrix[own] @ matrix[near].T >= threshold)
             left, right = own[rows], near[columns]
-            wanted = at_home[left] & (left != right) & (np.abs(left - right) <= window)
+            wanted = at_home[left] & (left != right) & (np.abs(place[left] - place[right]) <= window)
             left, right = left[wanted], right[wanted]
             crowded = np.bincount(left)[left] > window * _CROWDED_SHARE_OF_WINDOW
             yield _pairs(node[left[~crowded]], node[right[~crowded]], copies[right[~crowded]])

@@ -12,13 +12,16 @@ from loadshift.operators.relational import join_lookup
 from loadshift.sources.tables import small_table
 
 
-def with_running_total(rows: DataFrame, name: str, amount: Column, order: Sequence[Column | str]) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, name: str, amount: Column, order: Sequence[Column | str], scratch: Scratch | None = None
+) -> DataFrame:
     """Add the sum of a whole-number ``amount`` up to and including each row, in an order without ties.
 
     The rows are range-partitioned and each range is summed apart, starting from the total of the ranges
-    before it. One number per range is collected and broadcast.
+    before it. One number per range is collected and broadcast. Pass a ``scratch`` to discard the ranges later.
     """
-    ranged = Scratch("ranges").store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    scratch = scratch or Scratch("ranges")
+    ranged = scratch.store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
     starts = list(zip(totals, accumulate(totals.values(), initial=0)))
     before = small_table(rows.sparkSession, starts, "_range int, _before long")

@@ -37,3 +37,7 @@ class Scratch:
         """Delete tables that :meth:`store` returned and that nothing will read again."""
         for table in tables:
             files.delete_own(table.sparkSession, self._folders.pop(table))
+
+    def discard_all(self) -> None:
+        """Delete every table that is left."""
+        self.discard(*self._folders)
