@@ -1,9 +1,9 @@
 """Group near copies by SimHash fingerprints (Charikar, 2002), searched exactly with vantage-point trees.
 
-Equal fingerprints collapse first. The top of a tree, fitted on a bounded sample, deals the distinct ones into
-shards. A fingerprint also probes every later shard whose boundary its ball overlaps. Each shard answers its
-probes with a tree of its own and emits only stars that connect the same documents as its close pairs would.
-The sample shapes the shards and has no effect on the result.
+Equal fingerprints collapse first. Trees fitted on a bounded sample deal the distinct ones into shards. A
+fingerprint also probes every later shard whose boundary its ball overlaps. Each shard answers its probes with a
+tree of its own and emits only stars that connect the same documents as its close pairs would. The sample shapes
+the shards and has no effect on the result.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from loadshift.llm.components import LINK_SCHEMA, connected_components, contract
 from loadshift.llm.corpus import one_row_per_id, texts_by_id
 from loadshift.llm.partitioning import Salts, cogroup_in_blocks
 from loadshift.llm.scratch import Scratch
-from loadshift.llm.vantage_tree import build_tree, close_pairs, leaves_in_reach
+from loadshift.llm.vantage_tree import build_shard_trees, close_pairs, shards_to_visit
 
 HASH_SEED = 42
 
@@ -87,21 +87,17 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _route(points: DataFrame, reach: int, shard_size: int) -> DataFrame:
-    """Each point in its home shard and in the later ones within reach; so a close pair meets at least once."""
+    """Each point in every shard that it must visit, so that a close pair meets at least once."""
     count = points.count()
     fraction = min(_SAMPLE_PER_SHARD / shard_size, _MOST_SAMPLED / max(count, 1))
     sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 40)) < fraction * (1 << 40))
-    top = build_tree(sample.select("fingerprint").toArrow()[0].to_numpy(), max(int(fraction * shard_size), 1))
-    tree = points.sparkSession.sparkContext.broadcast(top)
+    fitted = build_shard_trees(sample.select("fingerprint").toArrow()[0].to_numpy(), max(int(fraction * shard_size), 1))
+    trees = points.sparkSession.sparkContext.broadcast(fitted)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fingerprints, home = batch["fingerprint"].to_numpy(), np.zeros(len(batch), np.int64)
-            for shard, indexes in leaves_in_reach(tree.value, fingerprints, 0):
-                home[indexes] = shard
-            for shard, indexes in leaves_in_reach(tree.value, fingerprints, reach):
-                sent = indexes[home[indexes] <= shard]
-                placed = pa.array(np.full(len(sent), shard)), pa.array(home[sent] == shard)
+            for shard, sent, at_home in shards_to_visit(trees.value, batch["fingerprint"].to_numpy(), reach):
+                placed = pa.array(np.full(len(sent), shard)), pa.array(at_home)
                 yield pa.record_batch([*batch.take(sent).columns, *placed], ["fingerprint", "node", "shard", "at_home"])
 
     return points.mapInArrow(route, "fingerprint long, node long, shard long, at_home boolean")

@@ -6,6 +6,7 @@ import numpy as np
 
 _LEAF = -1
 _PAIRS_AT_ONCE = 1 << 17
+_HALVES = ((1 << 32) - 1, -1 << 32)
 
 
 def distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -48,6 +49,31 @@ def leaves_in_reach(tree: np.ndarray, points: np.ndarray, reach: int) -> Iterato
         pending += [(inner, indexes[apart <= radius + reach]), (inner + 1, indexes[apart > radius - reach])]
 
 
+def build_shard_trees(sample: np.ndarray, leaf_size: int) -> list[np.ndarray]:
+    """A tree for each half of the bits, whose leaves are shards.
+
+    Points within reach of each other are within half that reach in one of the halves. So small a ball overlaps
+    far fewer boundaries than the whole one would in a single tree over all bits.
+    """
+    return [build_tree(np.unique(sample & half), leaf_size) for half in _HALVES]
+
+
+def shards_to_visit(
+    trees: list[np.ndarray], points: np.ndarray, reach: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard, the indexes of the points that visit it, and which of these are at home there.
+
+    In each tree a point visits its home and the later shards in reach; points of earlier ones come to it.
+    """
+    for number, (half, tree) in enumerate(zip(_HALVES, trees)):
+        home = np.zeros(len(points), np.int64)
+        for leaf, indexes in leaves_in_reach(tree, points & half, 0):
+            home[indexes] = leaf
+        for leaf, indexes in leaves_in_reach(tree, points & half, reach // len(trees)):
+            sent = indexes[home[indexes] <= leaf]
+            yield leaf * len(trees) + number, sent, home[sent] == leaf
+
+
 def close_pairs(members: np.ndarray, probes: np.ndarray, reach: int, leaf_size: int = 256) -> Iterator[np.ndarray]:
     """All (member index, probe index) pairs within reach of each other, in bounded arrays of two rows."""
     tree = build_tree(members, leaf_size)
