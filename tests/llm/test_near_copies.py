@@ -7,9 +7,9 @@ import pytest
 
 from loadshift.llm import queries
 from loadshift.llm.components import LINK_SCHEMA, connected_components
-from loadshift.llm.embedding_dedup import MIN_PASSES, embedding_groups, passes_for_recall
+from loadshift.llm.embedding_dedup import MIN_PASSES, differing_bits_bound, embedding_groups, passes_for_recall
 from loadshift.llm.simhash import fingerprint_groups, simhash_groups
-from loadshift.llm.vantage_tree import build_tree, leaves_in_reach
+from loadshift.llm.vantage_tree import build_shard_trees, build_tree, leaves_in_reach, shards_to_visit
 from loadshift.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import prose, table, untidy_table, values_by_id, with_clashing_columns, with_odd_texts
@@ -61,6 +61,24 @@ def test_the_triangle_bound_prunes_most_leaves():
     assert sum(visits) < 0.2 * len(visits) * len(points)
 
 
+@pytest.mark.parametrize("reach", range(7))
+def test_every_close_pair_meets_in_the_home_shard_of_one_of_the_two(reach):
+    rng = np.random.default_rng(reach)
+    points = rng.integers(-(2**63), 2**63, 2000)
+    flips = np.array([np.bitwise_or.reduce(1 << rng.choice(64, reach, replace=False)) for _ in points])
+    met = set()
+    for _, sent, at_home in shards_to_visit(build_shard_trees(points, 8), np.append(points, points ^ flips), reach):
+        pair = sent % len(points)
+        met.update(pair[at_home & (np.bincount(pair)[pair] == 2)].tolist())
+    assert len(met) == len(points)
+
+
+def test_a_fingerprint_visits_few_of_thousands_of_shards():
+    points = np.random.default_rng(3).integers(-(2**63), 2**63, 50_000)
+    visits = [len(sent) for _, sent, _ in shards_to_visit(build_shard_trees(points, 64), points, 3)]
+    assert len(visits) > 2000 and sum(visits) < 16 * len(points)
+
+
 def test_the_simhash_query_equals_brute_force(spark, sample_dir, sample_texts):
     fingerprints = {doc_id: brute_force.fingerprint(text) for doc_id, text in sample_texts.items()}
     groups = brute_force.hamming_components(fingerprints, 3)
@@ -97,6 +115,14 @@ def test_narrow_windows_keep_the_recall_and_link_nothing_below_the_threshold(spa
     assert passes_for_recall(10**9, 0.93, 256, 0.999) > passes_for_recall(0, 0.93, 256, 0.999) == MIN_PASSES
 
 
+def test_pairs_at_the_threshold_exceed_the_bound_on_differing_bits_as_rarely_as_stated():
+    planes = np.random.default_rng(8).normal(size=(5000, 378, 2))
+    differing = ((planes @ [1, 0] > 0) != (planes @ [0.93, math.sqrt(1 - 0.93**2)] > 0)).sum(axis=1)
+    assert 0.07 < np.mean(differing > differing_bits_bound(378, 0.93, miss=0.1)) < 0.11
+    assert differing.max() < differing_bits_bound(378, 0.93) < 378 / 4
+    assert (differing_bits_bound(378, 1), differing_bits_bound(378, -1)) == (0, 378)
+
+
 def test_all_links_of_a_tight_cluster_count_although_it_is_many_windows_wide(spark):
     vectors = np.random.default_rng(6).normal(1, 0.08, size=(1500, 32))
     rows = [(number, vectors[number % 1500].tolist(), 0) for number in range(1600)]
