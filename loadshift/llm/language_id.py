@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loadshift.llm.arrays import flat_bytes, ranges, slices_by_size
 from loadshift.llm.automaton import build_automaton
 from loadshift.llm.scratch import Scratch
-from loadshift.operators.relational import top_per_group
+from loadshift.operators.relational import join_lookup, top_per_group
 
 UNDETERMINED = "und"
 
@@ -82,7 +82,7 @@ def fit_language_model(
 
     # Only about twice the sample reaches the task that ranks a language, however large the language is.
     is_in_reach = F.col("lot") / 2.0**64 + 0.5 <= (2 * sample_rows + 50) / F.col("texts")
-    candidates = lots.join(languages, "lang").where(is_in_reach).distinct()
+    candidates = join_lookup(lots, languages, ["lang"], "lot").where(is_in_reach).distinct()
     sample = top_per_group(candidates, ["lang"], ["lot"], sample_rows, "draw")
     automata = _passages(sample, share).groupBy("lang").applyInArrow(_learn, _AUTOMATON_SCHEMA)
     return LanguageModel(labelled.sparkSession.sparkContext.broadcast(automata.toArrow().sort_by("lang")))

@@ -72,6 +72,12 @@ def test_the_sample_is_bounded_and_ignores_the_order_of_rows(spark, examples):
     assert all(1000 <= size <= 1256 for size in first["size"].to_pylist())
 
 
+def test_the_model_is_the_same_where_nothing_may_be_broadcast(spark, examples, setting):
+    expected = fit_language_model(labelled(spark, examples), sample_rows=10).automata.value
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert fit_language_model(labelled(spark, examples), sample_rows=10).automata.value.equals(expected)
+
+
 def test_ties_and_empty_tables(spark):
     twins = fit_language_model(labelled(spark, [("same", "zz"), ("same", "mm")]))
     assert values_by_id(twins.predict(table(spark, {1: "same"}))) == {1: ("mm", 0.5)}
