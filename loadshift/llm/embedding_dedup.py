@@ -6,10 +6,12 @@ Each vector is compared with its ``window`` neighbours on either side, first by
 Only if these allow a link is the vector itself shuffled and compared by exact cosine. The verified pairs of all
 passes are united. The sorted order is cut into blocks of equal size, so no label or cluster overloads a task.
 
-No window sees all partners of a vector in a dense cluster. Such a crowded vector lists only enough links to keep
-its component whole, and its links are then counted exactly, without being listed. The core of a component, within
-half the linking angle of its centre, is fully linked by the triangle inequality and needs only a sum. What that
-leaves open is compared in blocks.
+No window sees all partners of a vector in a dense cluster. A vector is crowded if it has too many partners to list,
+or if so many others share its prefixes that its windows can't keep the recall, however few partners they found.
+Every member of a component with a crowded vector is searched exactly: it is compared, in blocks, with all vectors
+of its label that the triangle inequality doesn't rule out. Its links are counted without being listed, and the
+components that they reach are united with its own and searched in turn. A large core, within half the linking angle
+of its component's centre, is fully linked and needs only a sum.
 """
 
 import math
@@ -22,8 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadshift.functions.documents import using
 from loadshift.functions.numeric import TOLERANCE
-from loadshift.llm.arrays import list_array, runs
+from loadshift.llm.arrays import groups, list_array, runs
 from loadshift.llm.components import connected_components, contracted
 from loadshift.llm.corpus import one_row_per_id
 from loadshift.llm.partitioning import Salts, cogroup_in_blocks, with_running_total
@@ -40,6 +43,7 @@ _WINDOWS_PER_BLOCK = 8
 _COPIES_PER_TASK = 1_000_000
 _CROWDED_SHARE_OF_WINDOW = 1 / 8
 _COSINES_AT_ONCE = 1 << 21
+_PAIR_SCHEMA = "node long, partner long, weight long"
 
 
 def passes_for_recall(vectors: int, threshold: float, window: int, recall: float) -> int:
@@ -71,9 +75,10 @@ def embedding_groups(
 
     Vectors link only if they have the same label and length and a cosine of ``threshold`` or more in double
     precision. ``n_links`` counts the vectors linked directly, equal ones included, and ``component_id`` is the
-    smallest id that links reach. The passes grow with the largest label to keep the ``recall``. A vector whose
-    partners pass an eighth of a window has all its links within its component counted, ``task_vectors`` against
-    as many at a time. That takes linear time in a tight cluster, and quadratic time in a dense but loose one.
+    smallest id that links reach. The passes grow with the largest label to keep the ``recall``. Where a vector's
+    windows fall short of it, or its partners pass an eighth of a window, its whole component is exact, in members
+    and in counts. That search compares ``task_vectors`` against as many at a time. It takes linear time in a tight
+    cluster and quadratic time in a dense but loose one, and each cluster's centre meets every vector of its label.
 
     A vector links with nothing if it or its label is null, or it is empty, zero or has a null or non-finite
     part. Equal signatures are ordered anew in each pass. Rows count once per id and not without one, and an
@@ -86,21 +91,20 @@ def embedding_groups(
     same = rows.where("content IS NOT NULL").groupBy("content", "label", "embedding")
     vectors = scratch.store(same.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-    largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    found = []
-    for first in range(0, passes_for_recall(largest, threshold, window, recall), _PASSES_PER_SORT):
-        passes, sorting = range(first, first + _PASSES_PER_SORT), Scratch("signatures")
-        candidates = scratch.store(_candidates(vectors, passes, threshold, window, seed, sorting))
-        sorting.discard_all()
-        found.append(scratch.store(_verified(candidates, vectors, threshold, window)))
-        scratch.discard(candidates)
-    pairs = scratch.store(union_by_name(found).distinct())
-    scratch.discard(*found)
-
-    components = connected_components(pairs.where("partner < node").select("node", F.col("partner").alias("parent")))
-    grouped = vectors.join(components, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
-    degrees = _degrees(grouped, pairs, threshold, window, task_vectors)
+    pairs, unsure = _window_pairs(vectors, threshold, window, recall, seed, scratch)
+    has_many = F.count_if(F.col("weight") > 0) > window * _CROWDED_SHARE_OF_WINDOW
+    is_crowded = (has_many | F.bool_or(F.col("node") == F.col("partner"))).alias("is_crowded")
+    found = scratch.store(pairs.groupBy("node").agg(F.sum("weight").alias("others"), is_crowded))
+    grouped = _united(vectors.withColumn("component_id", F.col("node")), pairs)
     scratch.discard(pairs)
+
+    degrees = found.select("node", "others")
+    crowded = found.where("is_crowded").select("node").union(unsure)
+    if not crowded.isEmpty():
+        exact = _exact_pairs(grouped, crowded, threshold, task_vectors)
+        counted = scratch.store(exact.where("partner = node").groupBy("node").agg(F.sum("weight").alias("others")))
+        degrees = degrees.join(counted, "node", "anti").union(counted)
+        grouped = _united(grouped, exact)
     facts = grouped.select("content", "node", "copies", "component_id").join(degrees, "node", "left")
     salts = Salts.measure(vectors, "content", F.col("copies"), _COPIES_PER_TASK)
     # Vectors that link with nothing get keys of their own, as a null key would send them all to one task.
@@ -122,75 +126,181 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda part: part != 0)
 
 
-def _degrees(grouped: DataFrame, pairs: DataFrame, threshold: float, window: int, task_vectors: int) -> DataFrame:
-    """Each vector's links to ``others`` that differ from it: those found, or an exact count if it is crowded."""
-    scratch = Scratch("degrees")
-    has_many = F.count_if(F.col("weight") > 0) > window * _CROWDED_SHARE_OF_WINDOW
-    is_crowded = (has_many | F.bool_or(F.col("node") == F.col("partner"))).alias("is_crowded")
-    found = scratch.store(pairs.groupBy("node").agg(F.sum("weight").alias("others"), is_crowded))
-    listed = found.where("NOT is_crowded").select("node", "others")
-    if found.where("is_crowded").isEmpty():
-        return listed
+def _space() -> Column:
+    """Vectors of one ``space`` have the same label and length."""
+    return F.concat_ws(":", F.size("embedding"), F.col("label").cast("string")).alias("space")
 
-    linked = grouped.drop("content", "label").join(found.drop("others"), "node")
-    dense = scratch.store(linked.where("is_crowded").select("component_id").distinct())
-    members = scratch.store(_with_core(linked.join(dense, "component_id"), threshold))
-    core = members.where("in_core")
-    totals = scratch.store(core.groupBy("component_id").agg(F.sum("copies").alias("total")))
-    within_core = core.where("is_crowded").join(totals, "component_id").select("node", F.col("total") - F.col("copies"))
-    counted = _links_beyond_core(members, threshold, task_vectors).union(within_core)
-    return listed.union(scratch.store(counted.groupBy("node").agg(F.sum("others").alias("others"))))
 
+def _united(grouped: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give the components that pairs of component ids connect the smallest of their ids."""
+    links = pairs.where("partner < node").select("node", F.col("partner").alias("parent"))
+    if links.isEmpty():
+        return grouped
+    joined = grouped.join(connected_components(links).toDF("component_id", "smallest"), "component_id", "left")
+    return joined.withColumn("component_id", F.coalesce("smallest", "component_id")).drop("smallest")
 
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    """Add ``in_core``: whether the vector is within half the linking angle of its component's centre."""
 
-    def dot(left: str, right: str) -> Column:
-        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def _window_pairs(
+    vectors: DataFrame, threshold: float, window: int, recall: float, seed: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs that the passes verify, and each ``node`` whose windows fell short of the ``recall``.
 
-    measured = members.withColumn("norm", F.sqrt(dot("embedding", "embedding")))
-    parts = measured.select("component_id", "norm", F.posexplode("embedding"))
-    sums = parts.groupBy("component_id", "pos").agg(F.sum(F.try_divide("col", "norm")).alias("sum"))
-    centres = sums.groupBy("component_id").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"])
-    placed = measured.join(Scratch("centres").store(centres.toDF("component_id", "centre")), "component_id")
-
-    cosine = F.try_divide(dot("embedding", "centre"), F.col("norm") * F.sqrt(dot("centre", "centre")))
-    is_central = F.nanvl(cosine, F.lit(0.0)) > math.cos(math.acos(threshold) / 2) + TOLERANCE
-    return placed.select(*members.columns, F.coalesce(is_central, F.lit(False)).alias("in_core"))
+    Beyond the planned passes, sorts go on while they take fewer comparisons than the exact searches they spare.
+    """
+    sizes = vectors.groupBy("label").count()
+    largest, total = (size or 0 for size in sizes.agg(F.max("count"), F.sum("count")).first())
 
+    def another_sort_pays(misses: DataFrame, done: int) -> bool:
+        spared = misses.where((F.col("miss") > 1 - recall) & (F.pow("miss", 1 + _PASSES_PER_SORT / done) <= 1 - recall))
+        return spared.count() * largest > total * 2 * window * _PASSES_PER_SORT
 
-def _links_beyond_core(members: DataFrame, threshold: float, task_vectors: int) -> DataFrame:
-    """Partial counts of each crowded vector's links, but for those with both ends in a core."""
+    found, misses, done = [], [], 0
+    while done < passes_for_recall(largest, threshold, window, recall) or another_sort_pays(misses[0], done):
+        passes, sorting = range(done, done + _PASSES_PER_SORT), Scratch("signatures")
+        screened = scratch.store(_screened(vectors, passes, threshold, window, seed, sorting))
+        sorting.discard_all()
+        chances = union_by_name([screened.where("at_home").select("node", "miss"), *misses])
+        earlier, misses = misses, [scratch.store(chances.groupBy("node").agg(F.product("miss").alias("miss")))]
+        candidates = screened.where("is_likely").drop("is_likely", "miss")
+        found.append(scratch.store(_verified(candidates, vectors, threshold, window)))
+        scratch.discard(screened, *earlier)
+        done = passes.stop
+    pairs = scratch.store(union_by_name(found).distinct())
+    scratch.discard(*found)
+    return pairs, misses[0].where(F.col("miss") > 1 - recall).select("node")
+
+
+def _exact_pairs(grouped: DataFrame, crowded: DataFrame, threshold: float, task_vectors: int) -> DataFrame:
+    """Search the components of the crowded nodes, then those that they link to, until no new one is reached."""
+    scratch = Scratch("dense")
+    vectors = grouped.select("node", "copies", "component_id", "embedding", _space())
+    pending = scratch.store(vectors.join(crowded, "node", "semi").select("component_id").distinct())
+    searched, found = [], []
+    while not pending.isEmpty():
+        members, searching = vectors.join(pending, "component_id", "semi"), Scratch("search")
+        found.append(scratch.store(_search(members, vectors, threshold, task_vectors, searching)))
+        searching.discard_all()
+        searched.append(pending)
+        ends = found[-1].where("partner < node").select(F.explode(F.array("node", "partner")).alias("component_id"))
+        pending = scratch.store(ends.subtract(union_by_name(searched)))
+    return union_by_name(found)
+
+
+def _search(members: DataFrame, vectors: DataFrame, threshold: float, task_vectors: int, scratch: Scratch) -> DataFrame:
+    """All links of the members of some components.
+
+    Each member is its own partner, with weights that add up to its links to differing vectors. Stars of weight 0
+    connect the ids of components that link. Members are searched by ``region``: a core that is too large for a task
+    is one, and all else is pooled, so that many small components don't each get a copy of their surroundings.
+    """
+    placed = scratch.store(_with_centre(members, scratch))
+    is_central = F.col("cosine") > math.cos(math.acos(threshold) / 2) + TOLERANCE
+    central = placed.where(is_central).groupBy("component_id")
+    sizes = central.agg(F.count("*").alias("size"), F.sum("copies").alias("total"))
+    cores = scratch.store(sizes.where(F.col("size") > task_vectors))
+    pools = Salts.measure(placed, "space", F.lit(1), task_vectors)
+    in_core = is_central & F.col("total").isNotNull()
+    region = F.when(in_core, F.col("component_id").cast("string")).otherwise(F.concat_ws(":", "salt", "space"))
+    pooled = pools.deal(placed, F.xxhash64("component_id"))
+    probes = pooled.join(cores, "component_id", "left").withColumn("region", region)
+    core = probes.where(in_core)
+
+    reached = _in_reach(probes, vectors, threshold, task_vectors, scratch)
+    beyond_core = scratch.store(reached.join(core, ["region", "node"], "anti"))
+    targets = scratch.store(vectors.drop("space").join(beyond_core, "node"))
 
     def count(targets: pa.Table, probes: pa.Table) -> pa.Table:
-        asking, others = probes["node"].to_numpy(), np.zeros(len(probes), np.int64)
-        if len(targets) and len(probes):
-            matrix, asked = (_unit_rows(side["embedding"].combine_chunks()) for side in (targets, probes))
-            node, copies = targets["node"].to_numpy(), targets["copies"].to_numpy()
-            for some in np.array_split(np.arange(len(probes)), len(probes) * len(targets) // _COSINES_AT_ONCE + 1):
-                others[some] = ((asked[some] @ matrix.T >= threshold) & (asking[some, None] != node)) @ copies
-        return pa.table({"node": asking, "others": others})
+        return pa.Table.from_batches(_count_links(targets, probes, threshold))
+
+    asking = probes.select("region", "node", "component_id", "embedding")
+    blocks = cogroup_in_blocks(targets, asking, "region", F.xxhash64("node", "region"), task_vectors, task_vectors)
+    return blocks.applyInArrow(count, _PAIR_SCHEMA).union(core.select("node", "node", F.col("total") - F.col("copies")))
+
+
+def _with_centre(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ``centre`` of each vector's component and its ``cosine`` with that, which is -1 if the centre is zero."""
+
+    def dot(left: str, right: str) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, part: total + part)
+
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding")).cast("double")
+    scaled = members.withColumn("scaled", using(largest, lambda top: F.transform("embedding", lambda part: part / top)))
+    measured = scaled.withColumn("norm", F.sqrt(dot("scaled", "scaled")))
+    parts = measured.select("component_id", "norm", F.posexplode("scaled"))
+    sums = parts.groupBy("component_id", "pos").agg(F.sum(F.col("col") / F.col("norm")).alias("sum"))
+    centres = sums.groupBy("component_id").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"])
+    placed = measured.join(scratch.store(centres.toDF("component_id", "centre")), "component_id")
 
-    def region(in_core: Column) -> Column:
-        return F.concat_ws(":", "component_id", in_core).alias("region")
+    cosine = F.try_divide(dot("scaled", "centre"), F.col("norm") * F.sqrt(dot("centre", "centre")))
+    return placed.select(*members.columns, "centre", F.coalesce(cosine, F.lit(-1.0)).alias("cosine"))
 
-    targets = members.select(region(F.col("in_core")), "node", "copies", "embedding")
-    open_regions = F.array_distinct(F.array(region(F.lit(False)), region(~F.col("in_core"))))
-    probes = members.where("is_crowded").select(F.explode(open_regions).alias("region"), "node", "embedding")
-    blocks = cogroup_in_blocks(targets, probes, "region", F.xxhash64("node"), task_vectors, task_vectors)
-    return blocks.applyInArrow(count, "node long, others long")
 
+def _in_reach(
+    probes: DataFrame, vectors: DataFrame, threshold: float, task_vectors: int, scratch: Scratch
+) -> DataFrame:
+    """Each ``region`` with each ``node`` that may link to one of its probes.
 
-def _candidates(
+    Such a node is no further from a component's centre than the furthest of those probes plus the linking angle.
+    """
+
+    def select(targets: pa.Table, balls: pa.Table) -> pa.Table:
+        if not len(targets) or not len(balls):
+            return pa.table({"region": balls["region"][:0], "node": targets["node"][:0]})
+        matrix = _unit_rows(targets["embedding"].combine_chunks())
+        with np.errstate(invalid="ignore"):
+            centres = np.nan_to_num(_unit_rows(balls["centre"].combine_chunks()))
+        radius = np.arccos(np.clip(balls["cosine"].to_numpy() - TOLERANCE, -1, 1))
+        least = np.cos(np.minimum(radius + math.acos(threshold), math.pi)) - TOLERANCE
+        regions, reached = balls["region"].combine_chunks().dictionary_encode(), []
+        for region, own in groups(regions.indices.to_numpy()):
+            near = np.zeros(len(targets), bool)
+            for some in np.array_split(own, len(own) * len(targets) // _COSINES_AT_ONCE + 1):
+                near |= (centres[some] @ matrix.T >= least[some, None]).any(axis=0)
+            nodes = targets["node"].filter(near)
+            reached.append(pa.table({"region": pa.repeat(regions.dictionary[region], len(nodes)), "node": nodes}))
+        return pa.concat_tables(reached)
+
+    by_ball = probes.groupBy("space", "region", F.col("component_id").alias("node"))
+    balls = scratch.store(by_ball.agg(F.first("centre").alias("centre"), F.min("cosine").alias("cosine")))
+    targets = vectors.select("space", "node", "embedding").join(balls.select("space").distinct(), "space", "semi")
+    blocks = cogroup_in_blocks(targets, balls, "space", F.xxhash64("node"), task_vectors, task_vectors)
+    return blocks.applyInArrow(select, "region string, node long").distinct()
+
+
+def _count_links(targets: pa.Table, probes: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The links of the probes to the targets, as :func:`_search` lists them."""
+    asking, others = probes["node"].to_numpy(), np.zeros(len(probes), np.int64)
+
+    def links_between_components() -> Iterator[np.ndarray]:
+        matrix, asked = (_unit_rows(side["embedding"].combine_chunks()) for side in (targets, probes))
+        node, copies, theirs = (targets[name].to_numpy() for name in ("node", "copies", "component_id"))
+        own = probes["component_id"].to_numpy()
+        for some in np.array_split(np.arange(len(probes)), len(probes) * len(targets) // _COSINES_AT_ONCE + 1):
+            linked = (asked[some] @ matrix.T >= threshold) & (asking[some, None] != node)
+            others[some] = linked @ copies
+            rows, columns = np.divmod(np.flatnonzero(linked & (own[some, None] != theirs)), len(targets))
+            yield np.stack([own[some[rows]], theirs[columns]])
+
+    if len(targets) and len(probes):
+        for stars in contracted(links_between_components()):
+            yield _pairs(stars["node"].to_numpy(), stars["parent"].to_numpy(), 0)
+    yield _pairs(asking, asking, others)
+
+
+def _screened(
     vectors: DataFrame, passes: range, threshold: float, window: int, seed: int, scratch: Scratch
 ) -> DataFrame:
-    """The places in the sorted blocks of some passes that have a neighbour whose signatures allow a link."""
+    """The places in the sorted blocks of some passes.
+
+    A place ``is_likely`` if the signatures of a neighbour allow a link, and its window may ``miss`` a partner.
+    """
     most_bits = differing_bits_bound(len(passes) * _SIGNATURE_BITS, threshold)
 
     def screen(block: pa.Table) -> pa.Table:
         ordered = block.sort_by("place")
-        return ordered.drop_columns("signatures").filter(_has_likely_neighbour(ordered, most_bits, window))
+        likely, miss = _has_likely_neighbour(ordered, most_bits, window), _miss_chances(ordered, threshold, window)
+        marked = ordered.drop_columns("signatures").append_column("is_likely", [likely]).append_column("miss", [miss])
+        return marked.filter(likely | ordered["at_home"].to_numpy())
 
     signed = scratch.store(_signed(vectors, passes, seed))
     keys = signed.select("node", "space", F.posexplode("signatures").alias("pass", "signature"))
@@ -202,11 +312,11 @@ def _candidates(
     blocks = placed.withColumn("block", F.explode(F.array_distinct(F.array(before, home, after))))
     blocks = blocks.select("node", "pass", "space", "place", "block", (F.col("block") == home).alias("at_home"))
     filled = blocks.join(signed.drop("space"), "node")
-    return filled.groupBy("block").applyInArrow(screen, ddl(dict(blocks.dtypes)))
+    return filled.groupBy("block").applyInArrow(screen, ddl(dict(blocks.dtypes, is_likely="boolean", miss="double")))
 
 
 def _signed(vectors: DataFrame, passes: range, seed: int) -> DataFrame:
-    """Each vector's signature in each pass. Vectors of one ``space`` have the same label and length."""
+    """Each vector's signature in each pass, with its ``space``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,9 +327,8 @@ def _signed(vectors: DataFrame, passes: range, seed: int) -> DataFrame:
                 listed = list_array(signatures.ravel(), np.full(len(alike), len(passes)))
                 yield alike.drop_columns("embedding").append_column("signatures", listed)
 
-    space = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string")).alias("space")
     schema = "node long, space string, signatures array<long>"
-    return vectors.select("node", space, "embedding").mapInArrow(sign, schema)
+    return vectors.select("node", _space(), "embedding").mapInArrow(sign, schema)
 
 
 def _has_likely_neighbour(block: pa.Table, most_bits: int, window: int) -> np.ndarray:
@@ -233,6 +342,20 @@ def _has_likely_neighbour(block: pa.Table, most_bits: int, window: int) -> np.nd
     return likely
 
 
+def _miss_chances(block: pa.Table, threshold: float, window: int) -> np.ndarray:
+    """For each row, the chance that a partner at the threshold lacks the shortest prefix that fits in its window."""
+    number, space = block["pass"].to_numpy(), block["space"].to_numpy()
+    signature = pc.list_flatten(block["signatures"]).to_numpy().reshape(len(block), -1)[np.arange(len(block)), number]
+    unshared = np.searchsorted(1 << np.arange(_SIGNATURE_BITS), signature[window:] ^ signature[:-window], "right")
+    agreement = 1 - math.acos(threshold) / math.pi
+    beyond = np.where(unshared > 0, 1 - agreement ** (_SIGNATURE_BITS + 1 - unshared), 1)
+    beyond *= (number[window:] == number[:-window]) & (space[window:] == space[:-window])
+    miss = np.zeros(len(block))
+    miss[window:] = beyond
+    miss[:-window] = np.maximum(miss[:-window], beyond)
+    return miss
+
+
 def _verified(candidates: DataFrame, vectors: DataFrame, threshold: float, window: int) -> DataFrame:
     """The pairs among the candidates that link, as :func:`_compare` lists them."""
 
@@ -240,7 +363,7 @@ def _verified(candidates: DataFrame, vectors: DataFrame, threshold: float, windo
         return pa.Table.from_batches(_compare(block.sort_by("place"), threshold, window))
 
     filled = candidates.join(vectors.select("node", "copies", "embedding"), "node")
-    return filled.groupBy("block").applyInArrow(compare, "node long, partner long, weight long")
+    return filled.groupBy("block").applyInArrow(compare, _PAIR_SCHEMA)
 
 
 def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:

@@ -141,6 +141,33 @@ def test_all_links_of_a_loose_cluster_count_although_it_is_many_windows_wide(spa
     assert values_by_id(found) == expected
 
 
+@pytest.mark.parametrize("spread, task_vectors", [(0.38, 16_384), (0.4, 700)])
+def test_a_wide_cluster_is_exact_although_its_windows_find_few_partners(spark, spread, task_vectors):
+    rng = np.random.default_rng(9)
+    noise = rng.normal(size=(3000, 48))
+    noise -= noise.mean(axis=1, keepdims=True)
+    vectors = 1 + spread * noise / noise.std(axis=1, keepdims=True)
+    rows = [(number, vectors[number % 3000].tolist(), int(number % 30 == 0)) for number in range(3100)]
+    expected = all_pairs_groups(rows)
+    assert sum(links for links, _ in expected.values()) > 1000
+    found = embedding_groups(small_table(spark, rows, VECTORS), window=64, task_vectors=task_vectors)
+    assert values_by_id(found) == expected
+
+
+@pytest.mark.parametrize("scale, task_vectors", [(1, 16_384), (1e300, 500)])
+def test_a_fringe_vector_joins_the_cluster_that_holds_its_only_partner(spark, scale, task_vectors):
+    sideways = np.random.default_rng(10).normal(size=(1500, 63))
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+    step = math.acos(0.931)
+    rings = [(0.1 + 2 * step, 20), (0.1 + step, 60), (0.1, 1500)]
+    vectors = [np.append(math.cos(angle), math.sin(angle) * way) for angle, size in rings for way in sideways[:size]]
+    expected = all_pairs_groups([(number, vector, 0) for number, vector in enumerate(vectors)])
+    assert set(expected.values()) == {(1, 0), (2, 0), (1499, 0), (1500, 0)}
+    rows = [(number, (scale * vector).tolist(), 0) for number, vector in enumerate(vectors)]
+    found = embedding_groups(small_table(spark, rows, VECTORS), window=16, task_vectors=task_vectors)
+    assert values_by_id(found) == expected
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable, 10)]
