@@ -5,9 +5,13 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
+from loadshift.forecasting import importance
 from loadshift.forecasting.features import FEATURES, TARGET, TARGET_TIME
 from loadshift.forecasting.models import Boosting, TrainingSet, fit_boosted
+from tests.comparison import assert_same_rows
 
 SIZE = 600
 VALUES = np.random.default_rng(0).integers(1, 9, (len(FEATURES), SIZE)).astype(float)
@@ -56,3 +60,12 @@ def test_models_fitted_together_equal_a_search_of_every_split(training):
 def test_more_settings_take_no_more_passes(spark, training):
     fits = [(Boosting(rate, 3, 10), training) for rate in (0.03, 0.05, 0.1, 0.2)]
     assert count_jobs(spark, lambda: fit_boosted(fits)) < 40
+
+
+def test_shuffling_bins_gives_the_importances_of_shuffling_whole_rows(training, monkeypatch):
+    monkeypatch.setattr(importance, "_ROWS_PER_RING", 32)
+    model = Boosting(tree_count=4).fit(training)
+    any_model = PipelineModel([SQLTransformer(statement="SELECT * FROM __THIS__"), *model.stages])
+    expected = importance.permutation_importance(any_model, training.rows, repeats=3)
+    monkeypatch.delattr(importance, "with_donors")
+    assert_same_rows(importance.permutation_importance(model, training.rows, repeats=3), expected)
