@@ -69,3 +69,7 @@ def test_shuffling_bins_gives_the_importances_of_shuffling_whole_rows(training,
     expected = importance.permutation_importance(any_model, training.rows, repeats=3)
     monkeypatch.delattr(importance, "with_donors")
     assert_same_rows(importance.permutation_importance(model, training.rows, repeats=3), expected)
+
+
+def test_a_tree_takes_fewer_passes_than_it_has_levels(spark, training):
+    assert count_jobs(spark, lambda: Boosting(0.03, 3, 30).fit(training)) < 3 * 30
