@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadshift.functions.clock import hours
+from loadshift.functions.clock import hour_start, hours
 from loadshift.operators.alignment import add_tallies, assess_hours, carbon_hours, complete_hours, tally_layout
 from loadshift.operators.feeds import with_instants
 from loadshift.operators.generation import READING_KEY, REVISION_ORDER, actual_readings, hourly_mix
 from loadshift.operators.payloads import FETCH_ORDER, decode_payloads, one_row_per_measure
-from loadshift.operators.relational import keep_latest
+from loadshift.operators.relational import in_bounded_tasks, keep_latest
 from loadshift.schemas import (
     CARBON,
+    HOUR_KEY,
     HOURLY,
     PRODUCTION_TYPES,
     RENEWABLE,
@@ -92,10 +93,17 @@ class GenerationMix(SummarizingJob):
         return actual_readings(batch).withColumns({"late_rows": self.is_late.cast("long"), **blanked})
 
     def combine(self, summaries: DataFrame) -> DataFrame:
-        combined = summaries.groupBy(*READING_KEY).agg(
+        keys = [*READING_KEY, TIME] if TIME in summaries.columns else READING_KEY
+        combined = summaries.groupBy(*keys).agg(
             F.max(F.struct(*REVISION_ORDER)).alias("newest"), F.sum("late_rows").alias("late_rows")
         )
-        return combined.select(*READING_KEY, "newest.*", "late_rows")
+        return combined.select(*keys, "newest.*", "late_rows")
+
+    def summaries_for(self, partitions: set[int], added: DataFrame) -> DataFrame:
+        """One shuffle by zone and hour serves the choice of hours, that of revisions, the means and their sums."""
+        hour = hour_start(F.col("reading_time")).alias(TIME)
+        readings = in_bounded_tasks(self.state.read(partitions).select("*", hour), HOUR_KEY)
+        return readings.join(added.select(ZONE, hour).distinct().hint("shuffle_hash"), list(HOUR_KEY), "semi")
 
     def derive(self, summary: DataFrame) -> DataFrame:
         return hourly_mix(summary, counters=["late_rows"])

@@ -93,12 +93,14 @@ class SummarizingJob(BatchwiseJob):
 
     def refresh(self, partitions: set[int], added: DataFrame) -> None:
         """Bring the result up to date after summaries were added to these partitions of the state."""
-        changed = added.select(_scope(self.state).alias("changed")).distinct()
-        summaries = self.state.read(partitions).join(changed, _scope(self.state) == F.col("changed"), "semi")
-        derived = self.derive(self.combine(summaries)).select(*self.output.layout)
-        is_stale = _scope(self.output) == F.col("changed")
+        derived = self.derive(self.combine(self.summaries_for(partitions, added))).select(*self.output.layout)
+        changed, is_stale = self._changed(added), _scope(self.output) == F.col("changed")
         self.output.update(partitions, lambda stored: stored.join(changed, is_stale, "anti").union(derived))
 
+    def summaries_for(self, partitions: set[int], added: DataFrame) -> DataFrame:
+        """All stored summaries of the zones and hours that the added ones belong to."""
+        return self.state.read(partitions).join(self._changed(added), _scope(self.state) == F.col("changed"), "semi")
+
     def result(self) -> DataFrame:
         return self.output.read()
 
@@ -106,6 +108,9 @@ class SummarizingJob(BatchwiseJob):
         """A table whose partitions are those of the state."""
         return self.table(name, layout, replace(self.state.partitioning, time=time))
 
+    def _changed(self, added: DataFrame) -> DataFrame:
+        return added.select(_scope(self.state).alias("changed")).distinct()
+
 
 def _scope(table: PartitionedTable) -> Column:
     """What a row's result depends on: its zone and hour, or only its zone in a table without periods."""
