@@ -3,6 +3,7 @@
 import re
 
 from loadshift.operators.relational import TASK_ROWS_SETTING
+from loadshift.queries.models import recommendation_confidence
 from loadshift.streaming.feeds import GenerationMix
 from tests import rows as r
 from tests.comparison import physical_plan
@@ -25,3 +26,11 @@ def test_stored_readings_are_shuffled_once_for_the_mix(spark, folder, setting):
 
     assert readings == changed_hours == "zone_code, timestamp_utc, 10"
     assert r.values(mix, "total_generation") == [2] * 25
+
+
+def test_resampling_takes_more_tasks_for_more_hours(spark, folder, setting):
+    setting(TASK_ROWS_SETTING, 24)
+    for zones in (2, 12):
+        hours = [r.hour(hour, zone=f"A-{zone}") for zone in range(zones) for hour in range(24)]
+        r.write_table(f"{folder}/{zones}/hourly_data.parquet", "hourly_data", hours)
+        assert shuffles(recommendation_confidence(spark, f"{folder}/{zones}")) == [f"zone_code, {zones}"]
