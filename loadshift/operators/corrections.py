@@ -1,5 +1,7 @@
 """Merge staged corrections into hourly history, and find the days whose summary they change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +43,12 @@ def as_tracked(hourly: DataFrame) -> DataFrame:
     return hourly.withColumns(lineage | {"row_origin": F.lit("kept")}).select(*TRACKED_HOURLY)
 
 
-def resolve_versions(versions: DataFrame) -> DataFrame:
-    """One tracked row per zone and hour, whatever the order in which its versions came or how often."""
-    hours = versions.groupBy(*HOUR_KEY).agg(
+def resolve_versions(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One tracked row per zone and hour, whatever the order in which its versions came or how often.
+
+    ``within`` names columns that follow from zone and hour, by which the versions are already gathered.
+    """
+    hours = versions.groupBy(*within, *HOUR_KEY).agg(
         F.max(F.struct(*CORRECTION_ORDER, *MEASURES)).alias("winner"),
         F.bool_and(F.col("row_origin").eqNullSafe("inserted")).alias("is_new"),
     )

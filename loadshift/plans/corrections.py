@@ -40,7 +40,7 @@ def merge_corrections(table: PartitionedTable, staged: DataFrame, output_dir: st
     rewritten, and merging the same rows again changes nothing.
     """
     valid = screen(check_staged(staged), output_dir, "staged_rows").accepted
-    table.merge(as_changes(valid), resolve_versions)
+    table.merge_by_zone(as_changes(valid), resolve_versions)
     return table.read().fillna("kept", "row_origin")
 
 

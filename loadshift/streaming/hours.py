@@ -34,7 +34,7 @@ class HourlyUpsert(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         assessed = check_staged(batch)
         self.set_aside(assessed.where("reason IS NOT NULL"), "quarantine", batch_id)
-        self.hours.merge(as_changes(assessed.where("reason IS NULL")), resolve_versions)
+        self.hours.merge_by_zone(as_changes(assessed.where("reason IS NULL")), resolve_versions)
 
     def result(self) -> DataFrame:
         return self.hours.read().select(*HOURLY, "staged_id")

@@ -2,9 +2,13 @@
 
 import re
 
+from pyspark.sql import DataFrameWriter
+
 from loadshift.operators.relational import TASK_ROWS_SETTING
+from loadshift.plans.corrections import tracked_copy
 from loadshift.queries.models import recommendation_confidence
 from loadshift.streaming.feeds import GenerationMix
+from loadshift.streaming.hours import HourlyUpsert
 from tests import rows as r
 from tests.comparison import physical_plan
 
@@ -34,3 +38,19 @@ def test_resampling_takes_more_tasks_for_more_hours(spark, folder, setting):
         hours = [r.hour(hour, zone=f"A-{zone}") for zone in range(zones) for hour in range(24)]
         r.write_table(f"{folder}/{zones}/hourly_data.parquet", "hourly_data", hours)
         assert shuffles(recommendation_confidence(spark, f"{folder}/{zones}")) == [f"zone_code, {zones}"]
+
+
+def test_a_merge_shuffles_the_stored_hours_once(spark, folder, setting, monkeypatch):
+    def noting_shuffles(writer, *arguments):
+        written.append(shuffles(writer._df))
+        write(writer, *arguments)
+
+    setting(TASK_ROWS_SETTING, 10)
+    history = r.table(spark, "hourly_data", [r.hour(hour, zone=f"A-{zone}") for zone in range(7) for hour in range(4)])
+    job = HourlyUpsert(spark, folder, tracked_copy(spark, history, folder))
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_shuffles)
+    job.apply(r.table(spark, "hourly_staging", [r.staged(n, 0, zone=f"A-{n % 7}") for n in range(14)]), 0)
+
+    assert written[-1] == ["_slice, 5", "zone_code, timestamp_utc, 8"]
+    assert r.values(job.result(), "staged_id") == [None] * 21 + list(range(7, 14))
