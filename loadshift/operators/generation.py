@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadshift.functions.clock import hour_start
 from loadshift.functions.numeric import nan_as_null, snap_to_zero
-from loadshift.operators.relational import keep_latest
+from loadshift.operators.relational import in_bounded_tasks, keep_latest
 from loadshift.schemas import HOUR_KEY, PRODUCTION_TYPES, RENEWABLE, SHARE, TIME, TIME_TEXT, TOTAL, ZONE
 
 # The measure that reports generation, as opposed to a plant's own consumption.
@@ -38,6 +38,11 @@ def current_readings(readings: DataFrame) -> DataFrame:
     return keep_latest(actual_readings(readings), READING_KEY, REVISION_ORDER)
 
 
+def gathered_by_time(readings: DataFrame) -> DataFrame:
+    """Readings placed so that :func:`current_readings` and :func:`types_as_columns` share one shuffle and sort."""
+    return in_bounded_tasks(readings, (ZONE, "reading_time"))
+
+
 def type_columns(types: Iterable[str]) -> dict[str, str]:
     """A column name for each production type.
 

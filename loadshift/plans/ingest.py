@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from loadshift.concurrency import side_by_side
 from loadshift.operators.feeds import Feeds, Horizon, as_raw_feed, within_horizon
-from loadshift.operators.generation import current_readings, found_type_columns, types_as_columns
+from loadshift.operators.generation import current_readings, found_type_columns, gathered_by_time, types_as_columns
 from loadshift.operators.payloads import FEED_MEASURES, decode_payloads, newest_readings
 from loadshift.operators.refetch import refetch_requests
 from loadshift.schemas import TIME, ZONE
@@ -28,7 +28,7 @@ def ingest_feeds(payloads: DataFrame, readings: DataFrame, output_dir: str) -> N
         write_feeds({feed: as_raw_feed(newest_readings(decoded, feed)) for feed in FEED_MEASURES}, output_dir)
 
     def land_generation() -> None:
-        wide = types_as_columns(current_readings(readings), found_type_columns(readings))
+        wide = types_as_columns(current_readings(gathered_by_time(readings)), found_type_columns(readings))
         write_feed(as_raw_feed(wide, "reading_time"), output_dir, "generation")
 
     side_by_side(payloads.sparkSession, {"payloads": land_payloads, "generation": land_generation})

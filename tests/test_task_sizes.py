@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrameWriter
 
 from loadshift.operators.relational import TASK_ROWS_SETTING
+from loadshift.plans import ingest
 from loadshift.plans.corrections import tracked_copy
 from loadshift.queries.models import recommendation_confidence
 from loadshift.streaming.feeds import GenerationMix
@@ -54,3 +55,11 @@ def test_a_merge_shuffles_the_stored_hours_once(spark, folder, setting, monkeypa
 
     assert written[-1] == ["_slice, 5", "zone_code, timestamp_utc, 8"]
     assert r.values(job.result(), "staged_id") == [None] * 21 + list(range(7, 14))
+
+
+def test_landing_generation_takes_one_shuffle(spark, folder, setting, monkeypatch):
+    setting(TASK_ROWS_SETTING, 5)
+    written = {}
+    monkeypatch.setattr(ingest, "write_feed", lambda rows, _, feed: written.update({feed: rows}))
+    ingest.ingest_feeds(r.table(spark, "feed_payloads", []), r.table(spark, "generation_readings", READINGS), folder)
+    assert shuffles(written["generation"]) == ["zone_code, reading_time, 10"]
