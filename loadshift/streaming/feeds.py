@@ -102,8 +102,11 @@ class GenerationMix(SummarizingJob):
     def summaries_for(self, partitions: set[int], added: DataFrame) -> DataFrame:
         """One shuffle by zone and hour serves the choice of hours, that of revisions, the means and their sums."""
         hour = hour_start(F.col("reading_time")).alias(TIME)
-        readings = in_bounded_tasks(self.state.read(partitions).select("*", hour), HOUR_KEY)
-        return readings.join(added.select(ZONE, hour).distinct().hint("shuffle_hash"), list(HOUR_KEY), "semi")
+        sides = self.state.read(partitions).select("*", hour), added.select(ZONE, hour).distinct()
+        size = sides[0].count()
+        readings, changed = (in_bounded_tasks(side, HOUR_KEY, size) for side in sides)
+        # Spark would move a semi join ahead of that shuffle, and shuffle the readings for it too.
+        return readings.join(changed.hint("shuffle_hash"), list(HOUR_KEY))
 
     def derive(self, summary: DataFrame) -> DataFrame:
         return hourly_mix(summary, counters=["late_rows"])
