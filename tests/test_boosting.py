@@ -10,7 +10,7 @@ from pyspark.ml.feature import SQLTransformer
 
 from loadshift.forecasting import importance
 from loadshift.forecasting.features import FEATURES, TARGET, TARGET_TIME
-from loadshift.forecasting.models import Boosting, TrainingSet, fit_boosted
+from loadshift.forecasting.models import Boosting, Forest, TrainingSet, fit_all, fit_boosted
 from tests.comparison import assert_same_rows
 
 SIZE = 600
@@ -73,3 +73,11 @@ def test_shuffling_bins_gives_the_importances_of_shuffling_whole_rows(training,
 
 def test_a_tree_takes_fewer_passes_than_it_has_levels(spark, training):
     assert count_jobs(spark, lambda: Boosting(0.03, 3, 30).fit(training)) < 3 * 30
+
+
+def test_boosted_fits_among_other_candidates_share_their_passes(spark, training):
+    fits = [(kind, training) for kind in (Boosting(0.1, 3, 20), Forest(2, 1), Boosting(0.2, 3, 19))]
+    fitted = []
+    assert count_jobs(spark, lambda: fitted.extend(fit_all([*fits, fits[0]]))) < 2 * (20 + 19)
+    assert [len(fitted[index].stages[0].parts()[2]) for index in (0, 2, 3)] == [20, 19, 20]
+    assert len(fitted[1].stages[0].trees) == 2
