@@ -1,13 +1,16 @@
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from loadshift.errors import ReconciliationError
-from loadshift.forecasting.features import BLOCK_HOURS, FEATURES, TARGET_TIME, feature_matrix
+from loadshift.forecasting.features import BLOCK_HOURS, FEATURES, TARGET_TIME, feature_matrix, with_history
 from loadshift.forecasting.preprocessing import FeatureScale, Scaling
 from loadshift.forecasting.splits import Timeline, fold_membership, require_time_order
 from loadshift.functions.clock import datetime_at
+from loadshift.schemas import PRICE, TIME, ZONE
 from loadshift.sources.tables import small_table
 from tests import rows as r
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.rows import at
 
 
@@ -67,3 +70,21 @@ def test_scaling_uses_the_exact_median_and_survives_storage(spark):
     assert scaling.features["flat"] == FeatureScale(0.1, 0.1, 1)
     assert scaling.features["absent"] == FeatureScale(0, 0, 1)
     assert Scaling.from_table(scaling.to_table(spark)) == scaling
+
+
+def test_rolling_prices_equal_those_of_a_sliding_frame_without_using_one(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    times = [datetime_at(233 * BLOCK_HOURS - 60 + n) for n in range(150) if n != 90]
+    hours = [*r.lifelike_hours("A-1", times), *r.lifelike_hours("B-1", times, seed=1)]
+    for hour in [hours[40], *hours[160:190]]:
+        hour[PRICE] = None
+    history = with_history(r.table(spark, "hourly_data", hours))
+    assert "stddev" not in physical_plan(history)
+
+    last_day = Window.partitionBy(ZONE).orderBy(TIME).rowsBetween(-23, 0)
+    sliding = {
+        name: F.when(F.col("has_full_day"), statistic(PRICE).over(last_day))
+        for name, statistic in {"price_rolling_mean_24": F.avg, "price_rolling_std_24": F.stddev_samp}.items()
+    }
+    for kept in ("true", "hour(timestamp_utc) % 5 = 0"):
+        assert_same_rows(history.where(kept), history.withColumns(sliding).where(kept), tolerance=0)

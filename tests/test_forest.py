@@ -10,7 +10,7 @@ from loadshift.forecasting import bootstrap, forest
 from loadshift.forecasting.features import FEATURES, TARGET, TARGET_TIME
 from loadshift.forecasting.models import SEED, Forest, TrainingSet
 from tests.comparison import assert_same_rows
-from tests.test_boosting import PRICES, SIZE, VALUES, best_tree
+from tests.test_boosting import PRICES, SIZE, VALUES, best_tree, count_jobs
 
 MULTIPLIERS = np.random.PCG64(SEED).random_raw(200) | np.uint64(1)
 
@@ -63,3 +63,23 @@ def test_a_loaded_forest_with_many_bins_scores_like_the_one_that_was_saved(train
     forecasts = PipelineModel.load(f"{folder}/forest").transform(rows)
     assert_same_rows(forecasts, model.transform(rows))
     assert forecasts.corr(TARGET, "predicted") > 0.99
+
+
+def test_further_splits_on_the_strongest_feature_take_no_pass(spark, training):
+    steps = F.col(TARGET_TIME) % 16 + 1.0
+    rows = TrainingSet(training.rows.withColumns({"wind_speed": steps, TARGET: steps}))
+    models = []
+    shallow, deep = (count_jobs(spark, lambda: models.append(Forest(3, depth).fit(rows))) for depth in (2, 4))
+    assert deep == shallow
+    assert {tree.depth for tree in models[1].stages[-1].trees} == {4}
+
+
+def test_many_trees_sum_all_rows_when_only_some_features_have_few_joint_bins():
+    rng, size = np.random.default_rng(0), 50_000
+    bins = np.array([rng.integers(0, width, size) for width in (7, 2, 32, 3, 32)], np.uint8)
+    rows = bootstrap.Rows(bins, rng.normal(size=size), rng.bit_generator.random_raw(size))
+    ((_, found),) = bootstrap.resampled_sums([rows], {(): [*range(200)]}, MULTIPLIERS, 32)
+    for tree in (0, 199):
+        taken = bootstrap.draws(rows.tickets, MULTIPLIERS[tree])
+        expected = [[np.bincount(line, amounts, 32) for line in bins] for amounts in (taken, taken * rows.errors)]
+        np.testing.assert_allclose(found[tree], expected, atol=1e-9)
