@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
-from loadshift.forecasting import importance
+from loadshift.forecasting import histograms, importance
 from loadshift.forecasting.features import FEATURES, TARGET, TARGET_TIME
 from loadshift.forecasting.models import Boosting, Forest, TrainingSet, fit_all, fit_boosted
 from tests.comparison import assert_same_rows
@@ -81,3 +81,24 @@ def test_boosted_fits_among_other_candidates_share_their_passes(spark, training)
     assert count_jobs(spark, lambda: fitted.extend(fit_all([*fits, fits[0]]))) < 2 * (20 + 19)
     assert [len(fitted[index].stages[0].parts()[2]) for index in (0, 2, 3)] == [20, 19, 20]
     assert len(fitted[1].stages[0].trees) == 2
+
+
+@pytest.mark.parametrize("widths", [(7, 2, 65, 65, 65), (7, 2, 65, 65, 3, 65)])
+def test_blocks_hold_features_with_few_values_once_per_run_and_still_sum_all_rows(widths):
+    rng, size = np.random.default_rng(0), histograms.BLOCK_ROWS + 100
+    bins, errors = np.array([rng.integers(0, width, size) for width in widths], np.uint8), rng.normal(size=size)
+    blocks = list(histograms.joined(([0], bins[:, part], errors[part]) for part in (slice(-100), slice(-100, None))))
+    assert [len(block.bins) for block in blocks] == [len(widths) - 2, len(widths)]
+
+    tree = [histograms.Node(0.0, 0, 1, 1), histograms.Node(0.5), histograms.Node(-2.0)]
+    left = errors - np.where(bins[0] > 1, -2.0, 0.5)
+    members = {
+        (): np.ones(size),
+        ((0, 2, True), (3, 9, False)): (bins[0] > 2) & (bins[3] <= 9),
+        ((1, 1, True),): np.zeros(size),
+    }
+    for with_errors in (True, False):
+        (found,) = histograms.node_sums(blocks, {0: dict.fromkeys(members, with_errors)}, {0: [tree]})
+        for path, taken in members.items():
+            expected = [[np.bincount(line, amounts, 65) for line in bins] for amounts in (taken, taken * left)]
+            np.testing.assert_allclose(found[0, path], expected[: 1 + with_errors], atol=1e-9)
