@@ -10,16 +10,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadshift.forecasting.features import LOOKBACK_HOURS, PRICE_FEATURES, TARGET_TIME, cyclical_calendar, with_history
 from loadshift.forecasting.metrics import PREDICTED, residuals
-from loadshift.functions.clock import HOURS_PER_DAY, LOCAL_TIME_ZONE, LocalClock, hours, time_literal
+from loadshift.functions.clock import (
+    HOURS_PER_DAY,
+    LOCAL_TIME_ZONE,
+    LocalClock,
+    hour_at,
+    hour_number,
+    hours,
+    time_literal,
+)
 from loadshift.functions.labels import hour_status
 from loadshift.operators.corrections import as_changes, check_staged, resolve_versions
 from loadshift.operators.flags import apply_limits, thresholds
 from loadshift.operators.gaps import BITMAP, gap_runs, hour_bitmaps, join_open_ends, merge_bitmaps, open_ends
-from loadshift.operators.relational import join_lookup, union_by_name
+from loadshift.operators.relational import in_bounded_tasks, join_lookup, union_by_name
 from loadshift.operators.windows import LOWEST_CARBON, LOWEST_COST, WINDOW_HOURS, pick_by_priority, window_means
 from loadshift.schemas import CARBON, HOURLY, PER_ZONE, PRICE, TIME, ZONE, ZONE_HOUR, ddl, doubles
 from loadshift.sources import files
 from loadshift.sources.partitioned import PartitionedTable, by_period, by_zone
+from loadshift.sources.scratch import cached
 from loadshift.sources.tables import write_result
 from loadshift.streaming.job import BatchwiseJob, StreamJob, SummarizingJob
 
@@ -110,12 +119,13 @@ class HistoryJob(SummarizingJob):
 
     def refresh(self, partitions: set[int], added: DataFrame) -> None:
         """Derive the zones' days that the added hours can change, from the days that those rest on."""
-        changed = _days_around(added, -1, LOOKBACK_HOURS)
-        needed = _days_around(changed, -LOOKBACK_HOURS, HOURS_PER_DAY)
-        history = self.combine(_on_days(self.state.read(self.state.partitions_of(needed)), needed, "semi"))
-        derived = _on_days(self.derive(history), changed, "semi").select(*self.output.layout)
-        touched = self.output.partitions_of(changed)
-        self.output.update(touched, lambda stored: _on_days(stored, changed, "anti").unionByName(derived))
+        with cached(in_bounded_tasks(_days_around(added, -1, LOOKBACK_HOURS), PER_ZONE, added.count())) as changed:
+            needed = _days_around(changed, -LOOKBACK_HOURS, HOURS_PER_DAY)
+            # With the day still among the columns, combining can stay within the shuffle of the join.
+            history = self.combine(_on_days(self.state.read(self.state.partitions_of(needed)), needed, "semi"))
+            derived = _on_days(self.derive(history.drop("day")), changed, "semi").select(*self.output.layout, "day")
+            touched = self.output.partitions_of(changed)
+            self.output.update(touched, lambda stored: _on_days(stored, changed, "anti").unionByName(derived))
 
 
 class RollingPrices(HistoryJob):
@@ -199,10 +209,13 @@ class BestWindows(SummarizingJob):
 
 def _days_around(rows: DataFrame, first: int, last: int) -> DataFrame:
     """The zones and UTC midnights of the days that lie from ``first`` to ``last`` hours after any row."""
-    days = F.sequence(*((F.col(TIME) + hours(offset)).cast("date") for offset in (first, last)))
-    return rows.select(ZONE, F.explode(days.cast("array<timestamp_ntz>")).alias(TIME)).distinct()
+    days = F.sequence(*(F.floor((F.col("hour") + offset) / HOURS_PER_DAY) for offset in (first, last)))
+    numbered = rows.select(ZONE, hour_number(F.col(TIME)).alias("hour"))
+    distinct = numbered.select(ZONE, F.explode(days).alias("day")).distinct()
+    return distinct.select(ZONE, hour_at(F.col("day") * HOURS_PER_DAY).alias(TIME))
 
 
 def _on_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    """The rows that lie, or don't lie, on the zones' days, with their ``day``."""
     day = F.col(TIME).cast("date").alias("day")
-    return rows.select("*", day).join(days.select(ZONE, day), [ZONE, "day"], how).drop("day")
+    return rows.select("*", day).join(days.select(ZONE, day), [ZONE, "day"], how)

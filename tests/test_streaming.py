@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadshift.forecasting.models import Linear
 from loadshift.operators.alignment import tally_rows
@@ -183,3 +184,18 @@ def test_the_batches_of_a_large_backfill_are_bounded_in_bytes(spark, folder, set
         r.write_table(f"{folder}/hourly_data.parquet/{hour}.parquet", "hourly_data", [r.hour(hour)])
     GapMonitor(spark, folder).catch_up(backfill(spark, folder, "hourly_data", folder, batches=1))
     assert len(list(Path(folder, "progress", "commits").glob("[0-9]*"))) == 3
+
+
+def test_the_days_that_a_batch_changes_are_found_once(spark, folder, land, monkeypatch):
+    job, reads = RollingPrices(spark, folder), spark.sparkContext.accumulator(0)
+    read_batch = job.state.read_batch
+
+    @F.udf("string")
+    def counted(zone):
+        reads.add(1)
+        return zone
+
+    zone = counted.asNondeterministic()("zone_code")
+    monkeypatch.setattr(job.state, "read_batch", lambda *batch: read_batch(*batch).withColumn("zone_code", zone))
+    assert job.catch_up(land("hourly_data", [r.hour(n, price=n) for n in range(60)])).count() == 37
+    assert reads.value == 60
